@@ -5,6 +5,7 @@ The typing rules are written as SQL so that one definition serves both DataFrame
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -25,7 +26,7 @@ def literal(value: Value) -> str:
     if isinstance(value, int):
         return str(value)
     if isinstance(value, float):
-        return f"CAST('{value!r}' AS DOUBLE)"
+        return f"({value!r}D)" if math.isfinite(value) else f"CAST('{value!r}' AS DOUBLE)"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ'{value.isoformat(' ')}'"
     if isinstance(value, date):

@@ -114,9 +114,9 @@ def relationships(
     parent_keys = parent.selectExpr(f"{identifier(parent_column)} AS parent_key")
 
     def orphans(rows: DataFrame) -> DataFrame:
-        counted = rows.where(f"{key} IS NOT NULL").groupBy(key, *also).agg(F.expr("count(*) AS n"))
+        counted = rows.where(f"{key} IS NOT NULL").groupBy(key, *also).agg(F.expr("count(*) AS n_records"))
         unmatched = counted.join(parent_keys, F.expr(f"{key} = parent_key"), "left_anti")
-        return unmatched.groupBy(key).agg(F.expr("sum(n) AS n_records"), *firsts)
+        return unmatched.groupBy(key).agg(F.expr("sum(n_records) AS n_records"), *firsts)
 
     return TableCheck(orphans)
 

@@ -1,4 +1,4 @@
-"""Moving small results in and out of Spark, and cutting the lineage of large ones."""
+"""DataFrame plumbing: small results in and out of Spark, checkpoints, unions and late filters."""
 
 from __future__ import annotations
 
@@ -50,6 +50,15 @@ def checkpoint_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return checkpoint(rows.observe(observation, *aggregates)), observation.get
 
 
+def keep_where(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute, computing them once.
+
+    Spark pushes a plain filter below the projection and repeats a column's whole expression for
+    each mention of it. A generator that yields one row or none filters without being moved.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(TRUE), NULL)) AS _kept").drop("_kept")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import identifier
+from tripline.operators.frames import keep_where
 
 
 def daily_peaks(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -19,17 +20,12 @@ def daily_peaks(rows: DataFrame, start: str, end: str) -> DataFrame:
     minute and then across a day's minutes, so that no task sorts a whole day's events. An interval
     that crosses midnight opens again there, which makes each day independent of the one before.
     """
-    intervals = rows.selectExpr(f"{identifier(start)} AS opens", f"{identifier(end)} AS closes")
-    is_valid = "closes > opens AND closes - opens <= INTERVAL 24 HOURS"
-    midnight = "CAST(CAST(closes AS DATE) AS TIMESTAMP_NTZ)"
-    # Validity is tested inside the events: as a filter it would be pushed below the parsing of
-    # the two times, which would then be repeated for each mention.
-    events = intervals.selectExpr(
-        f"""stack(3,
-            IF({is_valid}, opens, NULL), 1, 1,
-            IF({is_valid}, closes, NULL), -1, 0,
-            IF({is_valid} AND opens < {midnight}, {midnight}, NULL), 1, 0
-        ) AS (instant, change, started)"""
+    intervals = keep_where(
+        rows.selectExpr(f"{identifier(start)} AS opens", f"{identifier(end)} AS closes"),
+        "closes - opens BETWEEN INTERVAL '0.000001' SECONDS AND INTERVAL 24 HOURS",
+    )
+    events = intervals.selectExpr("*", "CAST(CAST(closes AS DATE) AS TIMESTAMP_NTZ) AS midnight").selectExpr(
+        "stack(3, opens, 1, 1, closes, -1, 0, IF(opens < midnight, midnight, NULL), 1, 0) AS (instant, change, started)"
     ).where("instant IS NOT NULL")
     instants = (
         events.groupBy("instant")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import identifier, literal
-from tripline.operators.frames import checkpoint_measuring, union_all
+from tripline.operators.frames import checkpoint_measuring, keep_where, union_all
 from tripline.operators.joins import lookup_join
 
 # Values are summarised in buckets of equal relative width. These settings keep amounts up to
@@ -110,12 +110,12 @@ def with_anomaly_scores(rows: DataFrame, features: Sequence[str], trim: float =
     fences = rows.agg(
         *(F.expr(f"percentile_approx({name}, array({trim}D, {1 - trim}D), 1000)") for name in names)
     ).first()
-    bulk = rows
-    for name, fence in zip(names, fences, strict=True):
-        if fence:
-            bulk = bulk.where(f"coalesce({name} BETWEEN {literal(fence[0])} AND {literal(fence[1])}, TRUE)")
-    complete = " AND ".join(f"{name} IS NOT NULL" for name, fence in zip(names, fences, strict=True) if fence)
-    moments = bulk.where(complete or "TRUE").agg(
+    inside = " AND ".join(
+        f"{name} BETWEEN {literal(fence[0])} AND {literal(fence[1])}"
+        for name, fence in zip(names, fences, strict=True)
+        if fence
+    )
+    moments = keep_where(rows.select(*names), inside or "TRUE").agg(
         F.expr(f"array({', '.join(f'coalesce(avg({name}), 0D)' for name in names)})"),
         F.expr(f"array({', '.join(f'coalesce(covar_pop({a}, {b}), 0D)' for a in names for b in names)})"),
     ).first()

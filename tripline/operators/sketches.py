@@ -73,7 +73,8 @@ def frequent_items(rows: DataFrame, item: Column, one_in: int, at_least: int = 1
     partial = rows.select(item.alias("item")).groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(item, {counters}) AS summary"), F.expr("count(*) AS rows")
     )
-    merged = partial.agg(
+    # Grouped by a constant, because the combining function fails in a task that has no summary.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"), F.expr("sum(rows) AS rows")
     )
     return (

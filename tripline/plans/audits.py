@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripline.functions.numbers import finite
 from tripline.functions.sql_text import literal
 from tripline.functions.times import seconds_between, to_timestamp
+from tripline.operators.frames import keep_where
 from tripline.operators.multisets import count_copies
 from tripline.operators.outliers import sigma_clip, with_anomaly_scores
 from tripline.operators.proximity import chain_clusters
@@ -82,10 +83,10 @@ def rank_anomalies(raw: DataFrame, top: int = 1000) -> DataFrame:
         "fare": finite("fare_amount"),
         "passengers": F.col("passenger_count").cast("double"),
     }
-    # The inverse hyperbolic sine is a logarithm that also takes zero and negative values.
+    # Mirrored at zero, so that negative values can be scored too.
     scaled = measured.withColumns({name: F.signum(value) * F.log1p(F.abs(value)) for name, value in measures.items()})
     scored = with_anomaly_scores(scaled, list(measures)).drop(*measures)
 
     order = [F.desc("score"), *measured.columns]
-    worst = count_copies(scored.where(f"score > {literal(MIN_ANOMALY_SCORE)}")).orderBy(*order).limit(top)
+    worst = count_copies(keep_where(scored, f"score > {literal(MIN_ANOMALY_SCORE)}")).orderBy(*order).limit(top)
     return worst.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")

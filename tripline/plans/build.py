@@ -11,6 +11,7 @@ from tripline.operators.checks import EVERY_ROW, Check, check_report, count_fail
 from tripline.operators.frames import local_frame
 from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, passengers_by_vendor, staging_rows
+from tripline.session import job_settings, using_settings
 from tripline.storage.warehouse import Table
 
 Suites = Mapping[str, Mapping[str, Check]]
@@ -100,7 +101,8 @@ def build_models(
             layers.append(LayerResult(layer))
             continue
         rows = build(rows)
-        counts = dict(count_failures(rows, {**suites[layer], _ROW_COUNT: EVERY_ROW}).collect())
+        with using_settings(lake.spark, job_settings(lake.spark)):
+            counts = dict(count_failures(rows, {**suites[layer], _ROW_COUNT: EVERY_ROW}).collect())
         layers.append(LayerResult(layer, counts[_ROW_COUNT], {name: counts[name] for name in suites[layer]}))
 
     statuses = {None: "skipped", 0: "pass"}

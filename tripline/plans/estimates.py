@@ -1,24 +1,28 @@
 """What loaded history says to expect: a trip's fare, its passengers, and a day's volume.
 
-The two regressions are stored, and scoring loads the stored copy, so training and scoring can run
+The two regressions are stored as tables, and scoring reads the stored copy, so training and scoring can run
 as separate jobs. Both take raw-typed trips; type a text feed with ``raw_rows`` first.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import literal
-from tripline.functions.times import seconds_between, to_timestamp
+from tripline.functions.times import seconds_between, timestamp_sql, to_timestamp
 from tripline.operators.frames import checkpoint_measuring, collect_few, distinct_values, local_frame
 from tripline.plans.monitoring import daily_counts
+from tripline.storage.warehouse import Table
+
+logger = logging.getLogger(__name__)
 
 IS_SCORABLE = "trip_distance > 0 AND trip_distance <= 100"
 IS_USABLE_FARE = "fare_amount > 0 AND fare_amount <= 200"
@@ -27,101 +31,153 @@ IS_PLAUSIBLE_COUNT = f"passenger_count BETWEEN {FEWEST_PASSENGERS} AND {MOST_PAS
 
 # Tariff codes that are not priced by the meter: the flat fare and the negotiated fare.
 _OWN_TARIFFS = (2, 5)
+# A base fare, a price per mile and one per minute. A trip without minutes is priced by distance alone.
+_METER_TERMS = (
+    "1D",
+    "trip_distance",
+    "coalesce(minutes, 0D)",
+    "IF(minutes IS NULL, 1D, 0D)",
+    "IF(minutes IS NULL, trip_distance, 0D)",
+)
+_FARE_TERMS = [
+    *_METER_TERMS[1:],
+    *(f"IF(ratecodeid = {code}, {term}, 0D)" for code in _OWN_TARIFFS for term in _METER_TERMS),
+]
 # Each load counts this much less than the next, so that the fit follows price changes.
 _WEIGHT_PER_LOAD_OF_AGE = 0.6
-# A vendor, hour or zone needs about this many trips to earn half of its own effect.
+# Just enough to make a tariff with few trips fall back on the meter's prices.
+_FARE_PENALTY = 1e-3
+
+# What bears on the passenger count, and how many levels of each are told apart.
+_PASSENGER_FACTORS = {
+    "vendorid": 16,
+    "pickup_hour": 24,
+    "pickup_weekday": 7,
+    "pulocationid": 300,
+    "dolocationid": 300,
+}
+# A level needs about this many trips to earn half of its own effect.
 _TRIPS_OF_PRIOR = 50
-_PASSENGER_FACTORS = ["vendorid", "pickup_hour", "pickup_weekday", "pulocationid", "dolocationid"]
+
 _LEVEL_WEEKS = 8
 
 
-def _fit_and_store(examples: DataFrame, path: str, **settings: object) -> None:
-    regression = LinearRegression(weightCol="weight", standardization=False, **settings)
-    regression.fit(examples).write().overwrite().save(path)
+def _fit(cells: DataFrame, features: list[str], penalty: float) -> list[float]:
+    """Ridge regression on rows with a ``label`` and a ``weight``: the intercept, then the coefficients."""
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
+    model = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False).fit(examples)
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
-def _predict(trips: DataFrame, path: str) -> DataFrame:
-    return LinearRegressionModel.load(path).transform(trips).drop("features")
+def _untrained(model: Table, coefficients: int) -> list[float]:
+    logger.warning("no trips to learn from: %s will predict the lowest possible value", model.name)
+    return [0.0] * (1 + coefficients)
 
 
-def _with_fare_features(trips: DataFrame) -> DataFrame:
-    """A base fare, a price per mile and one per minute, with corrections for each own tariff.
+def _store(model: Table, weights: list[float]) -> None:
+    model.replace(local_frame(model.spark, [(weights[0], weights[1:])], "intercept double, coefficients array<double>"))
 
-    A trip whose clock is missing or implausible is priced by distance alone.
-    """
+
+def _stored_weights(model: Table) -> tuple[str, list[str]]:
+    """A stored model's intercept and coefficients as SQL, so that scoring builds no vectors."""
+    stored = model.read().first()
+    return literal(stored.intercept), [literal(weight) for weight in stored.coefficients]
+
+
+def _with_minutes(trips: DataFrame) -> DataFrame:
+    """Add the ``minutes`` that a trip took, or null if its clock implies an absurd speed."""
     timed = trips.withColumns(
         {"pickup": to_timestamp("tpep_pickup_datetime"), "dropoff": to_timestamp("tpep_dropoff_datetime")}
     ).withColumn("minutes", seconds_between("pickup", "dropoff") / 60)
-    is_timed = "coalesce(minutes BETWEEN trip_distance / 2 AND 15 + 30 * trip_distance AND minutes < 360, FALSE)"
-    terms = [
-        "1D",
-        "trip_distance",
-        f"IF({is_timed}, minutes, 0D)",
-        f"IF({is_timed}, 0D, 1D)",
-        f"IF({is_timed}, 0D, trip_distance)",
-    ]
-    corrections = [f"IF(ratecodeid = {code}, {term}, 0D)" for code in _OWN_TARIFFS for term in terms]
-    features = array_to_vector(F.expr(f"array({', '.join(terms[1:] + corrections)})"))
-    return timed.select(*trips.columns, features.alias("features"))
-
-
-def train_fare_model(raw: DataFrame, path: str) -> None:
-    """Fit the tariff to the scorable trips with a usable fare, and store it at ``path``."""
-    newest_first = ", ".join(map(literal, sorted(distinct_values(raw, "load_month"), reverse=True)))
-    age = f"array_position(CAST(array({newest_first}) AS ARRAY<STRING>), load_month) - 1"
-    examples = _with_fare_features(raw.where(f"{IS_SCORABLE} AND {IS_USABLE_FARE}")).selectExpr(
-        "features", "fare_amount AS label", f"greatest(pow({_WEIGHT_PER_LOAD_OF_AGE}, {age}), 1e-6) AS weight"
-    )
-    if examples.isEmpty():
-        raise ValueError("there is no trip with a usable distance and fare to learn from")
-    _fit_and_store(examples, path, solver="normal", regParam=1e-3)
+    is_plausible = "minutes BETWEEN trip_distance / 2 AND least(15 + 30 * trip_distance, 360)"
+    return timed.selectExpr(*trips.columns, f"IF({is_plausible}, minutes, NULL) AS minutes")
 
 
-def predict_fares(trips: DataFrame, path: str) -> DataFrame:
-    """The scorable trips with ``predicted_fare``, which no fare, tip or total of theirs affects."""
-    predicted = _predict(_with_fare_features(trips.where(IS_SCORABLE)), path)
-    return predicted.withColumn("predicted_fare", F.expr("greatest(prediction, 0D)")).drop("prediction")
+def train_fare_model(raw: DataFrame, model: Table) -> None:
+    """Fit the tariff to the scorable trips with a usable fare, and store it in ``model``.
 
-
-def _with_passenger_factors(trips: DataFrame) -> DataFrame:
-    timed = trips.withColumn("pickup", to_timestamp("tpep_pickup_datetime"))
-    return timed.selectExpr(
-        *trips.columns, "hour(pickup) AS pickup_hour", "weekday(CAST(pickup AS DATE)) AS pickup_weekday"
+    Trips of one load and tariff that agree to a tenth of a mile and a minute are averaged first.
+    A linear fit to those averages is as good as one to the trips, and their number is bounded.
+    """
+    newest_first = ", ".join(map(literal, sorted(distinct_values(raw, "load_month"), reverse=True)))
+    age = f"array_position(CAST(array({newest_first}) AS ARRAY<STRING>), load_month) - 1"
+    alike = _with_minutes(raw.where(f"{IS_SCORABLE} AND {IS_USABLE_FARE}")).groupBy(
+        "load_month",
+        F.expr(f"IF(ratecodeid IN {_OWN_TARIFFS}, ratecodeid, NULL) AS ratecodeid"),
+        F.expr("floor(trip_distance * 10) AS tenths"),
+        F.expr("floor(minutes) AS whole_minutes"),
+    )
+    averages = alike.agg(
+        F.expr("avg(trip_distance) AS trip_distance"),
+        F.expr("avg(minutes) AS minutes"),
+        F.expr("avg(fare_amount) AS label"),
+        F.expr("count(*) AS trips"),
     )
+    terms = {f"term_{at}": term for at, term in enumerate(_FARE_TERMS)}
+    cells, history = checkpoint_measuring(
+        averages.selectExpr(
+            "label",
+            f"trips * greatest(pow({_WEIGHT_PER_LOAD_OF_AGE}, {age}), 1e-6) AS weight",
+            *(f"{term} AS {name}" for name, term in terms.items()),
+        ),
+        cells="count(*)",
+    )
+    _store(model, _fit(cells, list(terms), _FARE_PENALTY) if history["cells"] else _untrained(model, len(terms)))
 
 
-def _hash_factors(trips: DataFrame) -> DataFrame:
-    """One indicator per factor level. Hashing needs no list of levels, and skips missing ones."""
-    hasher = FeatureHasher(
-        numFeatures=2**15, inputCols=_PASSENGER_FACTORS, categoricalCols=_PASSENGER_FACTORS, outputCol="features"
+def predict_fares(trips: DataFrame, model: Table) -> DataFrame:
+    """The scorable trips with ``predicted_fare``, which no fare, tip or total of theirs affects."""
+    intercept, weights = _stored_weights(model)
+    fare = " + ".join([intercept, *(f"{weight} * {term}" for weight, term in zip(weights, _FARE_TERMS, strict=True))])
+    return _with_minutes(trips.where(IS_SCORABLE)).selectExpr(*trips.columns, f"greatest({fare}, 0D) AS predicted_fare")
+
+
+def _with_factor_levels(trips: DataFrame) -> DataFrame:
+    """Add each factor's level as ``level_<factor>``. Missing and unknown codes share the last one."""
+    pickup = timestamp_sql("tpep_pickup_datetime")
+    timed = trips.selectExpr("*", f"hour({pickup}) AS pickup_hour", f"weekday(CAST({pickup} AS DATE)) AS pickup_weekday")
+    levels = (
+        f"CAST(IF({name} BETWEEN 0 AND {count - 1}, {name}, {count}) AS INT) AS level_{name}"
+        for name, count in _PASSENGER_FACTORS.items()
     )
-    return hasher.transform(trips)
+    return timed.selectExpr(*trips.columns, *levels)
 
 
-def train_passenger_model(raw: DataFrame, path: str) -> None:
-    """Fit one effect per vendor, hour, weekday and zone to the plausible counts; store it at ``path``.
+def train_passenger_model(raw: DataFrame, model: Table) -> None:
+    """Fit one effect per vendor, hour, weekday and zone to the plausible counts; store it in ``model``.
 
     Trips that agree in all of these are averaged first, which gives the same fit from fewer rows.
     """
+    levels = {f"level_{name}": count + 1 for name, count in _PASSENGER_FACTORS.items()}
     cells, history = checkpoint_measuring(
-        _with_passenger_factors(raw.where(IS_PLAUSIBLE_COUNT))
-        .groupBy(*_PASSENGER_FACTORS)
+        _with_factor_levels(raw.where(IS_PLAUSIBLE_COUNT))
+        .groupBy(*levels)
         .agg(F.expr("avg(passenger_count) AS label"), F.expr("count(*) AS weight")),
         trips="sum(weight)",
     )
     if not history["trips"]:
-        raise ValueError("there is no trip with a plausible passenger count to learn from")
-    penalty = _TRIPS_OF_PRIOR / history["trips"]
-    _fit_and_store(_hash_factors(cells), path, solver="l-bfgs", regParam=penalty, maxIter=20, tol=1e-4)
+        _store(model, _untrained(model, sum(levels.values())))
+        return
+    # Stating the number of levels fixes where each factor's effects lie among the coefficients.
+    for name, count in levels.items():
+        cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count}})
+    indicators = [f"is_{name}" for name in levels]
+    encoder = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False)
+    _store(model, _fit(encoder.fit(cells).transform(cells), indicators, _TRIPS_OF_PRIOR / history["trips"]))
 
 
-def impute_passengers(trips: DataFrame, path: str) -> DataFrame:
+def impute_passengers(trips: DataFrame, model: Table) -> DataFrame:
     """Add the plausible ``reported_count``, the ``expected_count`` and ``filled_count``, the first present."""
-    predicted = _predict(_hash_factors(_with_passenger_factors(trips)), path)
-    counts = predicted.selectExpr(
+    intercept, weights = _stored_weights(model)
+    remaining = iter(weights)
+    effects = (
+        f"array({', '.join(islice(remaining, count + 1))})[level_{name}]" for name, count in _PASSENGER_FACTORS.items()
+    )
+    expected = " + ".join([intercept, *effects])
+    counts = _with_factor_levels(trips).selectExpr(
         *trips.columns,
         f"IF({IS_PLAUSIBLE_COUNT}, passenger_count, NULL) AS reported_count",
-        f"least(greatest(prediction, {FEWEST_PASSENGERS}D), {MOST_PASSENGERS}D) AS expected_count",
+        f"least(greatest({expected}, {FEWEST_PASSENGERS}D), {MOST_PASSENGERS}D) AS expected_count",
     )
     return counts.selectExpr("*", "coalesce(CAST(reported_count AS DOUBLE), expected_count) AS filled_count")
 

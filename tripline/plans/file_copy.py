@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators.frames import local_frame
-from tripline.sources.lines import faulty_lines, is_readable, judge_by_position
+from tripline.sources.lines import UNREADABLE, faulty_lines, judge_by_position, readable_lines
 from tripline.storage import files
 from tripline.storage.delimited import read_delimited, text_schema, write_delimited
 
@@ -31,9 +31,9 @@ def publish_copies(
     ``set_aside`` as Parquet, with the reason. ``name_column`` says what to call each copy.
     """
     judged = judge_by_position(lines, columns, SEPARATOR).withColumn("file_name", F.col(name_column))
-    readable = judged.where(is_readable()).sortWithinPartitions("file_name", "line_id")
+    readable = readable_lines(judged).sortWithinPartitions("file_name", "line_id")
     write_delimited(readable.select("file_name", *columns), copies, SEPARATOR, partition_by=["file_name"])
-    faulty_lines(judged.where(~is_readable())).write.parquet(set_aside, mode="overwrite")
+    faulty_lines(judged, UNREADABLE).write.parquet(set_aside, mode="overwrite")
 
 
 def read_copies(spark: SparkSession, copies: str, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:

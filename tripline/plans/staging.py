@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.sql_text import is_among, literal
+from tripline.functions.sql_text import literal
 from tripline.operators import checks
-from tripline.operators.frames import collect_few, distinct_values
+from tripline.operators.frames import collect_few, distinct_values, keep_where
 from tripline.operators.joins import lookup_join
 from tripline.operators.multisets import best_per_key, subtract_rows
 from tripline.plans.models import ROW_FAULTS, STAGING_SELECT, staging_rows
+from tripline.session import job_settings, using_settings
 from tripline.storage.warehouse import Table, Warehouse
 
 # Among rows with one id, the greatest in these columns is kept: the latest load comes first.
@@ -50,7 +51,8 @@ def add_load(staging: Table, raw: DataFrame, load_month: str) -> list[date | Non
         return distinct_values(sides, "pickup_date")
 
     sides = sides.unionByName(staging.read().where(of_load).selectExpr("pickup_date", "FALSE AS is_new"))
-    touched = dict(collect_few(sides.groupBy("pickup_date").agg(F.bool_or("is_new")), "days"))
+    with using_settings(staging.spark, job_settings(staging.spark)):
+        touched = dict(collect_few(sides.groupBy("pickup_date").agg(F.bool_or("is_new")), "days"))
     days = list(touched)
     staging.replace_partitions(staging.read_partitions(days).where(f"NOT {of_load}").unionByName(new))
 
@@ -69,9 +71,9 @@ def merge_rows(table: Table, changes: DataFrame, key: list[str]) -> int:
     (partition,) = table.partition_by
     if partition not in key:
         raise ValueError(f"the key must include the partition column {partition}")
-    stored = table.read().where(is_among(partition, distinct_values(changes, partition)))
+    stored = table.read_partitions(distinct_values(changes, partition))
     untouched = lookup_join(stored, changes.select(*key).distinct(), key, "left_anti")
-    return table.replace_partitions(untouched.unionByName(changes))
+    return table.replace_partitions(untouched.unionByName(changes), shuffle=False)
 
 
 def with_fault_reasons(staging: DataFrame) -> DataFrame:
@@ -84,8 +86,8 @@ def with_fault_reasons(staging: DataFrame) -> DataFrame:
 def quarantine(staging: DataFrame, accepted: Table, quarantined: Table) -> None:
     """Split staging into rows that pass every check and the others with their reasons, losing none."""
     judged = with_fault_reasons(staging)
-    accepted.replace(judged.where("reasons IS NULL").drop("reasons"))
-    quarantined.replace(judged.where("reasons IS NOT NULL"))
+    accepted.replace(keep_where(judged, "reasons IS NULL").drop("reasons"))
+    quarantined.replace(keep_where(judged, "reasons IS NOT NULL"))
 
 
 def deduplicate(staging: DataFrame, kept: Table, dropped: Table) -> None:

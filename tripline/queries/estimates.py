@@ -45,14 +45,14 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the tariff from the raw table, and give each new trip's expected fare beside its own."""
-    model = Warehouse.scratch(spark).path("fare_model")
+    model = Warehouse.scratch(spark).table("fare_model")
     estimates.train_fare_model(read_dataset(spark, data_dir, "raw_trips"), model)
     return estimates.predict_fares(_typed_feed(spark, data_dir), model).select("line_id", "fare_amount", "predicted_fare")
 
 
 def passenger_count_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn passenger counts from the raw table, and fill in new trips' missing or implausible ones."""
-    model = Warehouse.scratch(spark).path("passenger_model")
+    model = Warehouse.scratch(spark).table("passenger_model")
     estimates.train_passenger_model(read_dataset(spark, data_dir, "raw_trips"), model)
     filled = estimates.impute_passengers(_typed_feed(spark, data_dir), model)
     return filled.select("line_id", "reported_count", "expected_count", "filled_count")

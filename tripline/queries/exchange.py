@@ -10,7 +10,7 @@ from tripline.plans.models import TRIP_TYPES
 from tripline.queries import duckdb_sql as duck
 from tripline.sources.datasets import read_dataset
 from tripline.sources.json_documents import members_to_rows
-from tripline.sources.lines import is_readable, judge_by_position
+from tripline.sources.lines import judge_by_position, readable_lines
 from tripline.storage.delimited import read_delimited, write_delimited
 from tripline.storage.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ from tripline.storage.warehouse import Warehouse
 def delimited_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the account files as eight text fields, values unchanged."""
     judged = judge_by_position(read_dataset(spark, data_dir, "churn_lines"), ACCOUNT_COLUMNS, SEPARATOR)
-    return judged.where(is_readable()).select("file_name", *ACCOUNT_COLUMNS)
+    return readable_lines(judged).select("file_name", *ACCOUNT_COLUMNS)
 
 
 _ACCOUNT_RECORDS_SQL = f"""(SELECT * FROM (

@@ -28,7 +28,7 @@ def csv_month_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read monthly files whose headers differ in order, case and columns into one text table."""
     judged = lines.judge_by_header(read_dataset(spark, data_dir, "trip_lines"), TRIP_COLUMNS)
     load_month = month_of_file("file_name", anywhere=True).alias("load_month")
-    return judged.where(lines.is_readable()).select("file_name", load_month, *TRIP_COLUMNS)
+    return lines.readable_lines(judged).select("file_name", load_month, *TRIP_COLUMNS)
 
 
 CSV_MONTH_SCAN_SQL = rf"""

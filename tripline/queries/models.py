@@ -43,11 +43,17 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.mart.read()
 
 
+BUILD_MODELS_SQL = PASSENGERS_BY_VENDOR_SQL
+
+
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as a table, without storing staging, and return the table."""
     return Warehouse.scratch(spark).store("passengers_by_vendor", passengers_by_vendor(spark, data_dir))
 
 
+MATERIALIZE_TABLE_SQL = PASSENGERS_BY_VENDOR_SQL
+
+
 def source_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw files under a schema and table name, and total each load through that name."""
     source = Warehouse.scratch(spark).attach("source_trips", dataset_path(data_dir, "raw_trips"))
@@ -118,7 +124,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     raw = read_dataset(spark, data_dir, "raw_trips")
     is_earlier = F.col("load_month") < FIRST_MONTH_AFTER_VIEW
-    lake.raw_table.replace(raw.where(is_earlier))
+    lake.raw_table.replace(raw.where(is_earlier), shuffle=False)
     view = staging.publish_staging_view(lake.warehouse, lake.raw_table)
 
     def summary(stage: str) -> DataFrame:
@@ -128,7 +134,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
             FROM {view} GROUP BY vendor_id""")
 
     before = checkpoint(summary("before"))
-    lake.raw_table.append(raw.where(~is_earlier))
+    lake.raw_table.append(raw.where(~is_earlier), shuffle=False)
     return before.unionByName(summary("after"))
 
 

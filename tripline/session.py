@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,12 +12,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def start_session(master: str | None = None, **settings: str) -> SparkSession:
+def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tripline").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in job_settings(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,15 +46,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tripline-{uuid.uuid4().hex}"
 
 
+def job_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit this library's jobs at any scale. They affect speed, never results."""
+    return {
+        # The JVM interprets larger methods; this makes Spark split the generated code instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # List a table's partitions with one task per core rather than one task per partition.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the duration of a block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,8 +20,9 @@ def is_json_object(column: str) -> Column:
     second element only if the text was one complete value.
     """
     text = identifier(column)
-    elements = f"""from_json('[' || {text} || ',"' || md5({text}) || '"]', 'array<string>', {_STRICT_JSON})"""
-    return F.expr(f"{text} RLIKE '^[ \\t\\r\\n]*[{{]' AND get({elements}, 1) = md5({text})")
+    marker = f"CAST(xxhash64({text}) AS STRING)"
+    elements = f"from_json(concat('[', {text}, ',', {marker}, ']'), 'array<string>', {_STRICT_JSON})"
+    return F.expr(f"startswith(ltrim(' \\t\\r\\n', {text}), '{{') AND get({elements}, 1) = {marker}")
 
 
 def members_to_rows(

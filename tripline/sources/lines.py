@@ -12,32 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.records import split_record
-from tripline.functions.sql_text import identifier, literal
-from tripline.operators.frames import checkpoint
+from tripline.functions.sql_text import identifier, is_among, literal
+from tripline.operators.frames import checkpoint, keep_where
 from tripline.operators.joins import lookup_join
+from tripline.sources.deliveries import delivery_name
 
 # Faults for which a line is left out. A line with too few fields is padded instead.
 UNREADABLE = ("bad_header", "blank", "repeated_header", "bad_quoting", "too_many_fields")
+FAULTS = (*UNREADABLE, "too_few_fields")
 
 
-def position_in_file(block_start: str) -> Column:
-    """A ``line_id`` for text that Spark read in blocks, given each block's byte offset."""
-    return F.struct(F.col(block_start).alias("block"), F.monotonically_increasing_id().alias("row"))
+def text_columns(spark: SparkSession, folder: str) -> list[Column]:
+    """What :func:`number_lines` needs from a batch or stream of text files below ``folder``."""
+    return [
+        delivery_name(spark, folder).alias("delivery"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    ]
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read the text files at or below ``path`` as a table of lines; large files are split.
+def number_lines(text: DataFrame) -> DataFrame:
+    """Make a table of lines from text that Spark read in blocks. Each part file counts as a file."""
+    line_id = F.struct("block_start", F.monotonically_increasing_id().alias("row"))
+    return text.select("delivery", "file_name", line_id.alias("line_id"), "line")
 
-    The result is checkpointed, because Spark may cut the files differently on another scan.
+
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """Read the text files below a folder as a table of lines, with the ``delivery`` each belongs to.
+
+    Large files are split. The result is checkpointed, as another scan might split them differently.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return checkpoint(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            position_in_file("_metadata.file_block_start").alias("line_id"),
-            F.col("value").alias("line"),
-        )
-    )
+    text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    return checkpoint(number_lines(text.select(*text_columns(spark, folder))))
 
 
 def file_headers(lines: DataFrame, strip_mark: bool = True) -> DataFrame:
@@ -105,14 +112,14 @@ def judge_by_position(lines: DataFrame, columns: Sequence[str], separator: str =
     return _judge(lines, headers, separator).selectExpr(*lines.columns, "fault", "fields", *cells)
 
 
-def is_readable() -> Column:
-    """True for a judged line that gives a row."""
-    return F.expr(f"NOT coalesce(fault IN ({', '.join(map(literal, UNREADABLE))}), FALSE)")
+def readable_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines that give a row."""
+    return keep_where(judged, f"fault IS NULL OR NOT {is_among('fault', UNREADABLE)}")
 
 
-def faulty_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that have a fault, with ``reason`` and, if that is at issue, ``field_count``."""
-    return judged.where("fault IS NOT NULL").selectExpr(
+def faulty_lines(judged: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
+    """The judged lines with one of ``faults`` as ``reason``, and ``field_count`` if that is at issue."""
+    return keep_where(judged, is_among("fault", faults)).selectExpr(
         "line_id",
         "file_name",
         "fault AS reason",

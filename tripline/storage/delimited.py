@@ -19,6 +19,8 @@ def read_options(separator: str, multi_line: bool = True) -> dict[str, str | boo
         "sep": separator,
         "header": True,
         "escape": '"',
+        # Left unset, this is the NUL character, which would then be lost next to a quote.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": multi_line,
         "enforceSchema": False,
     }

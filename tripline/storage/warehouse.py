@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 
 from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import local_frame
-from tripline.session import scratch_folder
+from tripline.session import job_settings, scratch_folder, using_settings
 from tripline.storage import files
 
+# Bounds on the shuffled bytes that one task of a partitioned write receives.
+_SMALLEST_WRITE_TASK = 2 * 1024 * 1024
+_LARGEST_WRITE_TASK = 128 * 1024 * 1024
+
 
 class SchemaMismatch(ValueError):
     """A batch has other column names or types than the table it was offered to."""
@@ -35,6 +39,20 @@ def require_same_columns(table: str, stored: StructType, offered: StructType) ->
         raise SchemaMismatch(f"{table} refuses the batch: {'; '.join(differences)}")
 
 
+def _write_task_settings(rows: DataFrame) -> dict[str, str]:
+    """Size a partitioned write's tasks: a core's share of the input, within bounds.
+
+    Large inputs get large files. Smaller ones still keep every core busy, even if one partition
+    holds most of the rows, or if the cost lies in opening many small files.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, _SMALLEST_WRITE_TASK), _LARGEST_WRITE_TASK)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+
+
 class Warehouse:
     """A catalog namespace whose tables lie in folders under ``location``."""
 
@@ -98,7 +116,10 @@ class Table:
 
     Writes go to the location, not through ``insertInto``, because only then does the overwrite
     mode travel with the write. Otherwise a session setting would decide between replacing one
-    month and wiping the table. All writes return the number of rows written. Partition columns
+    month and wiping the table.
+
+    All writes return the number of rows written. They gather each partition's rows first, unless
+    ``shuffle`` is off, which suits input whose tasks hold few partitions each. Partition columns
     come last when the table is read, and an empty partition value reads back as null.
     """
 
@@ -178,21 +199,24 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, shuffle: bool) -> int:
-        """Lay the rows out and write them. ``shuffle=False`` suits input that is grouped already."""
+        """Lay the rows out and write them."""
+        settings = job_settings(self.spark)
         if shuffle and self.partition_by:
+            settings |= _write_task_settings(rows)
             # Unlike repartition, rebalance splits a hot partition value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         rows = rows.observe(written, F.expr("count(*) AS rows"))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        rows.write.save(
-            self.location,
-            format=self.warehouse.file_format,
-            mode=mode,
-            partitionBy=self.partition_by or None,
-            partitionOverwriteMode=overwrite_mode,
-        )
+        with using_settings(rows.sparkSession, settings):
+            rows.write.save(
+                self.location,
+                format=self.warehouse.file_format,
+                mode=mode,
+                partitionBy=self.partition_by or None,
+                partitionOverwriteMode=overwrite_mode,
+            )
         return written.get["rows"]
 
     def _in_catalog(self) -> bool:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.functions.sql_text import literal
 from tripline.plans.models import TRIP_COLUMNS
-from tripline.session import session_setting
-from tripline.storage import files
+from tripline.session import using_settings
+from tripline.sources.deliveries import delivery_name
+from tripline.sources.lines import text_columns
 from tripline.storage.delimited import read_options, text_schema
 from tripline.storage.warehouse import Warehouse
 
@@ -29,21 +29,6 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 _STATE_PARTITIONS = 4
 
 
-def _unescaped(text: str) -> str:
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
-
-
-def delivery_name(spark: SparkSession, inbox: str) -> Column:
-    """The name of the inbox entry that a row was read from.
-
-    For a folder ``file_name=<name>``, as Spark writes a partitioned copy, it is just the name.
-    """
-    below = f"substring_index(_metadata.file_path, {literal(files.uri_path(spark, inbox) + '/')}, -1)"
-    entry = _unescaped(f"substring_index({below}, '/', 1)")
-    prefix = "file_name="
-    return F.expr(f"IF(startswith({entry}, '{prefix}'), {_unescaped(f'substr({entry}, {len(prefix) + 1})')}, {entry})")
-
-
 def arriving_trip_files(spark: SparkSession, inbox: str) -> DataFrame:
     """CSV trip files as a stream of text cells with ``file_name``. Another header stops the stream."""
     reader = spark.readStream.schema(text_schema(TRIP_COLUMNS)).options(**read_options(","), recursiveFileLookup=True)
@@ -51,14 +36,9 @@ def arriving_trip_files(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def arriving_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
-    """Text files as a stream of ``line``, with ``file_name``, the part's ``path`` and ``block_start``."""
+    """Text files as a stream of lines, each with the name of its ``delivery``."""
     text = spark.readStream.schema("value string").text(inbox, lineSep=line_end, recursiveFileLookup=True)
-    return text.select(
-        delivery_name(spark, inbox).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
+    return text.select(*text_columns(spark, inbox))
 
 
 def start_job(
@@ -82,7 +62,7 @@ def start_job(
     )
     if output_mode == "append":
         return writer.start()
-    with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+    with using_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
         return writer.start()
 
 

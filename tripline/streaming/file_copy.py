@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.plans.file_copy import ACCOUNT_COLUMNS, publish_copies, read_copies
-from tripline.sources.lines import position_in_file
+from tripline.sources.lines import number_lines
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_lines, start_job
 
@@ -34,12 +33,7 @@ class ArrivalCopy:
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's copies. Each part of a delivery has a header of its own."""
-        lines = batch.select(
-            F.col("file_name").alias("delivery"),
-            F.col("path").alias("file_name"),
-            position_in_file("block_start").alias("line_id"),
-            "line",
-        )
+        lines = number_lines(batch)
         folder = f"batch_id={batch_id}"
         publish_copies(lines, f"{self.copies}/{folder}", f"{self.set_aside}/{folder}", self.columns, "delivery")
 

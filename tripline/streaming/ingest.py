@@ -38,7 +38,7 @@ class StreamingIngest:
         """
         spark = self.warehouse.spark
         months = month_files_only(arriving_trip_files(spark, inbox)).drop("file_name")
-        strays = arriving_lines(spark, inbox).where(month_of_file("file_name").isNull()).select("file_name", "line")
+        strays = arriving_lines(spark, inbox).where(month_of_file("delivery").isNull()).select("delivery", "line")
         return [
             start_job(months, self.warehouse, "ingest", self.store_batch, trigger),
             start_job(strays, self.warehouse, "strays", self.store_strays, trigger),

@@ -14,7 +14,7 @@ from tripline.plans.models import DECLARED_CHECKS, FRESHNESS, ROW_FAULTS, bronze
 from tripline.sources.months import month_files_only
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_batch_id
-from tripline.streaming.totals import timing_fault
+from tripline.streaming.totals import with_timing_fault
 
 FILE_CHECKS = {
     "negative_passengers": ROW_FAULTS["negative_passengers"],
@@ -73,8 +73,8 @@ class FreshnessWatch:
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Track each vendor's latest pickup in the month files among ``arrivals``."""
-        believed = F.when(timing_fault("pickup_datetime").isNull(), F.col("pickup_datetime"))
-        latest = bronze_rows(month_files_only(arrivals)).groupBy("vendor_id").agg(F.max(believed).alias("latest_pickup"))
+        trips = with_timing_fault(bronze_rows(month_files_only(arrivals)), "pickup_datetime")
+        latest = trips.groupBy("vendor_id").agg(F.expr("max(IF(reason IS NULL, pickup_datetime, NULL)) AS latest_pickup"))
         return start_job(latest, self.warehouse, "latest_pickups", self.store_batch, trigger, "complete")
 
     def store_batch(self, latest: DataFrame, batch_id: int) -> None:

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.functions.numbers import money_from_parts, money_parts
+from tripline.functions.numbers import money_from_parts, money_parts, to_integer
+from tripline.functions.sql_text import identifier
 from tripline.functions.times import hour_of, month_label, month_start, to_timestamp
 from tripline.operators.frames import checkpoint, distinct_values
 from tripline.plans.marts import trip_counts
@@ -24,16 +25,16 @@ from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_
 MONTH_TOLERANCE = timedelta(hours=72)
 
 
-def timing_fault(pickup: str) -> Column:
-    """Why a pickup does not belong to its ``load_month``: undated, late or early; else null."""
-    time, first_day = F.col(pickup), month_start("load_month")
-    begins, ends = (day.cast("timestamp_ntz") for day in (first_day, F.add_months(first_day, 1)))
-    tolerance = F.expr(f"make_dt_interval(0, 0, 0, {MONTH_TOLERANCE.total_seconds()})")
-    return (
-        F.when(time.isNull() | first_day.isNull(), "undated")
-        .when(time < begins - tolerance, "late")
-        .when(time >= ends + tolerance, "early")
-    )
+def with_timing_fault(rows: DataFrame, pickup: str) -> DataFrame:
+    """Add the ``reason`` why a pickup does not belong to its ``load_month``: undated, late or early."""
+    time = identifier(pickup)
+    tolerance = f"INTERVAL {MONTH_TOLERANCE // timedelta(seconds=1)} SECONDS"
+    reason = F.expr(f"""CASE
+        WHEN {time} IS NULL OR first_day IS NULL THEN 'undated'
+        WHEN {time} + {tolerance} < CAST(first_day AS TIMESTAMP_NTZ) THEN 'late'
+        WHEN {time} - {tolerance} >= CAST(add_months(first_day, 1) AS TIMESTAMP_NTZ) THEN 'early'
+    END""")
+    return rows.withColumn("first_day", month_start("load_month")).withColumn("reason", reason).drop("first_day")
 
 
 class StreamingMart:
@@ -74,15 +75,16 @@ class HourlyTrips:
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Count the month files among ``arrivals``."""
         cells = month_files_only(arrivals).withColumn("pickup", to_timestamp("tpep_pickup_datetime"))
-        judged = cells.withColumn("reason", timing_fault("pickup")).drop("pickup")
-        return start_job(judged, self.warehouse, "hourly_trips", self.store_batch, trigger)
+        return start_job(with_timing_fault(cells, "pickup"), self.warehouse, "hourly_trips", self.store_batch, trigger)
 
     def store_batch(self, judged: DataFrame, batch_id: int) -> None:
         """Set aside the rows that have a ``reason``, and bring the hours of the others up to date."""
-        self.set_aside.replace_partitions(with_batch_id(judged.where("reason IS NOT NULL"), batch_id))
+        rejected = judged.where("reason IS NOT NULL").drop("pickup")
+        self.set_aside.replace_partitions(with_batch_id(rejected, batch_id))
         counts = checkpoint(
-            bronze_rows(judged.where("reason IS NULL"))
-            .groupBy(hour_of("pickup_datetime").alias("hour_start"), "vendor_id")
+            judged.where("reason IS NULL")
+            .withColumn("passenger_count", to_integer("passenger_count"))
+            .groupBy(hour_of("pickup").alias("hour_start"), to_integer("vendorid").alias("vendor_id"))
             .agg(*trip_counts())
             .withColumn("pickup_month", month_label("hour_start"))
         )
