@@ -32,11 +32,18 @@ def statuses(loads):
     return [load.status for load in loads]
 
 
+def stored_rows(lake):
+    return lake.layer_totals().select("load_month", "raw_file_rows", "bronze_rows", "raw_table_rows")
+
+
 def test_one_month_reaches_all_three_layers(lake, landing, tmp_path):
     deliver(tmp_path, "2024-02", GOOD_LINE)
     load = ingest.ingest_month(lake, landing, "2024", "2")
     assert (load.status, load.rows_read, load.rows_added) == ("loaded", 1, 1)
 
+    assert_rows(ingest.load_report(lake), [("2024-02", "loaded", 1, 1, 1, 1, 2, 2, 0)])
+    assert data_files(load.bronze_location) and data_files(load.raw_table_location)
+
     landed = lake.spark.read.parquet(load.raw_location)
     assert landed.columns == GOLDEN_HEADER.split(",")
     assert_rows(landed, [GOOD_LINE.split(",")])
@@ -56,7 +63,7 @@ def test_ingesting_again_replaces_only_that_month(lake, landing, tmp_path):
     ingest.backfill(lake, landing, JANUARY, FEBRUARY)
     deliver(tmp_path, "2024-02", GOOD_LINE)
     ingest.ingest_month(lake, landing, 2024, 2)
-    assert_rows(lake.stored_rows(), [("2024-01", 9, 9, 9), ("2024-02", 1, 1, 1)])
+    assert_rows(stored_rows(lake), [("2024-01", 9, 9, 9), ("2024-02", 1, 1, 1)])
 
 
 def test_months_fail_one_by_one_for_their_own_reasons(lake, landing, tmp_path):
@@ -72,7 +79,7 @@ def test_months_fail_one_by_one_for_their_own_reasons(lake, landing, tmp_path):
     for load, reason in zip(loads[1:], ["values of passenger_count", "too many fields", "no column", "surcharge"]):
         assert reason in load.reason
     assert_rows(
-        lake.stored_rows(),
+        stored_rows(lake),
         [("2024-01", 9, 9, 9), ("2024-02", 2, 0, 0), ("2024-04", 1, 0, 0), ("2024-05", 1, 0, 0), ("2024-08", 1, 1, 1)],
     )
     assert_rows(lake.raw_table.read_partitions(["2024-08"]).select("vendorid", "fare_amount"), [(1, 8.5)])
@@ -121,7 +128,7 @@ def test_a_backfill_killed_between_two_writes_is_finished_by_a_new_catalog(lake,
 
     restarted = Lake(Warehouse(lake.spark, lake.warehouse.namespace + "_restarted", lake.warehouse.location))
     assert statuses(ingest.backfill(restarted, landing, JANUARY, MARCH)) == ["loaded"] * 3
-    assert_rows(restarted.stored_rows(), [("2024-01", 9, 9, 9), ("2024-02", 2, 2, 2), ("2024-03", 1, 1, 1)])
+    assert_rows(stored_rows(restarted), [("2024-01", 9, 9, 9), ("2024-02", 2, 2, 2), ("2024-03", 1, 1, 1)])
     assert_rows(ingest.latest_loads(restarted).select("load_month", "run_no"), [("2024-01", 1), ("2024-02", 2), ("2024-03", 2)])
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
 import pytest
 
 from tests.comparing import assert_rows
@@ -36,28 +39,56 @@ def test_landing_lists_only_properly_named_months(spark, tmp_path):
     assert Landing(spark, str(tmp_path)).months() == [Month(2023, 12), JANUARY]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_landing_keeps_text_untouched_and_pads_short_lines(spark, tmp_path, multi_line):
-    deliver(tmp_path, "2024-01", ' 01 ,NA,"a,""b"""\r', "2\r", header="\ufeffVendorID,B,odd.name\r")
-    rows = Landing(spark, str(tmp_path), multi_line=multi_line).read(JANUARY)
+READERS = {"whole files": {}, "single lines": {"multi_line": False}, "blocks": {"whole_file_bytes": 0}}
+
+
+@pytest.fixture(params=READERS)
+def landing(spark, tmp_path, request):
+    return Landing(spark, str(tmp_path), **READERS[request.param])
+
+
+def test_landing_keeps_text_untouched_and_pads_short_lines(landing, tmp_path):
+    deliver(tmp_path, "2024-01", ' 01 ,NA,"a,""b"""\r', "\r", "2\r", header="\ufeffVendorID,B,odd.name\r")
+    rows = landing.read(JANUARY)
     assert rows.columns == ["VendorID", "B", "odd.name", "load_month"]
     assert_rows(rows, [(" 01 ", "NA", 'a,"b"', "2024-01"), ("2", None, None, "2024-01")])
     assert rows.count() == 2
 
 
-def test_landing_refuses_to_cut_a_long_line(spark, tmp_path):
-    deliver(tmp_path, "2024-01", '1,"two\nlines"', "2,b,surplus", header="a,b")
+def test_landing_refuses_to_cut_a_long_line(landing, tmp_path):
+    deliver(tmp_path, "2024-01", '1,"a,b"', "2,b,surplus", header="a,b")
     with pytest.raises(Exception, match="too many fields"):
-        Landing(spark, str(tmp_path)).read(JANUARY).collect()
+        landing.read(JANUARY).collect()
 
 
-def test_landing_refuses_parts_with_swapped_columns(spark, tmp_path):
+def test_landing_refuses_parts_with_swapped_columns(landing, tmp_path):
     parts = tmp_path / JANUARY.file_name()
     parts.mkdir()
     (parts / "one.csv").write_text("a,b\n1,2\n")
     (parts / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header does not conform"):
-        Landing(spark, str(tmp_path)).read(JANUARY).collect()
+        landing.read(JANUARY).collect()
+
+
+def test_a_large_file_is_read_in_blocks_although_fields_span_lines(spark, tmp_path):
+    rng = random.Random(9)
+    texts = ["plain", "a,b", 'say "hi"', '"', "two\nlines", "\n\n", "crlf\r\nhere", 'a,b\n"\n""', "long\n" * 200, None]
+    rows = [(rng.choice(texts), rng.choice(texts), str(number)) for number in range(300)]
+    parts = tmp_path / JANUARY.file_name()
+    parts.mkdir()
+    for name, part in (("one.csv", rows[:250]), ("two.csv", rows[250:])):
+        with open(parts / name, "w", newline="") as file:
+            csv.writer(file).writerows([("a", "b", "number"), *part])
+
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        read = Landing(spark, str(tmp_path), whole_file_bytes=0).read(JANUARY)
+    assert_rows(read.drop("load_month"), rows)
+
+
+def test_a_large_file_with_an_unclosed_quote_fails(spark, tmp_path):
+    deliver(tmp_path, "2024-01", '1,"open', "2,b", header="a,b")
+    with pytest.raises(Exception, match="broken quoting"):
+        Landing(spark, str(tmp_path), whole_file_bytes=0).read(JANUARY).collect()
 
 
 def test_files_split_into_blocks_still_bind_to_their_own_header(spark, tmp_path):

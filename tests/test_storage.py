@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -78,6 +79,15 @@ def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, warehouse,
     assert_rows(later.table("t", ["day"]).read(), [(1, date(2024, 1, 1)), (2, None)])
 
 
+def test_a_warehouse_may_lie_in_a_relative_folder_with_an_odd_name(spark, warehouse, tmp_path):
+    folder = os.path.relpath(tmp_path / "50% of a folder")
+    for _ in range(2):
+        table = Warehouse(spark, warehouse.namespace, folder).table("t", ["month"])
+        table.append(months(spark, (1, "a/b")))
+    assert_rows(table.read(), [(1, "a/b")] * 2)
+    assert len(data_files(folder)) == 2
+
+
 def test_a_namesake_over_other_files_is_not_touched(spark, warehouse):
     warehouse.create_namespace()
     spark.range(3).write.saveAsTable(f"{warehouse.namespace}.t")

@@ -79,6 +79,6 @@ def frequent_items(rows: DataFrame, item: Column, one_in: int, at_least: int = 1
     )
     return (
         merged.selectExpr("rows", f"inline(approx_top_k_estimate(summary, {2 * one_in}))")
-        .where(f"count >= greatest({at_least}, rows / {one_in})")
+        .where(f"count >= greatest({at_least}, rows div {one_in})")
         .selectExpr("item", "count AS estimated_rows")
     )

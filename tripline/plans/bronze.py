@@ -1,4 +1,4 @@
-"""Looking after the bronze table: guarded appends and compaction."""
+"""Looking after the bronze table: guarded appends, reads of earlier versions and compaction."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.frames import checkpoint
+from tripline.operators.frames import checkpoint, union_all
 from tripline.plans.lake import Lake
+from tripline.plans.marts import trip_counts
 from tripline.storage.compaction import TARGET_FILE_BYTES, compact, partition_statistics
+from tripline.storage.versioned import VersionedTable
 from tripline.storage.warehouse import SchemaMismatch, Table
 
 BRONZE_ORDER = ("pickup_date", "vendor_id")
@@ -43,6 +45,14 @@ def offer_batches(table: Table, batches: Iterable[DataFrame]) -> list[Offer]:
     return offers
 
 
+def vendor_counts_by_version(bronze: VersionedTable, versions: Iterable[int]) -> DataFrame:
+    """Each vendor's ``trips`` and ``passengers`` as bronze stood at each of the given versions."""
+    return union_all(
+        bronze.read(version).groupBy(F.lit(version).alias("version"), "vendor_id").agg(*trip_counts())
+        for version in versions
+    )
+
+
 def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact bronze's scattered months, ordered by day and vendor, and report on every month.
 

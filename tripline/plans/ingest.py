@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 _LOAD_SCHEMA = (
     "load_month string, status string, rows_read bigint, rows_added bigint, reason string, "
-    "raw_location string, delivery string"
+    "raw_location string, bronze_location string, raw_table_location string, delivery string"
 )
 LOG_SCHEMA = f"run_no int, {_LOAD_SCHEMA}"
 
@@ -47,6 +47,8 @@ class MonthLoad:
     rows_added: int = 0
     reason: str | None = None
     raw_location: str | None = None
+    bronze_location: str | None = None
+    raw_table_location: str | None = None
     delivery: str | None = None
 
 
@@ -110,7 +112,8 @@ def _load_tables(lake: Lake, landed: Sequence[MonthLoad]) -> list[MonthLoad]:
     for table, rows in layers.items():
         if (written := table.replace_partitions(rows, shuffle=False)) != expected:
             raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
-    return [replace(load, status="loaded", rows_added=load.rows_read) for load in landed]
+    locations = {"bronze_location": lake.bronze.location, "raw_table_location": lake.raw_table.location}
+    return [replace(load, status="loaded", rows_added=load.rows_read, **locations) for load in landed]
 
 
 def _ingest(lake: Lake, landing: Landing, months: Sequence[Month], strict: bool, run_no: int) -> list[MonthLoad]:
@@ -186,6 +189,14 @@ def backfill(
     return ingest_months(lake, landing, month_range(first, last), strict, skip_loaded=not reload)
 
 
+def load_report(lake: Lake) -> DataFrame:
+    """Each logged month's last ``status`` and ``run_no``, beside what the layers actually hold."""
+    stored = lake.layer_totals()
+    counts = [name for name in stored.columns if name.endswith(("_rows", "_pickups"))]
+    logged = latest_loads(lake).select("load_month", "status", "run_no")
+    return logged.join(stored, "load_month", "left").fillna(0, subset=counts)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """For each ``request_id``, the ``load_month`` asked for or a ``refusal``: bad_year or bad_month."""
     numbers = requests.select(

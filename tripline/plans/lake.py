@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.frames import union_all
 from tripline.plans.models import BRONZE_SCHEMA, RAW_SCHEMA
 from tripline.storage.raw_files import RawFiles
 from tripline.storage.warehouse import Warehouse
@@ -47,13 +48,19 @@ class Lake:
         """For each month that was replaced in the raw table, the ``issued_at`` of the issue it holds."""
         return self.held_issues.read(if_absent="issued_at timestamp_ntz, load_month string")
 
-    def stored_rows(self) -> DataFrame:
-        """Per ``load_month``: ``raw_file_rows``, ``bronze_rows`` and ``raw_table_rows``."""
-        layers = {"bronze_rows": self.read_bronze(), "raw_table_rows": self.read_raw_table()}
+    def layer_totals(self) -> DataFrame:
+        """Per ``load_month``, the rows in each loaded layer, the tables' passengers and bronze's undated rows."""
+        layers = [
+            self.read_bronze().selectExpr("load_month", "'bronze' AS layer", "passenger_count", "pickup_date"),
+            self.read_raw_table().selectExpr("load_month", "'raw_table' AS layer", "passenger_count"),
+        ]
         if months := self.raw_files.months():
-            layers["raw_file_rows"] = self.raw_files.read_months(months, same_columns=True)
-        tagged = union_all(rows.selectExpr("load_month", f"'{name}' AS layer") for name, rows in layers.items())
-        names = ("raw_file_rows", "bronze_rows", "raw_table_rows")
-        return tagged.groupBy("load_month").agg(
-            *(F.expr(f"count_if(layer = '{name}') AS {name}") for name in names)
+            landed = self.raw_files.read_months(months, same_columns=True)
+            layers.append(landed.selectExpr("load_month", "'raw_file' AS layer"))
+        rows = reduce(lambda stacked, layer: stacked.unionByName(layer, allowMissingColumns=True), layers)
+        return rows.groupBy("load_month").agg(
+            *(F.expr(f"count_if(layer = '{name}') AS {name}_rows") for name in ("raw_file", "bronze", "raw_table")),
+            F.expr("sum(IF(layer = 'bronze', passenger_count, NULL)) AS bronze_passengers"),
+            F.expr("sum(IF(layer = 'raw_table', passenger_count, NULL)) AS raw_table_passengers"),
+            F.expr("count_if(layer = 'bronze' AND pickup_date IS NULL) AS null_pickups"),
         )

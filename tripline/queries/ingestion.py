@@ -105,7 +105,7 @@ def raw_month_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every month file as raw Parquet, and count the rows that each month's folder holds."""
     lake = Lake.scratch(spark)
     land_feed(lake, read_dataset(spark, data_dir, "trip_feed"))
-    return lake.stored_rows().select("load_month", "raw_file_rows")
+    return lake.layer_totals().select("load_month", "raw_file_rows")
 
 
 RAW_MONTH_WRITE_SQL = f"SELECT load_month, count(*) AS raw_file_rows FROM {duck.MONTH_FILES} GROUP BY load_month"

@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop checkpoints that nothing refers to any more, which a long stream piles up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tripline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tripline").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

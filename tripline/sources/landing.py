@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripline.functions.records import count_fields_sql
 from tripline.functions.sql_text import identifier, literal
+from tripline.sources.large_csv import read_large_csv
 from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month
 from tripline.storage import files
 from tripline.storage.delimited import read_options, text_schema
 
-BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 _MALFORMED = "_malformed_line"
 
 
@@ -22,14 +23,16 @@ _MALFORMED = "_malformed_line"
 class Landing:
     """Monthly CSV files with headers. A month is one file, or a folder of parts under that name.
 
-    Spark cannot split a file whose quoted fields may hold line breaks, so such a file is read by
-    one task. Deliver large months in parts, or turn ``multi_line`` off if no field spans lines.
+    Files of up to ``whole_file_bytes`` on average are each read by one task. Larger ones are cut
+    into blocks, which takes a shuffle unless ``multi_line`` is off to promise that no quoted field
+    holds a line break.
     """
 
     spark: SparkSession
     location: str
     prefix: str = FILE_PREFIX
     multi_line: bool = True
+    whole_file_bytes: int = 1024**3
 
     def path(self, month: Month) -> str:
         """Where the month's file is expected."""
@@ -52,13 +55,13 @@ class Landing:
         file = files.first_data_file(self.spark, self.path(month))
         if file is None:
             return None
-        line = files.first_line(self.spark, file).removeprefix(BYTE_ORDER_MARK)
-        return tuple(next(csv.reader([line])))
+        line = files.first_line(self.spark, file).removeprefix(_BYTE_ORDER_MARK)
+        return tuple(next(csv.reader([line]))) or None
 
     def fingerprint(self, month: Month) -> str | None:
         """Identifies the delivery: it changes when the month is delivered again."""
-        path = self.path(month)
-        return files.fingerprint(self.spark, path) if files.exists(self.spark, path) else None
+        found = files.summary(self.spark, self.path(month))
+        return found and f"{found.files}:{found.bytes}:{found.modified_at}"
 
     def read(self, month: Month, columns: Sequence[str] | None = None) -> DataFrame:
         """Every column of the month as untouched text, and ``load_month``.
@@ -66,17 +69,17 @@ class Landing:
         A short line is padded with nulls. A line with too many fields fails the read, where Spark
         on its own would drop the surplus without a word.
         """
-        columns = columns or self.header(month)
-        if not columns:
-            raise FileNotFoundError(self.path(month))
-        rows = self.spark.read.options(**read_options(",", self.multi_line)).csv(
-            self.path(month),
-            schema=text_schema([*columns, _MALFORMED]),
-            columnNameOfCorruptRecord=_MALFORMED,
-        )
-        complaint = literal(f"too many fields in a line of {month.file_name(self.prefix)} that starts with ")
-        checked = rows.where(f"""IF(
-            {_MALFORMED} IS NOT NULL AND {count_fields_sql(_MALFORMED)} > {len(columns)},
-            raise_error(concat_ws('', {complaint}, {identifier(columns[0])})), TRUE
-        )""")
-        return checked.selectExpr(*map(identifier, columns), f"{literal(month.label)} AS load_month")
+        path, columns = self.path(month), columns or self.header(month)
+        found = files.summary(self.spark, path)
+        if not columns or not found:
+            raise FileNotFoundError(path)
+        too_large = self.multi_line and found.bytes > self.whole_file_bytes * found.files
+        rows = read_large_csv(self.spark, path, columns) if too_large else self._read_with_spark(path, columns)
+        return rows.selectExpr(*map(identifier, columns), f"{literal(month.label)} AS load_month")
+
+    def _read_with_spark(self, path: str, columns: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.options(**read_options(",", self.multi_line), columnNameOfCorruptRecord=_MALFORMED)
+        is_too_long = f"{_MALFORMED} IS NOT NULL AND {count_fields_sql(_MALFORMED)} > {len(columns)}"
+        complaint = f"concat_ws(' ', 'too many fields in a line that starts with', {identifier(columns[0])})"
+        rows = reader.csv(path, schema=text_schema([*columns, _MALFORMED]))
+        return rows.where(f"IF({is_too_long}, raise_error({complaint}), TRUE)")

@@ -1,0 +1,76 @@
+"""Reading a large CSV file in parallel although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know
+whether it is inside quotes. Counting settles that: a line with an odd number of quotes opens or
+closes a record that spans lines, so a line lies inside one exactly if an odd number of such lines
+precede it. That count is a prefix sum, taken within each block and then across blocks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tripline.functions.records import split_record
+from tripline.functions.sql_text import identifier, literal
+from tripline.operators.frames import checkpoint, keep_where
+from tripline.operators.joins import lookup_join
+
+_BLOCK = ["file", "block"]
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of the files at ``path`` without its line end, and whether it ``is_header``."""
+    # Checkpointed, because another scan might cut the files into different blocks.
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "xxhash64(_metadata.file_path) AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS row",
+            "value AS line",
+            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS is_odd""",
+        )
+    )
+    per_block = lines.groupBy(*_BLOCK).agg(F.expr("sum(is_odd) AS odd"), F.expr("min(row) AS first_row"))
+    earlier_blocks = per_block.select(
+        *_BLOCK, "first_row", (F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")).alias("base")
+    )
+    within_block = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("row")) - F.col("is_odd")
+    counted = (
+        lookup_join(lines, earlier_blocks, _BLOCK, "inner")
+        .withColumn("odd_before", F.col("base") + within_block)
+        .withColumn("is_header", F.expr("block = 0 AND row = first_row"))
+    )
+
+    is_whole = F.expr("is_odd = 0 AND odd_before % 2 = 0")
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.expr("odd_before div 2"))
+        .agg(
+            F.expr("array_join(sort_array(collect_list((block, row, line))).line, '\\n') AS line"),
+            F.expr("bool_or(is_header) AS is_header"),
+        )
+    )
+    records = counted.where(is_whole).select("line", "is_header").unionByName(joined.select("line", "is_header"))
+    return records.selectExpr("IF(endswith(line, '\\r'), left(line, length(line) - 1), line) AS record", "is_header")
+
+
+def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read RFC 4180 files whose header is ``columns`` as text, with one task per block.
+
+    Empty fields are null, short records are padded and empty lines skipped. Broken quoting, too
+    many fields or another header fails the read. This costs a shuffle, so it pays only for files
+    that are too large for one task.
+    """
+    header = ", ".join(literal(name.lower()) for name in columns)
+    is_data = f"""CASE
+        WHEN fields IS NULL THEN raise_error('broken quoting in the record ' || left(record, 200))
+        WHEN array_size(fields) > {len(columns)} THEN raise_error('too many fields in ' || left(record, 200))
+        WHEN NOT is_header THEN record != ''
+        WHEN transform(fields, name -> lower(name)) = array({header}) THEN FALSE
+        ELSE raise_error('header does not conform to the first one: ' || record)
+    END"""
+    rows = keep_where(_records(spark, path).withColumn("fields", split_record("record")), is_data)
+    return rows.selectExpr(*(f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(columns)))

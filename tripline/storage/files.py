@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names begin like this.
 _HIDDEN_PREFIXES = ("_", ".")
 
 
+class Summary(NamedTuple):
+    """The files and bytes at or below a path, and its modification time in milliseconds."""
+
+    files: int
+    bytes: int
+    modified_at: int
+
+
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and fully qualified path objects for a path or URI."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,6 +25,13 @@ def resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI. The catalog would resolve a relative one differently from a reader."""
+    uri = resolve(spark, path)[1].toUri()
+    authority = uri.getAuthority()
+    return f"{uri.getScheme()}:{f'//{authority}' if authority else ''}{uri.getPath().rstrip('/')}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = resolve(spark, path)
@@ -63,9 +80,10 @@ def first_line(spark: SparkSession, file: str) -> str:
         reader.close()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a file, or a folder of part files, is delivered anew."""
+def summary(spark: SparkSession, path: str) -> Summary | None:
+    """How much a file or folder holds and when it last changed, or None if it is absent."""
     file_system, target = resolve(spark, path)
-    summary = file_system.getContentSummary(target)
-    changed_at = file_system.getFileStatus(target).getModificationTime()
-    return f"{summary.getFileCount()}:{summary.getLength()}:{changed_at}"
+    if not file_system.exists(target):
+        return None
+    content = file_system.getContentSummary(target)
+    return Summary(content.getFileCount(), content.getLength(), file_system.getFileStatus(target).getModificationTime())

@@ -61,7 +61,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.namespace = namespace
-        self.location = location.rstrip("/")
+        self.location = files.qualified(spark, location)
         self.file_format = file_format
 
     @classmethod
@@ -105,9 +105,8 @@ class Warehouse:
     def attach(self, name: str, path: str) -> str:
         """Register existing files as a table, copying nothing, and return the table's full name."""
         self.create_namespace()
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} USING {self.file_format} LOCATION {literal(path)}"
-        )
+        location = literal(files.qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.file_format} LOCATION {location}")
         return self.qualified(name)
 
 
@@ -226,10 +225,7 @@ class Table:
         if not self._location_checked:
             details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
             listed = {row.col_name: row.data_type for row in details}
-            expected = files.resolve(self.spark, self.location)[1]
-            if listed.get("Type") != "EXTERNAL" or not expected.equals(
-                files.resolve(self.spark, listed["Location"])[1]
-            ):
+            if listed.get("Type") != "EXTERNAL" or files.qualified(self.spark, listed["Location"]) != self.location:
                 raise ValueError(f"{self.name} exists, but not as a table over {self.location}")
             self._location_checked = True
         return True
