@@ -22,8 +22,12 @@ SCHEMAS = {
     "trip_feed": [*_LINE_FIELDS[:2], *((name, pa.string()) for name in TRIP_TYPES)],
     "trip_lines": _LINE_FIELDS,
     "churn_lines": _LINE_FIELDS,
-    "api_responses": [("response_id", pa.int64()), ("fetched_at", _TIME), ("status_code", pa.int32()), ("body", pa.string())],
-    "load_requests": [("request_id", pa.int64()), ("requested_at", _TIME), ("year_text", pa.string()), ("month_text", pa.string())],
+    "api_responses": [
+        ("response_id", pa.int64()), ("fetched_at", _TIME), ("status_code", pa.int32()), ("body", pa.string())
+    ],
+    "load_requests": [
+        ("request_id", pa.int64()), ("requested_at", _TIME), ("year_text", pa.string()), ("month_text", pa.string())
+    ],
     "check_rules": [
         ("rule_id", pa.int64()), ("column_name", pa.string()), ("kind", pa.string()), ("min_value", pa.float64()),
         ("max_value", pa.float64()), ("accepted", pa.list_(pa.string())), ("only_month", pa.string()),
@@ -42,7 +46,7 @@ ODD_TIMES = [
 ]
 ODD_NUMERALS = [
     None, "", " ", "NA", " NA", "NaN", "inf", "two", "1,0", "$1", "1.0", " 2 ", "+3", "02", "-1", "1e0", "20E-1",
-    ".5e1", "4.", "0e999", "-0", "1e", "1d", "0x1", "٢", "1\n", "9007199254740993",
+    ".5e1", "4.", "0e999", "-0", "1e", "1d", "0x1", "٢", "1\n",
 ]
 UNFIT_NUMERALS = ["1.5", "1e-999", "1e999", "9223372036854775808", "1.00000000000000000001", "99999999999999999999.5"]
 ODD_TEXTS = [
@@ -50,11 +54,13 @@ ODD_TEXTS = [
     "crlf\r\nhere", "\n", " padded ", "\ttab", "信号 🚕", "nul\0here", "\ufeffmark", "x" * 20_000, '";' * 3000,
 ]
 ODD_JSON = [
-    None, "", "null", "[]", '[{"args": {"a": 1}}]', '"text"', "<html></html>", '{"args": {"a": 1}', '{"args": {"a": 1}} junk',
-    '{"args": {"a": 1}}{"args": {"b": 2}}', '{"args": {"a": 1}},{"args": {}}', '{"args": {"a": 1}}]', "{'args': {'a': 1}}",
+    None, "", "null", "[]", '[{"args": {"a": 1}}]', '"text"', "<html></html>", "{'args': {'a': 1}}",
+    '{"args": {"a": 1}', '{"args": {"a": 1}} junk', '{"args": {"a": 1}}]',
+    '{"args": {"a": 1}}{"args": {"b": 2}}', '{"args": {"a": 1}},{"args": {}}',
     '{"args": {"a": tru}, "headers": {"b": "1"}}', "{}", '{"args": {}, "headers": null}',
     ' \n{ "args" : { "a" : 1 , "A" : true , "a" : "last" } , "origin" : "o" } \t',
-    '{"args": {"a": null, "": "unnamed", "q\\"uote": "caf\\u00e9\\n"}, "headers": {"a": "both"}, "url": "u", "origin": 5}',
+    '{"args": {"a": null, "": "unnamed", "q\\"uote": "caf\\u00e9\\n"}, "headers": {"a": "both"}}',
+    '{"args": {"a": 1}, "url": "u", "origin": 5}',
     '{"args": "{\\"a\\": 1}", "headers": {"h": {"deep": [1, "two", null]}}, "url": {"u": 1}, "origin": null}',
     '{"args": [1, {"a": 2}], "headers": {"big": 12345678901234567890123, "long": "' + "y" * 30_000 + '"}, "url": ""}',
     '{"Args": {"a": 1}, "headers": {"x": "1", "x": null}, "other": {"args": {"b": 2}}}',
@@ -69,7 +75,10 @@ def _times(rng: random.Random, around: list[datetime]) -> list[str | None]:
 
 def _raw_rows(rng: random.Random, months: list[str], count: int) -> list[tuple]:
     # Includes the hour that New York skips in spring and the one it repeats in autumn.
-    around = [datetime(2023, *parts) for parts in [(2, 24), (2, 28, 23, 30), (3, 2, 23, 59), (3, 12, 1, 30), (11, 5, 1), (12, 30, 5)]]
+    around = [
+        datetime(2023, *parts)
+        for parts in [(2, 24), (2, 28, 23, 30), (3, 2, 23, 59), (3, 12, 1, 30), (11, 5, 1), (12, 30, 5)]
+    ]
     rows = []
     for _ in range(count):
         row = (
@@ -82,7 +91,9 @@ def _raw_rows(rng: random.Random, months: list[str], count: int) -> list[tuple]:
             rng.choice([1, 2, 3, 4, 999, None]),
             rng.choice([1, 2, -5, None]),
             rng.choice([1, 4, None]),
-            rng.choice([5.0, 10.0, 10.1, 12.5, -12.5, -10.0, 0.0, -0.0, 0.0004, 100.0, 999.99, NAN, INFINITY, -INFINITY, None]),
+            rng.choice(
+                [5.0, 10.0, 10.1, 12.5, -12.5, -10.0, 0.0, -0.0, 0.0004, 100.0, 999.99, NAN, INFINITY, -INFINITY, None]
+            ),
             rng.choice([0.0, 1e-300, None]),
             rng.choice([13.0, 1.7976931348623157e308, None]),
             rng.choice(ODD_TEXTS),
@@ -94,25 +105,27 @@ def _raw_rows(rng: random.Random, months: list[str], count: int) -> list[tuple]:
 
 def _feed_rows(rng: random.Random) -> list[tuple]:
     names = [f"tripdata_2024-{month:02d}.csv" for month in (1, 2, 3, 5, 6, 9, 10)]
-    names += ["tripdata_2025-01.csv", "tripdata_24-05.csv", "tripdata_2024-13.csv", "tripdata_2024-7.csv", "a b/c%20+d.tmp"]
+    names += [
+        "tripdata_2025-01.csv", "tripdata_24-05.csv", "tripdata_2024-13.csv", "tripdata_2024-7.csv", "a b/c%20+d.tmp"
+    ]
     rows = []
     for name in names:
         start = datetime(2024, int(name[14:16]), 1) if name in names[:7] else datetime(2024, 3, 1)
-        around = [start - timedelta(hours=72), start - timedelta(hours=72, seconds=30), start + timedelta(days=9, hours=2),
-                  start + timedelta(days=33, hours=23, minutes=59)]
+        offsets = [timedelta(hours=hours) for hours in (-72, -72.01, 9 * 24 + 2, 34 * 24 - 0.01)]
+        around = [start + offset for offset in offsets]
         numerals = ODD_NUMERALS + (UNFIT_NUMERALS * 3 if "2024-09" in name else [])
         for _ in range(60):
             cells = (
-                rng.choice(["1", "2", "2", "2", "8", rng.choice(numerals)]),
+                rng.choice(["1", "2", "2", "2", "8", "9007199254740993", rng.choice(numerals), rng.choice(numerals)]),
                 *_times(rng, around),
-                rng.choice(["1", "2", "0", "-3", rng.choice(numerals[:26] + numerals[27:])]),
+                rng.choice(["1", "2", "0", "-3", rng.choice(numerals)]),
                 rng.choice(["1.5", "1.5", "1.5", "1.50", "101", "", None]),
                 rng.choice(["1", "2.0", None]),
                 rng.choice(["N", "N", "Y", "y", "", "NA", " N", None]),
                 rng.choice(["1", "1", "1", "999", ""]),
                 "2",
                 "1",
-                rng.choice(["9.5", "9.5", "9.5", "-9.5", "1.2e1", "1e999", "12,50", rng.choice(ODD_NUMERALS[:26])]),
+                rng.choice(["9.5", "9.5", "9.5", "-9.5", "1.2e1", "1e999", "12,50", rng.choice(ODD_NUMERALS)]),
                 None,
                 rng.choice(["1", "9223372036854775808"]),
                 rng.choice(ODD_TEXTS),
@@ -129,8 +142,9 @@ def _lines(files: dict[str, list[str]]) -> list[tuple]:
 def _trip_lines() -> list[tuple]:
     header = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,store_and_fwd_flag,meter_note"
     body = [
-        "1,a,b,2,N,plain", "1,a,b,2,N,plain", "", " ", ",,,,,", '"1","a,b","",NA, N ,"say ""hi"""', "1,a", "1,a,b,2,N,x,",
-        '1,a,b,2,N,"open', '1,a,b,2,N,in"side', '1,a,b,2,N,"closed"after', '1,a,b,2,N, "late"', '1,a,b,2,N,"two\nlines"',
+        "1,a,b,2,N,plain", "1,a,b,2,N,plain", "", " ", ",,,,,", '"1","a,b","",NA, N ,"say ""hi"""',
+        "1,a", "1,a,b,2,N,x,", '1,a,b,2,N,"two\nlines"',
+        '1,a,b,2,N,"open', '1,a,b,2,N,in"side', '1,a,b,2,N,"closed"after', '1,a,b,2,N, "late"',
         '1,a,b,2,N,"' + 'x"",' * 8000 + '"', '1,a,b,2,N,""""', header, "\ufeff" + header,
     ]
     return _lines({
@@ -146,8 +160,9 @@ def _trip_lines() -> list[tuple]:
 def _churn_lines() -> list[tuple]:
     header = "account_id;holder;region;plan;tenure_months;balance;note;churned"
     body = [
-        "007;Ann;north;NA;1;1,5; padded ;0", "007;Ann;north;NA;1;1,5; padded ;0", '"8";"B; C";"";x;;;"say ""hi""";1', "",
-        "#9;short", ";;;;;;;", ";;;;;;;;", " ", '1;"open', '1;in"side', '1;"closed"after', header, '2;"two\nlines";"cr\rhere"',
+        "007;Ann;north;NA;1;1,5; padded ;0", "007;Ann;north;NA;1;1,5; padded ;0", '"8";"B; C";"";x;;;"say ""hi""";1',
+        "", "#9;short", ";;;;;;;", ";;;;;;;;", " ", '1;"open', '1;in"side', '1;"closed"after', header,
+        '2;"two\nlines";"cr\rhere"',
         '3;back\\slash\\;"\\"""', '4;"' + 'x"";' * 8000 + '"', '5;"""""";\ttab;信号',
     ]
     return _lines({
@@ -206,7 +221,9 @@ def write_awkward_folder(folder: Path) -> None:
         ],
         "check_rules": _rules(),
         "vendor_codes": [(1, "One"), (2, None), (11, "Idle")],
-        "zone_codes": [(1, "North", "Same"), (2, "North", "Same"), (3, None, None), (4, "north", "Four"), (5, "South", "Idle")],
+        "zone_codes": [
+            (1, "North", "Same"), (2, "North", "Same"), (3, None, None), (4, "north", "Four"), (5, "South", "Idle")
+        ],
     }
     for name, rows in datasets.items():
         rng.shuffle(rows)

@@ -46,7 +46,12 @@ def test_a_month_goes_from_csv_to_the_mart_with_every_fault_reported(golden):
 
 
 def test_freshness_changes_exactly_at_the_thresholds(golden):
-    moments = [datetime(2024, 2, 2, 11, 59, 59), datetime(2024, 2, 2, 12), datetime(2024, 2, 3, 23, 59, 59), datetime(2024, 2, 4)]
+    moments = [
+        datetime(2024, 2, 2, 11, 59, 59),
+        datetime(2024, 2, 2, 12),
+        datetime(2024, 2, 3, 23, 59, 59),
+        datetime(2024, 2, 4),
+    ]
     ages = monitoring.source_freshness(golden.read_raw_table(), moments).select("age_seconds", "status")
     assert_rows(ages, [(129600, "pass"), (129601, "warn"), (259200, "warn"), (259201, "error")])
 
@@ -113,7 +118,9 @@ def test_quarantine_and_deduplication_lose_no_row(spark, warehouse):
 
     staging.quarantine(rows, good, bad)
     assert_rows(good.read().select("vendor_id"), [(2,)])
-    assert_rows(bad.read().select("reasons"), [("shared_id",)] * 3 + [("negative_passengers,bad_vendor,bad_pickup,bad_flag",)])
+    assert_rows(
+        bad.read().select("reasons"), [("shared_id",)] * 3 + [("negative_passengers,bad_vendor,bad_pickup,bad_flag",)]
+    )
     assert checks.count_failures(good.read(), DECLARED_CHECKS["staging"]).where("failures > 0").isEmpty()
 
     staging.deduplicate(rows, good, bad)
@@ -136,7 +143,9 @@ def test_merging_the_same_issues_again_changes_nothing(spark, warehouse):
     table = warehouse.table("merged", ["load_month"])
     reissues.store_for_merging(table, raw_frame(spark, [trip(), trip(), trip(vendor=2), trip(month="2023-02")]))
     february = data_files(f"{table.location}/load_month=2023-02")
-    changes = [trip(passengers=9, issued_at=EARLIER), trip(vendor=3, issued_at=EARLIER), trip(passengers=4, issued_at=LATER)]
+    changes = [
+        trip(passengers=9, issued_at=EARLIER), trip(vendor=3, issued_at=EARLIER), trip(passengers=4, issued_at=LATER)
+    ]
 
     for _ in range(2):
         reissues.merge_issues(table, raw_frame(spark, changes, ISSUED))

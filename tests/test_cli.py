@@ -29,7 +29,7 @@ def statuses(outcome):
 
 def test_the_pipeline_from_files_to_mart(run, lake, tmp_path):
     deliver(tmp_path, "2024-01", *GOLDEN_MONTH.splitlines()[1:])
-    assert statuses(run("ingest", 2024, 1, "--landing", tmp_path)) == (0, ["loaded"])
+    assert statuses(run("ingest", 2024, 1, "--landing", tmp_path, "--type", "tolls", "double")) == (0, ["loaded"])
     assert statuses(run("backfill", "2024-01", "2024-02", "--landing", tmp_path)) == (1, ["loaded", "missing"])
     assert run("replay") == (0, [{"bronze_rows": 9}])
     assert statuses(run("reconcile")) == (0, ["match"])

@@ -51,7 +51,8 @@ def test_distinct_ids_are_within_five_percent(spark, any_dir):
 def test_quantiles_have_nearly_the_right_rank(spark, any_dir):
     sql = """SELECT vendorid, measure, list(value ORDER BY value)
         FROM (SELECT vendorid, fare_amount, trip_distance, passenger_count::DOUBLE AS passenger_count FROM raw_trips)
-        UNPIVOT (value FOR measure IN (fare_amount, trip_distance, passenger_count)) WHERE isfinite(value) GROUP BY ALL"""
+        UNPIVOT (value FOR measure IN (fare_amount, trip_distance, passenger_count)) WHERE isfinite(value)
+            GROUP BY ALL"""
     values = {(vendor, measure): ordered for vendor, measure, ordered in exact(any_dir, sql)}
     found = rows_of(estimates.approx_trip_quantiles(spark, any_dir))
     assert {row[:3] for row in found} == {(*group, percent) for group in values for percent in (1, 25, 50, 75, 99)}
@@ -63,7 +64,10 @@ def test_quantiles_have_nearly_the_right_rank(spark, any_dir):
 
 
 def test_frequent_ids_are_all_there_and_no_rare_one_is(spark, any_dir):
-    counts = {row[:2]: row[2] for row in exact(any_dir, "SELECT vendorid, tpep_pickup_datetime, count(*) FROM raw_trips GROUP BY ALL")}
+    counts = {
+        row[:2]: row[2]
+        for row in exact(any_dir, "SELECT vendorid, tpep_pickup_datetime, count(*) FROM raw_trips GROUP BY ALL")
+    }
     threshold = max(4, sum(counts.values()) / 5000)
     found = {row[:2]: row[2] for row in rows_of(estimates.approx_frequent_ids(spark, any_dir))}
     assert found.keys() >= {key for key, count in counts.items() if count >= threshold} != set()
@@ -71,9 +75,13 @@ def test_frequent_ids_are_all_there_and_no_rare_one_is(spark, any_dir):
 
 
 def test_fares_of_new_trips_are_predicted_far_better_than_by_the_median(spark, ordinary_dir):
-    ((median,),) = exact(ordinary_dir, f"SELECT median(fare_amount) FROM raw_trips WHERE {models.IS_SCORABLE} AND {models.IS_USABLE_FARE}")
+    ((median,),) = exact(
+        ordinary_dir,
+        f"SELECT median(fare_amount) FROM raw_trips WHERE {models.IS_SCORABLE} AND {models.IS_USABLE_FARE}",
+    )
     usable = rows_of(estimates.fare_prediction(spark, ordinary_dir).where(models.IS_USABLE_FARE))
-    assert mean(abs(fare - predicted) for _, fare, predicted in usable) < 0.15 * mean(abs(fare - median) for _, fare, _ in usable)
+    error = mean(abs(fare - predicted) for _, fare, predicted in usable)
+    assert error < 0.15 * mean(abs(fare - median) for _, fare, _ in usable)
 
 
 def test_every_scorable_trip_gets_a_finite_fare(spark, any_dir):
@@ -86,11 +94,11 @@ def test_every_scorable_trip_gets_a_finite_fare(spark, any_dir):
 
 def test_the_fare_model_follows_a_price_rise_and_ignores_the_fare_it_scores(spark, warehouse):
     rng = random.Random(6)
-    history = [
-        trip(miles=(miles := rng.uniform(1, 9)), fare=(3 + 2 * miles) * (1.5 if month > 4 else 1), month=f"2023-{month:02d}")
-        for month in range(1, 13)
-        for _ in range(40)
-    ]
+
+    def ride(month, miles):
+        return trip(miles=miles, fare=(3 + 2 * miles) * (1.5 if month > 4 else 1), month=f"2023-{month:02d}")
+
+    history = [ride(month, rng.uniform(1, 9)) for month in range(1, 13) for _ in range(40)]
     model = warehouse.table("model")
     models.train_fare_model(raw_frame(spark, history), model)
     scored = models.predict_fares(raw_frame(spark, [trip(miles=5.0, fare=fare) for fare in (1.0, 150.0, None)]), model)
@@ -99,9 +107,12 @@ def test_the_fare_model_follows_a_price_rise_and_ignores_the_fare_it_scores(spar
 
 
 def test_passenger_counts_of_new_trips_are_estimated_better_than_by_the_mean(spark, ordinary_dir):
-    ((usual,),) = exact(ordinary_dir, "SELECT avg(passenger_count) FROM raw_trips WHERE passenger_count BETWEEN 1 AND 6")
+    ((usual,),) = exact(
+        ordinary_dir, "SELECT avg(passenger_count) FROM raw_trips WHERE passenger_count BETWEEN 1 AND 6"
+    )
     known = rows_of(estimates.passenger_count_imputation(spark, ordinary_dir).where("reported_count IS NOT NULL"))
-    assert mean((count - expected) ** 2 for _, count, expected, _ in known) < 0.85 * mean((row[1] - usual) ** 2 for row in known)
+    error = mean((count - expected) ** 2 for _, count, expected, _ in known)
+    assert error < 0.85 * mean((count - usual) ** 2 for _, count, _, _ in known)
 
 
 def test_every_trip_gets_a_plausible_passenger_count(spark, awkward_dir):
@@ -112,7 +123,12 @@ def test_every_trip_gets_a_plausible_passenger_count(spark, awkward_dir):
 
 
 def test_the_forecast_is_no_worse_than_recent_weekday_means(spark, ordinary_dir):
-    counts = dict(exact(ordinary_dir, f"SELECT pickup_date, count(*) FROM {duck.staged('(SELECT DISTINCT * FROM raw_trips)')} GROUP BY 1"))
+    counts = dict(
+        exact(
+            ordinary_dir,
+            f"SELECT pickup_date, count(*) FROM {duck.staged('(SELECT DISTINCT * FROM raw_trips)')} GROUP BY 1",
+        )
+    )
     days = [date(2023, 12, 4) + timedelta(n) for n in range(28)]
     baseline = [mean(counts.get(days[n % 7] - timedelta(weeks=back), 0) for back in range(1, 9)) for n in range(28)]
     found = sorted(estimates.daily_trip_forecast(spark, ordinary_dir).collect())
@@ -126,8 +142,12 @@ def test_the_forecast_sees_neither_the_future_nor_outages_nor_repeats(spark):
         return 60 if day >= 70 else 0 if day == 66 else [2, 4, 4, 4, 4, 6, 3][day % 7]
 
     trips = [trip(pickup=str(START + timedelta(days=day, minutes=n))) for day in range(77) for n in range(volume(day))]
-    forecast = models.forecast_daily_trips(raw_frame(spark, trips + trips[200:]), START.date(), START.date() + timedelta(69), days=7)
-    assert [row[1:] for row in sorted(forecast.collect())] == [(60, pytest.approx(usual)) for usual in [2, 4, 4, 4, 4, 6, 3]]
+    forecast = models.forecast_daily_trips(
+        raw_frame(spark, trips + trips[200:]), START.date(), START.date() + timedelta(69), days=7
+    )
+    assert [row[1:] for row in sorted(forecast.collect())] == [
+        (60, pytest.approx(usual)) for usual in [2, 4, 4, 4, 4, 6, 3]
+    ]
 
 
 def test_planted_faults_rank_above_ordinary_trips(spark):
@@ -139,8 +159,8 @@ def test_planted_faults_rank_above_ordinary_trips(spark):
         return trip(vendor=vendor, pickup=str(pickup), dropoff=dropoff, miles=miles, fare=fare, passengers=passengers)
 
     ordinary = [
-        ride(1, miles := rng.uniform(1, 12), miles * rng.uniform(3, 5), 3 + miles * rng.uniform(3.8, 4.2), rng.randint(1, 4))
-        for _ in range(2000)
+        ride(1, miles, miles * rng.uniform(3, 5), 3 + miles * rng.uniform(3.8, 4.2), rng.randint(1, 4))
+        for miles in [rng.uniform(1, 12) for _ in range(2000)]
     ]
     planted = {
         # Each of its values is ordinary alone.
@@ -152,7 +172,9 @@ def test_planted_faults_rank_above_ordinary_trips(spark):
     odd = [ride(1, math.nan, None, math.inf, None)]
     ranked = sorted(audits.rank_anomalies(raw_frame(spark, ordinary + odd + [*planted.values()] * 2), top=4).collect())
     assert [row["rank"] for row in ranked] == [1, 2, 3, 4]
-    assert {(row.main_cause, row.vendor_id, row.copies) for row in ranked} == {(cause, row["vendorid"], 2) for cause, row in planted.items()}
+    assert {(row.main_cause, row.vendor_id, row.copies) for row in ranked} == {
+        (cause, row["vendorid"], 2) for cause, row in planted.items()
+    }
 
 
 def test_the_ranking_is_ordered_and_finite(spark, any_dir):

@@ -111,7 +111,11 @@ def test_further_time_patterns(spark):
 
 
 def test_derived_times_ignore_daylight_saving(spark):
-    span = local_frame(spark, [(datetime(2024, 3, 10, 2, 30, 0, 900), datetime(2024, 3, 10, 3, 30))], "a timestamp_ntz, b timestamp_ntz")
+    span = local_frame(
+        spark,
+        [(datetime(2024, 3, 10, 2, 30, 0, 900), datetime(2024, 3, 10, 3, 30))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
     derived = span.select(
         times.date_of("a"), times.hour_of("a"), times.month_label("a"),
         times.seconds_between("a", "b"), times.seconds_between("b", "a"),
@@ -121,8 +125,12 @@ def test_derived_times_ignore_daylight_saving(spark):
 
 def test_surrogate_keys(spark):
     rows = [(1, "2024-01-15 08:00:00"), (2, "bad"), (None, "2024-01-20 13:00:00"), (2, ""), (2, None), (2, "é")]
-    ids = [row[0] for row in local_frame(spark, rows, "v long, p string").select(keys.surrogate_key("v", "p")).collect()]
-    assert ids[:3] == ["2e70d3663c8acc667e1afa583bbdaf59", "cf81ea1d64aa2a36b799965b9c8d04eb", "67303bb9e8b6d409ffff7fb9f489b7f7"]
+    ids = [
+        row[0] for row in local_frame(spark, rows, "v long, p string").select(keys.surrogate_key("v", "p")).collect()
+    ]
+    assert ids[:3] == [
+        "2e70d3663c8acc667e1afa583bbdaf59", "cf81ea1d64aa2a36b799965b9c8d04eb", "67303bb9e8b6d409ffff7fb9f489b7f7"
+    ]
     assert ids[3] != ids[4]
     assert ids[5] == hashlib.md5("2-é".encode()).hexdigest()
 
@@ -148,7 +156,9 @@ def test_records_split_as_the_standard_says(spark, lines):
 @batches
 @given(st.lists(st.tuples(*[st.text('a|"\n\r ', max_size=5)] * 3), min_size=50, max_size=100))
 def test_joined_records_split_into_the_same_fields(spark, rows):
-    lines = local_frame(spark, rows, "a string, b string, c string").select(records.join_record("abc", "|").alias("line"))
+    lines = local_frame(spark, rows, "a string, b string, c string").select(
+        records.join_record("abc", "|").alias("line")
+    )
     assert [tuple(row[0]) for row in lines.select(records.split_record("line", "|")).collect()] == rows
 
 

@@ -72,7 +72,12 @@ def test_months_fail_one_by_one_for_their_own_reasons(lake, landing, tmp_path):
     deliver(tmp_path, "2024-04", "1,2", header="VendorID,passenger_count")
     deliver(tmp_path, "2024-05", GOOD_LINE + ",0.5", header=GOLDEN_HEADER + ",surcharge")
     deliver(tmp_path, "2024-06")
-    deliver(tmp_path, "2024-08", ",".join(reversed(GOOD_LINE.split(","))), header=",".join(reversed(GOLDEN_HEADER.lower().split(","))))
+    deliver(
+        tmp_path,
+        "2024-08",
+        ",".join(reversed(GOOD_LINE.split(","))),
+        header=",".join(reversed(GOLDEN_HEADER.lower().split(","))),
+    )
 
     loads = ingest.backfill(lake, landing, JANUARY, Month(2024, 8))
     assert statuses(loads) == ["loaded", "failed", "failed", "failed", "failed", "missing", "missing", "loaded"]
@@ -83,7 +88,18 @@ def test_months_fail_one_by_one_for_their_own_reasons(lake, landing, tmp_path):
         [("2024-01", 9, 9, 9), ("2024-02", 2, 0, 0), ("2024-04", 1, 0, 0), ("2024-05", 1, 0, 0), ("2024-08", 1, 1, 1)],
     )
     assert_rows(lake.raw_table.read_partitions(["2024-08"]).select("vendorid", "fare_amount"), [(1, 8.5)])
-    assert_rows(ingest.latest_loads(lake).select("load_month", "status"), [(load.load_month, load.status) for load in loads])
+    assert_rows(
+        ingest.latest_loads(lake).select("load_month", "status"), [(load.load_month, load.status) for load in loads]
+    )
+
+
+def test_further_columns_pass_through_as_text_unless_they_are_given_a_type(warehouse, landing, tmp_path):
+    deliver(tmp_path, "2024-02", GOOD_LINE + ",0.50,07", header=GOLDEN_HEADER + ",Surcharge,garage")
+    lake = Lake(warehouse, {"SURCHARGE": "double"})
+    ingest.ingest_month(lake, landing, 2024, 2)
+    assert_rows(lake.read_raw_table().select("surcharge", "garage"), [(0.5, "07")])
+    with pytest.raises(ValueError, match="cannot be"):
+        Lake(warehouse, {"surcharge": "money"})
 
 
 def test_a_lenient_load_turns_a_fractional_count_into_null(lake, landing, tmp_path):
@@ -129,13 +145,17 @@ def test_a_backfill_killed_between_two_writes_is_finished_by_a_new_catalog(lake,
     restarted = Lake(Warehouse(lake.spark, lake.warehouse.namespace + "_restarted", lake.warehouse.location))
     assert statuses(ingest.backfill(restarted, landing, JANUARY, MARCH)) == ["loaded"] * 3
     assert_rows(stored_rows(restarted), [("2024-01", 9, 9, 9), ("2024-02", 2, 2, 2), ("2024-03", 1, 1, 1)])
-    assert_rows(ingest.latest_loads(restarted).select("load_month", "run_no"), [("2024-01", 1), ("2024-02", 2), ("2024-03", 2)])
+    assert_rows(
+        ingest.latest_loads(restarted).select("load_month", "run_no"), [("2024-01", 1), ("2024-02", 2), ("2024-03", 2)]
+    )
 
 
 def test_requests_are_each_answered_and_served_once(lake, landing, tmp_path):
     deliver(tmp_path, "2024-02", GOOD_LINE.replace("1.0", "1e30"))
     asked = [("2024", "1"), (" +2024", "01"), ("2024", "2"), ("24", "1"), ("2024", "13"), ("next", "14")]
-    requests = local_frame(lake.spark, [(n, *ask) for n, ask in enumerate(asked)], "request_id long, year_text string, month_text string")
+    requests = local_frame(
+        lake.spark, [(n, *ask) for n, ask in enumerate(asked)], "request_id long, year_text string, month_text string"
+    )
     assert_rows(
         ingest.run_requests(lake, landing, requests),
         [
@@ -167,7 +187,9 @@ def test_replay_needs_no_csv_and_bridges_months_with_other_columns(lake, landing
     with pytest.raises(SchemaMismatch, match="surcharge"):
         ingest.append_raw_month(lake, FEBRUARY)
     assert [ingest.replay_bronze(lake) for _ in range(2)] == [10, 10]
-    assert_rows(lake.read_bronze().where("vendor_id = 1").groupBy("load_month").count(), [("2024-01", 3), ("2024-02", 1)])
+    assert_rows(
+        lake.read_bronze().where("vendor_id = 1").groupBy("load_month").count(), [("2024-01", 3), ("2024-02", 1)]
+    )
 
 
 def test_batches_are_offered_in_order_and_compacted_without_change(lake, landing):

@@ -36,7 +36,9 @@ def test_lookup_join_gives_the_same_rows_by_either_route(spark, how, broadcast_b
     keys = [None] * 500 + [7] * 1000 + [-1] * 500 + list(range(1000))
     names = {key: f"name of {key}" for key in [None, *range(1, 2000, 3)]}
     rows = local_frame(spark, [(key, number) for number, key in enumerate(keys)], "key long, number long")
-    joined = lookup_join(rows, local_frame(spark, names.items(), "key long, name string"), ["key"], how, broadcast_bytes)
+    joined = lookup_join(
+        rows, local_frame(spark, names.items(), "key long, name string"), ["key"], how, broadcast_bytes
+    )
     expected = {
         "left": [(key, number, names.get(key)) for number, key in enumerate(keys)],
         "inner": [(key, number, names[key]) for number, key in enumerate(keys) if key in names],
@@ -63,7 +65,8 @@ def test_repeating_rows_undoes_counting_them_and_spreads_a_hot_row(spark):
 
 
 def test_subtracting_rows_counts_copies(spark):
-    left, right = [(1.0,)] * 3 + [(None,)] * 2 + [(math.nan,)] * 2, [(1.0,), (None,), (None,), (None,), (math.nan,), (5.0,)]
+    left = [(1.0,)] * 3 + [(None,)] * 2 + [(math.nan,)] * 2
+    right = [(1.0,), (None,), (None,), (None,), (math.nan,), (5.0,)]
     difference = multisets.subtract_rows(*(local_frame(spark, rows, "x double") for rows in (left, right)))
     assert_rows(difference, [(1.0,), (1.0,), (math.nan,)])
 
@@ -76,7 +79,9 @@ def test_repetition_factor_is_the_divisor_not_the_smallest_count(spark):
 
 
 def test_checks_count_what_they_list(spark):
-    rows = local_frame(spark, [(1, "N"), (1, "y"), (0, "y"), (-2, None), (None, "N"), (None, ""), (9, "Y")], "n long, flag string")
+    rows = local_frame(
+        spark, [(1, "N"), (1, "y"), (0, "y"), (-2, None), (None, "N"), (None, ""), (9, "Y")], "n long, flag string"
+    )
     parents = local_frame(spark, [(1,), (1,), (None,)], "n long")
     suite = {
         "not_null": (checks.not_null("n"), 2),
@@ -101,8 +106,13 @@ def test_checks_count_what_they_list(spark):
 
 def test_daily_peaks_equal_counting_at_every_start(spark):
     rng = random.Random(2)
-    starts = [MIDNIGHT + timedelta(seconds=rng.choice([0, 86_340, 86_400, 172_700]) + rng.randrange(240) / 2) for _ in range(300)]
-    spans = [(start, start + timedelta(seconds=rng.choice([-1, 0, 0.5, 20, 60, 90, 86_400, 86_401]))) for start in starts]
+    starts = [
+        MIDNIGHT + timedelta(seconds=rng.choice([0, 86_340, 86_400, 172_700]) + rng.randrange(240) / 2)
+        for _ in range(300)
+    ]
+    spans = [
+        (start, start + timedelta(seconds=rng.choice([-1, 0, 0.5, 20, 60, 90, 86_400, 86_401]))) for start in starts
+    ]
     valid = [(start, end) for start, end in spans if timedelta(0) < end - start <= timedelta(days=1)]
     expected = []
     for day, started in Counter(start.date() for start, _ in valid).items():
@@ -151,7 +161,9 @@ def test_clusters_equal_linking_every_pair(spark, step):
         for j, (other_key, c, d) in enumerate(points[:i])
         if key == other_key and abs(a - c) <= minute and abs(b - d) <= minute
     ]
-    expected = [(n, min(group), len(group)) for group in groups_of(range(len(points)), links) for n in group if len(group) > 1]
+    expected = [
+        (n, min(group), len(group)) for group in groups_of(range(len(points)), links) for n in group if len(group) > 1
+    ]
 
     rows = [(n, *point) for n, point in enumerate([*points, ("copies", None, MIDNIGHT), ("copies", MIDNIGHT, None)])]
     frame = local_frame(spark, rows, "id long, key string, a timestamp_ntz, b timestamp_ntz")
@@ -188,12 +200,15 @@ def test_distinct_estimates_are_close_and_count_shared_keys_once(spark):
     rows = spark.range(300_000).selectExpr("CAST(id % 3 AS STRING) AS g", "id % 50000 AS a", "NULL AS b")
     estimates = sketches.estimate_distinct(sketches.distinct_summaries(rows, "g", ["a", "b"]), "g")
     found = rows_of(estimates)
-    assert [(group, count) for group, count, _ in found] == [("0", 100_000), ("1", 100_000), ("2", 100_000), (None, 300_000)]
+    assert [(group, count) for group, count, _ in found] == [
+        ("0", 100_000), ("1", 100_000), ("2", 100_000), (None, 300_000)
+    ]
     assert all(abs(estimate - 50_000) < 2500 for *_, estimate in found)
 
 
 def test_frequent_items_are_all_found_although_the_summaries_overflow(spark):
-    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'warm' WHEN id % 299 = 2 THEN 'cool' ELSE CAST(id AS STRING) END"
+    item = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'warm' WHEN id % 299 = 2 THEN 'cool'
+        ELSE CAST(id AS STRING) END"""
     rows = spark.range(300_000, numPartitions=12).selectExpr(f"{item} AS text")
     with using_settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "40"}):
         found = dict(sketches.frequent_items(rows, F.col("text"), one_in=100).collect())

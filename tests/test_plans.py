@@ -56,7 +56,9 @@ def test_row_by_row_work_needs_no_shuffle(spark, small_dir, plan_of, query):
     assert shuffles(plan_of(query(spark, small_dir))) == 0
 
 
-@pytest.mark.parametrize(("query", "parses"), [(marts.peak_concurrent_trips, 2), (marts.hourly_demand, 4), (ingestion.csv_month_scan, 2)])
+@pytest.mark.parametrize(
+    ("query", "parses"), [(marts.peak_concurrent_trips, 2), (marts.hourly_demand, 4), (ingestion.csv_month_scan, 2)]
+)
 def test_filters_do_not_multiply_costly_parsing(spark, small_dir, plan_of, query, parses):
     assert plan_of(query(spark, small_dir)).count("RLIKE") <= parses
 

@@ -26,7 +26,9 @@ def test_months_are_padded_and_ranges_cross_years():
         month_range(Month(2024, 2), JANUARY)
 
 
-@pytest.mark.parametrize(("year", "month"), [("x", 1), (2024, "3.0"), (2024, 0), (2024, 13), (None, 1), (2024, True), ("2_024", 1)])
+@pytest.mark.parametrize(
+    ("year", "month"), [("x", 1), (2024, "3.0"), (2024, 0), (2024, 13), (None, 1), (2024, True), ("2_024", 1)]
+)
 def test_bad_years_and_months_are_rejected(year, month):
     with pytest.raises(ValueError, match="must be"):
         Month.of(year, month)

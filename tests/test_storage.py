@@ -67,7 +67,9 @@ def test_a_failed_write_leaves_the_partitions_as_they_were(spark, warehouse):
     table = warehouse.table("t", ["month"])
     table.replace(months(spark, (1, "a")))
     with pytest.raises(Exception, match="broken"):
-        table.replace_partitions(spark.range(9).selectExpr("IF(id = 8, raise_error('broken'), id) AS n", "'a' AS month"), False)
+        table.replace_partitions(
+            spark.range(9).selectExpr("IF(id = 8, raise_error('broken'), id) AS n", "'a' AS month"), False
+        )
     assert_rows(table.read(), [(1, "a")])
 
 
@@ -130,7 +132,9 @@ def test_versions_never_change_and_unfinished_appends_stay_invisible(spark, tmp_
 
 def test_compaction_rewrites_only_scattered_partitions_and_keeps_every_row(spark, warehouse):
     table = warehouse.table("t", ["month"])
-    table.append(spark.range(60, numPartitions=6).selectExpr("nullif(id % 4, 0) AS n", "'many' AS month"), shuffle=False)
+    table.append(
+        spark.range(60, numPartitions=6).selectExpr("nullif(id % 4, 0) AS n", "'many' AS month"), shuffle=False
+    )
     table.append(months(spark, (1, "few")))
     rows, untouched = rows_of(table.read()), data_files(f"{table.location}/month=few")
 
@@ -156,11 +160,15 @@ def test_delimited_files_read_back_unchanged(spark, tmp_path):
     texts = ["".join(letters) for length in range(4) for letters in product('a;"\\\n\r #\0\ufeff🚕', repeat=length)]
     frame = local_frame(spark, [(text, text) for text in texts], "a string, b string")
     write_delimited(frame, str(tmp_path))
-    assert_rows(read_delimited(spark, str(tmp_path), frame.schema, line_end="\n"), [(text or None,) * 2 for text in texts])
+    assert_rows(
+        read_delimited(spark, str(tmp_path), frame.schema, line_end="\n"), [(text or None,) * 2 for text in texts]
+    )
 
 
 def test_delimited_files_quote_only_where_needed_and_replace_earlier_ones(spark, tmp_path):
-    rows = local_frame(spark, [("#1", "Silva; A", 'say "hi"'), ("2", " pad ", None)], "id string, name string, note string")
+    rows = local_frame(
+        spark, [("#1", "Silva; A", 'say "hi"'), ("2", " pad ", None)], "id string, name string, note string"
+    )
     write_delimited(rows.repartition(2), str(tmp_path))
     write_delimited(rows.coalesce(1), str(tmp_path))
     (file,) = data_files(str(tmp_path))

@@ -39,7 +39,9 @@ _SHORT_NAMES = {
 
 def trip(**values) -> dict:
     """A faultless trip, but for the values given."""
-    usual = {"vendor": 1, "pickup": "2023-01-10 08:00:00", "passengers": 1, "flag": "N", "fare": 10.0, "month": "2023-01"}
+    usual = {
+        "vendor": 1, "pickup": "2023-01-10 08:00:00", "passengers": 1, "flag": "N", "fare": 10.0, "month": "2023-01"
+    }
     return {_SHORT_NAMES.get(name, name): value for name, value in (usual | values).items()}
 
 

@@ -37,7 +37,7 @@ def _rows(frame: DataFrame) -> Report:
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(Warehouse(spark, options.namespace, options.warehouse))
+    return Lake(Warehouse(spark, options.namespace, options.warehouse), dict(options.types))
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -142,11 +142,20 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--warehouse", required=True, help="folder that holds the tables")
     lake.add_argument("--namespace", default="trips", help="catalog namespace of the tables")
+    lake.set_defaults(types=[])
     landing = argparse.ArgumentParser(add_help=False, parents=[lake])
     landing.add_argument("--landing", required=True, help="folder with the monthly CSV files")
     landing.add_argument("--prefix", default=FILE_PREFIX, help="what file names have before the month")
     landing.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be split")
     landing.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
+    landing.add_argument(
+        "--type",
+        nargs=2,
+        action="append",
+        dest="types",
+        metavar=("COLUMN", "TYPE"),
+        help="store a further column as bigint or double; may be repeated",
+    )
     source = argparse.ArgumentParser(add_help=False, parents=[lake])
     source.add_argument("--source", help="schema.table to read instead of the warehouse's raw table")
 
@@ -169,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_replay, lake)
     command(_build, source).add_argument("--report-only", action="store_true", help="failed checks block nothing")
     command(_check, source).add_argument("--rules", help="Parquet rule table")
-    command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="wall-clock time; default now")
+    command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
     command(_reconcile, lake)
     command(_repair, lake)
     command(_reissue, lake).add_argument("issues", help="Parquet with the raw table's columns and issued_at")

@@ -124,25 +124,18 @@ def relationships(
 def count_failures(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     """One row per named check: ``check_name`` and ``failures``, its number of violations.
 
-    All row checks share one scan. Each table check scans only the columns it needs, and is run
-    once even if it is listed under several names.
+    All row checks share one scan. Each table check scans only the columns it needs.
     """
-    counts = []
+    counts = [
+        check.violations(rows).agg(F.expr(f"{literal(name)} AS check_name"), F.expr("count(*) AS failures"))
+        for name, check in checks.items()
+        if not isinstance(check, RowCheck)
+    ]
     faults = {name: check.fault for name, check in checks.items() if isinstance(check, RowCheck)}
     if faults:
         pairs = ", ".join(f"{literal(name)}, count_if({fault})" for name, fault in faults.items())
         totals = rows.agg(F.expr(f"map({pairs}) AS failures_by_name"))
         counts.append(totals.selectExpr("explode(failures_by_name) AS (check_name, failures)"))
-
-    names_by_check: dict[TableCheck, list[str]] = {}
-    for name, check in checks.items():
-        if name not in faults:
-            names_by_check.setdefault(check, []).append(name)
-    for check, names in names_by_check.items():
-        total = check.violations(rows).agg(F.expr("count(*) AS failures"))
-        listed = ", ".join(map(literal, names))
-        counts.append(total.selectExpr(f"explode(array({listed})) AS check_name", "failures"))
-
     if not counts:
         return rows.sparkSession.sql("SELECT '' AS check_name, 0L AS failures WHERE FALSE")
     return union_all(counts)

@@ -59,6 +59,6 @@ def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(IF({condition}, array(TRUE), NULL)) AS _kept").drop("_kept")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name; with ``fill_missing``, a column that one lacks is null there."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)

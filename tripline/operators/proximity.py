@@ -26,7 +26,9 @@ _CELLS_PER_SLOT = 10
 _CELLS_PER_LOCALITY = 1440
 
 
-def _place_on_grid(rows: DataFrame, id_column: str, keys: Sequence[str], times: Sequence[str], seconds: int) -> DataFrame:
+def _place_on_grid(
+    rows: DataFrame, id_column: str, keys: Sequence[str], times: Sequence[str], seconds: int
+) -> DataFrame:
     """Each row's cell, and its offsets ``x`` and ``y`` within the cell in microseconds."""
     width = seconds * 1_000_000
     first, second = (

@@ -62,9 +62,10 @@ def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     before = checkpoint(partition_statistics(lake.bronze))
     compact(lake.bronze, BRONZE_ORDER, before, target_file_bytes)
     after = partition_statistics(lake.bronze)
-    return before.alias("before").join(after.alias("after"), "load_month", "left").select(
+    compared = before.alias("before").join(after.alias("after"), "load_month", "left")
+    return compared.selectExpr(
         "load_month",
-        F.col("after.rows"),
-        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("files", "bytes") for side in ("before", "after")),
-        F.expr("before.rows <=> after.rows AND before.checksum <=> after.checksum AS rows_unchanged"),
+        "after.rows",
+        *(f"{side}.{name} AS {name}_{side}" for name in ("files", "bytes") for side in ("before", "after")),
+        "before.rows <=> after.rows AND before.checksum <=> after.checksum AS rows_unchanged",
     )

@@ -62,10 +62,16 @@ _TRIPS_OF_PRIOR = 50
 _LEVEL_WEEKS = 8
 
 
-def _fit(cells: DataFrame, features: list[str], penalty: float) -> list[float]:
-    """Ridge regression on rows with a ``label`` and a ``weight``: the intercept, then the coefficients."""
-    examples = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
-    model = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False).fit(examples)
+def _fit(cells: DataFrame, features: list[str], trips: int, penalty: float) -> list[float]:
+    """Ridge regression on averages of alike trips: the intercept, then the coefficients.
+
+    A cell has a ``label``, its number of ``trips`` and a ``relevance`` from 0 to 1. None counts for
+    more than a hundredth of all ``trips``, so that a flood of copies cannot dictate the fit.
+    """
+    weighted = cells.selectExpr("*", f"least(trips, {max(trips // 100, 1)}) * relevance AS weight")
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(weighted)
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False)
+    model = regression.fit(examples)
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
@@ -117,12 +123,14 @@ def train_fare_model(raw: DataFrame, model: Table) -> None:
     cells, history = checkpoint_measuring(
         averages.selectExpr(
             "label",
-            f"trips * greatest(pow({_WEIGHT_PER_LOAD_OF_AGE}, {age}), 1e-6) AS weight",
+            "trips",
+            f"greatest(pow({_WEIGHT_PER_LOAD_OF_AGE}, {age}), 1e-6) AS relevance",
             *(f"{term} AS {name}" for name, term in terms.items()),
         ),
-        cells="count(*)",
+        trips="sum(trips)",
     )
-    _store(model, _fit(cells, list(terms), _FARE_PENALTY) if history["cells"] else _untrained(model, len(terms)))
+    trips = history["trips"]
+    _store(model, _fit(cells, list(terms), trips, _FARE_PENALTY) if trips else _untrained(model, len(terms)))
 
 
 def predict_fares(trips: DataFrame, model: Table) -> DataFrame:
@@ -135,7 +143,9 @@ def predict_fares(trips: DataFrame, model: Table) -> DataFrame:
 def _with_factor_levels(trips: DataFrame) -> DataFrame:
     """Add each factor's level as ``level_<factor>``. Missing and unknown codes share the last one."""
     pickup = timestamp_sql("tpep_pickup_datetime")
-    timed = trips.selectExpr("*", f"hour({pickup}) AS pickup_hour", f"weekday(CAST({pickup} AS DATE)) AS pickup_weekday")
+    timed = trips.selectExpr(
+        "*", f"hour({pickup}) AS pickup_hour", f"weekday(CAST({pickup} AS DATE)) AS pickup_weekday"
+    )
     levels = (
         f"CAST(IF({name} BETWEEN 0 AND {count - 1}, {name}, {count}) AS INT) AS level_{name}"
         for name, count in _PASSENGER_FACTORS.items()
@@ -152,10 +162,11 @@ def train_passenger_model(raw: DataFrame, model: Table) -> None:
     cells, history = checkpoint_measuring(
         _with_factor_levels(raw.where(IS_PLAUSIBLE_COUNT))
         .groupBy(*levels)
-        .agg(F.expr("avg(passenger_count) AS label"), F.expr("count(*) AS weight")),
-        trips="sum(weight)",
+        .agg(F.expr("avg(passenger_count) AS label"), F.expr("count(*) AS trips"), F.expr("1D AS relevance")),
+        trips="sum(trips)",
     )
-    if not history["trips"]:
+    trips = history["trips"]
+    if not trips:
         _store(model, _untrained(model, sum(levels.values())))
         return
     # Stating the number of levels fixes where each factor's effects lie among the coefficients.
@@ -163,7 +174,7 @@ def train_passenger_model(raw: DataFrame, model: Table) -> None:
         cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count}})
     indicators = [f"is_{name}" for name in levels]
     encoder = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False)
-    _store(model, _fit(encoder.fit(cells).transform(cells), indicators, _TRIPS_OF_PRIOR / history["trips"]))
+    _store(model, _fit(encoder.fit(cells).transform(cells), indicators, trips, _TRIPS_OF_PRIOR / trips))
 
 
 def impute_passengers(trips: DataFrame, model: Table) -> DataFrame:

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripline.functions.numbers import is_unfit_integer, to_plain_integer
+from tripline.functions.sql_text import is_among
 from tripline.operators.frames import collect_few, distinct_values, local_frame, union_all
 from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, STRICT_COLUMNS, bronze_rows, raw_rows
 from tripline.sources.landing import Landing
 from tripline.sources.months import Month, month_files_only, month_range
-from tripline.storage.warehouse import SchemaMismatch
+from tripline.storage.warehouse import SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +32,9 @@ _LOAD_SCHEMA = (
     "load_month string, status string, rows_read bigint, rows_added bigint, reason string, "
     "raw_location string, bronze_location string, raw_table_location string, delivery string"
 )
-LOG_SCHEMA = f"run_no int, {_LOAD_SCHEMA}"
+_LOG_SCHEMA = f"run_no int, {_LOAD_SCHEMA}"
+# The status of a month between its raw Parquet and the tables; never reported.
+_LANDED = "landed"
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,7 @@ class MonthLoad:
     delivery: str | None = None
 
 
-def loads_frame(lake: Lake, loads: Iterable[MonthLoad]) -> DataFrame:
-    """The outcomes of a run as a DataFrame."""
+def _loads_frame(lake: Lake, loads: Iterable[MonthLoad]) -> DataFrame:
     return local_frame(lake.spark, map(astuple, loads), _LOAD_SCHEMA)
 
 
@@ -63,57 +65,81 @@ def _root_cause(error: Exception) -> str:
     return (causes[-1] if causes else lines[0]).removeprefix("Caused by: ")
 
 
-def _land(lake: Lake, landing: Landing, header: Sequence[str], months: Sequence[Month], strict: bool) -> list[MonthLoad]:
-    """Write months with one header to raw Parquet, counting rows and unfit numbers on the way.
-
-    A month that comes back as ``landed`` is fit to be loaded.
-    """
-    judged = [name for name in header if strict and name.lower() in STRICT_COLUMNS]
-    measures = [F.expr("count(*) AS rows")]
-    measures += [F.count_if(is_unfit_integer(name)).alias(name.lower()) for name in judged]
-    observations = {month: Observation() for month in months}
+def _land(lake: Lake, landing: Landing, header: Sequence[str], months: Sequence[Month]) -> list[MonthLoad]:
+    """Write months that share a header to raw Parquet in one job, counting their rows on the way."""
+    counts = {month: Observation() for month in months}
     try:
         lake.raw_files.write(
-            union_all(landing.read(month, header).observe(seen, *measures) for month, seen in observations.items())
+            union_all(landing.read(month, header).observe(counts[month], F.expr("count(*) AS n")) for month in months)
         )
     except (PySparkException, Py4JJavaError) as error:
         if len(months) == 1:
             logger.exception("could not read %s", landing.path(months[0]))
             return [MonthLoad(months[0].label, "failed", reason=_root_cause(error))]
         # One unreadable file must not hold back the others, so find it by landing them singly.
-        return [load for month in months for load in _land(lake, landing, header, [month], strict)]
-
-    lacking = [name for name in MODEL_NAMES if name not in map(str.lower, header)]
-    loads = []
-    for month, seen in observations.items():
-        counts = seen.get
-        rows = counts.pop("rows")
-        problems = [f"no column {name}" for name in lacking]
-        problems += [f"{count} values of {name} are no whole 64-bit numbers" for name, count in counts.items() if count]
-        if rows:
-            status, reason = ("failed", "; ".join(problems)) if problems else ("landed", None)
-            loads.append(MonthLoad(month.label, status, rows, 0, reason, lake.raw_files.path(month)))
-        else:
-            loads.append(MonthLoad(month.label, "missing"))
-    return loads
+        return [load for month in months for load in _land(lake, landing, header, [month])]
+
+    return [
+        MonthLoad(month.label, _LANDED, rows_read, raw_location=lake.raw_files.path(month))
+        if (rows_read := counts[month].get["n"])
+        else MonthLoad(month.label, "missing")
+        for month in months
+    ]
+
+
+def _unfit_numbers(cells: DataFrame) -> dict[str, str]:
+    """The months that have fractional or oversized numbers in a strict column, each with the reason."""
+    # These columns hold few different texts, so each combination is parsed once, not each row.
+    combinations = cells.groupBy("load_month", *STRICT_COLUMNS).count()
+    per_month = combinations.groupBy("load_month").agg(
+        *(F.sum(F.when(is_unfit_integer(name), F.col("count"))).alias(name) for name in STRICT_COLUMNS)
+    )
+    return {
+        row.load_month: "; ".join(
+            f"{row[name]} values of {name} are no whole 64-bit numbers" for name in STRICT_COLUMNS if row[name]
+        )
+        for row in collect_few(per_month, "months")
+        if any(row[name] for name in STRICT_COLUMNS)
+    }
 
 
-def _load_tables(lake: Lake, landed: Sequence[MonthLoad]) -> list[MonthLoad]:
-    """Replace landed months, which share one header, in bronze and then in the raw table."""
-    cells = lake.raw_files.read_months([Month.parse(load.load_month) for load in landed], same_columns=True)
-    layers = {lake.bronze: bronze_rows(cells), lake.raw_table: raw_rows(cells)}
+def _refusals(lake: Lake, cells: DataFrame, labels: Sequence[str], strict: bool) -> dict[str, str]:
+    """Why landed months that share a header may not be loaded. Asked before either table is written."""
+    if lacking := [name for name in MODEL_NAMES if name not in map(str.lower, cells.columns)]:
+        return dict.fromkeys(labels, f"no column {', '.join(lacking)}")
     try:
-        for table, rows in layers.items():
+        for table, rows in _table_rows(lake, cells).items():
             table.check_schema(rows.schema)
     except SchemaMismatch as mismatch:
-        return [replace(load, status="failed", reason=str(mismatch)) for load in landed]
+        return dict.fromkeys(labels, str(mismatch))
+    return _unfit_numbers(cells) if strict else {}
+
+
+def _table_rows(lake: Lake, cells: DataFrame) -> dict[Table, DataFrame]:
+    """What each table gets from landed cells, in the order of writing."""
+    return {lake.bronze: bronze_rows(cells), lake.raw_table: raw_rows(cells, types=lake.column_types)}
+
+
+def _load_tables(lake: Lake, landed: Sequence[MonthLoad], strict: bool) -> list[MonthLoad]:
+    """Replace landed months that share a header in bronze and then in the raw table."""
+    labels = [load.load_month for load in landed]
+    cells = lake.raw_files.read_months([Month.parse(label) for label in labels], same_columns=True)
+    refusals = _refusals(lake, cells, labels, strict)
+    fit = [load for load in landed if load.load_month not in refusals]
+    if fit:
+        expected = sum(load.rows_read for load in fit)
+        fit_cells = cells.where(is_among("load_month", (load.load_month for load in fit)))
+        for table, rows in _table_rows(lake, fit_cells).items():
+            if (written := table.replace_partitions(rows, shuffle=False)) != expected:
+                raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
 
-    expected = sum(load.rows_read for load in landed)
-    for table, rows in layers.items():
-        if (written := table.replace_partitions(rows, shuffle=False)) != expected:
-            raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
     locations = {"bronze_location": lake.bronze.location, "raw_table_location": lake.raw_table.location}
-    return [replace(load, status="loaded", rows_added=load.rows_read, **locations) for load in landed]
+    return [
+        replace(load, status="failed", reason=refusals[load.load_month])
+        if load.load_month in refusals
+        else replace(load, status="loaded", rows_added=load.rows_read, **locations)
+        for load in landed
+    ]
 
 
 def _ingest(lake: Lake, landing: Landing, months: Sequence[Month], strict: bool, run_no: int) -> list[MonthLoad]:
@@ -125,19 +151,19 @@ def _ingest(lake: Lake, landing: Landing, months: Sequence[Month], strict: bool,
 
     loads = [MonthLoad(month.label, "missing") for month in by_header.pop(None, [])]
     for header, alike in by_header.items():
-        outcomes = _land(lake, landing, header, alike, strict)
-        loads += [load for load in outcomes if load.status != "landed"]
-        if landed := [load for load in outcomes if load.status == "landed"]:
-            loads += _load_tables(lake, landed)
+        outcomes = _land(lake, landing, header, alike)
+        loads += [load for load in outcomes if load.status != _LANDED]
+        if landed := [load for load in outcomes if load.status == _LANDED]:
+            loads += _load_tables(lake, landed, strict)
 
     loads = [replace(load, delivery=deliveries[load.load_month]) for load in loads]
-    lake.load_log.append(loads_frame(lake, loads).selectExpr(f"{run_no} AS run_no", "*").coalesce(1))
+    lake.load_log.append(_loads_frame(lake, loads).selectExpr(f"{run_no} AS run_no", "*").coalesce(1))
     return loads
 
 
 def latest_loads(lake: Lake) -> DataFrame:
     """The last log entry of each month, with the ``run_no`` that made it."""
-    log = lake.load_log.read(if_absent=LOG_SCHEMA)
+    log = lake.load_log.read(if_absent=_LOG_SCHEMA)
     return log.groupBy("load_month").agg(F.expr("max_by(struct(*), run_no) AS entry")).select("entry.*")
 
 
@@ -221,7 +247,7 @@ def run_requests(lake: Lake, landing: Landing, requests: DataFrame) -> DataFrame
     validated = validate_requests(requests)
     delivered = local_frame(lake.spark, [(month.label,) for month in landing.months()], "load_month string")
     wanted = distinct_values(validated.join(delivered, "load_month", "left_semi"), "load_month")
-    loads = loads_frame(lake, ingest_months(lake, landing, map(Month.parse, wanted)))
+    loads = _loads_frame(lake, ingest_months(lake, landing, map(Month.parse, wanted)))
 
     stored = lake.read_bronze().groupBy("load_month").agg(F.expr("count(*) AS rows_stored"))
     outcomes = loads.where("status != 'missing'").join(stored, "load_month", "left")
@@ -245,7 +271,8 @@ def land_feed(lake: Lake, feed: DataFrame) -> list[Month]:
 
 def append_raw_month(lake: Lake, month: Month) -> int:
     """Append one month of raw Parquet to the raw table. Appending it again doubles its rows."""
-    return lake.raw_table.append(raw_rows(lake.raw_files.read_month(month)), shuffle=False)
+    rows = raw_rows(lake.raw_files.read_month(month), types=lake.column_types)
+    return lake.raw_table.append(rows, shuffle=False)
 
 
 def replay_bronze(lake: Lake) -> int:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.plans.models import BRONZE_SCHEMA, RAW_SCHEMA
+from tripline.operators.frames import union_all
+from tripline.plans.models import BRONZE_SCHEMA, PARSERS, RAW_SCHEMA, TRIP_TYPES
 from tripline.storage.raw_files import RawFiles
 from tripline.storage.warehouse import Warehouse
 
@@ -19,7 +20,12 @@ class Lake:
     file also holds trips of other months, so replacing by pickup date would destroy late rows.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, extra_types: Mapping[str, str] | None = None):
+        """``extra_types`` makes further delivered columns ``bigint`` or ``double`` in the raw table."""
+        extra_types = {name.lower(): kind for name, kind in (extra_types or {}).items()}
+        if unknown := set(extra_types.values()) - PARSERS.keys():
+            raise ValueError(f"a column cannot be {sorted(unknown)}, only one of {list(PARSERS)}")
+        self.column_types = extra_types | TRIP_TYPES
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.raw_files = RawFiles(self.spark, warehouse.path("raw_files"))
@@ -57,8 +63,7 @@ class Lake:
         if months := self.raw_files.months():
             landed = self.raw_files.read_months(months, same_columns=True)
             layers.append(landed.selectExpr("load_month", "'raw_file' AS layer"))
-        rows = reduce(lambda stacked, layer: stacked.unionByName(layer, allowMissingColumns=True), layers)
-        return rows.groupBy("load_month").agg(
+        return union_all(layers, fill_missing=True).groupBy("load_month").agg(
             *(F.expr(f"count_if(layer = '{name}') AS {name}_rows") for name in ("raw_file", "bronze", "raw_table")),
             F.expr("sum(IF(layer = 'bronze', passenger_count, NULL)) AS bronze_passengers"),
             F.expr("sum(IF(layer = 'raw_table', passenger_count, NULL)) AS raw_table_passengers"),

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -106,22 +106,20 @@ ROW_FAULTS = {
     "bad_flag": checks.one_of("store_and_fwd_flag", FLAGS),
 }
 
-_PARSERS = {"bigint": to_integer, "double": to_amount, "string": to_text}
+# How a text cell is read as each type that a column of the raw table can have.
+PARSERS = {"bigint": to_integer, "double": to_amount, "string": to_text}
 
 
-def raw_rows(cells: DataFrame, keep: Sequence[str] = ("load_month",)) -> DataFrame:
-    """Type text cells for the raw table. Names are lower-cased, and unknown columns stay text.
+def raw_rows(
+    cells: DataFrame, keep: Sequence[str] = ("load_month",), types: Mapping[str, str] = TRIP_TYPES
+) -> DataFrame:
+    """Type text cells for the raw table. Names are lower-cased, and columns not in ``types`` stay text.
 
-    Types come from :data:`TRIP_TYPES`, not from the cells, so that every month gets the same ones.
+    Types are stated, not inferred, so that one blank cell cannot give a month other types than the rest.
     """
-    return cells.select(
-        *(
-            _PARSERS[TRIP_TYPES.get(name.lower(), "string")](name).alias(name.lower())
-            for name in cells.columns
-            if name not in keep
-        ),
-        *keep,
-    )
+    delivered = (name for name in cells.columns if name not in keep)
+    typed = (PARSERS[types.get(name.lower(), "string")](name).alias(name.lower()) for name in delivered)
+    return cells.select(*typed, *keep)
 
 
 def with_model_names(trips: DataFrame) -> DataFrame:

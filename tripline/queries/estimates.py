@@ -47,7 +47,8 @@ def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the tariff from the raw table, and give each new trip's expected fare beside its own."""
     model = Warehouse.scratch(spark).table("fare_model")
     estimates.train_fare_model(read_dataset(spark, data_dir, "raw_trips"), model)
-    return estimates.predict_fares(_typed_feed(spark, data_dir), model).select("line_id", "fare_amount", "predicted_fare")
+    predicted = estimates.predict_fares(_typed_feed(spark, data_dir), model)
+    return predicted.select("line_id", "fare_amount", "predicted_fare")
 
 
 def passenger_count_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ members AS (
     FROM tops, json_each(tops.value) AS member
     WHERE name IN ('args', 'headers') AND json_type(tops.value) = 'OBJECT' GROUP BY ALL),
 strings AS (
-    SELECT response_id, max(value ->> '$') FILTER (name = 'origin') AS origin, max(value ->> '$') FILTER (name = 'url') AS url
+    SELECT response_id, max(value ->> '$') FILTER (name = 'origin') AS origin,
+        max(value ->> '$') FILTER (name = 'url') AS url
     FROM tops WHERE json_type(value) = 'VARCHAR' GROUP BY response_id)
 SELECT response_id, field_name, max(text) FILTER (name = 'args') AS args,
     max(text) FILTER (name = 'headers') AS headers, origin, url

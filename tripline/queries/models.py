@@ -93,7 +93,9 @@ def staging_slice_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*STAGING_COLUMNS)
 
 
-STAGING_SLICE_READ_SQL = f"{STAGING_TRIPS_SQL} WHERE vendor_id = 1 AND pickup_date BETWEEN '2023-02-24' AND '2023-03-02'"
+STAGING_SLICE_READ_SQL = f"""
+{STAGING_TRIPS_SQL} WHERE vendor_id = 1 AND pickup_date BETWEEN '2023-02-24' AND '2023-03-02'
+"""
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,9 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("vendor_id", "file_path")
         .agg(F.expr("count(*) AS trips"), F.expr("max(row_index) - min(row_index) + 1 AS span"))
     )
-    return runs.groupBy("vendor_id").agg(F.expr("sum(trips) AS trips"), F.expr("bool_and(trips = span) AS is_clustered"))
+    return runs.groupBy("vendor_id").agg(
+        F.expr("sum(trips) AS trips"), F.expr("bool_and(trips = span) AS is_clustered")
+    )
 
 
 CLUSTERED_WRITE_SQL = "SELECT vendorid AS vendor_id, count(*) AS trips, TRUE AS is_clustered FROM raw_trips GROUP BY 1"

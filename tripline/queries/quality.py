@@ -106,7 +106,9 @@ def check_no_nulls_in_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.no_nulls_in_columns().violations(staging_rows(_raw(spark, data_dir)))
 
 
-CHECK_NO_NULLS_IN_COLUMNS_SQL = f"FROM ({_STAGING_SQL}) WHERE {' OR '.join(f'{name} IS NULL' for name in STAGING_COLUMNS)}"
+CHECK_NO_NULLS_IN_COLUMNS_SQL = f"""
+FROM ({_STAGING_SQL}) WHERE {" OR ".join(f"{name} IS NULL" for name in STAGING_COLUMNS)}
+"""
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,8 @@ counted AS (
         WHEN 'unique' THEN IF(text IS NOT NULL AND n > 1, 1, 0)
         WHEN 'between' THEN IF((number < min_value AND NOT isnan(min_value)) OR number > max_value, n, 0)
         WHEN 'positive' THEN IF(number <= 0, n, 0)
-        ELSE IF(text IS NOT NULL AND NOT coalesce(list_contains(accepted, text), FALSE), 1, 0) END), 0)::BIGINT AS failures
+        ELSE IF(text IS NOT NULL AND NOT coalesce(list_contains(accepted, text), FALSE), 1, 0)
+    END), 0)::BIGINT AS failures
     FROM valid LEFT JOIN seen USING (rule_id) GROUP BY rule_id)
 SELECT rule_id, rows_checked, failures,
     CASE WHEN failures IS NULL THEN 'invalid' WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status

@@ -15,7 +15,7 @@ from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month
 from tripline.storage import files
 from tripline.storage.delimited import read_options, text_schema
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _MALFORMED = "_malformed_line"
 
 

@@ -34,9 +34,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     per_block = lines.groupBy(*_BLOCK).agg(F.expr("sum(is_odd) AS odd"), F.expr("min(row) AS first_row"))
-    earlier_blocks = per_block.select(
-        *_BLOCK, "first_row", (F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")).alias("base")
-    )
+    across_blocks = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
+    earlier_blocks = per_block.select(*_BLOCK, "first_row", across_blocks.alias("base"))
     within_block = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("row")) - F.col("is_odd")
     counted = (
         lookup_join(lines, earlier_blocks, _BLOCK, "inner")

@@ -47,8 +47,9 @@ def _write_task_settings(rows: DataFrame) -> dict[str, str]:
     """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _SMALLEST_WRITE_TASK), _LARGEST_WRITE_TASK)
     return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, _SMALLEST_WRITE_TASK), _LARGEST_WRITE_TASK)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
 

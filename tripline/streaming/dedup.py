@@ -39,8 +39,8 @@ class FirstArrivals:
         )
         keyed = typed.withColumns(
             {"id": surrogate_key("vendor_id", "pickup_text"), "pickup_month": month_label("pickup")}
-        )
-        return start_job(keyed.drop("pickup_text", "pickup"), self.warehouse, "first_arrivals", self.store_batch, trigger)
+        ).drop("pickup_text", "pickup")
+        return start_job(keyed, self.warehouse, "first_arrivals", self.store_batch, trigger)
 
     def store_batch(self, keyed: DataFrame, batch_id: int) -> None:
         """Store the batch's first row of each id that no earlier batch had."""

@@ -74,7 +74,8 @@ class FreshnessWatch:
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Track each vendor's latest pickup in the month files among ``arrivals``."""
         trips = with_timing_fault(bronze_rows(month_files_only(arrivals)), "pickup_datetime")
-        latest = trips.groupBy("vendor_id").agg(F.expr("max(IF(reason IS NULL, pickup_datetime, NULL)) AS latest_pickup"))
+        believed = F.expr("IF(reason IS NULL, pickup_datetime, NULL)")
+        latest = trips.groupBy("vendor_id").agg(F.max(believed).alias("latest_pickup"))
         return start_job(latest, self.warehouse, "latest_pickups", self.store_batch, trigger, "complete")
 
     def store_batch(self, latest: DataFrame, batch_id: int) -> None:
