@@ -114,15 +114,18 @@ def test_adding_a_load_rewrites_only_its_days_and_equals_a_full_refresh(spark, l
 def test_quarantine_and_deduplication_lose_no_row(spark, warehouse):
     trips = [trip(), trip(), trip(passengers=5), trip(vendor=2), trip(vendor=9, pickup=None, flag="y", passengers=-1)]
     rows = staging_rows(raw_frame(spark, trips), keep=["load_month"])
-    good, bad = warehouse.table("good"), warehouse.table("bad")
 
-    staging.quarantine(rows, good, bad)
-    assert_rows(good.read().select("vendor_id"), [(2,)])
+    staging.quarantine(staging_rows(raw_frame(spark, [trip(vendor=3), trip(vendor=0)])), warehouse)
+    accepted, quarantined = staging.quarantine(rows, warehouse)
+    assert accepted.columns == rows.columns
+    assert_rows(accepted.select("vendor_id"), [(2,)])
     assert_rows(
-        bad.read().select("reasons"), [("shared_id",)] * 3 + [("negative_passengers,bad_vendor,bad_pickup,bad_flag",)]
+        quarantined.select("reasons"), [("shared_id",)] * 3 + [("negative_passengers,bad_vendor,bad_pickup,bad_flag",)]
     )
-    assert checks.count_failures(good.read(), DECLARED_CHECKS["staging"]).where("failures > 0").isEmpty()
+    assert checks.count_failures(accepted, DECLARED_CHECKS["staging"]).where("failures > 0").isEmpty()
+    assert rows_of(spark.table(warehouse.qualified("accepted_trips"))) == rows_of(accepted)
 
+    good, bad = warehouse.table("good"), warehouse.table("bad")
     staging.deduplicate(rows, good, bad)
     assert_rows(good.read().select("vendor_id", "passenger_count", "copies"), [(1, 5, 3), (2, 1, 1), (9, -1, 1)])
     assert rows_of(good.read().drop("copies").unionByName(bad.read())) == rows_of(rows)

@@ -7,9 +7,17 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.trips import GOLDEN_MART, GOLDEN_MONTH, deliver
+from tests.trips import GOLDEN_MART, GOLDEN_MONTH, deliver, raw_frame, trip
 from tripline.cli import main
 from tripline.plans.file_copy import ACCOUNT_COLUMNS
+from tripline.plans.models import TRIP_COLUMNS
+from tripline.plans.reports import REPORTS
+from tripline.streaming.dedup import FirstArrivals
+from tripline.streaming.inbox import INBOX_JOBS
+from tripline.streaming.monitoring import FileCheckLog
+from tripline.streaming.totals import HourlyTrips, StreamingMart
+
+HEADER = ",".join(TRIP_COLUMNS)
 
 
 @pytest.fixture
@@ -44,6 +52,44 @@ def test_the_pipeline_from_files_to_mart(run, lake, tmp_path):
     assert statuses(run("freshness")) == (1, ["error"])
 
 
+def test_reports_are_stored_as_tables(run, spark, lake):
+    lake.raw_table.replace(raw_frame(spark, [trip(), trip(fare=-4.0), trip(vendor=None, pickup="bad", fare=None)]))
+    code, report = run("report")
+    assert code == 0 and [line["table"] for line in report] == list(REPORTS)
+    assert run("report", "--name", "total_fare") == (0, [{"table": "total_fare", "rows": 1}])
+    assert_rows(spark.table(lake.warehouse.qualified("total_fare")), [(6.0,)])
+
+
+def test_an_inbox_is_followed_and_watched(run, warehouse, tmp_path):
+    deliver(tmp_path, "2024-01", *["1,2024-01-31 12:10:00,,2"] * 2, "9,bad,,1", header=HEADER)
+    deliver(tmp_path, "stray", "not,a,trip", header="other,header")
+    assert run("follow", tmp_path) == (0, [{"load_month": "2024-01", "count": 3}])
+    caught_up = ["caught_up"] * len(INBOX_JOBS)
+    assert statuses(run("watch", tmp_path, "--as-of", "2024-02-03")) == (1, [*caught_up, "warn", "warn", "error"])
+
+    deliver(tmp_path, "2024-02", "1,2024-01-31 12:10:00,,5", header=HEADER)
+    assert statuses(run("watch", tmp_path, "--as-of", "2024-02-03")) == (0, caught_up)
+    assert_rows(StreamingMart(warehouse).read(), [(1, 9, 3), (9, 1, 1)])
+    assert_rows(HourlyTrips(warehouse).read().select("trips", "passengers"), [(3, 9)])
+    assert_rows(FirstArrivals(warehouse).read().select("vendor_id", "passenger_count"), [(1, 2), (9, 1)])
+    assert_rows(FileCheckLog(warehouse).read().select("row_count", "status"), [(3, "fail"), (1, "pass")])
+
+
+def test_a_stream_that_fails_is_reported_with_its_reason(run, tmp_path):
+    deliver(tmp_path, "2024-01", "1,2", header=",".join(reversed(TRIP_COLUMNS)))
+    code, (line,) = run("watch", tmp_path, "--job", "totals")
+    assert (code, line["status"]) == (1, "failed") and "header does not conform" in line["reason"]
+
+
+def test_publishing_never_replaces_a_folder_of_other_files(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "accounts.csv").write_text(";".join(ACCOUNT_COLUMNS) + "\n1;a\n")
+    for copies, set_aside in (("in", "aside"), ("out", "in")):
+        with pytest.raises(FileExistsError, match="no earlier output"):
+            run("publish", tmp_path / "in", tmp_path / copies, tmp_path / set_aside, in_warehouse=False)
+    assert (tmp_path / "in" / "accounts.csv").exists()
+
+
 def test_the_file_hand_over(run, spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "accounts.csv").write_text(";".join(ACCOUNT_COLUMNS) + '\n1;a\n2;"open\n')
@@ -58,6 +104,12 @@ def test_a_query_by_name(run, spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["total_fare"]
 
 
+def test_the_help_describes_each_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "total_fare\n      The total of all fares" in capsys.readouterr().out
+
+
 def test_a_month_out_of_range_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("ingest", 2024, 13, "--landing", tmp_path)

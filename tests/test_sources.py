@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import random
 
 import pytest
@@ -14,6 +15,7 @@ from tripline.session import using_settings
 from tripline.sources import lines
 from tripline.sources.json_documents import members_to_rows
 from tripline.sources.landing import Landing
+from tripline.sources.large_csv import read_large_csv
 from tripline.sources.months import Month, month_range
 
 JANUARY = Month(2024, 1)
@@ -41,6 +43,20 @@ def test_landing_lists_only_properly_named_months(spark, tmp_path):
     assert Landing(spark, str(tmp_path)).months() == [Month(2023, 12), JANUARY]
 
 
+def test_a_delivery_counts_as_new_when_one_part_is_rewritten_in_place(spark, tmp_path):
+    parts, landing = tmp_path / JANUARY.file_name(), Landing(spark, str(tmp_path))
+    assert landing.fingerprint(JANUARY) is None
+    parts.mkdir()
+    (parts / "one.csv").write_text("a\n1\n")
+    os.utime(parts / "one.csv", (1000, 1000))
+    first = landing.fingerprint(JANUARY)
+
+    (parts / "_SUCCESS").write_text("marker")
+    assert landing.fingerprint(JANUARY) == first
+    (parts / "one.csv").write_text("a\n2\n")
+    assert landing.fingerprint(JANUARY) != first
+
+
 READERS = {"whole files": {}, "single lines": {"multi_line": False}, "blocks": {"whole_file_bytes": 0}}
 
 
@@ -93,6 +109,24 @@ def test_a_large_file_with_an_unclosed_quote_fails(spark, tmp_path):
         Landing(spark, str(tmp_path), whole_file_bytes=0).read(JANUARY).collect()
 
 
+def test_a_stray_quote_fails_before_the_lines_behind_it_are_gathered(spark, tmp_path):
+    path = deliver(tmp_path, "2024-01", '1,"stray', *["2,plain"] * 500, '3,stray"', header="a,b")
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert read_large_csv(spark, str(path), ["a", "b"]).count() == 1
+        with pytest.raises(Exception, match="runs on for more than 1000 bytes"):
+            read_large_csv(spark, str(path), ["a", "b"], longest_record_bytes=1000)
+
+
+def test_one_large_part_among_small_ones_is_still_split(spark, tmp_path):
+    parts = tmp_path / JANUARY.file_name()
+    parts.mkdir()
+    for number in range(10):
+        (parts / f"{number}.csv").write_text("a,b\n" + "1,2\n" * (100 if number == 7 else 1))
+    rows = Landing(spark, str(tmp_path), whole_file_bytes=200).read(JANUARY)
+    assert rows.count() == 109
+    assert not rows.inputFiles(), "the block reader works from a checkpoint, not from whole files"
+
+
 def test_files_split_into_blocks_still_bind_to_their_own_header(spark, tmp_path):
     (tmp_path / "one file+.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(300)) + 'a,b\n1,"open\n')
     (tmp_path / "two.csv").write_text("\ufeffB,A\ny,-1\n")

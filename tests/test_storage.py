@@ -111,6 +111,23 @@ def test_a_hot_partition_is_written_by_several_tasks_in_cluster_order(spark, war
         assert vendors == sorted(vendors)
 
 
+def test_clustering_survives_a_session_that_writes_partitions_side_by_side(spark, warehouse):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("hash(id) % 50 AS vendor", "id % 20 AS day")
+    table = warehouse.table("t", ["day"], ["vendor"])
+    with using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        table.replace(rows, shuffle=False)
+    for file in data_files(table.location):
+        vendors = pq.read_table(file, columns=["vendor"])["vendor"].to_pylist()
+        assert len(vendors) == 1000 and vendors == sorted(vendors)
+
+
+def test_a_task_with_more_partitions_than_open_files_loses_no_row(spark, warehouse):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "id % 40 AS day")
+    table = warehouse.table("t", ["day"])
+    assert table.replace(rows, shuffle=False) == 400
+    assert rows_of(table.read()) == rows_of(rows) and len(data_files(table.location)) == 40
+
+
 def test_versions_never_change_and_unfinished_appends_stay_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     assert [table.append(rows) for rows in (spark.range(2), spark.range(0), spark.range(1))] == [1, 2, 3]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tripline.errors import root_cause
 from tripline.operators.frames import collect_few
 from tripline.operators.rules import run_rules
 from tripline.plans import ingest, monitoring
@@ -19,6 +23,7 @@ from tripline.plans.file_copy import publish_copies
 from tripline.plans.lake import Lake
 from tripline.plans.reissues import replace_months
 from tripline.plans.repair import reconcile_layers, undo_repeated_loads
+from tripline.plans.reports import REPORTS, store_reports
 from tripline.queries.catalog import named_queries
 from tripline.session import start_session
 from tripline.sources.landing import Landing
@@ -26,7 +31,9 @@ from tripline.sources.lines import read_lines
 from tripline.sources.months import FILE_PREFIX, Month
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.file_copy import ArrivalCopy
+from tripline.streaming.inbox import INBOX_JOBS, start_inbox_jobs
 from tripline.streaming.ingest import StreamingIngest
+from tripline.streaming.monitoring import FreshnessWatch
 
 Report = Iterable[Mapping[str, object]]
 _FAILING_STATUSES = {"failed", "missing", "fail", "error", "invalid", "mismatch"}
@@ -48,6 +55,14 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     return Landing(spark, options.landing, options.prefix, multi_line=not options.single_line)
 
 
+def _outcome(job: str, query: StreamingQuery) -> Mapping[str, object]:
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        return {"job": job, "status": "failed", "reason": root_cause(error)}
+    return {"job": job, "status": "caught_up"}
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest one month's CSV file, replacing an earlier load of it."""
     lake, landing = _lake(spark, options), _landing(spark, options)
@@ -63,11 +78,22 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Stream the month files that have arrived since the last run into raw Parquet and bronze."""
     job = StreamingIngest(_lake(spark, options).warehouse)
-    for query in job.start(options.inbox):
+    for query in job.start(options.inbox, not options.single_line):
         query.awaitTermination()
     return _rows(job.read().groupBy("load_month").count().orderBy("load_month"))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Bring streamed totals, checks and alerts up to date with the month files that have arrived."""
+    warehouse = _lake(spark, options).warehouse
+    queries = start_inbox_jobs(warehouse, options.inbox, options.jobs or INBOX_JOBS, not options.single_line)
+    report = [_outcome(job, query) for job, query in queries.items()]
+    if "freshness" in queries:
+        alerts = FreshnessWatch(warehouse).check(options.as_of or datetime.now())
+        report += _rows(alerts.withColumnRenamed("level", "status").orderBy("scope", "vendor_id"))
+    return report
+
+
 def _replay(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Rebuild bronze from raw Parquet."""
     return [{"bronze_rows": ingest.replay_bronze(_lake(spark, options))}]
@@ -93,6 +119,12 @@ def _freshness(spark: SparkSession, options: argparse.Namespace) -> Report:
     return _rows(monitoring.source_freshness(_source(spark, options), [options.as_of or datetime.now()]))
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Store reports on the raw table as tables of the warehouse."""
+    stored = store_reports(_lake(spark, options).warehouse, _source(spark, options), options.reports or REPORTS)
+    return [{"table": name, "rows": rows} for name, rows in stored.items()]
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Compare bronze with the raw table month by month."""
     lake = _lake(spark, options)
@@ -138,15 +170,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> Report:
     return []
 
 
+def _query_list() -> str:
+    """Each ready-made query's name, with the first line of its description below."""
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--warehouse", required=True, help="folder that holds the tables")
     lake.add_argument("--namespace", default="trips", help="catalog namespace of the tables")
     lake.set_defaults(types=[])
-    landing = argparse.ArgumentParser(add_help=False, parents=[lake])
+    csv_files = argparse.ArgumentParser(add_help=False, parents=[lake])
+    csv_files.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be split")
+    landing = argparse.ArgumentParser(add_help=False, parents=[csv_files])
     landing.add_argument("--landing", required=True, help="folder with the monthly CSV files")
     landing.add_argument("--prefix", default=FILE_PREFIX, help="what file names have before the month")
-    landing.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be split")
     landing.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
     landing.add_argument(
         "--type",
@@ -174,11 +213,18 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=Month.parse, help="yyyy-MM")
     months.add_argument("last", type=Month.parse, help="yyyy-MM")
     months.add_argument("--reload", action="store_true", help="also load months that are up to date")
-    command(_follow, lake).add_argument("inbox")
+    command(_follow, csv_files).add_argument("inbox")
+    watch = command(_watch, csv_files)
+    watch.add_argument("inbox")
+    watch.add_argument("--job", action="append", dest="jobs", choices=INBOX_JOBS, help="by default all")
+    watch.add_argument("--as-of", type=datetime.fromisoformat, help="the moment that alerts are for; by default now")
     command(_replay, lake)
     command(_build, source).add_argument("--report-only", action="store_true", help="failed checks block nothing")
     command(_check, source).add_argument("--rules", help="Parquet rule table")
     command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
+    command(_report, source).add_argument(
+        "--name", action="append", dest="reports", choices=REPORTS, metavar="NAME", help="by default all: %(choices)s"
+    )
     command(_reconcile, lake)
     command(_repair, lake)
     command(_reissue, lake).add_argument("issues", help="Parquet with the raw table's columns and issued_at")
@@ -188,7 +234,8 @@ def _parser() -> argparse.ArgumentParser:
         producer.add_argument(folder)
     command(_consume, lake).add_argument("inbox")
     query = command(_query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

@@ -30,6 +30,7 @@ def publish_copies(
     Values are not changed and short lines are padded. Lines that cannot be read go to
     ``set_aside`` as Parquet, with the reason. ``name_column`` says what to call each copy.
     """
+    files.refuse_foreign_folder(lines.sparkSession, set_aside, ".parquet")
     judged = judge_by_position(lines, columns, SEPARATOR).withColumn("file_name", F.col(name_column))
     readable = readable_lines(judged).sortWithinPartitions("file_name", "line_id")
     write_delimited(readable.select("file_name", *columns), copies, SEPARATOR, partition_by=["file_name"])
@@ -39,6 +40,6 @@ def publish_copies(
 def read_copies(spark: SparkSession, copies: str, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
     """The rows of published copies, with the ``file_name`` they came from."""
     schema = text_schema(["file_name", *columns])
-    if files.first_data_file(spark, copies) is None:
+    if not files.holds_data(spark, copies):
         return local_frame(spark, [], schema.toDDL())
     return read_delimited(spark, copies, schema, SEPARATOR, line_end="\n").select(*schema.names)

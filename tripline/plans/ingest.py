@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tripline.errors import root_cause
 from tripline.functions.numbers import is_unfit_integer, to_plain_integer
 from tripline.functions.sql_text import is_among
 from tripline.operators.frames import collect_few, distinct_values, local_frame, union_all
@@ -59,12 +60,6 @@ def _loads_frame(lake: Lake, loads: Iterable[MonthLoad]) -> DataFrame:
     return local_frame(lake.spark, map(astuple, loads), _LOAD_SCHEMA)
 
 
-def _root_cause(error: Exception) -> str:
-    lines = str(error).splitlines()
-    causes = [line for line in lines if line.startswith("Caused by: ")]
-    return (causes[-1] if causes else lines[0]).removeprefix("Caused by: ")
-
-
 def _land(lake: Lake, landing: Landing, header: Sequence[str], months: Sequence[Month]) -> list[MonthLoad]:
     """Write months that share a header to raw Parquet in one job, counting their rows on the way."""
     counts = {month: Observation() for month in months}
@@ -75,7 +70,7 @@ def _land(lake: Lake, landing: Landing, header: Sequence[str], months: Sequence[
     except (PySparkException, Py4JJavaError) as error:
         if len(months) == 1:
             logger.exception("could not read %s", landing.path(months[0]))
-            return [MonthLoad(months[0].label, "failed", reason=_root_cause(error))]
+            return [MonthLoad(months[0].label, "failed", reason=root_cause(error))]
         # One unreadable file must not hold back the others, so find it by landing them singly.
         return [load for month in months for load in _land(lake, landing, header, [month])]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import literal
 from tripline.operators import checks
-from tripline.operators.frames import collect_few, distinct_values, keep_where
+from tripline.operators.frames import collect_few, distinct_values
 from tripline.operators.joins import lookup_join
 from tripline.operators.multisets import best_per_key, subtract_rows
 from tripline.plans.models import ROW_FAULTS, STAGING_SELECT, staging_rows
@@ -83,11 +83,25 @@ def with_fault_reasons(staging: DataFrame) -> DataFrame:
     return checks.with_reasons(lookup_join(staging, shared, ["id"]), faults).drop("is_shared")
 
 
-def quarantine(staging: DataFrame, accepted: Table, quarantined: Table) -> None:
-    """Split staging into rows that pass every check and the others with their reasons, losing none."""
-    judged = with_fault_reasons(staging)
-    accepted.replace(keep_where(judged, "reasons IS NULL").drop("reasons"))
-    quarantined.replace(keep_where(judged, "reasons IS NOT NULL"))
+def quarantine(staging: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Split staging into rows that pass every check and the others with their reasons, losing none.
+
+    Both are stored in one pass, as the two partitions of the table ``judged_trips``, so a rerun
+    replaces them together. They are published as ``accepted_trips`` and ``quarantined_trips``, and
+    returned in that order.
+    """
+    table = warehouse.table("judged_trips", partition_by=["target"])
+    target = F.expr("IF(reasons IS NULL, 'accepted', 'quarantine')")
+    table.replace(with_fault_reasons(staging).withColumn("target", target), shuffle=False)
+
+    def published(name: str, target: str, hidden: str) -> DataFrame:
+        query = f"SELECT * EXCEPT ({hidden}) FROM {table.name} WHERE target = {literal(target)}"
+        return warehouse.spark.table(warehouse.publish_view(name, query))
+
+    return (
+        published("accepted_trips", "accepted", hidden="reasons, target"),
+        published("quarantined_trips", "quarantine", hidden="target"),
+    )
 
 
 def deduplicate(staging: DataFrame, kept: Table, dropped: Table) -> None:

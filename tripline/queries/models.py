@@ -187,13 +187,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_month DESC, dropoff_dat
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staging rows that pass every check and, with reasons, those that do not; return both."""
-    warehouse = Warehouse.scratch(spark)
-    accepted, quarantined = warehouse.table("accepted_trips"), warehouse.table("quarantined_trips")
-    staging.quarantine(staging_rows(read_dataset(spark, data_dir, "raw_trips")), accepted, quarantined)
-    return (
-        quarantined.read()
-        .withColumn("target", F.lit("quarantine"))
-        .unionByName(accepted.read().withColumn("target", F.lit("accepted")), allowMissingColumns=True)
+    rows = staging_rows(read_dataset(spark, data_dir, "raw_trips"))
+    accepted, quarantined = staging.quarantine(rows, Warehouse.scratch(spark))
+    return quarantined.withColumn("target", F.lit("quarantine")).unionByName(
+        accepted.withColumn("target", F.lit("accepted")), allowMissingColumns=True
     )
 
 

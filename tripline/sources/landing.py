@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,9 +24,9 @@ _MALFORMED = "_malformed_line"
 class Landing:
     """Monthly CSV files with headers. A month is one file, or a folder of parts under that name.
 
-    Files of up to ``whole_file_bytes`` on average are each read by one task. Larger ones are cut
-    into blocks, which takes a shuffle unless ``multi_line`` is off to promise that no quoted field
-    holds a line break.
+    Each file is read by one task, unless one of the month's is larger than ``whole_file_bytes``.
+    Then they are cut into blocks, which takes a shuffle unless ``multi_line`` is off to promise that
+    no quoted field holds a line break.
     """
 
     spark: SparkSession
@@ -52,16 +53,17 @@ class Landing:
 
     def header(self, month: Month) -> tuple[str, ...] | None:
         """The month's column names, or None if it has no file or only an empty one."""
-        file = files.first_data_file(self.spark, self.path(month))
+        file = next(files.data_files(self.spark, self.path(month)), None)
         if file is None:
             return None
-        line = files.first_line(self.spark, file).removeprefix(_BYTE_ORDER_MARK)
+        line = files.first_line(self.spark, file.path).removeprefix(_BYTE_ORDER_MARK)
         return tuple(next(csv.reader([line]))) or None
 
     def fingerprint(self, month: Month) -> str | None:
-        """Identifies the delivery: it changes when the month is delivered again."""
-        found = files.summary(self.spark, self.path(month))
-        return found and f"{found.files}:{found.bytes}:{found.modified_at}"
+        """Identifies the delivery: it changes when any of the month's files is added, removed or rewritten."""
+        parts = sorted(files.data_files(self.spark, self.path(month)))
+        listing = "\n".join(f"{part.path.rpartition('/')[2]} {part.bytes} {part.modified_at}" for part in parts)
+        return hashlib.sha256(listing.encode()).hexdigest()[:32] if parts else None
 
     def read(self, month: Month, columns: Sequence[str] | None = None) -> DataFrame:
         """Every column of the month as untouched text, and ``load_month``.
@@ -70,10 +72,10 @@ class Landing:
         on its own would drop the surplus without a word.
         """
         path, columns = self.path(month), columns or self.header(month)
-        found = files.summary(self.spark, path)
-        if not columns or not found:
+        if not columns:
             raise FileNotFoundError(path)
-        too_large = self.multi_line and found.bytes > self.whole_file_bytes * found.files
+        sizes = (part.bytes for part in files.data_files(self.spark, path))
+        too_large = self.multi_line and any(size > self.whole_file_bytes for size in sizes)
         rows = read_large_csv(self.spark, path, columns) if too_large else self._read_with_spark(path, columns)
         return rows.selectExpr(*map(identifier, columns), f"{literal(month.label)} AS load_month")
 

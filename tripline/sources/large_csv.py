@@ -18,10 +18,29 @@ from tripline.functions.sql_text import identifier, literal
 from tripline.operators.frames import checkpoint, keep_where
 from tripline.operators.joins import lookup_join
 
+LONGEST_RECORD_BYTES = 64 * 1024 * 1024
+
 _BLOCK = ["file", "block"]
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
+def _block_offsets(lines: DataFrame, longest_record_bytes: int) -> DataFrame:
+    """Each block's ``first_row``, and its ``base``: the lines with an odd number of quotes before it.
+
+    A stray quote would make one record of all that follows, and hand it to one task. Such a record
+    covers whole blocks, so it shows here and fails the read before any of its lines is gathered.
+    """
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.expr("sum(is_odd) AS odd"), F.expr("min(row) AS first_row"), F.expr("sum(octet_length(line)) AS bytes")
+    )
+    based = blocks.withColumn("base", F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd"))
+    inside_record = F.expr("sum(IF(odd = 0 AND base % 2 = 1, bytes, 0))").over(Window.partitionBy("file", "base"))
+    complaint = literal(f"broken quoting: a record runs on for more than {longest_record_bytes} bytes")
+    return based.withColumn("spanned", inside_record).selectExpr(
+        *_BLOCK, "first_row", f"IF(spanned > {longest_record_bytes}, raise_error({complaint}), base) AS base"
+    )
+
+
+def _records(spark: SparkSession, path: str, longest_record_bytes: int) -> DataFrame:
     """Each ``record`` of the files at ``path`` without its line end, and whether it ``is_header``."""
     # Checkpointed, because another scan might cut the files into different blocks.
     lines = checkpoint(
@@ -33,12 +52,9 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
             """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS is_odd""",
         )
     )
-    per_block = lines.groupBy(*_BLOCK).agg(F.expr("sum(is_odd) AS odd"), F.expr("min(row) AS first_row"))
-    across_blocks = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    earlier_blocks = per_block.select(*_BLOCK, "first_row", across_blocks.alias("base"))
     within_block = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("row")) - F.col("is_odd")
     counted = (
-        lookup_join(lines, earlier_blocks, _BLOCK, "inner")
+        lookup_join(lines, _block_offsets(lines, longest_record_bytes), _BLOCK, "inner")
         .withColumn("odd_before", F.col("base") + within_block)
         .withColumn("is_header", F.expr("block = 0 AND row = first_row"))
     )
@@ -56,7 +72,9 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr("IF(endswith(line, '\\r'), left(line, length(line) - 1), line) AS record", "is_header")
 
 
-def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_large_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], longest_record_bytes: int = LONGEST_RECORD_BYTES
+) -> DataFrame:
     """Read RFC 4180 files whose header is ``columns`` as text, with one task per block.
 
     Empty fields are null, short records are padded and empty lines skipped. Broken quoting, too
@@ -71,5 +89,6 @@ def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
         WHEN transform(fields, name -> lower(name)) = array({header}) THEN FALSE
         ELSE raise_error('header does not conform to the first one: ' || record)
     END"""
-    rows = keep_where(_records(spark, path).withColumn("fields", split_record("record")), is_data)
+    records = _records(spark, path, longest_record_bytes)
+    rows = keep_where(records.withColumn("fields", split_record("record")), is_data)
     return rows.selectExpr(*(f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(columns)))

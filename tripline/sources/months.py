@@ -63,17 +63,24 @@ def month_range(first: Month, last: Month) -> list[Month]:
     return [Month(index // 12, index % 12 + 1) for index in range(start - 1, stop)]
 
 
+def _is_month_file_sql(column: str, prefix: str, anywhere: bool = False) -> str:
+    pattern = rf"{'' if anywhere else '^'}{re.escape(prefix)}{_LABEL}{re.escape(FILE_SUFFIX)}\z"
+    return f"{identifier(column)} RLIKE {literal(pattern)}"
+
+
+def _label_sql(column: str) -> str:
+    return f"substr({identifier(column)}, {-len('yyyy-MM' + FILE_SUFFIX)}, {len('yyyy-MM')})"
+
+
 def month_of_file(column: str, prefix: str = FILE_PREFIX, anywhere: bool = False) -> Column:
     """The ``yyyy-MM`` in a month file's name, or null for any other name.
 
     With ``anywhere``, the name only has to end like a month file's, so folders may precede it.
     """
-    name = identifier(column)
-    pattern = rf"{'' if anywhere else '^'}{re.escape(prefix)}{_LABEL}{re.escape(FILE_SUFFIX)}\z"
-    label = f"substr({name}, {-len('yyyy-MM' + FILE_SUFFIX)}, {len('yyyy-MM')})"
-    return F.expr(f"IF({name} RLIKE {literal(pattern)}, {label}, NULL)")
+    return F.expr(f"IF({_is_month_file_sql(column, prefix, anywhere)}, {_label_sql(column)}, NULL)")
 
 
 def month_files_only(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is exactly a month file's, with their ``load_month``."""
-    return rows.withColumn("load_month", month_of_file("file_name")).where("load_month IS NOT NULL")
+    named_well = rows.where(_is_month_file_sql("file_name", FILE_PREFIX))
+    return named_well.withColumn("load_month", F.expr(_label_sql("file_name")))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripline.storage import files
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     """A schema in which every column is text."""
@@ -43,20 +45,15 @@ def read_delimited(
     return spark.read.options(**options).csv(path, schema=schema, lineSep=line_end)
 
 
-def write_delimited(
-    rows: DataFrame,
-    path: str,
-    separator: str = ";",
-    partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
-) -> None:
-    """Replace the files at ``path``. Each has a header, and only fields that need it are quoted."""
+def write_delimited(rows: DataFrame, path: str, separator: str = ";", partition_by: Sequence[str] = ()) -> None:
+    """Write files with a header each, quoting only fields that need it. An earlier export is replaced."""
+    files.refuse_foreign_folder(rows.sparkSession, path, ".csv")
     rows.write.save(
         path,
         format="csv",
         mode="overwrite",
         partitionBy=list(partition_by) or None,
-        partitionOverwriteMode="dynamic" if keep_other_partitions else "static",
+        partitionOverwriteMode="static",
         sep=separator,
         header=True,
         lineSep="\n",

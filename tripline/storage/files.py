@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql import SparkSession
 _HIDDEN_PREFIXES = ("_", ".")
 
 
-class Summary(NamedTuple):
-    """The files and bytes at or below a path, and its modification time in milliseconds."""
+class DataFile(NamedTuple):
+    """A file's full path, its size, and its modification time in milliseconds."""
 
-    files: int
+    path: str
     bytes: int
     modified_at: int
 
@@ -52,21 +53,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Some visible, non-empty file at or below a path, or None if there is none."""
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The visible, non-empty files at or below a path, listed folder by folder as they are asked for."""
     file_system, target = resolve(spark, path)
     if not file_system.exists(target):
-        return None
+        return
     for status in file_system.listStatus(target):
-        child = status.getPath()
-        if child.getName().startswith(_HIDDEN_PREFIXES):
+        child = status.getPath().toString()
+        if child.rpartition("/")[2].startswith(_HIDDEN_PREFIXES):
             continue
         if status.isDirectory():
-            if found := first_data_file(spark, child.toString()):
-                return found
-        elif status.getLen() > 0:
-            return child.toString()
-    return None
+            yield from data_files(spark, child)
+        elif size := status.getLen():
+            yield DataFile(child, size, status.getModificationTime())
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is any visible, non-empty file at or below a path."""
+    return any(data_files(spark, path))
+
+
+def refuse_foreign_folder(spark: SparkSession, path: str, suffix: str) -> None:
+    """Raise unless ``path`` is empty or looks like Spark's own output of files ending in ``suffix``.
+
+    Replacing an output empties its folder, so this keeps a mistyped path from costing other data.
+    """
+    file = next(data_files(spark, path), None)
+    if file and not (file.path.rpartition("/")[2].startswith("part-") and file.path.endswith(suffix)):
+        raise FileExistsError(f"{path} holds {file.path}, which is no earlier output and will not be replaced")
 
 
 def first_line(spark: SparkSession, file: str) -> str:
@@ -78,12 +92,3 @@ def first_line(spark: SparkSession, file: str) -> str:
         return reader.readLine() or ""
     finally:
         reader.close()
-
-
-def summary(spark: SparkSession, path: str) -> Summary | None:
-    """How much a file or folder holds and when it last changed, or None if it is absent."""
-    file_system, target = resolve(spark, path)
-    if not file_system.exists(target):
-        return None
-    content = file_system.getContentSummary(target)
-    return Summary(content.getFileCount(), content.getLength(), file_system.getFileStatus(target).getModificationTime())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripline.sources.months import Month
 from tripline.storage import files
+from tripline.storage.writing import Layout
 
 _FOLDER_PREFIX = "load_month="
 
@@ -31,18 +32,9 @@ class RawFiles:
         labels = (name.removeprefix(_FOLDER_PREFIX) for name in names if name.startswith(_FOLDER_PREFIX))
         return sorted(map(Month.parse, labels))
 
-    def write(self, rows: DataFrame, parts: Sequence[str] = ()) -> None:
-        """Replace the months named in ``load_month``, all in one job and without a shuffle.
-
-        ``parts`` names further partition columns; then only those parts of a month are replaced.
-        """
-        rows.write.save(
-            self.location,
-            format="parquet",
-            mode="overwrite",
-            partitionBy=["load_month", *parts],
-            partitionOverwriteMode="dynamic",
-        )
+    def write(self, rows: DataFrame) -> None:
+        """Replace the months named in ``load_month``, all in one job and without a shuffle."""
+        Layout(partition_by=["load_month"]).write(rows, self.location, "replace_partitions", shuffle=False)
 
     def read_month(self, month: Month) -> DataFrame:
         """One month with the schema stored in its files, and ``load_month``."""

@@ -5,18 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import local_frame
-from tripline.session import job_settings, scratch_folder, using_settings
+from tripline.session import scratch_folder
 from tripline.storage import files
-
-# Bounds on the shuffled bytes that one task of a partitioned write receives.
-_SMALLEST_WRITE_TASK = 2 * 1024 * 1024
-_LARGEST_WRITE_TASK = 128 * 1024 * 1024
+from tripline.storage.writing import Layout
 
 
 class SchemaMismatch(ValueError):
@@ -39,21 +35,6 @@ def require_same_columns(table: str, stored: StructType, offered: StructType) ->
         raise SchemaMismatch(f"{table} refuses the batch: {'; '.join(differences)}")
 
 
-def _write_task_settings(rows: DataFrame) -> dict[str, str]:
-    """Size a partitioned write's tasks: a core's share of the input, within bounds.
-
-    Large inputs get large files. Smaller ones still keep every core busy, even if one partition
-    holds most of the rows, or if the cost lies in opening many small files.
-    """
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(share, _SMALLEST_WRITE_TASK), _LARGEST_WRITE_TASK)
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    }
-
-
 class Warehouse:
     """A catalog namespace whose tables lie in folders under ``location``."""
 
@@ -132,14 +113,14 @@ class Table:
         self.name = warehouse.qualified(name)
         self.location = warehouse.path(name)
         self.partition_by = list(partition_by)
-        self.cluster_by = list(cluster_by)
+        self.layout = Layout(partition_by, cluster_by, warehouse.file_format)
         self._location_checked = False
 
     def exists(self) -> bool:
         """Whether the table was written before, by this session or an earlier one."""
         if self._in_catalog():
             return True
-        if files.first_data_file(self.spark, self.location) is None:
+        if not files.holds_data(self.spark, self.location):
             return False
         self._register(self.spark.read.load(self.location, self.warehouse.file_format).schema)
         return True
@@ -164,7 +145,7 @@ class Table:
         changed = self._in_catalog() and (
             _column_types(self.spark.table(self.name).schema) != _column_types(rows.schema)
         )
-        written = self._write(rows, "overwrite", "static", shuffle)
+        written = self.layout.write(rows, self.location, "replace", shuffle)
         if changed:
             self.spark.sql(f"DROP TABLE {self.name}")
         self._register(rows.schema)
@@ -173,7 +154,7 @@ class Table:
     def append(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Add rows, creating the table from their schema if it is absent. Nothing is cast."""
         self.check_schema(rows.schema)
-        written = self._write(rows, "append", "static", shuffle)
+        written = self.layout.write(rows, self.location, "append", shuffle)
         self._register(rows.schema)
         return written
 
@@ -185,7 +166,7 @@ class Table:
         if not self.partition_by:
             raise ValueError(f"{self.name} has no partitions")
         self.check_schema(rows.schema)
-        written = self._write(rows, "overwrite", "dynamic", shuffle)
+        written = self.layout.write(rows, self.location, "replace_partitions", shuffle)
         self._register(rows.schema)
         return written
 
@@ -198,27 +179,6 @@ class Table:
             f"SELECT {nulls} WHERE FALSE"
         )
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, shuffle: bool) -> int:
-        """Lay the rows out and write them."""
-        settings = job_settings(self.spark)
-        if shuffle and self.partition_by:
-            settings |= _write_task_settings(rows)
-            # Unlike repartition, rebalance splits a hot partition value over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
-        rows = rows.observe(written, F.expr("count(*) AS rows"))
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with using_settings(rows.sparkSession, settings):
-            rows.write.save(
-                self.location,
-                format=self.warehouse.file_format,
-                mode=mode,
-                partitionBy=self.partition_by or None,
-                partitionOverwriteMode=overwrite_mode,
-            )
-        return written.get["rows"]
-
     def _in_catalog(self) -> bool:
         """Whether the catalog lists the table; a namesake with other files is an error."""
         if not self.spark.catalog.tableExists(self.name):

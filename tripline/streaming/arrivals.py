@@ -29,10 +29,15 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 _STATE_PARTITIONS = 4
 
 
-def arriving_trip_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """CSV trip files as a stream of text cells with ``file_name``. Another header stops the stream."""
-    reader = spark.readStream.schema(text_schema(TRIP_COLUMNS)).options(**read_options(","), recursiveFileLookup=True)
-    return reader.csv(inbox).select(delivery_name(spark, inbox).alias("file_name"), *TRIP_COLUMNS)
+def arriving_trip_files(spark: SparkSession, inbox: str, multi_line: bool = True) -> DataFrame:
+    """CSV trip files as a stream of text cells with ``file_name``. Another header stops the stream.
+
+    Each file or part is read by one task. Turn ``multi_line`` off to promise that no quoted field
+    holds a line break, which lets Spark split large files.
+    """
+    reader = spark.readStream.schema(text_schema(TRIP_COLUMNS)).options(**read_options(",", multi_line))
+    cells = reader.csv(inbox, recursiveFileLookup=True)
+    return cells.select(delivery_name(spark, inbox).alias("file_name"), *TRIP_COLUMNS)
 
 
 def arriving_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:

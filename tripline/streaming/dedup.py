@@ -28,9 +28,12 @@ class FirstArrivals:
         self.table = warehouse.table("first_arrivals", partition_by=["pickup_month", "batch_id"])
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """Deduplicate a stream of text cells with ``line_id`` and ``file_name``."""
+        """Deduplicate a stream of text cells with ``file_name``.
+
+        If the stream has no ``line_id``, as one of CSV files has not, the lowest file name wins.
+        """
         typed = arrivals.select(
-            "line_id",
+            "line_id" if "line_id" in arrivals.columns else F.expr("CAST(NULL AS BIGINT) AS line_id"),
             "file_name",
             to_integer("vendorid").alias("vendor_id"),
             to_integer("passenger_count").alias("passenger_count"),

@@ -31,13 +31,13 @@ class StreamingIngest:
         self.bronze = warehouse.table("streamed_bronze_trips", partition_by=["load_month", "batch_id"])
         self.strays = warehouse.table("stray_file_lines", partition_by=["batch_id"])
 
-    def start(self, inbox: str, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+    def start(self, inbox: str, multi_line: bool = True, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start two streams: one for month files, and one that sets wrongly named files aside.
 
         Strays are kept as plain lines and never parsed, as they may hold anything.
         """
         spark = self.warehouse.spark
-        months = month_files_only(arriving_trip_files(spark, inbox)).drop("file_name")
+        months = month_files_only(arriving_trip_files(spark, inbox, multi_line)).drop("file_name")
         strays = arriving_lines(spark, inbox).where(month_of_file("delivery").isNull()).select("delivery", "line")
         return [
             start_job(months, self.warehouse, "ingest", self.store_batch, trigger),
