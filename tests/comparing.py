@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPE_OF = {
     "BIGINT": "bigint",
@@ -61,3 +63,27 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPE_OF.get(str(kind), str(kind)) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types)), f"{frame.dtypes} != {list(zip(result.columns, types))}"
         assert_rows(frame, result.fetchall())
+
+
+def compare_side_by_side(
+    request: pytest.FixtureRequest,
+    queries: Mapping[str, Callable[[SparkSession, str], DataFrame]],
+    sql: Mapping[str, str],
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """For a fixture: start the comparison of each selected test that uses it, by ``name`` and ``folder``.
+
+    One query on so little data leaves most cores idle, so several run at once, each in its own session.
+    """
+    spark = request.getfixturevalue("spark")
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["folder"])
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(queries[name](spark.newSession(), data_dir), sql[name], data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, folder): pool.submit(compare, name, request.getfixturevalue(folder)) for name, folder in selected}
+    pool.shutdown(cancel_futures=True)

@@ -71,6 +71,21 @@ def test_a_failed_check_blocks_later_layers_which_keep_their_contents(spark, lak
     assert_rows(lake.mart.read(), [(1, 3, 1)])
 
 
+def test_a_build_that_cannot_read_its_source_leaves_both_tables_as_they_were(spark, lake):
+    build_models(lake, raw_frame(spark, [trip(passengers=3)]))
+    unreadable = spark.range(9).selectExpr(
+        "id AS vendorid",
+        "IF(id = 8, raise_error('unreadable'), '2023-01-10') AS tpep_pickup_datetime",
+        "'' AS tpep_dropoff_datetime",
+        "1L AS passenger_count",
+        "'N' AS store_and_fwd_flag",
+    )
+    with pytest.raises(Exception, match="unreadable"):
+        build_models(lake, unreadable)
+    assert_rows(lake.staging.read().select("passenger_count"), [(3,)])
+    assert_rows(lake.mart.read(), [(1, 3, 1)])
+
+
 def test_users_add_checks_of_their_own(spark, lake):
     raw = raw_frame(spark, [trip(fare=0.0)])
     own = {"src": {"fare_positive": checks.positive("fare_amount")}}

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.trips import GOLDEN_MART, GOLDEN_MONTH, deliver, raw_frame, trip
+from tests.trips import GOLDEN_HEADER, GOLDEN_MART, GOLDEN_MONTH, deliver, raw_frame, trip
 from tripline.cli import main
 from tripline.plans.file_copy import ACCOUNT_COLUMNS
 from tripline.plans.models import TRIP_COLUMNS
@@ -75,6 +75,14 @@ def test_an_inbox_is_followed_and_watched(run, warehouse, tmp_path):
     assert_rows(FileCheckLog(warehouse).read().select("row_count", "status"), [(3, "fail"), (1, "pass")])
 
 
+def test_files_with_another_header_are_streamed_once_it_is_stated(run, warehouse, tmp_path):
+    deliver(tmp_path, "2024-01", *GOLDEN_MONTH.splitlines()[1:])
+    layout = ["--header", GOLDEN_HEADER, "--single-line"]
+    assert run("follow", tmp_path, *layout) == (0, [{"load_month": "2024-01", "count": 9}])
+    assert statuses(run("watch", tmp_path, "--job", "totals", *layout)) == (0, ["caught_up"])
+    assert_rows(StreamingMart(warehouse).read(), GOLDEN_MART)
+
+
 def test_a_stream_that_fails_is_reported_with_its_reason(run, tmp_path):
     deliver(tmp_path, "2024-01", "1,2", header=",".join(reversed(TRIP_COLUMNS)))
     code, (line,) = run("watch", tmp_path, "--job", "totals")

@@ -6,7 +6,7 @@ import sys
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import compare_side_by_side
 from tripline.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -14,11 +14,15 @@ SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None)
 STATED = [name for name, sql in SQL.items() if sql]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request):
+    yield from compare_side_by_side(request, QUERIES, SQL)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
@@ -31,3 +35,7 @@ def test_queries_leave_session_settings_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     QUERIES["build_models"](spark, awkward_dir).collect()
     assert spark.conf.getAll == before
+
+
+def test_a_new_session_keeps_the_zone_that_the_comparisons_rely_on(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/New_York"

@@ -173,6 +173,26 @@ def test_compaction_cuts_a_large_partition_into_ranges_even_within_copies(spark,
     assert sorted(sum(ranges, [])) == [0] * 1800 + list(range(0, 2400, 4))
 
 
+def test_compaction_spreads_a_hot_partition_of_copies_and_then_leaves_it_alone(spark, warehouse):
+    month = "CASE id % 100 WHEN 0 THEN 'a' WHEN 1 THEN 'b' WHEN 2 THEN 'c' WHEN 3 THEN 'd' ELSE 'hot' END AS month"
+    table = warehouse.table("t", ["month"])
+    table.append(spark.range(1_200_000, numPartitions=8).selectExpr("0L AS n", month), shuffle=False)
+    assert sorted(compact(table, ["n"])) == ["a", "b", "c", "d", "hot"]
+
+    hot_files = [pq.read_metadata(file).num_rows for file in data_files(f"{table.location}/month=hot")]
+    assert len(hot_files) == 3 and sum(hot_files) == 1_152_000 and max(hot_files) < 600_000
+    assert len(data_files(table.location)) == 7
+    assert compact(table, ["n"]) == []
+
+
+def test_a_scan_gives_the_rows_of_a_read_and_knows_their_size(spark, warehouse, capsys):
+    table = warehouse.table("t", ["month"])
+    table.append(months(spark, (1, "007"), (2, None)))
+    assert table.scan().schema == table.read().schema and rows_of(table.scan()) == rows_of(table.read())
+    table.scan().explain("cost")
+    assert "EiB" not in capsys.readouterr().out
+
+
 def test_delimited_files_read_back_unchanged(spark, tmp_path):
     texts = ["".join(letters) for length in range(4) for letters in product('a;"\\\n\r #\0\ufeff🚕', repeat=length)]
     frame = local_frame(spark, [(text, text) for text in texts], "a string, b string")

@@ -21,6 +21,7 @@ from tripline.plans.bronze import compact_bronze
 from tripline.plans.build import build_models, check_models
 from tripline.plans.file_copy import publish_copies
 from tripline.plans.lake import Lake
+from tripline.plans.models import TRIP_COLUMNS
 from tripline.plans.reissues import replace_months
 from tripline.plans.repair import reconcile_layers, undo_repeated_loads
 from tripline.plans.reports import REPORTS, store_reports
@@ -30,6 +31,7 @@ from tripline.sources.landing import Landing
 from tripline.sources.lines import read_lines
 from tripline.sources.months import FILE_PREFIX, Month
 from tripline.storage.warehouse import Warehouse
+from tripline.streaming.arrivals import TripInbox
 from tripline.streaming.file_copy import ArrivalCopy
 from tripline.streaming.inbox import INBOX_JOBS, start_inbox_jobs
 from tripline.streaming.ingest import StreamingIngest
@@ -48,13 +50,17 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.table(options.source) if options.source else _lake(spark, options).raw_table.read()
+    return spark.table(options.source) if options.source else _lake(spark, options).raw_table.scan()
 
 
 def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     return Landing(spark, options.landing, options.prefix, multi_line=not options.single_line)
 
 
+def _inbox(spark: SparkSession, options: argparse.Namespace) -> TripInbox:
+    return TripInbox(spark, options.inbox, options.header.split(","), multi_line=not options.single_line)
+
+
 def _outcome(job: str, query: StreamingQuery) -> Mapping[str, object]:
     try:
         query.awaitTermination()
@@ -78,7 +84,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Stream the month files that have arrived since the last run into raw Parquet and bronze."""
     job = StreamingIngest(_lake(spark, options).warehouse)
-    for query in job.start(options.inbox, not options.single_line):
+    for query in job.start(_inbox(spark, options)):
         query.awaitTermination()
     return _rows(job.read().groupBy("load_month").count().orderBy("load_month"))
 
@@ -86,7 +92,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Bring streamed totals, checks and alerts up to date with the month files that have arrived."""
     warehouse = _lake(spark, options).warehouse
-    queries = start_inbox_jobs(warehouse, options.inbox, options.jobs or INBOX_JOBS, not options.single_line)
+    queries = start_inbox_jobs(warehouse, _inbox(spark, options), options.jobs or INBOX_JOBS)
     report = [_outcome(job, query) for job, query in queries.items()]
     if "freshness" in queries:
         alerts = FreshnessWatch(warehouse).check(options.as_of or datetime.now())
@@ -195,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("COLUMN", "TYPE"),
         help="store a further column as bigint or double; may be repeated",
     )
+    inbox = argparse.ArgumentParser(add_help=False, parents=[csv_files])
+    inbox.add_argument("inbox", help="folder in which the monthly CSV files arrive")
+    inbox.add_argument("--header", default=",".join(TRIP_COLUMNS), help="the files' header; by default %(default)s")
     source = argparse.ArgumentParser(add_help=False, parents=[lake])
     source.add_argument("--source", help="schema.table to read instead of the warehouse's raw table")
 
@@ -213,9 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=Month.parse, help="yyyy-MM")
     months.add_argument("last", type=Month.parse, help="yyyy-MM")
     months.add_argument("--reload", action="store_true", help="also load months that are up to date")
-    command(_follow, csv_files).add_argument("inbox")
-    watch = command(_watch, csv_files)
-    watch.add_argument("inbox")
+    command(_follow, inbox)
+    watch = command(_watch, inbox)
     watch.add_argument("--job", action="append", dest="jobs", choices=INBOX_JOBS, help="by default all")
     watch.add_argument("--as-of", type=datetime.fromisoformat, help="the moment that alerts are for; by default now")
     command(_replay, lake)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.frames import union_all
+from tripline.operators.frames import local_frame, union_all
 from tripline.plans.models import BRONZE_SCHEMA, PARSERS, RAW_SCHEMA, TRIP_TYPES
 from tripline.storage.raw_files import RawFiles
 from tripline.storage.warehouse import Warehouse
@@ -48,7 +48,7 @@ class Lake:
 
     def read_raw_table(self) -> DataFrame:
         """The raw table, which is empty before the first load."""
-        return self.raw_table.read(if_absent=RAW_SCHEMA)
+        return self.raw_table.scan() if self.raw_table.exists() else local_frame(self.spark, [], RAW_SCHEMA)
 
     def read_held_issues(self) -> DataFrame:
         """For each month that was replaced in the raw table, the ``issued_at`` of the issue it holds."""

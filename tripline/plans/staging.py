@@ -107,4 +107,6 @@ def quarantine(staging: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Dat
 def deduplicate(staging: DataFrame, kept: Table, dropped: Table) -> None:
     """Store one row per id with its number of ``copies``, and all the other rows separately."""
     kept.replace(best_per_key(staging, "id", DEDUP_ORDER))
-    dropped.replace(subtract_rows(staging, kept.read().select(*staging.columns)))
+    winners = kept.read().where("copies > 1").select(*staging.columns)
+    contenders = lookup_join(staging, winners.select("id"), ["id"], "left_semi")
+    dropped.replace(subtract_rows(contenders, winners))

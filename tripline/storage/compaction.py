@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripline.functions.keys import row_hash
 from tripline.functions.sql_text import Value
-from tripline.operators.frames import collect_few
+from tripline.operators.frames import collect_few, union_all
 from tripline.storage.warehouse import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# The range within which the limit on a file's rows is chosen.
+_FILE_ROW_LIMITS = (500_000, 20_000_000)
 
 
 def partition_statistics(table: Table) -> DataFrame:
@@ -30,6 +32,24 @@ def partition_statistics(table: Table) -> DataFrame:
     )
 
 
+def _files_needed(partitions: Sequence[Row], target_file_bytes: int) -> list[int]:
+    """How many files each partition calls for.
+
+    One task writes each file, and repeated rows take next to no bytes. So a file is also limited
+    to twice the rows of an average partition, lest one hot partition hold up the whole rewrite.
+    """
+    lowest, highest = _FILE_ROW_LIMITS
+    average_rows = sum(row.rows for row in partitions) / max(len(partitions), 1)
+    file_rows = min(max(2 * average_rows, lowest), highest)
+    return [math.ceil(max(row.bytes / target_file_bytes, row.rows / file_rows)) for row in partitions]
+
+
+def _cut_into_ranges(rows: DataFrame, files: int, order_by: Sequence[str]) -> DataFrame:
+    """A row's place in its old file breaks ties, so even exact copies can span several files."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+    return rows.select("*", place).repartitionByRange(files, *order_by, "_place").drop("_place")
+
+
 def compact(
     table: Table,
     order_by: Sequence[str],
@@ -43,18 +63,18 @@ def compact(
     """
     (column,) = table.partition_by
     partitions = collect_few(partition_statistics(table) if statistics is None else statistics, "partitions")
-    needed = {row[column]: math.ceil(row.bytes / target_file_bytes) for row in partitions}
-    scattered = [row[column] for row in partitions if row.files > 2 * needed[row[column]]]
-    if not scattered:
-        return []
-
-    rows = table.read_partitions(scattered)
-    files_wanted = sum(needed[value] for value in scattered)
-    if files_wanted == len(scattered):
-        rows = rows.repartition(files_wanted, column)
-    else:
-        # A row's place in its old file breaks ties, so even exact copies can span several files.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        rows = rows.select("*", place).repartitionByRange(files_wanted, column, *order_by, "_place").drop("_place")
-    table.warehouse.table(table.short_name, [column], order_by).replace_partitions(rows, shuffle=False)
-    return scattered
+    scattered = {
+        row[column]: needed
+        for row, needed in zip(partitions, _files_needed(partitions, target_file_bytes), strict=True)
+        if row.files > 2 * needed
+    }
+    rewritten = []
+    if small := [value for value, needed in scattered.items() if needed == 1]:
+        rewritten.append(table.read_partitions(small).repartition(len(small), column))
+    if large := [value for value, needed in scattered.items() if needed > 1]:
+        files = sum(scattered[value] for value in large)
+        rewritten.append(_cut_into_ranges(table.read_partitions(large), files, [column, *order_by]))
+    if rewritten:
+        ordered = table.warehouse.table(table.short_name, [column], order_by)
+        ordered.replace_partitions(union_all(rewritten), shuffle=False)
+    return list(scattered)

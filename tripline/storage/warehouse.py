@@ -131,6 +131,14 @@ class Table:
             return local_frame(self.spark, [], if_absent)
         return self.spark.table(self.name)
 
+    def scan(self) -> DataFrame:
+        """All rows, for a job that reads the whole table.
+
+        The files are listed up front. Spark then knows their size, which the catalog does not for a
+        partitioned table, and a write of what is built from them can size its tasks.
+        """
+        return self.spark.read.load(self.location, self.warehouse.file_format, self.read().schema)
+
     def read_partitions(self, values: Sequence[Value]) -> DataFrame:
         """The rows under the given values of the first partition column; no others are opened."""
         return self.read().where(is_among(self.partition_by[0], values))

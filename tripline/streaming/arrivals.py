@@ -6,7 +6,8 @@ a rename, and under a new name: Spark takes each path once and ignores later cha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,24 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 _STATE_PARTITIONS = 4
 
 
-def arriving_trip_files(spark: SparkSession, inbox: str, multi_line: bool = True) -> DataFrame:
-    """CSV trip files as a stream of text cells with ``file_name``. Another header stops the stream.
+@dataclass(frozen=True)
+class TripInbox:
+    """A folder in which CSV trip files arrive, all with the header ``columns`` in any case.
 
     Each file or part is read by one task. Turn ``multi_line`` off to promise that no quoted field
     holds a line break, which lets Spark split large files.
     """
-    reader = spark.readStream.schema(text_schema(TRIP_COLUMNS)).options(**read_options(",", multi_line))
-    cells = reader.csv(inbox, recursiveFileLookup=True)
-    return cells.select(delivery_name(spark, inbox).alias("file_name"), *TRIP_COLUMNS)
+
+    spark: SparkSession
+    location: str
+    columns: Sequence[str] = tuple(TRIP_COLUMNS)
+    multi_line: bool = True
+
+    def stream(self) -> DataFrame:
+        """The files as a stream of text cells with ``file_name``. Another header stops the stream."""
+        reader = self.spark.readStream.schema(text_schema(self.columns)).options(**read_options(",", self.multi_line))
+        cells = reader.csv(self.location, recursiveFileLookup=True)
+        return cells.select(delivery_name(self.spark, self.location).alias("file_name"), "*")
 
 
 def arriving_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripline.sources.months import month_files_only
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_trip_files
+from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, TripInbox
 from tripline.streaming.dedup import FirstArrivals
 from tripline.streaming.monitoring import FileCheckLog, FreshnessWatch
 from tripline.streaming.totals import HourlyTrips, StreamingMart
@@ -23,16 +23,12 @@ INBOX_JOBS = {
 
 
 def start_inbox_jobs(
-    warehouse: Warehouse,
-    inbox: str,
-    names: Iterable[str] = INBOX_JOBS,
-    multi_line: bool = True,
-    trigger: Trigger = AVAILABLE_NOW,
+    warehouse: Warehouse, inbox: TripInbox, names: Iterable[str] = INBOX_JOBS, trigger: Trigger = AVAILABLE_NOW
 ) -> dict[str, StreamingQuery]:
     """Start the named jobs side by side. Files that are not named like a month's are never opened.
 
     Each job keeps its own progress, so one that is added later, or has failed, catches up alone.
     """
     jobs = {name: INBOX_JOBS[name](warehouse) for name in names}
-    arrivals = month_files_only(arriving_trip_files(warehouse.spark, inbox, multi_line)).drop("load_month")
+    arrivals = month_files_only(inbox.stream()).drop("load_month")
     return {name: job.start(arrivals, trigger) for name, job in jobs.items()}

@@ -8,14 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.plans.models import BRONZE_SCHEMA, bronze_rows
 from tripline.sources.months import month_files_only, month_of_file
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import (
-    AVAILABLE_NOW,
-    Trigger,
-    arriving_lines,
-    arriving_trip_files,
-    start_job,
-    with_batch_id,
-)
+from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, TripInbox, arriving_lines, start_job, with_batch_id
 
 
 class StreamingIngest:
@@ -31,14 +24,14 @@ class StreamingIngest:
         self.bronze = warehouse.table("streamed_bronze_trips", partition_by=["load_month", "batch_id"])
         self.strays = warehouse.table("stray_file_lines", partition_by=["batch_id"])
 
-    def start(self, inbox: str, multi_line: bool = True, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+    def start(self, inbox: TripInbox, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
         """Start two streams: one for month files, and one that sets wrongly named files aside.
 
         Strays are kept as plain lines and never parsed, as they may hold anything.
         """
-        spark = self.warehouse.spark
-        months = month_files_only(arriving_trip_files(spark, inbox, multi_line)).drop("file_name")
-        strays = arriving_lines(spark, inbox).where(month_of_file("delivery").isNull()).select("delivery", "line")
+        months = month_files_only(inbox.stream()).drop("file_name")
+        lines = arriving_lines(inbox.spark, inbox.location)
+        strays = lines.where(month_of_file("delivery").isNull()).select("delivery", "line")
         return [
             start_job(months, self.warehouse, "ingest", self.store_batch, trigger),
             start_job(strays, self.warehouse, "strays", self.store_strays, trigger),
