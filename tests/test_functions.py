@@ -10,6 +10,7 @@ import random
 import re
 from datetime import date, datetime
 from fractions import Fraction
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -101,11 +102,47 @@ def test_timestamps(spark):
     assert evaluate(spark, cases, times.to_timestamp("text")) == list(cases.values())
 
 
+def strict_time(text):
+    found = re.fullmatch(
+        r" *(\d{4})-(\d\d)-(\d\d)(?:[ T](\d\d):(\d\d):(\d\d)(?:\.(\d+))?(?:Z|[+-]\d\d:\d\d)?)? *", text, re.ASCII
+    )
+    if not found:
+        return None
+    *fields, fraction = found.groups("0")
+    try:
+        return datetime(*map(int, fields), int(fraction.ljust(6, "0")[:6]))
+    except ValueError:
+        return None
+
+
+def test_near_misses_of_the_usual_spelling_equal_a_strict_parser(spark):
+    usual, signs = "2024-11-15 18:30:45", "05-+:. TZ\t\0é"
+    texts = {
+        usual[:first] + one + usual[first + 1 : second] + other + usual[second + 1 :]
+        for first, second in combinations(range(len(usual)), 2)
+        for one in {usual[first], *signs}
+        for other in {usual[second], *signs}
+    }
+    # Short fields that a sign, a zone, a fraction or white space brings back to the usual length.
+    for before, day, time, after in product(
+        ["", " ", "+", "-", "1"],
+        ["2024-11-15", "2024-1-15", "2024-1-5", "0999-11-15", "0000-11-15"],
+        ["", " 18", " 18:30", " 8:30:45", " 18:3:45", "T18:30:4", " 18:3:4", "T18:30:45"],
+        ["", " ", "  ", "   ", " " * 9, "Z", " Z", ".", ".5", "+1", "UT", "UTC", ":"],
+    ):
+        texts.add(before + day + time + after)
+    texts = sorted(texts)
+    assert evaluate(spark, texts, times.to_timestamp("text")) == list(map(strict_time, texts))
+
+
 def test_further_time_patterns(spark):
     cases = {" 01/15/2024 08:05": datetime(2024, 1, 15, 8, 5), "15.01.2024": datetime(2024, 1, 15)}
     cases |= dict.fromkeys(["1/15/2024 08:05", "02/30/2024 08:05", "01/15/0000 08:05", "15x01x2024"])
     parsed = times.to_timestamp("text", ["MM/dd/yyyy HH:mm", "dd.MM.yyyy"])
     assert evaluate(spark, cases, parsed) == list(cases.values())
+    nearly_iso = times.to_timestamp("text", ["yyyy-MM-dd_HH:mm:ss"])
+    both_ways = ["2024-01-15_08:05:00", "2024-01-15 08:05:00"]
+    assert evaluate(spark, both_ways, nearly_iso) == [datetime(2024, 1, 15, 8, 5)] * 2
     with pytest.raises(ValueError, match="needs yyyy"):
         times.to_timestamp("text", ["HH:mm"])
 

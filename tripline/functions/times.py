@@ -41,13 +41,24 @@ def _rearranged_as_iso(text: str, pattern: str) -> str:
     return f"WHEN {text} RLIKE {regex} THEN regexp_replace({text}, {regex}, {literal(iso)})"
 
 
+def _usual_spelling(text: str) -> str:
+    """A CASE branch for plain ``yyyy-MM-dd HH:mm:ss`` that spares the pattern match, half the cost.
+
+    Spark's cast is lenient: it takes short fields, zones and outer white space. With a fraction
+    appended it takes nothing behind the seconds, and then only full-width fields fill 19 bytes.
+    """
+    is_usual = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND instr({text}, ':') = 14 AND {text} > '1'"
+    return f"WHEN {is_usual} THEN {text} || '.0'"
+
+
 def timestamp_sql(column: str, patterns: Sequence[str] = ()) -> str:
     """SQL for :func:`to_timestamp`."""
     text = identifier(column)
-    without_zone = f"regexp_replace({text}, {literal(_ZONE)}, '')"
+    could_look_usual = any(pattern.find("-") == 4 for pattern in patterns)
     further = " ".join(_rearranged_as_iso(text, pattern) for pattern in patterns)
     return f"""try_cast(CASE
-        WHEN {text} RLIKE {literal(_ISO)} THEN IF(octet_length({text}) > 19, {without_zone}, {text})
+        {"" if could_look_usual else _usual_spelling(text)}
+        WHEN {text} RLIKE {literal(_ISO)} THEN regexp_replace({text}, {literal(_ZONE)}, '')
         {further}
     END AS TIMESTAMP_NTZ)"""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from tripline.operators.checks import EVERY_ROW, Check, check_report, count_fail
 from tripline.operators.frames import local_frame
 from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, passengers_by_vendor, staging_rows
+from tripline.plans.staging import store_staging
 from tripline.session import job_settings, using_settings
-from tripline.storage.warehouse import Table
 
 Suites = Mapping[str, Mapping[str, Check]]
 
@@ -68,12 +68,18 @@ def check_models(raw: DataFrame, extra_checks: Suites | None = None) -> DataFram
     return check_report(models, with_extra_checks(extra_checks))
 
 
-def _stored_in(table: Table, model: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    def build(upstream: DataFrame) -> DataFrame:
-        table.replace(model(upstream))
-        return table.read()
+def _build_staging(lake: Lake, raw: DataFrame) -> DataFrame:
+    store_staging(lake.staging, raw)
+    return lake.staging.read()
 
-    return build
+
+def _build_mart(lake: Lake, staging: DataFrame) -> DataFrame:
+    lake.mart.replace(passengers_by_vendor(staging))
+    return lake.mart.read()
+
+
+# Each layer in order, and how it is made from the one before. The source is checked where it lies.
+_LAYERS = {"src": lambda lake, raw: raw, "staging": _build_staging, "mart": _build_mart}
 
 
 def build_models(
@@ -89,18 +95,13 @@ def build_models(
         source = lake.read_raw_table()
     rows = lake.spark.table(source) if isinstance(source, str) else source
     suites = with_extra_checks(extra_checks)
-    steps = {
-        "src": lambda raw: raw,
-        "staging": _stored_in(lake.staging, staging_rows),
-        "mart": _stored_in(lake.mart, passengers_by_vendor),
-    }
 
     layers: list[LayerResult] = []
-    for layer, build in steps.items():
+    for layer, build in _LAYERS.items():
         if gate and any(earlier.status != "passed" for earlier in layers):
             layers.append(LayerResult(layer))
             continue
-        rows = build(rows)
+        rows = build(lake, rows)
         with using_settings(lake.spark, job_settings(lake.spark)):
             counts = dict(count_failures(rows, {**suites[layer], _ROW_COUNT: EVERY_ROW}).collect())
         layers.append(LayerResult(layer, counts[_ROW_COUNT], {name: counts[name] for name in suites[layer]}))

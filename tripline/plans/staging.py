@@ -1,18 +1,20 @@
-"""Other ways to publish and maintain staging than the full daily rebuild."""
+"""The ways to publish and maintain staging: rebuilt, as a view, load by load, merged or cleaned."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.keys import surrogate_key
 from tripline.functions.sql_text import literal
 from tripline.operators import checks
 from tripline.operators.frames import collect_few, distinct_values
 from tripline.operators.joins import lookup_join
 from tripline.operators.multisets import best_per_key, subtract_rows
-from tripline.plans.models import ROW_FAULTS, STAGING_SELECT, staging_rows
+from tripline.plans.models import ID_COLUMNS, ROW_FAULTS, STAGING_SELECT, staging_rows
 from tripline.session import job_settings, using_settings
 from tripline.storage.warehouse import Table, Warehouse
 
@@ -20,6 +22,20 @@ from tripline.storage.warehouse import Table, Warehouse
 DEDUP_ORDER = ("load_month", "dropoff_datetime", "passenger_count", "store_and_fwd_flag")
 
 
+def store_staging(staging: Table, raw: DataFrame, keep: Sequence[str] = ()) -> int:
+    """Rebuild staging in full, also keeping the raw columns ``keep``; returns its number of rows.
+
+    Ids are hashed after the rows have been gathered by day. They do not compress, and would
+    double the size of that shuffle.
+    """
+    unhashed = staging_rows(raw, keep=[*keep, *ID_COLUMNS]).drop("id")
+
+    def with_id(rows: DataFrame) -> DataFrame:
+        return rows.select(surrogate_key(*ID_COLUMNS).alias("id"), "*").drop(*ID_COLUMNS)
+
+    return staging.replace(unhashed, finish=with_id)
+
+
 def publish_staging_view(warehouse: Warehouse, raw_table: Table, name: str = "staging_view") -> str:
     """Publish staging as a view, so that later loads show at once. Returns the view's full name."""
     return warehouse.publish_view(name, f"SELECT {', '.join(STAGING_SELECT)} FROM {raw_table.name}")
@@ -34,7 +50,7 @@ def read_slice(staging: Table, vendor_id: int, first_day: date, last_day: date)
 
 def refresh_staging(staging: Table, raw: DataFrame) -> int:
     """The full refresh of a staging table that :func:`add_load` maintains; it keeps ``load_month``."""
-    return staging.replace(staging_rows(raw, keep=["load_month"]))
+    return store_staging(staging, raw, keep=["load_month"])
 
 
 def add_load(staging: Table, raw: DataFrame, load_month: str) -> list[date | None]:

@@ -23,7 +23,7 @@ FIRST_MONTH_AFTER_VIEW = "2023-07"
 
 def _stored_staging(spark: SparkSession, data_dir: str) -> Table:
     table = Lake.scratch(spark).staging
-    table.replace(staging_rows(read_dataset(spark, data_dir, "raw_trips")))
+    staging.store_staging(table, read_dataset(spark, data_dir, "raw_trips"))
     return table
 
 

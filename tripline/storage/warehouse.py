@@ -12,7 +12,7 @@ from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import local_frame
 from tripline.session import scratch_folder
 from tripline.storage import files
-from tripline.storage.writing import Layout
+from tripline.storage.writing import Layout, Projection
 
 
 class SchemaMismatch(ValueError):
@@ -148,15 +148,14 @@ class Table:
         if self.exists():
             require_same_columns(self.name, self.spark.table(self.name).schema, schema)
 
-    def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
-        """Replace all contents, and the schema with them."""
-        changed = self._in_catalog() and (
-            _column_types(self.spark.table(self.name).schema) != _column_types(rows.schema)
-        )
-        written = self.layout.write(rows, self.location, "replace", shuffle)
+    def replace(self, rows: DataFrame, shuffle: bool = True, finish: Projection | None = None) -> int:
+        """Replace all contents, and the schema with them. For ``finish`` see :meth:`Layout.write`."""
+        schema = (finish(rows) if finish else rows).schema
+        changed = self._in_catalog() and _column_types(self.spark.table(self.name).schema) != _column_types(schema)
+        written = self.layout.write(rows, self.location, "replace", shuffle, finish)
         if changed:
             self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(rows.schema)
+        self._register(schema)
         return written
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tripline.session import job_settings, using_settings
 
+Projection = Callable[[DataFrame], DataFrame]
+
 # Bounds on the shuffled bytes that one task of a partitioned write receives.
 _SMALLEST_WRITE_TASK = 2 * 1024 * 1024
 _LARGEST_WRITE_TASK = 128 * 1024 * 1024
@@ -40,12 +42,13 @@ class Layout:
     cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
 
-    def write(self, rows: DataFrame, location: str, mode: str, shuffle: bool) -> int:
+    def write(self, rows: DataFrame, location: str, mode: str, shuffle: bool, finish: Projection | None = None) -> int:
         """Write rows and return their number.
 
         ``mode`` is ``append``, ``replace`` for all contents, or ``replace_partitions`` for those that
         the rows fall in. ``shuffle`` gathers each partition's rows first; leave it off for input
-        whose tasks hold few partitions each.
+        whose tasks hold few partitions each. ``finish`` gives the rows their stored columns after
+        that, so that what is bulky to shuffle can be derived last.
         """
         save_mode, overwrite_mode = {
             "append": ("append", "static"),
@@ -59,6 +62,8 @@ class Layout:
             settings |= _write_task_settings(rows)
             # Unlike repartition, rebalance splits a hot partition value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if finish:
+            rows = finish(rows)
         # Counted in the last stage, where a task that is run again is not counted again.
         written = Observation()
         rows = rows.observe(written, F.expr("count(*) AS rows"))
