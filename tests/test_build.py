@@ -21,8 +21,8 @@ EARLIER, LATER = datetime(2024, 1, 9), datetime(2024, 2, 13)
 
 @pytest.fixture
 def golden(lake, tmp_path):
-    (tmp_path / "yellow_2024-01.csv").write_text(GOLDEN_MONTH)
-    ingest_month(lake, Landing(lake.spark, str(tmp_path), prefix="yellow_"), 2024, 1)
+    (tmp_path / "rides_2024-01.csv").write_text(GOLDEN_MONTH)
+    ingest_month(lake, Landing(lake.spark, str(tmp_path), prefix="rides_"), 2024, 1)
     return lake
 
 

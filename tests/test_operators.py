@@ -206,6 +206,16 @@ def test_distinct_estimates_are_close_and_count_shared_keys_once(spark):
     assert all(abs(estimate - 50_000) < 2500 for *_, estimate in found)
 
 
+def test_quantiles_keep_their_rank_although_the_sketches_are_compacted_and_merged(spark):
+    rows = spark.range(1_200_000, numPartitions=300).selectExpr(
+        "IF(id % 3 = 0, NULL, 'hot') AS g", "CAST(id AS DOUBLE) AS rising", "CAST('NaN' AS DOUBLE) AS absent"
+    )
+    found = rows_of(sketches.estimate_quantiles(rows, "g", ["rising", "absent"], [1, 50, 99]))
+    sizes = {"hot": 800_000, None: 400_000}
+    assert [row[:4] for row in found] == [(g, "rising", percent, sizes[g]) for g in sizes for percent in (1, 50, 99)]
+    assert all(abs(estimate / 1_200_000 - percent / 100) < 0.002 for _, _, percent, _, estimate in found)
+
+
 def test_frequent_items_are_all_found_although_the_summaries_overflow(spark):
     item = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'warm' WHEN id % 299 = 2 THEN 'cool'
         ELSE CAST(id AS STRING) END"""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import identifier, literal
@@ -18,6 +18,9 @@ from tripline.operators.joins import lookup_join
 _BUCKETS_PER_LOG_UNIT = 2**16
 _LOG_RANGE = (-7, 14)
 
+# The bulk of a feature is delimited in steps of one over this.
+_FENCE_STEPS_PER_UNIT = 100
+
 _CLIP_STATE = "rounds int, total long, kept long, mean double, low double, high double, done boolean"
 
 
@@ -98,24 +101,37 @@ def sigma_clip(rows: DataFrame, by: str, column: str, deviations: float = 3.0, s
     )
 
 
+def _bulk_condition(rows: DataFrame, names: Sequence[str], trim: float) -> str:
+    """SQL that holds where each column lies between its ``trim`` quantiles, widened to a full step.
+
+    The quantiles are read off a histogram, so they do not depend on how the rows are partitioned.
+    """
+    steps = [f"floor({name} * {_FENCE_STEPS_PER_UNIT})" for name in names]
+    histogram = (
+        rows.selectExpr(f"posexplode(array({', '.join(steps)})) AS (position, step)")
+        .groupBy("position", "step")
+        .agg(F.expr("count(step) AS size"))
+    )
+    feature = Window.partitionBy("position")
+    ranked = histogram.withColumns(
+        {"through": F.sum("size").over(feature.orderBy("step")), "total": F.sum("size").over(feature)}
+    )
+    bulk = ranked.where(f"size > 0 AND through > {trim} * total AND through - size < {1 - trim} * total")
+    fences = bulk.groupBy("position").agg(F.min("step"), F.max("step")).collect()
+    return " AND ".join(f"{steps[position]} BETWEEN {low} AND {high}" for position, low, high in fences) or "TRUE"
+
+
 def with_anomaly_scores(rows: DataFrame, features: Sequence[str], trim: float = 0.005) -> DataFrame:
     """Add ``score``, a row's Mahalanobis distance from the bulk, and the ``main_cause`` of it.
 
     Mean and covariance come from the rows that lie within the ``trim`` quantiles in every feature,
     so that the outliers cannot hide by stretching them. The distance also catches values that are
     ordinary alone but do not fit together. ``main_cause`` is the feature that the others predict
-    worst. A null feature counts as its mean; features must otherwise be finite.
+    worst. A null feature counts as its mean. Features must otherwise be finite and on a compact
+    scale, such as a logarithmic one.
     """
     names = [identifier(name) for name in features]
-    fences = rows.agg(
-        *(F.expr(f"percentile_approx({name}, array({trim}D, {1 - trim}D), 1000)") for name in names)
-    ).first()
-    inside = " AND ".join(
-        f"{name} BETWEEN {literal(fence[0])} AND {literal(fence[1])}"
-        for name, fence in zip(names, fences, strict=True)
-        if fence
-    )
-    moments = keep_where(rows.select(*names), inside or "TRUE").agg(
+    moments = keep_where(rows.select(*names), _bulk_condition(rows, names, trim)).agg(
         F.expr(f"array({', '.join(f'coalesce(avg({name}), 0D)' for name in names)})"),
         F.expr(f"array({', '.join(f'coalesce(covar_pop({a}, {b}), 0D)' for a in names for b in names)})"),
     ).first()

@@ -13,12 +13,16 @@ from tripline.functions.sql_text import identifier, literal
 
 # 2**14 registers give a standard error of 0.8% in 16 KB.
 _DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most 1/2000 of the number of values.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size errs in a quantile's rank by under 0.06%, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 5000
 # Task summaries are first merged in this many groups, so that no task receives all of them.
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def distinct_summaries(rows: DataFrame, by: str, key: Sequence[str]) -> DataFrame:
     """Per group, its exact ``rows`` and a HyperLogLog ``summary`` of its keys; nulls match."""
     summary = F.hll_sketch_agg(row_hash(*key), _DISTINCT_PRECISION)
@@ -38,19 +42,29 @@ def estimate_distinct(summaries: DataFrame, by: str) -> DataFrame:
 def estimate_quantiles(rows: DataFrame, by: str, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group, ``measure`` and ``percent``: the exact ``value_count`` and an ``estimate``.
 
-    Only finite values count, and each estimate is one of them.
+    Only finite values count, and each estimate is one of them. Every task has a sketch for a common
+    group, so the sketches are merged in two steps.
     """
     values = rows.select(by, *(finite(name).cast("double").alias(name) for name in measures))
-    fractions = ", ".join(literal(percent / 100) for percent in percents)
-    summaries = ", ".join(
+    sketches = ", ".join(
         f"""struct({literal(name)} AS measure, count({identifier(name)}) AS value_count,
-            percentile_approx({identifier(name)}, array({fractions}), {_QUANTILE_ACCURACY}) AS estimates)"""
+            kll_sketch_agg_double({identifier(name)}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"""
         for name in measures
     )
+    merged = (
+        values.groupBy(by, _merge_group())
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr(identifier(by), "inline(sketches)")
+        .where("value_count > 0")
+        .groupBy(by, "measure")
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+    )
+    fractions = ", ".join(literal(percent / 100) for percent in percents)
     return (
-        values.groupBy(by)
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr(identifier(by), "inline(summaries)")
+        merged.withColumn("estimates", F.expr(f"kll_sketch_get_quantile_double(sketch, array({fractions}))"))
         .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
         .selectExpr(
             identifier(by),
@@ -70,7 +84,7 @@ def frequent_items(rows: DataFrame, item: Column, one_in: int, at_least: int = 1
     most 2.7 n / m on n rows, and there are eight counters for each item that could qualify.
     """
     counters = 8 * one_in
-    partial = rows.select(item.alias("item")).groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = rows.select(item.alias("item")).groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(item, {counters}) AS summary"), F.expr("count(*) AS rows")
     )
     # Grouped by a constant, because the combining function fails in a task that has no summary.

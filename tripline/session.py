@@ -64,7 +64,7 @@ def job_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
+    """Change session settings for the duration of a block. Threads need a ``newSession()`` each."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
