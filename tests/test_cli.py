@@ -83,6 +83,22 @@ def test_files_with_another_header_are_streamed_once_it_is_stated(run, warehouse
     assert_rows(StreamingMart(warehouse).read(), GOLDEN_MART)
 
 
+def test_a_stream_resumes_in_a_new_catalog_after_only_undated_trips(run, spark, warehouse, tmp_path):
+    deliver(tmp_path, "2024-01", "1,bad", header=HEADER)
+    assert statuses(run("watch", tmp_path, "--job", "first-arrivals")) == (0, ["caught_up"])
+    spark.sql(f"DROP TABLE {warehouse.qualified('first_arrivals')}")
+    deliver(tmp_path, "2024-02", "1,bad", "1,2024-02-01", header=HEADER)
+    assert statuses(run("watch", tmp_path, "--job", "first-arrivals")) == (0, ["caught_up"])
+    assert FirstArrivals(warehouse).read().count() == 2
+
+
+def test_a_batch_that_cannot_be_stored_is_reported_with_its_reason(run, spark, warehouse, tmp_path):
+    FileCheckLog(warehouse).log.append(spark.sql("SELECT 1 AS other, 0 AS batch_id"))
+    deliver(tmp_path, "2024-01", "1,bad", header=HEADER)
+    code, (line,) = run("watch", tmp_path, "--job", "checks")
+    assert code == 1 and "refuses the batch" in line["reason"]
+
+
 def test_a_stream_that_fails_is_reported_with_its_reason(run, tmp_path):
     deliver(tmp_path, "2024-01", "1,2", header=",".join(reversed(TRIP_COLUMNS)))
     code, (line,) = run("watch", tmp_path, "--job", "totals")

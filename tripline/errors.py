@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+# A line that names an exception: a cause in the JVM, or one that Python raised while handling a batch.
+_CAUSE = re.compile(r"^(?:Caused by: (.+)|((?:\w+(?:\.\w+)+|\w+Error): .+))", re.MULTILINE)
+
 
 def root_cause(error: Exception) -> str:
-    """The innermost cause of a Spark error in one line, without the JVM's stack trace."""
-    lines = str(error).splitlines()
-    causes = [line for line in lines if line.startswith("Caused by: ")]
-    return (causes[-1] if causes else lines[0]).removeprefix("Caused by: ")
+    """The innermost cause of a Spark error in one line, without stack traces."""
+    causes = _CAUSE.findall(str(error))
+    return "".join(causes[-1]) if causes else str(error).partition("\n")[0]

@@ -33,7 +33,9 @@ class Lake:
         self.raw_table = warehouse.table("raw_trips", partition_by=["load_month"])
         self.load_log = warehouse.table("load_log")
         self.held_issues = warehouse.table("held_issues", partition_by=["load_month"])
-        self.staging = warehouse.table("staging_trips", partition_by=["pickup_date"], cluster_by=["vendor_id"])
+        self.staging = warehouse.table(
+            "staging_trips", ["pickup_date"], cluster_by=["vendor_id"], partition_types={"pickup_date": "date"}
+        )
         self.mart = warehouse.table("passengers_by_vendor")
         self.check_results = warehouse.table("check_results")
 

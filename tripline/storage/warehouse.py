@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,10 +67,18 @@ class Warehouse:
         )
 
     def table(
-        self, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        partition_types: Mapping[str, str] | None = None,
     ) -> Table:
-        """Describe a table and its layout. Nothing is created before the first write."""
-        return Table(self, name, partition_by, cluster_by)
+        """Describe a table and its layout. Nothing is created before the first write.
+
+        A catalog that has forgotten the table infers partition types from folder names. State them
+        in ``partition_types`` where that can mislead, as it does while a column holds only null.
+        """
+        return Table(self, name, partition_by, cluster_by, partition_types)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table with ``rows`` and return what was stored."""
@@ -105,7 +113,12 @@ class Table:
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, partition_by: Sequence[str], cluster_by: Sequence[str]
+        self,
+        warehouse: Warehouse,
+        name: str,
+        partition_by: Sequence[str],
+        cluster_by: Sequence[str],
+        partition_types: Mapping[str, str] | None = None,
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -113,6 +126,7 @@ class Table:
         self.name = warehouse.qualified(name)
         self.location = warehouse.path(name)
         self.partition_by = list(partition_by)
+        self.partition_types = dict(partition_types or {})
         self.layout = Layout(partition_by, cluster_by, warehouse.file_format)
         self._location_checked = False
 
@@ -122,7 +136,8 @@ class Table:
             return True
         if not files.holds_data(self.spark, self.location):
             return False
-        self._register(self.spark.read.load(self.location, self.warehouse.file_format).schema)
+        types = dict(self.spark.read.load(self.location, self.warehouse.file_format).dtypes) | self.partition_types
+        self._register(StructType.fromDDL(", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())))
         return True
 
     def read(self, if_absent: str | None = None) -> DataFrame:

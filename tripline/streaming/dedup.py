@@ -25,7 +25,9 @@ class FirstArrivals:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("first_arrivals", partition_by=["pickup_month", "batch_id"])
+        self.table = warehouse.table(
+            "first_arrivals", partition_by=["pickup_month", "batch_id"], partition_types={"pickup_month": "string"}
+        )
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Deduplicate a stream of text cells with ``file_name``.
