@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripline.session import shared_folder
+from tripline.session import shared_folder, using_settings
 
 MAX_COLLECTED_ROWS = 200_000
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -38,9 +39,14 @@ def distinct_values(rows: DataFrame, column: str) -> list[Any]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    Nothing reads the shuffles behind them again, so Spark is told to free those at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with using_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        planned = rows.select("*")
+    return planned.checkpoint()
 
 
 def checkpoint_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
