@@ -14,6 +14,16 @@ from tripline.operators.frames import checkpoint_measuring
 from tripline.operators.joins import lookup_join
 
 
+def lowest_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the lowest one that the edges connect it with."""
+    parent = np.arange(count)
+    while not np.array_equal(left := parent[sources], right := parent[targets]):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+    return parent
+
+
 def _contractor(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that maps each node of a partition's edges to one root per component.
 
@@ -32,13 +42,7 @@ def _contractor(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             ends.view(np.uint64) * scramble, return_index=True, return_inverse=True
         )
         nodes = ends[first_seen]
-        sources, targets = np.split(ranks, 2)
-        parent = np.arange(len(nodes))
-        while not np.array_equal(left := parent[sources], right := parent[targets]):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+        yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), *np.split(ranks, 2))]})
 
     return contract
 
