@@ -4,10 +4,3 @@ They read ``doc_id`` and ``text`` and ignore columns that they do not name, so n
 with one of theirs. Those that judge documents return one row per input row, also where a
 ``doc_id`` is null or repeated. Those that filter return the input's own columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its numeric libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,6 +16,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_rows(matrix: np.ndarray, seed: int = 0) -> np.ndarray:
+    """One hash for each row of a matrix of integers."""
+    hashes = np.full(len(matrix), seed, np.uint64)
+    for column in matrix.T:
+        hashes = mix(hashes + column.astype(np.uint64))
+    return hashes
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """The offsets of rows that have so many values each."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -95,3 +103,17 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8)
     bounds = np.frombuffer(bounds, np.int64)[blobs.offset : blobs.offset + len(blobs) + 1]
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Store integers that are mostly small in about as few bytes as they need."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(blob: pa.BinaryScalar) -> np.ndarray:
+    """The integers that ``compress`` stored."""
+    data = blob.as_buffer()
+    count = int.from_bytes(data[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * count, "zstd"), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()

@@ -15,11 +15,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import offsets_of, owners, to_lists, to_struct
-from tripline.llm.texts import Words, byte_class, text_key, text_udf, window_minima
+from tripline.llm.texts import Words, byte_class, merge_spans, text_key, text_udf, window_minima
 from tripline.operators.frames import checkpoint, checkpoint_measuring
 from tripline.operators.joins import lookup_join
 
@@ -90,14 +90,8 @@ def _bit_filter(windows: DataFrame) -> np.ndarray:
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
     """Per ``row``, the maximal spans that its matching windows cover, and the items that they are from."""
-    in_order = Window.partitionBy("row").orderBy("start", "stop")
-    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_span = F.coalesce(F.col("start") > reach, F.lit(True))
     return (
-        hits.withColumn("opens_span", opens_span.cast("int"))
-        .withColumn("span", F.sum("opens_span").over(in_order))
-        .groupBy("row", "span")
-        .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"), F.expr("flatten(collect_set(items)) AS items"))
+        merge_spans(hits, "row", F.expr("flatten(collect_set(items)) AS items"))
         .groupBy("row")
         .agg(
             F.expr("sum(stop - start) AS n_hit"),
@@ -153,6 +147,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """The documents in which ``find_overlaps`` hits no word."""
-    contaminated = find_overlaps(docs, benchmark, window_words, gram_words).where("n_hit > 0")
+    contaminated = find_overlaps(docs, benchmark, window_words, gram_words).where("n_hit > 0").select("text_key")
     keyed = docs.select(text_key().alias("text_key"), F.struct("*").alias("document"))
-    return lookup_join(keyed, contaminated.select("text_key").distinct(), ["text_key"], "left_anti").select("document.*")
+    return lookup_join(keyed, contaminated.distinct(), ["text_key"], "left_anti").select("document.*")

@@ -18,7 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.llm.arrays import distinct, from_blobs, look_up, mix, offsets_of, ranges, row_sums, to_lists, to_struct
+from tripline.llm.arrays import (
+    distinct,
+    from_blobs,
+    hash_rows,
+    look_up,
+    offsets_of,
+    ranges,
+    row_sums,
+    to_lists,
+    to_struct,
+)
 from tripline.llm.texts import text_slices, text_udf
 from tripline.operators.frames import checkpoint, collect_few, local_frame
 
@@ -39,13 +49,6 @@ _LEAST_MARGIN_BITS = 1.0
 _Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _hash_rows(symbols: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(symbols), np.uint64)
-    for column in symbols.T:
-        hashes = mix(hashes + column.astype(np.uint64))
-    return hashes
-
-
 def _character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the one that ends at each character, and the texts' offsets."""
     padded = pc.binary_join_element_wise(" " * (order - 1), pc.utf8_lower(texts), " ", "")
@@ -72,14 +75,14 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[_Level]:
     while grams.shape[1]:
         once, twice = (counts == 1).sum(), (counts == 2).sum()
         discount = once / (once + 2 * twice) if once and twice else 0.75
-        contexts, context = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
+        contexts, context = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
         totals = np.bincount(context, counts)
-        hashes = _hash_rows(grams)
+        hashes = hash_rows(grams)
         by_hash = np.argsort(hashes)
         shares = ((counts - discount) / totals[context])[by_hash]
         weights = discount * np.bincount(context) / totals
         levels.append((hashes[by_hash], shares.astype(np.float32), contexts, weights.astype(np.float32)))
-        first, suffix = distinct(_hash_rows(grams[:, 1:]))
+        first, suffix = distinct(hash_rows(grams[:, 1:]))
         grams, counts = grams[first, 1:], np.bincount(suffix)
     return levels[::-1]
 
@@ -87,7 +90,7 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[_Level]:
 def _cross_entropies(texts: pa.Array, order: int, models: list[list[_Level]]) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character of each text under each model, and the texts' lengths."""
     grams, inverse, offsets = _character_grams(texts, order)
-    hashes = [(_hash_rows(grams[:, -n:]), _hash_rows(grams[:, order - n : -1])) for n in range(1, order + 1)]
+    hashes = [(hash_rows(grams[:, -n:]), hash_rows(grams[:, order - n : -1])) for n in range(1, order + 1)]
     bits = np.zeros((len(texts), len(models)))
     for column, levels in enumerate(models):
         probability = np.full(len(grams), 1 / _ALPHABET_SIZE)

@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.decontamination import find_overlaps
+from tripline.llm.jaccard_join import jaccard_join
 from tripline.llm.language import LanguageModel, fit_languages
+from tripline.llm.licenses import fit_licenses, scan_licenses
+from tripline.llm.literals import literal_frame
 from tripline.llm.mixing import Schedule, plan_mix
+from tripline.llm.pitman_yor import score_documents
 from tripline.llm.quality import RULES, judge_documents
+from tripline.llm.substring_dedup import remove_repeats
 from tripline.llm.token_files import TokenStore
 from tripline.llm.tokenizing import tokenizer_file
+from tripline.llm.url_filter import judge_urls
 from tripline.session import scratch_folder
 from tripline.sources.datasets import read_dataset
 
@@ -25,6 +31,12 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 # Mean weights of 5, 2 and 1. Training leans more and more towards the sources that weigh most.
 SCHEDULES = (((0, 3), (1, 7)), ((0, 2), (1, 2)), ((0, 1.5), (1, 0.5)))
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -54,6 +66,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _in_fold(5, 0).alias("held_out"), "language.*")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of the corpus, beside a unigram baseline."""
+    return score_documents(read_dataset(spark, data_dir, "documents"), ~_in_fold(7, 2))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rule that fits it or else by the standing of its host."""
+    rules = literal_frame(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_dataset(spark, data_dir, "pages"), rules)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and how many documents it is itself similar to."""
+    return jaccard_join(read_dataset(spark, data_dir, "documents"))
+
+
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as packed token ids, and read each one's place and checksum back from the files."""
     docs = read_dataset(spark, data_dir, "documents")
@@ -73,6 +101,11 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the long paragraphs and passages that occur earlier in the corpus."""
+    return remove_repeats(read_dataset(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept given its own faults and those of its source."""
     return judge_documents(read_dataset(spark, data_dir, "documents")).selectExpr(
@@ -87,3 +120,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(failed_rules, ',') AS failed_rules",
         "host_failure_rate",
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and in which paragraphs."""
+    return scan_licenses(read_dataset(spark, data_dir, "documents"), fit_licenses(spark))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import from_blobs, mix, offsets_of, ranges, unaligned_words
@@ -36,6 +36,19 @@ def text_key(text: Column | str = "text") -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def merge_spans(spans: DataFrame, text: str, *aggregates: Column) -> DataFrame:
+    """Merge the spans (``start``, ``stop``) that overlap or touch within each value of the column ``text``."""
+    in_order = Window.partitionBy(text).orderBy("start", "stop")
+    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens_span", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+        .withColumn("span", F.sum("opens_span").over(in_order))
+        .groupBy(text, "span")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *aggregates)
+        .drop("span")
+    )
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows of the given sizes into consecutive groups of about ``limit`` each."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes + 1)[:-1] // limit)) + 1
