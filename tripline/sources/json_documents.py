@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.sql_text import identifier
+from tripline.functions.sql_text import identifier, literal
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = literal(f'"({_STRING_BODY})"')
+# Everything up to the next number outside of strings, and that number.
+_NEXT_NUMBER = literal(rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)')
+
 
 def is_json_object(column: str) -> Column:
     """True where the text is exactly one valid JSON object.
@@ -25,6 +30,12 @@ def is_json_object(column: str) -> Column:
     return F.expr(f"startswith(ltrim(' \\t\\r\\n', {text}), '{{') AND get({elements}, 1) = {marker}")
 
 
+def _last_value(members: str, name: str) -> str:
+    """SQL for the value of the last member with a name. A parsed map keeps repeated names, in order."""
+    position = f"CAST(array_position(reverse(map_keys({members})), {name}) AS INT)"
+    return f"get(reverse(map_values({members})), {position} - 1)"
+
+
 def members_to_rows(
     documents: DataFrame, column: str, objects: Sequence[str], strings: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,43 +43,45 @@ def members_to_rows(
 
     There is a column for each of ``objects`` with that member's value as text, and one for each
     top-level member in ``strings``, repeated on every row. A name repeated within an object keeps
-    its last value. Text that is no JSON object gives no rows. Nothing is shuffled.
+    its last value, and numbers keep their spelling. Text that is no JSON object gives no rows.
+    Nothing is shuffled.
+
+    Spark's parser would pass numbers through a double, and does not say which values were strings.
+    So both are first tagged with the document's own hash, which it cannot contain.
     """
-    schema = ", ".join(
-        [f"{identifier(name)} map<string, string>" for name in objects]
-        + [f"{identifier(name)} variant" for name in strings]
-    )
-    carried = [identifier(name) for name in documents.columns if name != column]
-    parsed = documents.where(is_json_object(column)).selectExpr(
-        *carried, f"from_json({identifier(column)}, '{schema}') AS document"
+    text, carried = identifier(column), [identifier(name) for name in documents.columns if name != column]
+    tags = documents.where(is_json_object(column)).selectExpr(
+        "*", f"'s' || hex(xxhash64({text})) || '_' AS string_tag", f"'n' || hex(xxhash64({text})) || '_' AS number_tag"
     )
+    tagged = f"""regexp_replace(
+        regexp_replace({text}, {_STRING}, '"' || string_tag || '$1"'),
+        {_NEXT_NUMBER}, '$1"' || number_tag || '$2' || number_tag || '"')"""
+    kept = [*carried, "string_tag", "number_tag"]
+    parsed = tags.selectExpr(*kept, f"from_json({tagged}, 'map<string, string>') AS document")
+
+    def untagged(value: str) -> str:
+        for tag in ("""'"' || number_tag""", """number_tag || '"'""", "number_tag", "string_tag"):
+            value = f"replace({value}, {tag}, '')"
+        return value
 
     def member(name: str) -> str:
-        return f"document.{identifier(name)}"
+        return _last_value("document", f"string_tag || {literal(name)}")
 
-    # Reversed, so that looking a name up finds its last occurrence.
+    # A tagged string or number is no JSON text, so only an object gives members.
     unpacked = parsed.selectExpr(
-        *carried,
-        *(
-            f"""struct(coalesce(reverse(map_keys({member(name)})), array()) AS names,
-                       reverse(map_values({member(name)})) AS texts) AS {identifier(name)}"""
-            for name in objects
-        ),
+        *kept,
+        *(f"from_json({member(name)}, 'map<string, string>') AS {identifier(name)}" for name in objects),
         *(
-            f"""IF(schema_of_variant({member(name)}) = 'STRING', CAST({member(name)} AS STRING), NULL)
-                AS {identifier(name)}"""
+            f"IF(startswith({member(name)}, string_tag), {untagged(member(name))}, NULL) AS {identifier(name)}"
             for name in strings
         ),
     )
-    all_names = ", ".join(f"{identifier(name)}.names" for name in objects)
+    all_names = ", ".join(f"coalesce(map_keys({identifier(name)}), array())" for name in objects)
     # The outer explode keeps Spark from inferring a filter that would parse each document again.
     rows = unpacked.selectExpr("*", f"explode_outer(array_distinct(concat({all_names}))) AS field_name")
     return rows.where("field_name IS NOT NULL").selectExpr(
         *carried,
-        "field_name",
-        *(
-            f"get({name}.texts, CAST(array_position({name}.names, field_name) AS INT) - 1) AS {name}"
-            for name in map(identifier, objects)
-        ),
+        "replace(field_name, string_tag, '') AS field_name",
+        *(f"{untagged(_last_value(name, 'field_name'))} AS {name}" for name in map(identifier, objects)),
         *map(identifier, strings),
     )
