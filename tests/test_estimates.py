@@ -115,6 +115,18 @@ def test_passenger_counts_of_new_trips_are_estimated_better_than_by_the_mean(spa
     assert error < 0.85 * mean((count - usual) ** 2 for _, count, _, _ in known)
 
 
+def test_any_zone_gets_its_own_effect_and_copies_of_a_trip_count_once(spark, warehouse):
+    def ride(n, zone, passengers):
+        return trip(pickup=str(START + timedelta(seconds=n)), pulocationid=zone, passengers=passengers)
+
+    history = [ride(n, *kind) for n in range(1000) for kind in ((5000, 5), (6000, 1), (None, 3))]
+    model = warehouse.table("model")
+    models.train_passenger_model(raw_frame(spark, history + [ride(0, 6000, 6)] * 5000), model)
+    asked = raw_frame(spark, [ride(0, zone, None) for zone in (5000, 6000, None, 7000)])
+    expected = dict(models.impute_passengers(asked, model).select("pulocationid", "expected_count").collect())
+    assert expected == pytest.approx({5000: 5, 6000: 1, None: 3, 7000: 3}, abs=0.2)
+
+
 def test_every_trip_gets_a_plausible_passenger_count(spark, awkward_dir):
     sql = f"SELECT line_id, IF(passenger_count BETWEEN 1 AND 6, passenger_count, NULL) FROM {duck.TYPED_FEED}"
     found = rows_of(estimates.passenger_count_imputation(spark, awkward_dir))
@@ -177,6 +189,17 @@ def test_planted_faults_rank_above_ordinary_trips(spark):
     }
 
 
+def test_every_trip_is_ranked_and_any_number_of_faults_is_found(spark):
+    rng = random.Random(9)
+    rows = [
+        trip(vendor=1 + (n < 1200), miles=miles, fare=(3 + 4 * miles) * rng.uniform(0.95, 1.05) * (40 if n < 1200 else 1))
+        for n, miles in enumerate(rng.uniform(1, 12) for _ in range(40_000))
+    ]
+    ranked = sorted(audits.rank_anomalies(raw_frame(spark, rows)).select("rank", "vendor_id", "is_anomalous").collect())
+    assert [row["rank"] for row in ranked] == list(range(1, 40_001))
+    assert all(row.vendor_id == 2 and row.is_anomalous for row in ranked[:1200])
+
+
 def test_the_ranking_is_ordered_and_finite(spark, any_dir):
     scores = [row.score for row in sorted(trip_anomaly_ranking(spark, any_dir).collect())]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.numbers import finite
-from tripline.functions.sql_text import literal
 from tripline.functions.times import seconds_between, to_timestamp
-from tripline.operators.frames import keep_where
+from tripline.operators.frames import checkpoint
 from tripline.operators.multisets import count_copies
+from tripline.operators.ordering import with_rank
 from tripline.operators.outliers import sigma_clip, with_anomaly_scores
 from tripline.operators.proximity import chain_clusters
 from tripline.operators.sketches import frequent_items
@@ -65,8 +65,10 @@ def crowded_ids(raw: DataFrame, one_in: int = 5000, at_least: int = 4) -> DataFr
     )
 
 
-def rank_anomalies(raw: DataFrame, top: int = 1000) -> DataFrame:
-    """The ``top`` trips whose duration, distance, fare and passengers fit together least.
+def rank_anomalies(raw: DataFrame, top: int | None = None) -> DataFrame:
+    """Rank every trip by how badly its duration, distance, fare and passengers fit together.
+
+    ``is_anomalous`` flags those that lie far from the bulk, and ``top`` keeps only the first ranks.
 
     The measures are compared on a logarithmic scale, on which they rise roughly in step. Exact
     repeats are ranked once, with their number of ``copies``.
@@ -87,6 +89,7 @@ def rank_anomalies(raw: DataFrame, top: int = 1000) -> DataFrame:
     scaled = measured.withColumns({name: F.signum(value) * F.log1p(F.abs(value)) for name, value in measures.items()})
     scored = with_anomaly_scores(scaled, list(measures)).drop(*measures)
 
-    order = [F.desc("score"), *measured.columns]
-    worst = count_copies(keep_where(scored, f"score > {literal(MIN_ANOMALY_SCORE)}")).orderBy(*order).limit(top)
-    return worst.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    # Stored, since sorting by ranges first takes a sample of its input.
+    flagged = checkpoint(count_copies(scored).withColumn("is_anomalous", F.col("score") > MIN_ANOMALY_SCORE))
+    ranked = with_rank(flagged, [F.desc("score"), *measured.columns], "rank").select("rank", *flagged.columns)
+    return ranked if top is None else ranked.where(F.col("rank") <= top)

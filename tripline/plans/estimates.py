@@ -7,6 +7,7 @@ as separate jobs. Both take raw-typed trips; type a text feed with ``raw_rows``
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import islice
 
@@ -48,40 +49,39 @@ _WEIGHT_PER_LOAD_OF_AGE = 0.6
 # Just enough to make a tariff with few trips fall back on the meter's prices.
 _FARE_PENALTY = 1e-3
 
-# What bears on the passenger count, and how many levels of each are told apart.
-_PASSENGER_FACTORS = {
-    "vendorid": 16,
-    "pickup_hour": 24,
-    "pickup_weekday": 7,
-    "pulocationid": 300,
-    "dolocationid": 300,
-}
+# What bears on the passenger count. Each value that training meets gets an effect of its own.
+_PASSENGER_FACTORS = ("vendorid", "pickup_hour", "pickup_weekday", "pulocationid", "dolocationid")
 # A level needs about this many trips to earn half of its own effect.
 _TRIPS_OF_PRIOR = 50
 
 _LEVEL_WEEKS = 8
 
 
-def _fit(cells: DataFrame, features: list[str], trips: int, penalty: float) -> list[float]:
+def _fit(cells: DataFrame, features: list[str], penalty: float) -> list[float]:
     """Ridge regression on averages of alike trips: the intercept, then the coefficients.
 
-    A cell has a ``label``, its number of ``trips`` and a ``relevance`` from 0 to 1. None counts for
-    more than a hundredth of all ``trips``, so that a flood of copies cannot dictate the fit.
+    A cell has a ``label``, its number of ``trips`` and a ``relevance`` from 0 to 1.
     """
-    weighted = cells.selectExpr("*", f"least(trips, {max(trips // 100, 1)}) * relevance AS weight")
+    weighted = cells.selectExpr("*", "trips * relevance AS weight")
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(weighted)
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False)
+    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
     model = regression.fit(examples)
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
+def _each_trip_once(raw: DataFrame, *columns: str) -> DataFrame:
+    """The trips' vendor, times and the given columns without exact repeats, lest copies dictate a fit."""
+    return raw.select("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", *columns).distinct()
+
+
 def _untrained(model: Table, coefficients: int) -> list[float]:
     logger.warning("no trips to learn from: %s will predict the lowest possible value", model.name)
     return [0.0] * (1 + coefficients)
 
 
-def _store(model: Table, weights: list[float]) -> None:
-    model.replace(local_frame(model.spark, [(weights[0], weights[1:])], "intercept double, coefficients array<double>"))
+def _store(model: Table, weights: list[float], levels: Sequence[list[int]] = ()) -> None:
+    schema = "intercept double, coefficients array<double>, levels array<array<bigint>>"
+    model.replace(local_frame(model.spark, [(weights[0], weights[1:], list(levels))], schema))
 
 
 def _stored_weights(model: Table) -> tuple[str, list[str]]:
@@ -107,7 +107,8 @@ def train_fare_model(raw: DataFrame, model: Table) -> None:
     """
     newest_first = ", ".join(map(literal, sorted(distinct_values(raw, "load_month"), reverse=True)))
     age = f"array_position(CAST(array({newest_first}) AS ARRAY<STRING>), load_month) - 1"
-    alike = _with_minutes(raw.where(f"{IS_SCORABLE} AND {IS_USABLE_FARE}")).groupBy(
+    usable = raw.where(f"{IS_SCORABLE} AND {IS_USABLE_FARE}")
+    alike = _with_minutes(_each_trip_once(usable, "load_month", "ratecodeid", "trip_distance", "fare_amount")).groupBy(
         "load_month",
         F.expr(f"IF(ratecodeid IN {_OWN_TARIFFS}, ratecodeid, NULL) AS ratecodeid"),
         F.expr("floor(trip_distance * 10) AS tenths"),
@@ -129,8 +130,7 @@ def train_fare_model(raw: DataFrame, model: Table) -> None:
         ),
         trips="sum(trips)",
     )
-    trips = history["trips"]
-    _store(model, _fit(cells, list(terms), trips, _FARE_PENALTY) if trips else _untrained(model, len(terms)))
+    _store(model, _fit(cells, list(terms), _FARE_PENALTY) if history["trips"] else _untrained(model, len(terms)))
 
 
 def predict_fares(trips: DataFrame, model: Table) -> DataFrame:
@@ -140,17 +140,15 @@ def predict_fares(trips: DataFrame, model: Table) -> DataFrame:
     return _with_minutes(trips.where(IS_SCORABLE)).selectExpr(*trips.columns, f"greatest({fare}, 0D) AS predicted_fare")
 
 
-def _with_factor_levels(trips: DataFrame) -> DataFrame:
-    """Add each factor's level as ``level_<factor>``. Missing and unknown codes share the last one."""
+def _with_factors(trips: DataFrame) -> DataFrame:
     pickup = timestamp_sql("tpep_pickup_datetime")
-    timed = trips.selectExpr(
-        "*", f"hour({pickup}) AS pickup_hour", f"weekday(CAST({pickup} AS DATE)) AS pickup_weekday"
-    )
-    levels = (
-        f"CAST(IF({name} BETWEEN 0 AND {count - 1}, {name}, {count}) AS INT) AS level_{name}"
-        for name, count in _PASSENGER_FACTORS.items()
-    )
-    return timed.selectExpr(*trips.columns, *levels)
+    return trips.selectExpr("*", f"hour({pickup}) AS pickup_hour", f"weekday(CAST({pickup} AS DATE)) AS pickup_weekday")
+
+
+def _level_sql(factor: str, levels: Sequence[int]) -> str:
+    """A value's place among a factor's levels, from 1. Null follows them; 0 is a value that training never met."""
+    listed = f"CAST(array({', '.join(map(literal, levels))}) AS ARRAY<BIGINT>)"
+    return f"CAST(coalesce(array_position({listed}, CAST({factor} AS BIGINT)), {len(levels) + 1}) AS INT)"
 
 
 def train_passenger_model(raw: DataFrame, model: Table) -> None:
@@ -158,23 +156,26 @@ def train_passenger_model(raw: DataFrame, model: Table) -> None:
 
     Trips that agree in all of these are averaged first, which gives the same fit from fewer rows.
     """
-    levels = {f"level_{name}": count + 1 for name, count in _PASSENGER_FACTORS.items()}
+    plausible = _each_trip_once(raw.where(IS_PLAUSIBLE_COUNT), "pulocationid", "dolocationid", "passenger_count")
     cells, history = checkpoint_measuring(
-        _with_factor_levels(raw.where(IS_PLAUSIBLE_COUNT))
-        .groupBy(*levels)
+        _with_factors(plausible)
+        .groupBy(*_PASSENGER_FACTORS)
         .agg(F.expr("avg(passenger_count) AS label"), F.expr("count(*) AS trips"), F.expr("1D AS relevance")),
         trips="sum(trips)",
     )
-    trips = history["trips"]
-    if not trips:
-        _store(model, _untrained(model, sum(levels.values())))
+    met = cells.selectExpr(f"posexplode(CAST(array({', '.join(_PASSENGER_FACTORS)}) AS ARRAY<BIGINT>))")
+    met = sorted(collect_few(met.where("col IS NOT NULL").distinct(), "vendor and zone codes"))
+    levels = [[value for at, value in met if at == factor] for factor in range(len(_PASSENGER_FACTORS))]
+    if not history["trips"]:
+        _store(model, _untrained(model, 2 * len(levels)), levels)
         return
     # Stating the number of levels fixes where each factor's effects lie among the coefficients.
-    for name, count in levels.items():
-        cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count}})
-    indicators = [f"is_{name}" for name in levels]
-    encoder = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False)
-    _store(model, _fit(encoder.fit(cells).transform(cells), indicators, trips, _TRIPS_OF_PRIOR / trips))
+    for name, known in zip(_PASSENGER_FACTORS, levels):
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 2}}
+        cells = cells.withColumn(name, F.expr(_level_sql(name, known))).withMetadata(name, nominal)
+    indicators = [f"is_{name}" for name in _PASSENGER_FACTORS]
+    encoder = OneHotEncoder(inputCols=list(_PASSENGER_FACTORS), outputCols=indicators, dropLast=False)
+    _store(model, _fit(encoder.fit(cells).transform(cells), indicators, _TRIPS_OF_PRIOR / history["trips"]), levels)
 
 
 def impute_passengers(trips: DataFrame, model: Table) -> DataFrame:
@@ -182,10 +183,11 @@ def impute_passengers(trips: DataFrame, model: Table) -> DataFrame:
     intercept, weights = _stored_weights(model)
     remaining = iter(weights)
     effects = (
-        f"array({', '.join(islice(remaining, count + 1))})[level_{name}]" for name, count in _PASSENGER_FACTORS.items()
+        f"array({', '.join(islice(remaining, len(known) + 2))})[{_level_sql(name, known)}]"
+        for name, known in zip(_PASSENGER_FACTORS, model.read().first().levels, strict=True)
     )
     expected = " + ".join([intercept, *effects])
-    counts = _with_factor_levels(trips).selectExpr(
+    counts = _with_factors(trips).selectExpr(
         *trips.columns,
         f"IF({IS_PLAUSIBLE_COUNT}, passenger_count, NULL) AS reported_count",
         f"least(greatest({expected}, {FEWEST_PASSENGERS}D), {MOST_PASSENGERS}D) AS expected_count",
@@ -221,7 +223,9 @@ def forecast_daily_trips(raw: DataFrame, first_day: date, last_known_day: date,
     known = (last_known_day - first_day).days + 1
     if known < 7:
         raise ValueError("a forecast needs at least a week of history")
-    series = sorted(collect_few(daily_counts(raw.distinct(), first_day, last_known_day + timedelta(days)), "days"))
+    last_day = last_known_day + timedelta(days)
+    in_range = raw.where(to_timestamp("tpep_pickup_datetime").cast("date").between(first_day, last_day))
+    series = sorted(collect_few(daily_counts(in_range.distinct(), first_day, last_day), "days"))
     week = _next_week(np.array([row.trips for row in series[:known]]))
     rows = [(row.pickup_date, row.trips, float(week[at % 7])) for at, row in enumerate(series[known:])]
     return local_frame(raw.sparkSession, rows, "pickup_date date, actual_trips bigint, forecast_trips double")

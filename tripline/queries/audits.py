@@ -65,5 +65,5 @@ FROM steps QUALIFY rounds = max(rounds) OVER (PARTITION BY vendor_id)
 
 
 def trip_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand trips whose duration, distance, fare and passengers fit together least."""
+    """Every trip, ranked by how badly its duration, distance, fare and passengers fit together."""
     return audits.rank_anomalies(read_dataset(spark, data_dir, "raw_trips"))
