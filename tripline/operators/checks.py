@@ -15,11 +15,19 @@ from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import union_all
 
 
+def _both(first: str, second: str) -> str:
+    return second if first == "TRUE" else f"({first}) AND ({second})"
+
+
 @dataclass(frozen=True)
 class RowCheck:
-    """A check that judges each row alone; ``fault`` is the SQL condition that offending rows meet."""
+    """A check that judges each row alone; ``fault`` is the SQL condition that offending rows meet.
+
+    Like every check, it also knows its ``scope``: the condition for the rows that it applies to.
+    """
 
     fault: str
+    scope: str = "TRUE"
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The offending rows, unchanged."""
@@ -27,7 +35,26 @@ class RowCheck:
 
     def where(self, scope: str) -> RowCheck:
         """The same check on only the rows that meet an SQL condition."""
-        return RowCheck(f"({scope}) AND ({self.fault})")
+        return RowCheck(_both(scope, self.fault), _both(self.scope, scope))
+
+
+@dataclass(frozen=True)
+class ValueCheck:
+    """A check whose violations are the values of a column that at least ``least`` rows with a ``fault`` have."""
+
+    column: str
+    fault: str
+    least: int = 1
+    scope: str = "TRUE"
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """The offending values, each with its ``n_records``."""
+        counted = rows.where(self.fault).groupBy(identifier(self.column)).agg(F.expr("count(*) AS n_records"))
+        return counted.where(f"n_records >= {self.least}")
+
+    def where(self, scope: str) -> ValueCheck:
+        """The same check on only the rows that meet an SQL condition."""
+        return ValueCheck(self.column, _both(scope, self.fault), self.least, _both(self.scope, scope))
 
 
 @dataclass(frozen=True)
@@ -35,13 +62,14 @@ class TableCheck:
     """A check given as any function from a table to its violations."""
 
     violations: Callable[[DataFrame], DataFrame]
+    scope: str = "TRUE"
 
     def where(self, scope: str) -> TableCheck:
         """The same check on only the rows that meet an SQL condition."""
-        return TableCheck(lambda rows: self.violations(rows.where(scope)))
+        return TableCheck(lambda rows: self.violations(rows.where(scope)), _both(self.scope, scope))
 
 
-Check = RowCheck | TableCheck
+Check = RowCheck | ValueCheck | TableCheck
 
 # Offended by every row, so its count of failures is the number of rows in scope.
 EVERY_ROW = RowCheck("TRUE")
@@ -85,52 +113,77 @@ def no_nulls_in_columns() -> TableCheck:
     return TableCheck(lambda rows: rows.where(" OR ".join(not_null(name).fault for name in rows.columns)))
 
 
-def _count_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(identifier(column)).agg(F.expr("count(*) AS n_records"))
-
-
-def unique(column: str) -> TableCheck:
+def unique(column: str) -> ValueCheck:
     """Values that occur more than once, each with its ``n_records``."""
-    present = f"{identifier(column)} IS NOT NULL"
-    return TableCheck(lambda rows: _count_values(rows.where(present), column).where("n_records > 1"))
+    return ValueCheck(column, f"{identifier(column)} IS NOT NULL", least=2)
 
 
-def accepted_values(column: str, values: Sequence[Value]) -> TableCheck:
+def accepted_values(column: str, values: Sequence[Value]) -> ValueCheck:
     """Distinct values that are not among ``values``, each with its ``n_records``."""
-    return TableCheck(lambda rows: _count_values(one_of(column, values).violations(rows), column))
+    return ValueCheck(column, one_of(column, values).fault)
 
 
-def relationships(
-    column: str, parent: DataFrame, parent_column: str, first_of: str | None = None
-) -> TableCheck:
-    """Foreign-key values that ``parent`` lacks, each with its ``n_records``.
+def missing_keys(rows: DataFrame, parents: Mapping[str, DataFrame], first_of: str | None = None) -> DataFrame:
+    """In one scan, each ``missing_value`` of each ``column_name`` that its parent, a single column, lacks.
 
-    ``first_of`` names a column whose lowest value is reported too, as ``first_<name>``. Rows are
-    counted before the join, so a hot value reaches it once per group rather than once per row.
+    Gives ``n_records``, and with ``first_of`` that column's lowest value as ``first_<name>``. The
+    columns must be of one type. Rows are counted before the join, so a hot value reaches it once.
     """
-    key = identifier(column)
     also = [identifier(first_of)] if first_of else []
-    firsts = [F.min(name).alias(f"first_{first_of}") for name in also]
-    parent_keys = parent.selectExpr(f"{identifier(parent_column)} AS parent_key")
+    pairs = ", ".join(f"{literal(column)}, {identifier(column)}" for column in parents)
+    counted = (
+        rows.selectExpr(f"stack({len(parents)}, {pairs}) AS (column_name, missing_value)", *also)
+        .where("missing_value IS NOT NULL")
+        .groupBy("column_name", "missing_value")
+        .agg(F.expr("count(*) AS n_records"), *(F.min(name).alias(f"first_{first_of}") for name in also))
+    )
+    known = union_all(parent.toDF("key").withColumn("child", F.lit(column)) for column, parent in parents.items())
+    # As one struct, the key keeps Spark from repeating the counting for each parent.
+    known = known.selectExpr("struct(child, key) AS known").distinct()
+    return counted.join(known, F.expr("column_name = known.child AND missing_value = known.key"), "left_anti")
+
+
+def relationships(column: str, parent: DataFrame, parent_column: str, first_of: str | None = None) -> TableCheck:
+    """Foreign-key values that ``parent`` lacks, as :func:`missing_keys` reports them."""
 
     def orphans(rows: DataFrame) -> DataFrame:
-        counted = rows.where(f"{key} IS NOT NULL").groupBy(key, *also).agg(F.expr("count(*) AS n_records"))
-        unmatched = counted.join(parent_keys, F.expr(f"{key} = parent_key"), "left_anti")
-        return unmatched.groupBy(key).agg(F.expr("sum(n_records) AS n_records"), *firsts)
+        missing = missing_keys(rows, {column: parent.select(identifier(parent_column))}, first_of)
+        return missing.drop("column_name").withColumnRenamed("missing_value", column)
 
     return TableCheck(orphans)
 
 
+def _count_offending_values(rows: DataFrame, checks: Mapping[str, ValueCheck]) -> DataFrame:
+    """The failures of any number of value checks, from one scan that stacks their values."""
+    columns = list(dict.fromkeys(check.column for check in checks.values()))
+    type_of = dict(zip(columns, (kind for _, kind in rows.select(*map(identifier, columns)).dtypes)))
+    types = list(dict.fromkeys(type_of.values()))
+
+    def entry(number: int, check: ValueCheck) -> str:
+        values = (identifier(check.column) if kind == type_of[check.column] else "NULL" for kind in types)
+        return ", ".join([f"IF({check.fault}, {number}, NULL)", str(check.least), *values])
+
+    fields = ["number", "least", *(f"value_{at}" for at in range(len(types)))]
+    entries = ", ".join(entry(number, check) for number, check in enumerate(checks.values()))
+    stacked = rows.selectExpr(f"stack({len(checks)}, {entries}) AS ({', '.join(fields)})").where("number IS NOT NULL")
+    offending = stacked.groupBy(*fields).count().where("count >= least").selectExpr("number", "1L AS failures")
+    passing = rows.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS failures")
+    totals = offending.unionByName(passing).groupBy("number").agg(F.expr("sum(failures) AS failures"))
+    return totals.selectExpr(f"array({', '.join(map(literal, checks))})[number] AS check_name", "failures")
+
+
 def count_failures(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     """One row per named check: ``check_name`` and ``failures``, its number of violations.
 
-    All row checks share one scan. Each table check scans only the columns it needs.
+    All row checks share one scan, and all value checks another. Each table check has its own.
     """
     counts = [
         check.violations(rows).agg(F.expr(f"{literal(name)} AS check_name"), F.expr("count(*) AS failures"))
         for name, check in checks.items()
-        if not isinstance(check, RowCheck)
+        if isinstance(check, TableCheck)
     ]
+    if value_checks := {name: check for name, check in checks.items() if isinstance(check, ValueCheck)}:
+        counts.append(_count_offending_values(rows, value_checks))
     faults = {name: check.fault for name, check in checks.items() if isinstance(check, RowCheck)}
     if faults:
         pairs = ", ".join(f"{literal(name)}, count_if({fault})" for name, fault in faults.items())

@@ -28,6 +28,13 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8"
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """A lookup computed once, and the bytes that broadcasting it would take."""
+    widths = " + ".join(_bytes_sql(identifier(field.name), field.dataType) for field in lookup.schema)
+    lookup, size = checkpoint_measuring(lookup, bytes=f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {widths}), 0)")
+    return lookup, size["bytes"]
+
+
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which nulls match and the key columns appear once."""
     renamed = {name: f"lookup_{name}" for name in on}
@@ -65,18 +72,17 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
-    widths = " + ".join(_bytes_sql(identifier(field.name), field.dataType) for field in lookup.schema)
-    lookup, size = checkpoint_measuring(
-        lookup, bytes=f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {widths}), 0)"
-    )
-    if size["bytes"] <= broadcast_bytes:
+    lookup, size = _measured(lookup)
+    if size <= broadcast_bytes:
         return _join(rows, F.broadcast(lookup), on, how)
 
     hot = hot_keys(rows, on)
     if hot is None:
         return _join(rows, lookup.hint("merge"), on, how)
     hot = F.broadcast(hot)
-    hot_lookup = F.broadcast(_join(lookup, hot, on, "left_semi"))
-    in_place = _join(_join(rows, hot, on, "left_semi"), hot_lookup, on, how)
+    hot_lookup, hot_bytes = _measured(_join(lookup, hot, on, "left_semi"))
+    if hot_bytes > max(broadcast_bytes, BROADCAST_BYTES):
+        return _join(rows, lookup.hint("merge"), on, how)
+    in_place = _join(_join(rows, hot, on, "left_semi"), F.broadcast(hot_lookup), on, how)
     shuffled = _join(_join(rows, hot, on, "left_anti"), lookup.hint("merge"), on, how)
     return in_place.unionByName(shuffled)

@@ -59,8 +59,8 @@ def run_rules(rows: DataFrame, rules: DataFrame, month_column: str = "load_month
     to one month. NaN counts as null. A rule that names an unknown column or kind, or does not
     suit its column's type, is reported as ``invalid`` and does not stop the others.
 
-    Rules are configuration: they are collected and become ordinary checks, so that all row rules
-    share one scan and their filters reach the files.
+    Rules are configuration: they are collected and become ordinary checks, so that any number
+    of them takes two scans.
     """
     types = {field.name: field.dataType for field in rows.schema}
     suite: dict[str, checks.Check] = {}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import checks
-from tripline.operators.frames import union_all
 from tripline.operators.profiling import profile_columns
 from tripline.operators.rules import run_rules
 from tripline.plans.build import check_models
@@ -121,14 +120,10 @@ CHECK_NON_NEGATIVE_SQL = "SELECT * FROM raw_trips WHERE passenger_count < 0"
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor and zone codes that their lookup tables lack, and the first load each appeared in."""
-    raw = _raw(spark, data_dir)
-    lookups = {name: read_dataset(spark, data_dir, name) for name in {name for name, _ in FOREIGN_KEYS.values()}}
-    return union_all(
-        checks.relationships(column, lookups[lookup], key, first_of="load_month")
-        .violations(raw)
-        .selectExpr(f"'{column}' AS column_name", f"{column} AS missing_value", "n_records", "first_load_month")
-        for column, (lookup, key) in FOREIGN_KEYS.items()
-    )
+    parents = {
+        column: read_dataset(spark, data_dir, lookup).select(key) for column, (lookup, key) in FOREIGN_KEYS.items()
+    }
+    return checks.missing_keys(_raw(spark, data_dir), parents, first_of="load_month")
 
 
 CHECK_RELATIONSHIPS_SQL = " UNION ALL ".join(
