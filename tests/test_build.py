@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.trips import GOLDEN_MART, GOLDEN_MONTH, data_files, raw_frame, trip
@@ -12,8 +13,11 @@ from tripline.operators import checks
 from tripline.plans import marts, monitoring, reissues, staging
 from tripline.plans.build import build_models, check_models
 from tripline.plans.ingest import ingest_month
+from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, STAGING_COLUMNS, staging_rows
 from tripline.sources.landing import Landing
+from tripline.storage import files
+from tripline.storage.warehouse import ReplaceFailed
 
 ISSUED = "issued_at timestamp_ntz"
 EARLIER, LATER = datetime(2024, 1, 9), datetime(2024, 2, 13)
@@ -39,7 +43,9 @@ def test_a_month_goes_from_csv_to_the_mart_with_every_fault_reported(golden):
     failures = [1, 0, 1, 1, 1, 1, 1, 2, 1, 0, 0, 0, 0]
     names = [(model, name) for model, suite in DECLARED_CHECKS.items() for name in suite]
     expected = [(*name, count, "fail" if count else "pass") for name, count in zip(names, failures, strict=True)]
-    assert_rows(golden.check_results.read(), expected)
+    assert_rows(golden.check_results.read().drop("rows_checked"), expected)
+    checked = golden.check_results.read().select("model", "rows_checked").distinct()
+    assert_rows(checked, [("src", 9), ("staging", 9), ("mart", 4)])
     assert_rows(check_models(golden.read_raw_table()), expected)
     assert len({file.parent for file in data_files(golden.staging.location)}) == 8
     assert_rows(marts.total_fare(golden.read_raw_table()), [(90.0,)])
@@ -86,6 +92,44 @@ def test_a_build_that_cannot_read_its_source_leaves_both_tables_as_they_were(spa
     assert_rows(lake.mart.read(), [(1, 3, 1)])
 
 
+@pytest.mark.parametrize("layer", ["staging", "mart"])
+def test_a_task_that_fails_in_the_write_itself_leaves_the_table_whole(spark, lake, layer):
+    build_models(lake, raw_frame(spark, [trip(passengers=3), trip(vendor=2, pickup="2023-01-11")]))
+    table = getattr(lake, layer)
+    before = rows_of(table.read())
+    failing = table.read().withColumn("vendor_id", F.expr("IF(vendor_id = 2, raise_error('disk full'), 7L)"))
+    with pytest.raises(ReplaceFailed, match=f"{table.short_name}.*disk full"):
+        table.replace(failing, shuffle=False)
+    assert rows_of(table.read()) == rows_of(table.scan()) == before
+    build_models(lake, raw_frame(spark, [trip(vendor=5)]))
+    assert_rows(table.read().select("vendor_id"), [(5,)])
+
+
+def test_a_switch_that_is_cut_off_between_its_two_renames_is_undone(spark, lake, monkeypatch):
+    build_models(lake, raw_frame(spark, [trip(passengers=3)]))
+    rename = files.rename
+
+    def only_away(spark, source, target):
+        if target == lake.mart.location:
+            raise KeyboardInterrupt
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, "rename", only_away)
+        lake.mart.replace(lake.mart.read().limit(0))
+    assert_rows(Lake(lake.warehouse).mart.read(), [(1, 3, 1)])
+
+
+def test_adding_a_load_opens_no_file_of_other_days(spark, lake):
+    late = trip(pickup="2023-01-20", month="2023-02")
+    staging.refresh_staging(lake.staging, raw_frame(spark, [trip(), late]))
+    # Deliberately corrupted, so that any read of that day fails.
+    for file in data_files(f"{lake.staging.location}/pickup_date=2023-01-10"):
+        file.write_bytes(b"unreadable")
+    moved = raw_frame(spark, [trip(pickup="2023-02-01", month="2023-02")])
+    assert set(staging.add_load(lake.staging, moved, "2023-02")) == {date(2023, 1, 20), date(2023, 2, 1)}
+
+
 def test_users_add_checks_of_their_own(spark, lake):
     raw = raw_frame(spark, [trip(fare=0.0)])
     own = {"src": {"fare_positive": checks.positive("fare_amount")}}

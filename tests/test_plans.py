@@ -74,3 +74,10 @@ def test_no_plan_runs_python_or_pairs_all_rows(spark, awkward_dir, plan_of, modu
     for name, query in named_queries().items():
         if query.__module__.endswith(module):
             assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(query(spark, awkward_dir))), name
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(quality.rule_table_report, 2), (quality.check_relationships, 1), (quality.quality_report, 3)]
+)
+def test_checks_share_their_scans(spark, small_dir, plan_of, query, scans):
+    assert len(re.findall(r"Location: .*raw_trips", plan_of(query(spark, small_dir)))) <= scans

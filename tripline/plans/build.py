@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tripline.operators.checks import EVERY_ROW, Check, check_report, count_failures
-from tripline.operators.frames import local_frame
+from tripline.operators.frames import checkpoint, local_frame
 from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, passengers_by_vendor, staging_rows
 from tripline.plans.staging import store_staging
@@ -16,17 +16,17 @@ from tripline.session import job_settings, using_settings
 
 Suites = Mapping[str, Mapping[str, Check]]
 
-_ROW_COUNT = ""
-_RESULT_SCHEMA = "model string, check_name string, failures bigint, status string"
+_RESULT_SCHEMA = "model string, check_name string, rows_checked bigint, failures bigint, status string"
 
 
 @dataclass(frozen=True)
 class LayerResult:
-    """One layer of a build: its rows and each check's failures, or neither if it was skipped."""
+    """One layer of a build: its rows, and each check's failures and rows in scope; none if it was skipped."""
 
     layer: str
     row_count: int | None = None
     failures: Mapping[str, int] = field(default_factory=dict)
+    rows_checked: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def status(self) -> str:
@@ -53,18 +53,18 @@ class BuildResult:
         return bool(self.failed_checks)
 
 
-def with_extra_checks(extra: Suites | None) -> Suites:
-    """The declared checks of each model, together with a user's own."""
+def with_extra_checks(extra: Suites | None, built_in: bool = True) -> Suites:
+    """A user's own checks of each model, together with the built-in ones unless those are turned off."""
     extra = extra or {}
     if unknown := extra.keys() - DECLARED_CHECKS.keys():
         raise ValueError(f"checks for unknown models {sorted(unknown)}; known are {list(DECLARED_CHECKS)}")
-    return {model: {**suite, **extra.get(model, {})} for model, suite in DECLARED_CHECKS.items()}
+    return {model: {**(suite if built_in else {}), **extra.get(model, {})} for model, suite in DECLARED_CHECKS.items()}
 
 
 def check_models(raw: DataFrame, extra_checks: Suites | None = None) -> DataFrame:
-    """Run every check on the source and on the models derived from it, storing nothing."""
+    """Run every check on the source and on the models derived from it, storing no table."""
     staging = staging_rows(raw)
-    models = {"src": raw, "staging": staging, "mart": passengers_by_vendor(staging)}
+    models = {"src": raw, "staging": staging, "mart": checkpoint(passengers_by_vendor(staging))}
     return check_report(models, with_extra_checks(extra_checks))
 
 
@@ -82,19 +82,37 @@ def _build_mart(lake: Lake, staging: DataFrame) -> DataFrame:
 _LAYERS = {"src": lambda lake, raw: raw, "staging": _build_staging, "mart": _build_mart}
 
 
+def _check_layer(layer: str, rows: DataFrame, suite: Mapping[str, Check]) -> LayerResult:
+    scopes = {f"rows {check.scope}": EVERY_ROW.where(check.scope) for check in (EVERY_ROW, *suite.values())}
+    named = {f"failures {name}": check for name, check in suite.items()}
+    with using_settings(rows.sparkSession, job_settings(rows.sparkSession)):
+        counts = dict(count_failures(rows, named | scopes).collect())
+    return LayerResult(
+        layer,
+        counts[f"rows {EVERY_ROW.scope}"],
+        {name: counts[f"failures {name}"] for name in suite},
+        {name: counts[f"rows {check.scope}"] for name, check in suite.items()},
+    )
+
+
 def build_models(
-    lake: Lake, source: str | DataFrame | None = None, gate: bool = True, extra_checks: Suites | None = None
+    lake: Lake,
+    source: str | DataFrame | None = None,
+    gate: bool = True,
+    extra_checks: Suites | None = None,
+    built_in_checks: bool = True,
 ) -> BuildResult:
     """Rebuild staging and the mart in full, and record every check's result in the lake.
 
     ``source`` is a table name or a DataFrame, by default the lake's raw table; no copy of it is
     stored. With ``gate``, a failed check blocks the later layers, which keep their earlier
-    contents. Without it, failures are only reported.
+    contents. Without it, failures are only reported. If a table cannot be written, ``ReplaceFailed``
+    names it, and it and the later layers keep their earlier contents too.
     """
     if source is None:
         source = lake.read_raw_table()
     rows = lake.spark.table(source) if isinstance(source, str) else source
-    suites = with_extra_checks(extra_checks)
+    suites = with_extra_checks(extra_checks, built_in_checks)
 
     layers: list[LayerResult] = []
     for layer, build in _LAYERS.items():
@@ -102,15 +120,14 @@ def build_models(
             layers.append(LayerResult(layer))
             continue
         rows = build(lake, rows)
-        with using_settings(lake.spark, job_settings(lake.spark)):
-            counts = dict(count_failures(rows, {**suites[layer], _ROW_COUNT: EVERY_ROW}).collect())
-        layers.append(LayerResult(layer, counts[_ROW_COUNT], {name: counts[name] for name in suites[layer]}))
+        layers.append(_check_layer(layer, rows, suites[layer]))
 
     statuses = {None: "skipped", 0: "pass"}
     results = [
-        (layer.layer, name, layer.failures.get(name), statuses.get(layer.failures.get(name), "fail"))
+        (layer.layer, name, layer.rows_checked.get(name), failures, statuses.get(failures, "fail"))
         for layer in layers
         for name in suites[layer.layer]
+        for failures in [layer.failures.get(name)]
     ]
     lake.check_results.replace(local_frame(lake.spark, results, _RESULT_SCHEMA).coalesce(1))
     return BuildResult(tuple(layers))

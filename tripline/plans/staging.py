@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tripline.functions.keys import surrogate_key
 from tripline.functions.sql_text import literal
 from tripline.operators import checks
-from tripline.operators.frames import collect_few, distinct_values
+from tripline.operators.frames import distinct_values, local_frame
 from tripline.operators.joins import lookup_join
 from tripline.operators.multisets import best_per_key, subtract_rows
 from tripline.plans.models import ID_COLUMNS, ROW_FAULTS, STAGING_SELECT, staging_rows
-from tripline.session import job_settings, using_settings
 from tripline.storage.warehouse import Table, Warehouse
 
 # Among rows with one id, the greatest in these columns is kept: the latest load comes first.
@@ -48,35 +47,51 @@ def read_slice(staging: Table, vendor_id: int, first_day: date, last_day: date)
     )
 
 
+def _days_by_load(staging: Table) -> Table:
+    """The days on which each load may have rows in staging, so that a load never has to search all days."""
+    return staging.warehouse.table(f"{staging.short_name}_days")
+
+
+def _index_days(staging: Table) -> None:
+    _days_by_load(staging).replace(staging.scan().select("load_month", "pickup_date").distinct().coalesce(1))
+
+
 def refresh_staging(staging: Table, raw: DataFrame) -> int:
     """The full refresh of a staging table that :func:`add_load` maintains; it keeps ``load_month``."""
-    return store_staging(staging, raw, keep=["load_month"])
+    written = store_staging(staging, raw, keep=["load_month"])
+    _index_days(staging)
+    return written
 
 
 def add_load(staging: Table, raw: DataFrame, load_month: str) -> list[date | None]:
-    """Bring one load of ``raw`` into staging, rewriting only the days it touches; returns those days.
+    """Bring one load of ``raw`` into staging, opening only the days it touches; returns those days.
 
     Rows stored from the same load earlier give way, so adding a load twice changes nothing and
     the table always equals a full refresh.
     """
     of_load = f"load_month = {literal(load_month)}"
     new = staging_rows(raw.where(of_load), keep=["load_month"])
-    sides = new.selectExpr("pickup_date", "TRUE AS is_new")
+    new_days, index = distinct_values(new, "pickup_date"), _days_by_load(staging)
     if not staging.exists():
-        staging.replace(new)
-        return distinct_values(sides, "pickup_date")
+        refresh_staging(staging, raw.where(of_load))
+        return new_days
+    if not index.exists():
+        _index_days(staging)
+
+    known_days = distinct_values(index.read().where(of_load), "pickup_date")
+    # Noted first, so that the index lacks no day even if the job stops halfway.
+    if unknown := [(load_month, day) for day in set(new_days) - set(known_days)]:
+        index.append(local_frame(staging.spark, unknown, "load_month string, pickup_date date").coalesce(1))
 
-    sides = sides.unionByName(staging.read().where(of_load).selectExpr("pickup_date", "FALSE AS is_new"))
-    with using_settings(staging.spark, job_settings(staging.spark)):
-        touched = dict(collect_few(sides.groupBy("pickup_date").agg(F.bool_or("is_new")), "days"))
-    days = list(touched)
-    staging.replace_partitions(staging.read_partitions(days).where(f"NOT {of_load}").unionByName(new))
+    def still_held(days: Sequence[date | None]) -> list[date | None]:
+        return distinct_values(staging.read_partitions(days).where(of_load), "pickup_date") if days else []
 
+    left = still_held(list(set(known_days) - set(new_days)))
+    staging.replace_partitions(staging.read_partitions(new_days + left).where(f"NOT {of_load}").unionByName(new))
     # A day that only an earlier version of this load had rows on got no new files above.
-    if left := [day for day, has_new_rows in touched.items() if not has_new_rows]:
-        for day in distinct_values(staging.read_partitions(left).where(of_load), "pickup_date"):
-            staging.empty_partition(day)
-    return days
+    for day in still_held(left):
+        staging.empty_partition(day)
+    return new_days + left
 
 
 def merge_rows(table: Table, changes: DataFrame, key: list[str]) -> int:

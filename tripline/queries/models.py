@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import is_among, literal
-from tripline.operators.frames import checkpoint
+from tripline.operators.declarations import parse_checks
+from tripline.operators.frames import checkpoint, union_all
 from tripline.plans import build, models, staging
 from tripline.plans.lake import Lake
 from tripline.plans.marts import trip_counts, trip_totals
@@ -46,6 +48,40 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_MODELS_SQL = PASSENGERS_BY_VENDOR_SQL
 
 
+def build_with_declared_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily build under the checks of a TOML file alone, first only reporting and then gated."""
+    declared = parse_checks(files(__package__).joinpath("house_checks.toml").read_text())
+    lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "raw_trips")
+    results = []
+    for mode in ("report", "gated"):
+        build.build_models(lake, raw, gate=mode == "gated", extra_checks=declared, built_in_checks=False)
+        recorded = lake.check_results.read().selectExpr(
+            f"{literal(mode)} AS mode", "CAST(check_name AS INT) AS check_no", "rows_checked", "failures", "status"
+        )
+        results.append(checkpoint(recorded))
+    return union_all(results)
+
+
+BUILD_WITH_DECLARED_CHECKS_SQL = f"""
+WITH staging AS {duck.STAGED},
+counts AS (
+    SELECT 1 AS check_no, 1 AS layer, count(*) AS n, count(*) FILTER (tip_amount <> 0) AS bad
+        FROM raw_trips WHERE payment_type = 2
+    UNION ALL SELECT 2, 2, count(*), count(*) FILTER (dropoff_datetime < pickup_datetime)
+        FROM staging WHERE store_and_fwd_flag = 'N'
+    UNION ALL SELECT 3, 2, coalesce(sum(n), 0)::BIGINT, count(pickup_datetime) FILTER (n > 1)
+        FROM (SELECT pickup_datetime, count(*) AS n FROM staging WHERE vendor_id = 1 GROUP BY 1)
+    UNION ALL SELECT 4, 3, count(*), count(*) FILTER (total_passengers > 2 * total_trips)
+        FROM ({duck.mart_of("staging")})),
+runs AS (
+    SELECT *, mode = 'gated' AND layer > (SELECT coalesce(min(layer), 3) FROM counts WHERE bad > 0) AS skipped
+    FROM counts, (VALUES ('report'), ('gated')) AS modes(mode))
+SELECT mode, check_no, IF(skipped, NULL, n) AS rows_checked, IF(skipped, NULL, bad) AS failures,
+    CASE WHEN skipped THEN 'skipped' WHEN bad = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM runs
+"""
+
+
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as a table, without storing staging, and return the table."""
     return Warehouse.scratch(spark).store("passengers_by_vendor", passengers_by_vendor(spark, data_dir))

@@ -39,6 +39,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken, in one step where the file system can."""
+    file_system, source_path = resolve(spark, source)
+    target_path = resolve(spark, target)[1]
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path part of a location, as ``_metadata`` spells it."""
     return resolve(spark, path)[1].toUri().getRawPath()

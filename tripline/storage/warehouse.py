@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripline.errors import root_cause
 from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import local_frame
 from tripline.session import scratch_folder
@@ -19,6 +24,14 @@ class SchemaMismatch(ValueError):
     """A batch has other column names or types than the table it was offered to."""
 
 
+class ReplaceFailed(RuntimeError):
+    """New contents could not be written in full, so ``table`` still has its earlier ones."""
+
+    def __init__(self, table: str, reason: str):
+        super().__init__(f"could not replace {table}, which is unchanged: {reason}")
+        self.table = table
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
@@ -129,14 +142,17 @@ class Table:
         self.partition_types = dict(partition_types or {})
         self.layout = Layout(partition_by, cluster_by, warehouse.file_format)
         self._location_checked = False
+        self._leaving = warehouse.path(f"_leaving/{name}")
 
     def exists(self) -> bool:
         """Whether the table was written before, by this session or an earlier one."""
+        self._settle_switch()
         if self._in_catalog():
             return True
         if not files.holds_data(self.spark, self.location):
             return False
-        types = dict(self.spark.read.load(self.location, self.warehouse.file_format).dtypes) | self.partition_types
+        stored = self.spark.read.load(self.location, self.warehouse.file_format, mergeSchema=True)
+        types = dict(stored.dtypes) | self.partition_types
         self._register(StructType.fromDDL(", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())))
         return True
 
@@ -163,22 +179,62 @@ class Table:
         if self.exists():
             require_same_columns(self.name, self.spark.table(self.name).schema, schema)
 
+    def widen_for(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of ``rows`` that the table lacks, and return the rows with nulls for those they lack.
+
+        No file is rewritten: earlier rows read a new column as null.
+        """
+        if not self.exists():
+            return rows
+        stored = self.spark.table(self.name).schema
+        have, got = _column_types(stored), _column_types(rows.schema)
+        if new := [field for field in rows.schema if field.name.lower() not in have]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toNullable().toDDL()})")
+        lacking = (field for field in stored if field.name.lower() not in got)
+        return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
+
+    def check_types(self, schema: StructType) -> None:
+        """Raise :class:`SchemaMismatch` if a column that the table has too is of another type there."""
+        if self.exists():
+            stored = self.spark.table(self.name).schema
+            shared = _column_types(stored).keys() & _column_types(schema).keys()
+            sides = (StructType([field for field in side if field.name.lower() in shared]) for side in (stored, schema))
+            require_same_columns(self.name, *sides)
+
     def replace(self, rows: DataFrame, shuffle: bool = True, finish: Projection | None = None) -> int:
-        """Replace all contents, and the schema with them. For ``finish`` see :meth:`Layout.write`."""
+        """Replace all contents, and the schema with them. For ``finish`` see :meth:`Layout.write`.
+
+        The rows are written beside the table, which stays whole and readable, and take its place only
+        once they are complete. A write that fails raises :class:`ReplaceFailed`. The earlier contents
+        are not deleted but kept under ``_replaced`` in the warehouse, for as long as its owner likes.
+        """
+        self._settle_switch()
         schema = (finish(rows) if finish else rows).schema
         changed = self._in_catalog() and _column_types(self.spark.table(self.name).schema) != _column_types(schema)
-        written = self.layout.write(rows, self.location, "replace", shuffle, finish)
+        attempt = self.warehouse.path(f"_writing/{self.short_name}-{uuid.uuid4().hex}")
+        try:
+            written = self.layout.write(rows, attempt, "create", shuffle, finish)
+        except (PySparkException, Py4JJavaError) as error:
+            raise ReplaceFailed(self.short_name, root_cause(error)) from error
+        if files.exists(self.spark, self.location):
+            files.rename(self.spark, self.location, self._leaving)
+        files.rename(self.spark, attempt, self.location)
         if changed:
             self.spark.sql(f"DROP TABLE {self.name}")
         self._register(schema)
-        return written
+        self._settle_switch()
+        return written.rows
+
+    def _settle_switch(self) -> None:
+        """Finish a switch to new contents, or undo one that was cut off before they were in place."""
+        if not files.exists(self.spark, self._leaving):
+            return
+        kept = self.warehouse.path(f"_replaced/{self.short_name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        files.rename(self.spark, self._leaving, kept if files.exists(self.spark, self.location) else self.location)
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Add rows, creating the table from their schema if it is absent. Nothing is cast."""
-        self.check_schema(rows.schema)
-        written = self.layout.write(rows, self.location, "append", shuffle)
-        self._register(rows.schema)
-        return written
+        return self._write(rows, "append", shuffle)
 
     def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Replace the partitions that ``rows`` fall in and leave the others alone.
@@ -187,19 +243,31 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"{self.name} has no partitions")
+        return self._write(rows, "replace_partitions", shuffle)
+
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> int:
+        """Write into the table and tell the catalog of just those partitions, however many it has."""
         self.check_schema(rows.schema)
-        written = self.layout.write(rows, self.location, "replace_partitions", shuffle)
-        self._register(rows.schema)
-        return written
+        written = self.layout.write(rows, self.location, mode, shuffle)
+        if not self._in_catalog():
+            self._register(rows.schema)
+            return written.rows
+        if written.partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, written.partitions))}")
+        self.spark.catalog.refreshTable(self.name)
+        return written.rows
+
+    def _spec(self, values: Sequence[Value]) -> str:
+        """A partition in SQL. Empty text is stored as null."""
+        pairs = zip(self.partition_by, values, strict=True)
+        named = (f"{identifier(name)} = {literal(None if value == '' else value)}" for name, value in pairs)
+        return f"PARTITION ({', '.join(named)})"
 
     def empty_partition(self, value: Value) -> None:
         """Replace one partition of a table with a single partition column by no rows."""
         (column,) = self.partition_by
         nulls = ", ".join("NULL" for name in self.read().columns if name != column)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({identifier(column)} = {literal(value)}) "
-            f"SELECT {nulls} WHERE FALSE"
-        )
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec([value])} SELECT {nulls} WHERE FALSE")
 
     def _in_catalog(self) -> bool:
         """Whether the catalog lists the table; a namesake with other files is an error."""

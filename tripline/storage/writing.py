@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tripline.functions.sql_text import identifier
 from tripline.session import job_settings, using_settings
 
 Projection = Callable[[DataFrame], DataFrame]
@@ -19,6 +21,13 @@ _LARGEST_WRITE_TASK = 128 * 1024 * 1024
 _OPEN_FILES_PER_TASK = 16
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, and the values of the partitions that they went to, as text."""
+
+    rows: int
+    partitions: list[tuple[str | None, ...]]
+
+
 def _write_task_settings(rows: DataFrame) -> dict[str, str]:
     """Size a partitioned write's tasks: a core's share of the input, within bounds.
 
@@ -42,17 +51,19 @@ class Layout:
     cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
 
-    def write(self, rows: DataFrame, location: str, mode: str, shuffle: bool, finish: Projection | None = None) -> int:
-        """Write rows and return their number.
+    def write(
+        self, rows: DataFrame, location: str, mode: str, shuffle: bool, finish: Projection | None = None
+    ) -> Written:
+        """Write rows and say what was written.
 
-        ``mode`` is ``append``, ``replace`` for all contents, or ``replace_partitions`` for those that
+        ``mode`` is ``append``, ``create`` for a new folder, or ``replace_partitions`` for those that
         the rows fall in. ``shuffle`` gathers each partition's rows first; leave it off for input
         whose tasks hold few partitions each. ``finish`` gives the rows their stored columns after
         that, so that what is bulky to shuffle can be derived last.
         """
         save_mode, overwrite_mode = {
             "append": ("append", "static"),
-            "replace": ("overwrite", "static"),
+            "create": ("errorifexists", "static"),
             "replace_partitions": ("overwrite", "dynamic"),
         }[mode]
         settings = job_settings(rows.sparkSession)
@@ -66,7 +77,9 @@ class Layout:
             rows = finish(rows)
         # Counted in the last stage, where a task that is run again is not counted again.
         written = Observation()
-        rows = rows.observe(written, F.expr("count(*) AS rows"))
+        values = ", ".join(f"CAST({identifier(name)} AS STRING)" for name in self.partition_by)
+        partitions = f"collect_set(array({values}))" if values and mode != "create" else "array()"
+        rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"{partitions} AS partitions"))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with using_settings(rows.sparkSession, settings):
@@ -77,4 +90,4 @@ class Layout:
                 partitionBy=list(self.partition_by) or None,
                 partitionOverwriteMode=overwrite_mode,
             )
-        return written.get["rows"]
+        return Written(written.get["rows"], list(map(tuple, written.get["partitions"])))
