@@ -7,13 +7,14 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.trips import GOLDEN_HEADER, GOLDEN_MART, GOLDEN_MONTH, deliver, raw_frame, trip
+from tests.trips import GOLDEN_MART, GOLDEN_MONTH, deliver, raw_frame, trip
 from tripline.cli import main
 from tripline.plans.file_copy import ACCOUNT_COLUMNS
 from tripline.plans.models import TRIP_COLUMNS
 from tripline.plans.reports import REPORTS
+from tripline.sources.landing import Landing
 from tripline.streaming.dedup import FirstArrivals
-from tripline.streaming.inbox import INBOX_JOBS
+from tripline.streaming.inbox import INBOX_JOBS, TripInbox
 from tripline.streaming.monitoring import FileCheckLog
 from tripline.streaming.totals import HourlyTrips, StreamingMart
 
@@ -63,7 +64,7 @@ def test_reports_are_stored_as_tables(run, spark, lake):
 def test_an_inbox_is_followed_and_watched(run, warehouse, tmp_path):
     deliver(tmp_path, "2024-01", *["1,2024-01-31 12:10:00,,2"] * 2, "9,bad,,1", header=HEADER)
     deliver(tmp_path, "stray", "not,a,trip", header="other,header")
-    assert run("follow", tmp_path) == (0, [{"load_month": "2024-01", "count": 3}])
+    assert run("follow", tmp_path) == (0, [{"load_month": "2024-01", "status": "loaded", "rows_added": 3, "reason": None}])
     caught_up = ["caught_up"] * len(INBOX_JOBS)
     assert statuses(run("watch", tmp_path, "--as-of", "2024-02-03")) == (1, [*caught_up, "warn", "warn", "error"])
 
@@ -75,12 +76,32 @@ def test_an_inbox_is_followed_and_watched(run, warehouse, tmp_path):
     assert_rows(FileCheckLog(warehouse).read().select("row_count", "status"), [(3, "fail"), (1, "pass")])
 
 
-def test_files_with_another_header_are_streamed_once_it_is_stated(run, warehouse, tmp_path):
-    deliver(tmp_path, "2024-01", *GOLDEN_MONTH.splitlines()[1:])
-    layout = ["--header", GOLDEN_HEADER, "--single-line"]
-    assert run("follow", tmp_path, *layout) == (0, [{"load_month": "2024-01", "count": 9}])
+def test_files_with_another_header_and_prefix_are_followed_built_and_watched(run, lake, tmp_path):
+    file = deliver(tmp_path, "2024-01", *GOLDEN_MONTH.splitlines()[1:])
+    file.rename(file.with_name(f"city_{file.name}"))
+    layout = ["--prefix", "city_tripdata_", "--single-line"]
+    assert statuses(run("follow", tmp_path, *layout)) == (0, ["loaded"])
+    run("build", "--report-only")
+    assert_rows(lake.mart.read(), GOLDEN_MART)
     assert statuses(run("watch", tmp_path, "--job", "totals", *layout)) == (0, ["caught_up"])
-    assert_rows(StreamingMart(warehouse).read(), GOLDEN_MART)
+    assert_rows(StreamingMart(lake.warehouse).read(), GOLDEN_MART)
+
+
+def test_declared_checks_gate_the_build(run, spark, lake, tmp_path):
+    lake.raw_table.replace(raw_frame(spark, [trip(), trip(passengers=5), trip(vendor=2, passengers=9)]))
+    declared = tmp_path / "checks.toml"
+    declared.write_text('[staging.small]\nkind = "between"\ncolumn = "passenger_count"\nhigh = 4\nwhere = "vendor_id = 1"')
+    assert statuses(run("build", "--checks", declared, "--only-declared")) == (1, ["passed", "failed", "skipped"])
+    assert_rows(lake.check_results.read(), [("staging", "small", 2, 1, "fail")])
+    declared.write_text('[staging.small]\nkind = "between"\nhihg = 4')
+    with pytest.raises(SystemExit, match="2"):
+        run("build", "--checks", declared)
+
+
+def test_dropped_files_are_loaded_without_their_faulty_lines(run, tmp_path):
+    deliver(tmp_path, "2025-01", "1", '2,"open')
+    code, (line,) = run("drops", tmp_path)
+    assert (code, line["status"], line["bronze_rows"], line["set_aside"]) == (0, "loaded", 1, 1)
 
 
 def test_a_stream_resumes_in_a_new_catalog_after_only_undated_trips(run, spark, warehouse, tmp_path):
@@ -99,10 +120,12 @@ def test_a_batch_that_cannot_be_stored_is_reported_with_its_reason(run, spark, w
     assert code == 1 and "refuses the batch" in line["reason"]
 
 
-def test_a_stream_that_fails_is_reported_with_its_reason(run, tmp_path):
-    deliver(tmp_path, "2024-01", "1,2", header=",".join(reversed(TRIP_COLUMNS)))
-    code, (line,) = run("watch", tmp_path, "--job", "totals")
-    assert (code, line["status"]) == (1, "failed") and "header does not conform" in line["reason"]
+def test_watching_binds_fields_by_header_and_sets_a_faulty_line_aside(run, warehouse, tmp_path):
+    deliver(tmp_path, "2024-01", "3,1", '4,"open', "5,1", "6,1,surplus", header="passenger_count,vendorid")
+    assert statuses(run("watch", tmp_path, "--job", "totals")) == (0, ["caught_up"])
+    assert_rows(StreamingMart(warehouse).read(), [(1, 8, 2)])
+    set_aside = TripInbox(warehouse, Landing(warehouse.spark, str(tmp_path))).set_aside.read()
+    assert_rows(set_aside.select("line_id", "reason"), [(2, "bad_quoting"), (4, "too_many_fields")])
 
 
 def test_publishing_never_replaces_a_folder_of_other_files(run, tmp_path):

@@ -11,11 +11,13 @@ from tests.trips import GOLDEN_HEADER, GOLDEN_MONTH, data_files, deliver
 from tripline.operators.frames import local_frame
 from tripline.plans import ingest
 from tripline.plans.bronze import compact_bronze, offer_batches
+from tripline.plans.drops import DropLake
 from tripline.plans.lake import Lake
 from tripline.plans.repair import reconcile_layers, undo_repeated_loads
 from tripline.sources.landing import Landing
 from tripline.sources.months import Month
-from tripline.storage.warehouse import SchemaMismatch, Warehouse
+from tripline.storage.raw_files import RawFiles
+from tripline.storage.warehouse import ReplaceFailed, SchemaMismatch, Warehouse
 
 JANUARY, FEBRUARY, MARCH = (Month(2024, month) for month in (1, 2, 3))
 GOLDEN_LINES = GOLDEN_MONTH.splitlines()[1:]
@@ -80,12 +82,12 @@ def test_months_fail_one_by_one_for_their_own_reasons(lake, landing, tmp_path):
     )
 
     loads = ingest.backfill(lake, landing, JANUARY, Month(2024, 8))
-    assert statuses(loads) == ["loaded", "failed", "failed", "failed", "failed", "missing", "missing", "loaded"]
-    for load, reason in zip(loads[1:], ["values of passenger_count", "too many fields", "no column", "surcharge"]):
+    assert statuses(loads) == ["loaded", "failed", "failed", "failed", "loaded", "missing", "missing", "loaded"]
+    for load, reason in zip(loads[1:], ["values of passenger_count", "too many fields", "no column"]):
         assert reason in load.reason
     assert_rows(
         stored_rows(lake),
-        [("2024-01", 9, 9, 9), ("2024-02", 2, 0, 0), ("2024-04", 1, 0, 0), ("2024-05", 1, 0, 0), ("2024-08", 1, 1, 1)],
+        [("2024-01", 9, 9, 9), ("2024-02", 2, 0, 0), ("2024-04", 1, 0, 0), ("2024-05", 1, 1, 1), ("2024-08", 1, 1, 1)],
     )
     assert_rows(lake.raw_table.read_partitions(["2024-08"]).select("vendorid", "fare_amount"), [(1, 8.5)])
     assert_rows(
@@ -183,9 +185,9 @@ def test_an_append_doubles_a_month_and_the_repair_keeps_its_own_repeats(lake, la
 
 def test_replay_needs_no_csv_and_bridges_months_with_other_columns(lake, landing, tmp_path):
     deliver(tmp_path, "2024-02", GOOD_LINE + ",0.5", header=GOLDEN_HEADER.lower() + ",surcharge")
-    assert statuses(ingest.backfill(lake, landing, JANUARY, FEBRUARY)) == ["loaded", "failed"]
+    assert statuses(ingest.backfill(lake, landing, JANUARY, FEBRUARY)) == ["loaded", "loaded"]
     with pytest.raises(SchemaMismatch, match="surcharge"):
-        ingest.append_raw_month(lake, FEBRUARY)
+        ingest.append_raw_month(Lake(lake.warehouse, {"surcharge": "double"}), FEBRUARY)
     assert [ingest.replay_bronze(lake) for _ in range(2)] == [10, 10]
     assert_rows(
         lake.read_bronze().where("vendor_id = 1").groupBy("load_month").count(), [("2024-01", 3), ("2024-02", 1)]
@@ -202,3 +204,60 @@ def test_batches_are_offered_in_order_and_compacted_without_change(lake, landing
     assert [offer.outcome for offer in offer_batches(lake.warehouse.table("new"), [batch.limit(0)])] == ["created"]
     report = compact_bronze(lake).select("load_month", "rows", "files_before", "files_after", "rows_unchanged")
     assert_rows(report, [("2024-01", 27, 3, 1, True)])
+
+
+def test_a_new_column_widens_the_raw_table_also_for_a_new_catalog(lake, landing, tmp_path):
+    deliver(tmp_path, "2024-02", GOOD_LINE + ",0.5", header=GOLDEN_HEADER + ",surcharge")
+    deliver(tmp_path, "2024-03", GOOD_LINE)
+    assert statuses(ingest.backfill(lake, landing, JANUARY, MARCH, months_per_step=1)) == ["loaded"] * 3
+    restarted = Lake(Warehouse(lake.spark, lake.warehouse.namespace + "_restarted", lake.warehouse.location))
+    for each in (lake, restarted):
+        surcharges = each.read_raw_table().select("load_month", "surcharge").distinct()
+        assert_rows(surcharges, [("2024-01", None), ("2024-02", "0.5"), ("2024-03", None)])
+
+
+def test_an_empty_redelivery_says_that_the_earlier_load_stays(lake, landing, tmp_path):
+    ingest.ingest_month(lake, landing, 2024, 1)
+    deliver(tmp_path, "2024-01")
+    assert "earlier load stays" in ingest.ingest_month(lake, landing, 2024, 1).reason
+    assert_rows(ingest.load_report(lake).select("status", "bronze_rows", "raw_table_rows"), [("kept", 9, 9)])
+
+
+def test_a_replay_that_cannot_read_the_raw_files_leaves_bronze_alone(lake, landing, tmp_path):
+    deliver(tmp_path, "2024-02", GOOD_LINE)
+    ingest.backfill(lake, landing, JANUARY, FEBRUARY)
+    before = rows_of(lake.read_bronze())
+    # Deliberately corrupted: the pages are overwritten, while the footer stays readable.
+    (file,) = data_files(lake.raw_files.path(FEBRUARY))
+    file.write_bytes(b"PAR1" + b"\xff" * 60 + file.read_bytes()[64:])
+    with pytest.raises(ReplaceFailed, match="bronze_trips"):
+        ingest.replay_bronze(lake)
+    lake.raw_files = RawFiles(lake.spark, str(tmp_path / "nothing"))
+    with pytest.raises(FileNotFoundError):
+        ingest.replay_bronze(lake)
+    assert rows_of(lake.read_bronze()) == before
+
+
+def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, warehouse):
+    def table(files):
+        rows = [(name, line) for name, texts in files.items() for line in texts]
+        return local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "line_id long, file_name string, line string")
+
+    first = {"a/tripdata_2025-01.csv": [GOLDEN_HEADER, GOOD_LINE, "", '1,"open', "1"], "b.csv": ["vendorid", "1", "2"]}
+    second = {"c/tripdata_2025-01.csv": [f"{GOLDEN_HEADER},Meter_Note,line,", f"{GOOD_LINE},hi,x,y", f"{GOOD_LINE},NA"]}
+    lake = DropLake(warehouse)
+    lake.ingest(table(first))
+    lake.ingest(table(first | second))
+    written = data_files(warehouse.location)
+    lake.ingest(table(first | second))
+    assert data_files(warehouse.location) == written
+    assert_rows(
+        lake.report(),
+        [
+            ("a/tripdata_2025-01.csv", "loaded", 2, 2, 2, GOLDEN_HEADER.lower(), 0),
+            ("b.csv", "refused", 2, 0, 0, None, 0),
+            ("c/tripdata_2025-01.csv", "loaded", 0, 2, 2, "meter_note,line,", 1),
+        ],
+    )
+    assert_rows(lake.raw_table.read().where("line_ = 'x'").select("vendorid", "_", "load_month"), [(1, "y", "2025-01")])
+    assert_rows(lake.set_aside.read().select("reason"), [("blank",), ("bad_quoting",)] + [("refused_file",)] * 2)

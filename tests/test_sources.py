@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 import random
+import re
 
 import pytest
 
@@ -15,8 +16,8 @@ from tripline.session import using_settings
 from tripline.sources import lines
 from tripline.sources.json_documents import members_to_rows
 from tripline.sources.landing import Landing
-from tripline.sources.large_csv import read_large_csv
 from tripline.sources.months import Month, month_range
+from tripline.sources.text_files import read_lines
 
 JANUARY = Month(2024, 1)
 
@@ -57,12 +58,11 @@ def test_a_delivery_counts_as_new_when_one_part_is_rewritten_in_place(spark, tmp
     assert landing.fingerprint(JANUARY) != first
 
 
-READERS = {"whole files": {}, "single lines": {"multi_line": False}, "blocks": {"whole_file_bytes": 0}}
-
-
-@pytest.fixture(params=READERS)
+@pytest.fixture(params=["whole files", "tiny blocks"])
 def landing(spark, tmp_path, request):
-    return Landing(spark, str(tmp_path), **READERS[request.param])
+    block_bytes = "134217728" if request.param == "whole files" else "9"
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        yield Landing(spark, str(tmp_path))
 
 
 def test_landing_keeps_text_untouched_and_pads_short_lines(landing, tmp_path):
@@ -99,39 +99,43 @@ def test_a_large_file_is_read_in_blocks_although_fields_span_lines(spark, tmp_pa
             csv.writer(file).writerows([("a", "b", "number"), *part])
 
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        read = Landing(spark, str(tmp_path), whole_file_bytes=0).read(JANUARY)
+        read = Landing(spark, str(tmp_path)).read(JANUARY)
     assert_rows(read.drop("load_month"), rows)
 
 
-def test_a_large_file_with_an_unclosed_quote_fails(spark, tmp_path):
-    deliver(tmp_path, "2024-01", '1,"open', "2,b", header="a,b")
-    with pytest.raises(Exception, match="broken quoting"):
-        Landing(spark, str(tmp_path), whole_file_bytes=0).read(JANUARY).collect()
+@pytest.mark.parametrize("faulty", ['1,"open', '1,6" gap', '1,"closed" late'])
+def test_a_misquoted_line_fails_its_month_by_number(landing, tmp_path, faulty):
+    deliver(tmp_path, "2024-01", "0,a", faulty, "2,b", header="a,b")
+    with pytest.raises(Exception, match="broken quoting in line 3 of"):
+        landing.read(JANUARY).collect()
 
 
-def test_a_stray_quote_fails_before_the_lines_behind_it_are_gathered(spark, tmp_path):
-    path = deliver(tmp_path, "2024-01", '1,"stray', *["2,plain"] * 500, '3,stray"', header="a,b")
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert read_large_csv(spark, str(path), ["a", "b"]).count() == 1
-        with pytest.raises(Exception, match="runs on for more than 1000 bytes"):
-            read_large_csv(spark, str(path), ["a", "b"], longest_record_bytes=1000)
+def test_quoted_line_breaks_are_kept_as_they_are(landing, tmp_path):
+    deliver(tmp_path, "2024-01", '1,"x\r\ny"\r', '"\n","\n"\r', '3,"a\rb"\r', header="a,b\r")
+    assert_rows(landing.read(JANUARY).drop("load_month"), [("1", "x\r\ny"), ("\n", "\n"), ("3", "a\rb")])
 
 
-def test_one_large_part_among_small_ones_is_still_split(spark, tmp_path):
-    parts = tmp_path / JANUARY.file_name()
-    parts.mkdir()
-    for number in range(10):
-        (parts / f"{number}.csv").write_text("a,b\n" + "1,2\n" * (100 if number == 7 else 1))
-    rows = Landing(spark, str(tmp_path), whole_file_bytes=200).read(JANUARY)
-    assert rows.count() == 109
-    assert not rows.inputFiles(), "the block reader works from a checkpoint, not from whole files"
+def test_two_stray_quotes_swallow_no_line_between_them(landing, tmp_path):
+    texts = ['1,"open,x', "2,b,x", '3,b,6"', '4,"real\nbreak",x', '5,"open,x', '6,"quoted",x', '7,6",x']
+    deliver(tmp_path, "2024-01", *texts, header="a,b,c")
+    read = read_lines(landing.spark, str(tmp_path), ",").where("line_id > 0").orderBy("line_id")
+    assert [row.line for row in read.collect()] == texts
+
+
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    deliver(tmp_path, "2024-01", *["1,plain"] * 500, '2,"two\nlines"', header="a,b")
+    rows = Landing(spark, str(tmp_path)).read(JANUARY)
+    assert len(rows.collect()) == 501
+    plan = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    (shuffle,) = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert "first_line" in shuffle
 
 
 def test_files_split_into_blocks_still_bind_to_their_own_header(spark, tmp_path):
     (tmp_path / "one file+.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(300)) + 'a,b\n1,"open\n')
     (tmp_path / "two.csv").write_text("\ufeffB,A\ny,-1\n")
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        judged = lines.judge_by_header(lines.read_lines(spark, str(tmp_path)), ["a", "b"])
+        judged = lines.judge_by_header(read_lines(spark, str(tmp_path), ","), ["a", "b"])
     expected = [("one file+.csv", str(n), "x") for n in range(300)] + [("two.csv", "-1", "y")]
     assert_rows(lines.readable_lines(judged).select("delivery", "a", "b"), expected)
     assert_rows(lines.faulty_lines(judged).select("reason"), [("repeated_header",), ("bad_quoting",)])
@@ -150,3 +154,22 @@ def test_json_members_become_rows(spark):
         members_to_rows(documents, "body", ["args", "headers"], ["origin", "url"]),
         [(0, "A", None, "1", "o", "u"), (0, "B", "9", "2", "o", "u"), (1, "n", '{"deep":[1,true]}', None, None, None)],
     )
+
+
+def test_json_keeps_numbers_as_spelled_and_only_the_last_of_repeated_members(spark):
+    bodies = [
+        '{"args":{"a":1},"args":5,"headers":{"h":"1"}}',
+        '{"args":{"big":12345678901234567890.123456789,"huge":1e999,"in":[-0.10, {"x 1": "2"}]}}',
+        '{"args":"{\\"a\\":1}","headers":{"q":"say \\"7\\" \\u00e9\\\\"},"url":"u","url":{"no":"string"}}',
+    ]
+    documents = local_frame(spark, enumerate(bodies), "id int, body string")
+    assert_rows(
+        members_to_rows(documents, "body", ["args", "headers"], ["url"]),
+        [
+            (0, "h", None, "1", None),
+            (1, "big", "12345678901234567890.123456789", None, None),
+            (1, "huge", "1e999", None, None),
+            (1, "in", '[-0.10,{"x 1":"2"}]', None, None),
+            (2, "q", None, 'say "7" é\\', None),
+        ],
+    )

@@ -8,37 +8,38 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.errors import root_cause
+from tripline.operators.declarations import parse_checks
 from tripline.operators.frames import collect_few
 from tripline.operators.rules import run_rules
 from tripline.plans import ingest, monitoring
 from tripline.plans.bronze import compact_bronze
-from tripline.plans.build import build_models, check_models
+from tripline.plans.build import Suites, build_models, check_models
+from tripline.plans.drops import DropLake
 from tripline.plans.file_copy import publish_copies
 from tripline.plans.lake import Lake
-from tripline.plans.models import TRIP_COLUMNS
 from tripline.plans.reissues import replace_months
 from tripline.plans.repair import reconcile_layers, undo_repeated_loads
 from tripline.plans.reports import REPORTS, store_reports
 from tripline.queries.catalog import named_queries
 from tripline.session import start_session
 from tripline.sources.landing import Landing
-from tripline.sources.lines import read_lines
 from tripline.sources.months import FILE_PREFIX, Month
-from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import TripInbox
+from tripline.sources.text_files import read_lines
+from tripline.storage.warehouse import ReplaceFailed, Warehouse
 from tripline.streaming.file_copy import ArrivalCopy
-from tripline.streaming.inbox import INBOX_JOBS, start_inbox_jobs
+from tripline.streaming.inbox import INBOX_JOBS, TripInbox, start_inbox_jobs
 from tripline.streaming.ingest import StreamingIngest
 from tripline.streaming.monitoring import FreshnessWatch
 
 Report = Iterable[Mapping[str, object]]
-_FAILING_STATUSES = {"failed", "missing", "fail", "error", "invalid", "mismatch"}
+_FAILING_STATUSES = {"failed", "missing", "kept", "refused", "fail", "error", "invalid", "mismatch"}
 
 
 def _rows(frame: DataFrame) -> Report:
@@ -57,8 +58,11 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     return Landing(spark, options.landing, options.prefix, multi_line=not options.single_line)
 
 
-def _inbox(spark: SparkSession, options: argparse.Namespace) -> TripInbox:
-    return TripInbox(spark, options.inbox, options.header.split(","), multi_line=not options.single_line)
+def _declared_checks(path: str) -> Suites:
+    try:
+        return parse_checks(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _outcome(job: str, query: StreamingQuery) -> Mapping[str, object]:
@@ -78,21 +82,31 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest an inclusive range of months, resuming where an earlier run stopped."""
     lake, landing = _lake(spark, options), _landing(spark, options)
-    return map(asdict, ingest.backfill(lake, landing, options.first, options.last, not options.lenient, options.reload))
+    strict, step = not options.lenient, options.months_per_step
+    return map(asdict, ingest.backfill(lake, landing, options.first, options.last, strict, options.reload, step))
+
+
+def _drops(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Ingest the new CSV files below a folder, whatever their columns, setting unreadable lines aside."""
+    lake = DropLake(_lake(spark, options).warehouse)
+    lake.ingest(read_lines(spark, options.files, ",", multi_line=not options.single_line))
+    return _rows(lake.report().orderBy("file_name"))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
-    """Stream the month files that have arrived since the last run into raw Parquet and bronze."""
-    job = StreamingIngest(_lake(spark, options).warehouse)
-    for query in job.start(_inbox(spark, options)):
-        query.awaitTermination()
-    return _rows(job.read().groupBy("load_month").count().orderBy("load_month"))
+    """Ingest the month files that have arrived since the last run, and show every month's last outcome."""
+    lake = _lake(spark, options)
+    StreamingIngest(lake, _landing(spark, options), not options.lenient).start().awaitTermination()
+    return _rows(ingest.latest_loads(lake).select("load_month", "status", "rows_added", "reason").orderBy("load_month"))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Bring streamed totals, checks and alerts up to date with the month files that have arrived."""
     warehouse = _lake(spark, options).warehouse
-    queries = start_inbox_jobs(warehouse, _inbox(spark, options), options.jobs or INBOX_JOBS)
+    inbox = TripInbox(warehouse, _landing(spark, options))
+    if (parsed := _outcome("parsing", inbox.start()))["status"] == "failed":
+        return [parsed]
+    queries = start_inbox_jobs(inbox, options.jobs or INBOX_JOBS)
     report = [_outcome(job, query) for job, query in queries.items()]
     if "freshness" in queries:
         alerts = FreshnessWatch(warehouse).check(options.as_of or datetime.now())
@@ -107,7 +121,8 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Rebuild staging and the mart, checking each layer."""
-    result = build_models(_lake(spark, options), _source(spark, options), gate=not options.report_only)
+    lake, source = _lake(spark, options), _source(spark, options)
+    result = build_models(lake, source, not options.report_only, options.checks, not options.only_declared)
     return [
         {**asdict(layer), "status": "reported" if options.report_only and layer.status == "failed" else layer.status}
         for layer in result.layers
@@ -115,9 +130,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> Report:
-    """Run the declared checks, or those of a rule table, storing nothing."""
+    """Run the checks of the build, or those of a rule table, storing no table."""
     raw = _source(spark, options)
-    return _rows(run_rules(raw, spark.read.parquet(options.rules)) if options.rules else check_models(raw))
+    return _rows(run_rules(raw, spark.read.parquet(options.rules)) if options.rules else check_models(raw, options.checks))
 
 
 def _freshness(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -188,24 +203,28 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--namespace", default="trips", help="catalog namespace of the tables")
     lake.set_defaults(types=[])
     csv_files = argparse.ArgumentParser(add_help=False, parents=[lake])
-    csv_files.add_argument("--single-line", action="store_true", help="no field spans lines, so files can be split")
-    landing = argparse.ArgumentParser(add_help=False, parents=[csv_files])
-    landing.add_argument("--landing", required=True, help="folder with the monthly CSV files")
-    landing.add_argument("--prefix", default=FILE_PREFIX, help="what file names have before the month")
-    landing.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
-    landing.add_argument(
+    csv_files.add_argument("--single-line", action="store_true", help="no field spans lines")
+    month_files = argparse.ArgumentParser(add_help=False, parents=[csv_files])
+    month_files.add_argument("--prefix", default=FILE_PREFIX, help="what file names have before the month")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
+    loading.add_argument(
         "--type",
         nargs=2,
         action="append",
+        default=[],
         dest="types",
         metavar=("COLUMN", "TYPE"),
         help="store a further column as bigint or double; may be repeated",
     )
-    inbox = argparse.ArgumentParser(add_help=False, parents=[csv_files])
-    inbox.add_argument("inbox", help="folder in which the monthly CSV files arrive")
-    inbox.add_argument("--header", default=",".join(TRIP_COLUMNS), help="the files' header; by default %(default)s")
+    landing = argparse.ArgumentParser(add_help=False, parents=[month_files, loading])
+    landing.add_argument("--landing", required=True, help="folder with the monthly CSV files")
+    inbox = argparse.ArgumentParser(add_help=False, parents=[month_files])
+    inbox.add_argument("landing", metavar="inbox", help="folder in which the monthly CSV files arrive")
     source = argparse.ArgumentParser(add_help=False, parents=[lake])
     source.add_argument("--source", help="schema.table to read instead of the warehouse's raw table")
+    checked = argparse.ArgumentParser(add_help=False, parents=[source])
+    checked.add_argument("--checks", type=_declared_checks, help="TOML file of further checks on src, staging or mart")
 
     parser = argparse.ArgumentParser(prog="tripline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -222,13 +241,17 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=Month.parse, help="yyyy-MM")
     months.add_argument("last", type=Month.parse, help="yyyy-MM")
     months.add_argument("--reload", action="store_true", help="also load months that are up to date")
-    command(_follow, inbox)
+    months.add_argument("--months-per-step", type=int, default=1, help="how many months are finished together")
+    command(_drops, csv_files).add_argument("files", help="folder below which the files lie")
+    command(_follow, inbox, loading)
     watch = command(_watch, inbox)
     watch.add_argument("--job", action="append", dest="jobs", choices=INBOX_JOBS, help="by default all")
     watch.add_argument("--as-of", type=datetime.fromisoformat, help="the moment that alerts are for; by default now")
     command(_replay, lake)
-    command(_build, source).add_argument("--report-only", action="store_true", help="failed checks block nothing")
-    command(_check, source).add_argument("--rules", help="Parquet rule table")
+    build = command(_build, checked)
+    build.add_argument("--report-only", action="store_true", help="failed checks block nothing")
+    build.add_argument("--only-declared", action="store_true", help="leave out the built-in checks")
+    command(_check, checked).add_argument("--rules", help="Parquet rule table")
     command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
     command(_report, source).add_argument(
         "--name", action="append", dest="reports", choices=REPORTS, metavar="NAME", help="by default all: %(choices)s"
@@ -252,7 +275,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
-    report = list(options.run(start_session(), options))
+    try:
+        report = list(options.run(start_session(), options))
+    except ReplaceFailed as failure:
+        report = [{"table": failure.table, "status": "failed", "reason": str(failure)}]
     for line in report:
         print(json.dumps(line, default=str))
     return int(any(line.get("status") in _FAILING_STATUSES for line in report))

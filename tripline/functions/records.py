@@ -20,6 +20,18 @@ def _regex_for(separator: str) -> str:
     return "\\" + separator
 
 
+def _field_regex(gap: str) -> str:
+    # Possessive loops keep Java's matcher from recursing once per character of a long field.
+    return rf'"(?:[^"]++|"")*+"|[^"{gap}]*+'
+
+
+def is_record_sql(text: str, separator: str = ",") -> str:
+    """SQL for whether the SQL expression ``text`` is one well-formed record."""
+    gap = _regex_for(separator)
+    field = _field_regex(gap)
+    return f"({text}) RLIKE {literal(rf'^(?:{field})(?:{gap}(?:{field}))*+\z')}"
+
+
 def split_record(column: str, separator: str = ",") -> Column:
     """The unquoted fields of one record, or null if its quoting is broken.
 
@@ -27,16 +39,14 @@ def split_record(column: str, separator: str = ",") -> Column:
     closing quote. Lines without any quote, the great majority, skip the pattern matching.
     """
     line, gap = identifier(column), _regex_for(separator)
-    # Possessive loops keep Java's matcher from recursing once per character of a long field.
-    field = rf'"(?:[^"]++|"")*+"|[^"{gap}]*+'
-    record = literal(rf"^(?:{field})(?:{gap}(?:{field}))*+\z")
+    field = _field_regex(gap)
     pieces = f"regexp_extract_all({line} || {literal(separator)}, {literal(f'({field}){gap}')}, 1)"
     unquoted = """IF(
         startswith(piece, '"'), replace(substr(piece, 2, length(piece) - 2), '""', '"'), piece
     )"""
     return F.expr(f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, {literal(gap)})
-        WHEN {line} RLIKE {record} THEN transform({pieces}, piece -> {unquoted})
+        WHEN {is_record_sql(line, separator)} THEN transform({pieces}, piece -> {unquoted})
     END""")
 
 

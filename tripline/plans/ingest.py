@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tripline.errors import root_cause
 from tripline.functions.numbers import is_unfit_integer, to_plain_integer
 from tripline.functions.sql_text import is_among
-from tripline.operators.frames import collect_few, distinct_values, local_frame, union_all
+from tripline.operators.frames import collect_few, distinct_values, local_frame
 from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, STRICT_COLUMNS, bronze_rows, raw_rows
 from tripline.sources.landing import Landing
 from tripline.sources.months import Month, month_files_only, month_range
+from tripline.storage import files
 from tripline.storage.warehouse import SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
@@ -40,8 +41,9 @@ _LANDED = "landed"
 
 @dataclass(frozen=True)
 class MonthLoad:
-    """What became of one month: ``loaded``, ``failed`` for a ``reason``, or ``missing``.
+    """What became of one month: ``loaded``, ``failed`` for a ``reason``, ``missing`` or ``kept``.
 
+    A month is kept if it has no rows now, but had in an earlier delivery.
     ``rows_added`` went to each of bronze and the raw table. ``delivery`` identifies the input.
     """
 
@@ -60,28 +62,34 @@ def _loads_frame(lake: Lake, loads: Iterable[MonthLoad]) -> DataFrame:
     return local_frame(lake.spark, map(astuple, loads), _LOAD_SCHEMA)
 
 
-def _land(lake: Lake, landing: Landing, header: Sequence[str], months: Sequence[Month]) -> list[MonthLoad]:
+def _land(lake: Lake, landing: Landing, months: Sequence[Month]) -> list[MonthLoad]:
     """Write months that share a header to raw Parquet in one job, counting their rows on the way."""
-    counts = {month: Observation() for month in months}
+    observed = Observation()
+    counts = (F.count_if(F.col("load_month") == month.label).alias(month.label) for month in months)
     try:
-        lake.raw_files.write(
-            union_all(landing.read(month, header).observe(counts[month], F.expr("count(*) AS n")) for month in months)
-        )
+        lake.raw_files.write(landing.read(*months).observe(observed, *counts))
     except (PySparkException, Py4JJavaError) as error:
         if len(months) == 1:
             logger.exception("could not read %s", landing.path(months[0]))
             return [MonthLoad(months[0].label, "failed", reason=root_cause(error))]
         # One unreadable file must not hold back the others, so find it by landing them singly.
-        return [load for month in months for load in _land(lake, landing, header, [month])]
+        return [load for month in months for load in _land(lake, landing, [month])]
 
     return [
         MonthLoad(month.label, _LANDED, rows_read, raw_location=lake.raw_files.path(month))
-        if (rows_read := counts[month].get["n"])
-        else MonthLoad(month.label, "missing")
+        if (rows_read := observed.get[month.label])
+        else _undelivered(lake, month)
         for month in months
     ]
 
 
+def _undelivered(lake: Lake, month: Month) -> MonthLoad:
+    """The outcome of a month without a file or without rows, which never costs what is stored for it."""
+    if files.holds_data(lake.spark, lake.raw_files.path(month)):
+        return MonthLoad(month.label, "kept", reason="no rows were delivered, so the earlier load stays")
+    return MonthLoad(month.label, "missing")
+
+
 def _unfit_numbers(cells: DataFrame) -> dict[str, str]:
     """The months that have fractional or oversized numbers in a strict column, each with the reason."""
     # These columns hold few different texts, so each combination is parsed once, not each row.
@@ -104,7 +112,7 @@ def _refusals(lake: Lake, cells: DataFrame, labels: Sequence[str], strict: bool)
         return dict.fromkeys(labels, f"no column {', '.join(lacking)}")
     try:
         for table, rows in _table_rows(lake, cells).items():
-            table.check_schema(rows.schema)
+            table.check_types(rows.schema)
     except SchemaMismatch as mismatch:
         return dict.fromkeys(labels, str(mismatch))
     return _unfit_numbers(cells) if strict else {}
@@ -125,7 +133,7 @@ def _load_tables(lake: Lake, landed: Sequence[MonthLoad], strict: bool) -> list[
         expected = sum(load.rows_read for load in fit)
         fit_cells = cells.where(is_among("load_month", (load.load_month for load in fit)))
         for table, rows in _table_rows(lake, fit_cells).items():
-            if (written := table.replace_partitions(rows, shuffle=False)) != expected:
+            if (written := table.replace_partitions(table.widen_for(rows), shuffle=False)) != expected:
                 raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
 
     locations = {"bronze_location": lake.bronze.location, "raw_table_location": lake.raw_table.location}
@@ -144,9 +152,9 @@ def _ingest(lake: Lake, landing: Landing, months: Sequence[Month], strict: bool,
     for month in months:
         by_header.setdefault(landing.header(month), []).append(month)
 
-    loads = [MonthLoad(month.label, "missing") for month in by_header.pop(None, [])]
-    for header, alike in by_header.items():
-        outcomes = _land(lake, landing, header, alike)
+    loads = [_undelivered(lake, month) for month in by_header.pop(None, [])]
+    for alike in by_header.values():
+        outcomes = _land(lake, landing, alike)
         loads += [load for load in outcomes if load.status != _LANDED]
         if landed := [load for load in outcomes if load.status == _LANDED]:
             loads += _load_tables(lake, landed, strict)
@@ -172,7 +180,8 @@ def ingest_months(
 ) -> list[MonthLoad]:
     """Ingest months, several to a Spark job, and return their outcomes in month order.
 
-    A month fails if its file is unreadable, lacks a modelled column or does not match the tables,
+    A new column widens the raw table, and one that a month lacks is null there. A month fails if a
+    line is unreadable, a modelled column is absent or a column has another type than in the tables,
     or, with ``strict``, if a vendor or passenger count is fractional or too large. It then adds
     nothing to bronze or the raw table and does not stop the others. ``skip_loaded`` leaves months
     alone that the log shows as loaded from the very delivery that is there now. Progress is logged
@@ -201,13 +210,20 @@ def ingest_month(lake: Lake, landing: Landing, year: int | str, month: int | str
 
 
 def backfill(
-    lake: Lake, landing: Landing, first: Month, last: Month, strict: bool = True, reload: bool = False
+    lake: Lake,
+    landing: Landing,
+    first: Month,
+    last: Month,
+    strict: bool = True,
+    reload: bool = False,
+    months_per_step: int = 12,
 ) -> list[MonthLoad]:
     """Load an inclusive range of months, resuming where an earlier run stopped.
 
     Months that are already loaded from their current file are left alone unless ``reload`` is set.
+    Months count as finished when their step ends, so a stop costs at most ``months_per_step`` of them.
     """
-    return ingest_months(lake, landing, month_range(first, last), strict, skip_loaded=not reload)
+    return ingest_months(lake, landing, month_range(first, last), strict, not reload, months_per_step)
 
 
 def load_report(lake: Lake) -> DataFrame:
@@ -244,7 +260,7 @@ def run_requests(lake: Lake, landing: Landing, requests: DataFrame) -> DataFrame
     wanted = distinct_values(validated.join(delivered, "load_month", "left_semi"), "load_month")
     loads = _loads_frame(lake, ingest_months(lake, landing, map(Month.parse, wanted)))
 
-    stored = lake.read_bronze().groupBy("load_month").agg(F.expr("count(*) AS rows_stored"))
+    stored = lake.read_bronze().where(is_among("load_month", wanted)).groupBy("load_month").agg(F.expr("count(*) AS rows_stored"))
     outcomes = loads.where("status != 'missing'").join(stored, "load_month", "left")
     return validated.join(outcomes, "load_month", "left").selectExpr(
         "request_id",
@@ -267,11 +283,17 @@ def land_feed(lake: Lake, feed: DataFrame) -> list[Month]:
 def append_raw_month(lake: Lake, month: Month) -> int:
     """Append one month of raw Parquet to the raw table. Appending it again doubles its rows."""
     rows = raw_rows(lake.raw_files.read_month(month), types=lake.column_types)
-    return lake.raw_table.append(rows, shuffle=False)
+    lake.raw_table.check_types(rows.schema)
+    return lake.raw_table.append(lake.raw_table.widen_for(rows), shuffle=False)
 
 
 def replay_bronze(lake: Lake) -> int:
-    """Rebuild all of bronze from raw Parquet, without the CSV files. No value fails a month."""
+    """Rebuild all of bronze from raw Parquet, without the CSV files. No value fails a month.
+
+    If there is no raw Parquet but bronze has rows, something is amiss, and bronze is left as it is.
+    """
     months = lake.raw_files.months()
+    if not months and not lake.read_bronze().isEmpty():
+        raise FileNotFoundError(f"{lake.raw_files.location} holds no month to rebuild bronze from")
     rows = bronze_rows(lake.raw_files.read_months(months)) if months else lake.read_bronze().limit(0)
     return lake.bronze.replace(rows, shuffle=False)

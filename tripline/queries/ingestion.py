@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators.frames import local_frame
 from tripline.operators.profiling import detect_types
+from tripline.plans.drops import DropLake
 from tripline.plans.ingest import land_feed, replay_bronze
 from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, TRIP_COLUMNS, bronze_rows
@@ -58,6 +59,31 @@ WHERE reason IS NOT NULL
 """
 
 
+def ingest_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files with changing columns and faulty lines, and report what became of each file's lines."""
+    lake = DropLake(Warehouse.scratch(spark))
+    lake.ingest(read_dataset(spark, data_dir, "trip_lines"))
+    return lake.report()
+
+
+INGEST_DRIFTING_FILES_SQL = f"""
+WITH files AS (
+    SELECT *, coalesce(list_has_all(names, {list(MODEL_NAMES)}), FALSE) AS loaded
+    FROM (SELECT *, {duck.fields_of("lower(header)", ",")} AS names FROM {_TRIP_HEADERS_SQL})),
+firsts AS (
+    SELECT name, arg_min(file_name, header_id) AS file_name, arg_min(list_position(names, name), header_id) AS place
+    FROM (SELECT *, unnest(names) AS name FROM files WHERE loaded) GROUP BY name),
+stored AS (
+    SELECT file_name, count(*) AS n, count(*) FILTER (fields[list_position(names, 'meter_note')] NOT IN ('', 'NA')) AS notes
+    FROM {_TRIP_RECORDS_SQL} SEMI JOIN (FROM files WHERE loaded) USING (file_name)
+    WHERE line NOT IN ('', header) AND len(fields) <= len(names) GROUP BY file_name)
+SELECT file_name, IF(loaded, 'loaded', 'refused') AS status, line_count - coalesce(n, 0) AS set_aside,
+    coalesce(n, 0) AS bronze_rows, coalesce(n, 0) AS raw_table_rows, new_columns, coalesce(notes, 0) AS notes
+FROM files LEFT JOIN stored USING (file_name)
+LEFT JOIN (SELECT file_name, string_agg(name, ',' ORDER BY place) AS new_columns FROM firsts GROUP BY 1) USING (file_name)
+"""
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every file's header with the first file's, and say whether bronze can be built from it."""
     return lines.header_drift(read_dataset(spark, data_dir, "trip_lines"), required=list(MODEL_NAMES))

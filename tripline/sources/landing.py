@@ -4,52 +4,47 @@ from __future__ import annotations
 
 import csv
 import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.functions.records import count_fields_sql
+from tripline.functions.records import split_record
 from tripline.functions.sql_text import identifier, literal
-from tripline.sources.large_csv import read_large_csv
-from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month
+from tripline.operators.frames import keep_where
+from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month, label_sql
+from tripline.sources.text_files import read_lines
 from tripline.storage import files
-from tripline.storage.delimited import read_options, text_schema
 
 _BYTE_ORDER_MARK = "\ufeff"
-_MALFORMED = "_malformed_line"
 
 
 @dataclass(frozen=True)
 class Landing:
     """Monthly CSV files with headers. A month is one file, or a folder of parts under that name.
 
-    Each file is read by one task, unless one of the month's is larger than ``whole_file_bytes``.
-    Then they are cut into blocks, which takes a shuffle unless ``multi_line`` is off to promise that
-    no quoted field holds a line break.
+    Turn ``multi_line`` off to promise that no quoted field holds a line break.
     """
 
     spark: SparkSession
     location: str
     prefix: str = FILE_PREFIX
     multi_line: bool = True
-    whole_file_bytes: int = 1024**3
 
     def path(self, month: Month) -> str:
         """Where the month's file is expected."""
         return f"{self.location.rstrip('/')}/{month.file_name(self.prefix)}"
 
+    def month_of(self, name: str) -> Month | None:
+        """The month that is delivered under a name, or None for any other name."""
+        try:
+            month = Month.parse(name.removeprefix(self.prefix).removesuffix(FILE_SUFFIX))
+        except ValueError:
+            return None
+        return month if month.file_name(self.prefix) == name else None
+
     def months(self) -> list[Month]:
         """The months that have been delivered; files with other names are ignored."""
-        found = []
-        for name in files.child_names(self.spark, self.location):
-            try:
-                month = Month.parse(name.removeprefix(self.prefix).removesuffix(FILE_SUFFIX))
-            except ValueError:
-                continue
-            if month.file_name(self.prefix) == name:
-                found.append(month)
-        return sorted(found)
+        return sorted(filter(None, map(self.month_of, files.child_names(self.spark, self.location))))
 
     def header(self, month: Month) -> tuple[str, ...] | None:
         """The month's column names, or None if it has no file or only an empty one."""
@@ -65,23 +60,26 @@ class Landing:
         listing = "\n".join(f"{part.path.rpartition('/')[2]} {part.bytes} {part.modified_at}" for part in parts)
         return hashlib.sha256(listing.encode()).hexdigest()[:32] if parts else None
 
-    def read(self, month: Month, columns: Sequence[str] | None = None) -> DataFrame:
-        """Every column of the month as untouched text, and ``load_month``.
+    def read(self, *months: Month) -> DataFrame:
+        """Every column of months that share a header as untouched text, and ``load_month``.
 
-        A short line is padded with nulls. A line with too many fields fails the read, where Spark
-        on its own would drop the surplus without a word.
+        Empty fields are null, a short record is padded with nulls and an empty line is skipped. Broken
+        quoting, a surplus field or another header fails the read, so that no line is lost unnoticed.
         """
-        path, columns = self.path(month), columns or self.header(month)
+        columns = self.header(months[0])
         if not columns:
-            raise FileNotFoundError(path)
-        sizes = (part.bytes for part in files.data_files(self.spark, path))
-        too_large = self.multi_line and any(size > self.whole_file_bytes for size in sizes)
-        rows = read_large_csv(self.spark, path, columns) if too_large else self._read_with_spark(path, columns)
-        return rows.selectExpr(*map(identifier, columns), f"{literal(month.label)} AS load_month")
-
-    def _read_with_spark(self, path: str, columns: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.options(**read_options(",", self.multi_line), columnNameOfCorruptRecord=_MALFORMED)
-        is_too_long = f"{_MALFORMED} IS NOT NULL AND {count_fields_sql(_MALFORMED)} > {len(columns)}"
-        complaint = f"concat_ws(' ', 'too many fields in a line that starts with', {identifier(columns[0])})"
-        rows = reader.csv(path, schema=text_schema([*columns, _MALFORMED]))
-        return rows.where(f"IF({is_too_long}, raise_error({complaint}), TRUE)")
+            raise FileNotFoundError(self.path(months[0]))
+        paths = [self.path(month) for month in months]
+        lines = read_lines(self.spark, self.location, ",", multi_line=self.multi_line, paths=paths)
+        header = ", ".join(f"lower({literal(name)})" for name in columns)
+        place = "' in line ' || (line_id + 1) || ' of ' || file_name || ': ' || left(line, 200)"
+        is_data = f"""CASE
+            WHEN fields IS NULL THEN raise_error('broken quoting' || {place})
+            WHEN array_size(fields) > {len(columns)} THEN raise_error('too many fields' || {place})
+            WHEN line_id > 0 THEN line != ''
+            WHEN transform(fields, name -> lower(name)) = array({header}) THEN FALSE
+            ELSE raise_error('header does not conform to the first one' || {place})
+        END"""
+        cells = (f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(columns))
+        rows = keep_where(lines.withColumn("fields", split_record("line")), is_data)
+        return rows.selectExpr(*cells, f"{label_sql('delivery')} AS load_month")

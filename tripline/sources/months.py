@@ -68,7 +68,8 @@ def _is_month_file_sql(column: str, prefix: str, anywhere: bool = False) -> str:
     return f"{identifier(column)} RLIKE {literal(pattern)}"
 
 
-def _label_sql(column: str) -> str:
+def label_sql(column: str) -> str:
+    """SQL for the ``yyyy-MM`` at the end of a name that is known to be a month file's."""
     return f"substr({identifier(column)}, {-len('yyyy-MM' + FILE_SUFFIX)}, {len('yyyy-MM')})"
 
 
@@ -77,10 +78,10 @@ def month_of_file(column: str, prefix: str = FILE_PREFIX, anywhere: bool = False
 
     With ``anywhere``, the name only has to end like a month file's, so folders may precede it.
     """
-    return F.expr(f"IF({_is_month_file_sql(column, prefix, anywhere)}, {_label_sql(column)}, NULL)")
+    return F.expr(f"IF({_is_month_file_sql(column, prefix, anywhere)}, {label_sql(column)}, NULL)")
 
 
 def month_files_only(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is exactly a month file's, with their ``load_month``."""
     named_well = rows.where(_is_month_file_sql("file_name", FILE_PREFIX))
-    return named_well.withColumn("load_month", F.expr(_label_sql("file_name")))
+    return named_well.withColumn("load_month", F.expr(label_sql("file_name")))

@@ -6,54 +6,40 @@ a rename, and under a new name: Spark takes each path once and ignores later cha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.plans.models import TRIP_COLUMNS
 from tripline.session import using_settings
 from tripline.sources.deliveries import delivery_name
-from tripline.sources.lines import text_columns
-from tripline.storage.delimited import read_options, text_schema
+from tripline.sources.text_files import text_columns
 from tripline.storage.warehouse import Warehouse
 
 # Keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "10 minutes"}.
 Trigger = Mapping[str, Any]
 # Take what has arrived and stop, for jobs that a scheduler starts again and again.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
+# A backlog is worked off in batches of about this size, each of which is committed on its own.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(1 << 40)}
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The running totals kept here have few keys, and each state partition costs files in every batch.
 _STATE_PARTITIONS = 4
 
 
-@dataclass(frozen=True)
-class TripInbox:
-    """A folder in which CSV trip files arrive, all with the header ``columns`` in any case.
-
-    Each file or part is read by one task. Turn ``multi_line`` off to promise that no quoted field
-    holds a line break, which lets Spark split large files.
-    """
-
-    spark: SparkSession
-    location: str
-    columns: Sequence[str] = tuple(TRIP_COLUMNS)
-    multi_line: bool = True
-
-    def stream(self) -> DataFrame:
-        """The files as a stream of text cells with ``file_name``. Another header stops the stream."""
-        reader = self.spark.readStream.schema(text_schema(self.columns)).options(**read_options(",", self.multi_line))
-        cells = reader.csv(self.location, recursiveFileLookup=True)
-        return cells.select(delivery_name(self.spark, self.location).alias("file_name"), "*")
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream with the name of the ``delivery`` of each new file. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**BATCH_LIMIT)
+    return reader.load(inbox, recursiveFileLookup=True).select(delivery_name(spark, inbox).alias("delivery"))
 
 
 def arriving_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
-    """Text files as a stream of lines, each with the name of its ``delivery``."""
-    text = spark.readStream.schema("value string").text(inbox, lineSep=line_end, recursiveFileLookup=True)
-    return text.select(*text_columns(spark, inbox))
+    """Text files as a stream whose batches ``to_lines`` turns into tables of lines."""
+    reader = spark.readStream.schema("value string").options(**BATCH_LIMIT)
+    return reader.text(inbox, lineSep=line_end or "\n", recursiveFileLookup=True).select(*text_columns(spark, inbox))
 
 
 def start_job(

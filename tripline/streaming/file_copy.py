@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.plans.file_copy import ACCOUNT_COLUMNS, publish_copies, read_copies
-from tripline.sources.lines import number_lines
+from tripline.plans.file_copy import ACCOUNT_COLUMNS, SEPARATOR, publish_copies, read_copies
+from tripline.sources.text_files import to_lines
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_lines, start_job
 
@@ -16,24 +16,25 @@ from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_lines,
 class ArrivalCopy:
     """Copies the rows of each published file onward once, as semicolon-separated files.
 
-    The inbox may be a producer's output folder. Files are read as lines, so that a misquoted line
-    is set aside instead of swallowing the lines after it.
+    The inbox may be a producer's output folder. Quoted fields may hold line breaks, and a misquoted
+    line is set aside without the lines after it. State a ``line_end`` if records have one of their own.
     """
 
-    def __init__(self, warehouse: Warehouse, columns: Sequence[str] = ACCOUNT_COLUMNS):
+    def __init__(self, warehouse: Warehouse, columns: Sequence[str] = ACCOUNT_COLUMNS, line_end: str | None = None):
         self.warehouse = warehouse
         self.columns = columns
+        self.line_end = line_end
         self.copies = warehouse.path("arrival_copies")
         self.set_aside = warehouse.path("arrival_copies_set_aside")
 
-    def start(self, inbox: str, line_end: str | None = None, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    def start(self, inbox: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Copy the files that no earlier run has taken."""
-        lines = arriving_lines(self.warehouse.spark, inbox, line_end)
+        lines = arriving_lines(self.warehouse.spark, inbox, self.line_end)
         return start_job(lines, self.warehouse, "arrival_copy", self.store_batch, trigger)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's copies. Each part of a delivery has a header of its own."""
-        lines = number_lines(batch)
+        lines = to_lines(batch, SEPARATOR, self.line_end)
         folder = f"batch_id={batch_id}"
         publish_copies(lines, f"{self.copies}/{folder}", f"{self.set_aside}/{folder}", self.columns, "delivery")
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.sources.months import month_files_only
+from tripline.plans.models import TRIP_COLUMNS
+from tripline.sources.landing import Landing
+from tripline.sources.lines import UNREADABLE, faulty_lines, judge_by_header, readable_lines
+from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, label_sql, month_of_file
+from tripline.sources.text_files import to_lines
+from tripline.storage import files
+from tripline.storage.delimited import text_schema
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, TripInbox
+from tripline.streaming.arrivals import AVAILABLE_NOW, BATCH_LIMIT, Trigger, arriving_lines, start_job, with_batch_id
 from tripline.streaming.dedup import FirstArrivals
 from tripline.streaming.monitoring import FileCheckLog, FreshnessWatch
 from tripline.streaming.totals import HourlyTrips, StreamingMart
@@ -22,13 +31,49 @@ INBOX_JOBS = {
 }
 
 
+class TripInbox:
+    """Parses the month files that arrive in a landing folder once, for any number of jobs to follow.
+
+    Fields are bound by each file's own header. A line that cannot be read is set aside with its reason.
+    """
+
+    def __init__(self, warehouse: Warehouse, landing: Landing):
+        self.warehouse = warehouse
+        self.landing = landing
+        self.parsed = warehouse.path("arrived_trips")
+        self.set_aside = warehouse.table("arrived_lines_set_aside", partition_by=["batch_id"])
+
+    def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+        """Parse the month files that no earlier run has taken. Other files are never opened."""
+        text = arriving_lines(self.landing.spark, self.landing.location)
+        months = text.where(month_of_file("delivery", self.landing.prefix).isNotNull())
+        return start_job(months, self.warehouse, "arrived_trips", self.store_batch, trigger)
+
+    def store_batch(self, text: DataFrame, batch_id: int) -> None:
+        """Publish a batch's rows in one step, and only once, as the jobs take every new file for new rows."""
+        spark, published = self.warehouse.spark, f"{self.parsed}/{batch_id}"
+        if files.exists(spark, published):
+            return
+        judged = judge_by_header(to_lines(text, ",", multi_line=self.landing.multi_line), TRIP_COLUMNS)
+        self.set_aside.replace_partitions(with_batch_id(faulty_lines(judged, UNREADABLE), batch_id), shuffle=False)
+        usual_name = F.concat(F.lit(FILE_PREFIX), F.expr(label_sql("delivery")), F.lit(FILE_SUFFIX))
+        attempt = self.warehouse.path(f"_writing/arrived_trips-{uuid.uuid4().hex}")
+        readable_lines(judged).select(usual_name.alias("file_name"), *TRIP_COLUMNS).write.parquet(attempt)
+        files.rename(spark, attempt, published)
+
+    def stream(self) -> DataFrame:
+        """The parsed rows as a stream of text cells, with the ``file_name`` that their month usually has."""
+        file_system, folder = files.resolve(self.warehouse.spark, self.parsed)
+        file_system.mkdirs(folder)
+        reader = self.warehouse.spark.readStream.schema(text_schema(["file_name", *TRIP_COLUMNS]))
+        return reader.options(**BATCH_LIMIT).parquet(self.parsed, recursiveFileLookup=True)
+
+
 def start_inbox_jobs(
-    warehouse: Warehouse, inbox: TripInbox, names: Iterable[str] = INBOX_JOBS, trigger: Trigger = AVAILABLE_NOW
+    inbox: TripInbox, names: Iterable[str] = INBOX_JOBS, trigger: Trigger = AVAILABLE_NOW
 ) -> dict[str, StreamingQuery]:
-    """Start the named jobs side by side. Files that are not named like a month's are never opened.
+    """Start the named jobs side by side on what the inbox has parsed, or parses while they run.
 
     Each job keeps its own progress, so one that is added later, or has failed, catches up alone.
     """
-    jobs = {name: INBOX_JOBS[name](warehouse) for name in names}
-    arrivals = month_files_only(inbox.stream()).drop("load_month")
-    return {name: job.start(arrivals, trigger) for name, job in jobs.items()}
+    return {name: INBOX_JOBS[name](inbox.warehouse).start(inbox.stream(), trigger) for name in names}

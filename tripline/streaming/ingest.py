@@ -5,48 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.plans.models import BRONZE_SCHEMA, bronze_rows
-from tripline.sources.months import month_files_only, month_of_file
-from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, TripInbox, arriving_lines, start_job, with_batch_id
+from tripline.operators.frames import distinct_values
+from tripline.plans.ingest import ingest_months
+from tripline.plans.lake import Lake
+from tripline.sources.landing import Landing
+from tripline.sources.text_files import read_lines
+from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_files, start_job
 
 
 class StreamingIngest:
-    """Takes an inbox's month files into raw Parquet and bronze. No value fails a file.
+    """Takes each month file that arrives in a landing folder into the lake, exactly as a backfill would.
 
-    Both layers are partitioned by month and then by batch: the parts of one month may arrive in
-    several batches, and a replayed batch replaces only its own rows.
+    The stream remembers which files it has taken, and its batches go through the ordinary ingestion:
+    the same reader, stated types, layers and log. A month is replaced whenever a part of it arrives,
+    so neither a replayed batch nor a month that a backfill has loaded can double rows.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.raw = warehouse.table("streamed_raw_files", partition_by=["load_month", "batch_id"])
-        self.bronze = warehouse.table("streamed_bronze_trips", partition_by=["load_month", "batch_id"])
-        self.strays = warehouse.table("stray_file_lines", partition_by=["batch_id"])
-
-    def start(self, inbox: TripInbox, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
-        """Start two streams: one for month files, and one that sets wrongly named files aside.
-
-        Strays are kept as plain lines and never parsed, as they may hold anything.
-        """
-        months = month_files_only(inbox.stream()).drop("file_name")
-        lines = arriving_lines(inbox.spark, inbox.location)
-        strays = lines.where(month_of_file("delivery").isNull()).select("delivery", "line")
-        return [
-            start_job(months, self.warehouse, "ingest", self.store_batch, trigger),
-            start_job(strays, self.warehouse, "strays", self.store_strays, trigger),
-        ]
-
-    def store_batch(self, cells: DataFrame, batch_id: int) -> None:
-        """Land a batch, then type it from the landed Parquet so that the CSV is parsed once."""
-        self.raw.replace_partitions(with_batch_id(cells, batch_id), shuffle=False)
-        landed = self.raw.read().where(f"batch_id = {batch_id}")
-        self.bronze.replace_partitions(bronze_rows(landed, keep=["load_month", "batch_id"]), shuffle=False)
-
-    def store_strays(self, lines: DataFrame, batch_id: int) -> None:
-        """Keep the lines of a batch's wrongly named files."""
-        self.strays.replace_partitions(with_batch_id(lines, batch_id), shuffle=False)
-
-    def read(self) -> DataFrame:
-        """Bronze as it stands."""
-        return self.bronze.read(if_absent=BRONZE_SCHEMA).drop("batch_id")
+    def __init__(self, lake: Lake, landing: Landing, strict: bool = True):
+        self.lake = lake
+        self.landing = landing
+        self.strict = strict
+        self.strays = lake.warehouse.table("stray_file_lines", ["delivery"], partition_types={"delivery": "string"})
+
+    def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+        """Take the files that no earlier run has taken."""
+        arrivals = arriving_files(self.lake.spark, self.landing.location)
+        return start_job(arrivals, self.lake.warehouse, "ingest", self.store_batch, trigger)
+
+    def store_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Ingest the batch's months. Wrongly named files may hold anything, and are kept as plain lines."""
+        months = {name: self.landing.month_of(name) for name in distinct_values(arrivals, "delivery")}
+        ingest_months(self.lake, self.landing, filter(None, months.values()), self.strict, skip_loaded=True)
+        location = self.landing.location.rstrip("/")
+        if strays := [f"{location}/{_literal_glob(name)}" for name, month in months.items() if month is None]:
+            lines = read_lines(self.lake.spark, location, multi_line=False, paths=strays)
+            self.strays.replace_partitions(lines.select("line_id", "line", "delivery"), shuffle=False)
+
+
+def _literal_glob(name: str) -> str:
+    """A file name as a pattern that matches only itself."""
+    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in name)

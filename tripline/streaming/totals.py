@@ -79,6 +79,7 @@ class HourlyTrips:
 
     def store_batch(self, judged: DataFrame, batch_id: int) -> None:
         """Set aside the rows that have a ``reason``, and bring the hours of the others up to date."""
+        judged = checkpoint(judged)
         rejected = judged.where("reason IS NOT NULL").drop("pickup")
         self.set_aside.replace_partitions(with_batch_id(rejected, batch_id))
         counts = checkpoint(
