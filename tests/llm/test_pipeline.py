@@ -13,7 +13,7 @@ from tripline.llm.queries import rotating_curriculum
 from tripline.operators.frames import local_frame
 from tripline.session import using_settings
 
-LEAK = prose(77, 20, "bb")
+LEAK = prose(777, 20, "bb")
 
 
 def write_datasets(spark, folder, rows):

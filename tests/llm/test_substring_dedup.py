@@ -21,8 +21,8 @@ def spaced_edits(text, step, first):
 def test_a_near_copy_of_a_paragraph_goes_whole_and_a_distant_one_stays(spark):
     paragraph, opening = prose(1, 200), prose(2, 12)
     near, distant = edited(paragraph, 1, 3), spaced_edits(paragraph, 20, 7)
-    rows = cleaned(spark, [f"{opening}\n{paragraph}", f"{opening}\n{near}\nthe end", f"{distant}\n{opening}", near])
-    assert [row.text for row in rows] == [f"{opening}\n{paragraph}", f"{opening}\nthe end", f"{distant}\n{opening}", ""]
+    rows = cleaned(spark, [paragraph, f"{opening}\n{near}\nthe end", f"{distant}\n{opening}", near])
+    assert [row.text for row in rows] == [paragraph, f"{opening}\nthe end", f"{distant}\n{opening}", ""]
     assert [row.n_removed for row in rows] == [0, 200, 0, 200]
     assert [tuple(span) for span in rows[1].removed] == [(12, 212)]
 

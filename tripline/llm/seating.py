@@ -55,7 +55,7 @@ def _draw_in_the_limit(
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     mean = -pull * np.expm1(discount * low) / discount
     chance = (others / (1 + (1 - discount) * np.expm1(-low)) / mean).clip(1e-6, 1)
-    trials = np.ceil(mean / chance)
+    trials = np.minimum(np.ceil(mean / chance), others)
     return 1 + random.binomial(trials.astype(np.int64), (mean / trials).clip(max=1))
 
 
