@@ -15,17 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import covered, offsets_of, row_sums, to_blobs, to_lists, to_struct
 from tripline.llm.minhash import Banding, jaccard_test, shingle_set, sketch
 from tripline.llm.texts import Words, merge_spans, text_key, text_udf, window_minima
 from tripline.llm.tiles import CHUNK_MEMBERS, connect_similar
-from tripline.operators.frames import checkpoint
-from tripline.operators.joins import lookup_join
+from tripline.operators.frames import checkpoint, distinct_values
+from tripline.operators.joins import hot_keys, lookup_join
 
 _LINE_BREAK = ord("\n")
+_SALTS = 4096
 _CLEANED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
@@ -43,12 +44,22 @@ class Settings:
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The places (``key``, ``at``) of all units but the first with each ``id``, in order of ``doc_id``."""
-    repeated = units.groupBy("id").count().where("count > 1").select("id")
-    place = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, key, at)").alias("place")
-    repeats = checkpoint(lookup_join(units, repeated, ["id"], "left_semi")).select("id", place)
-    firsts = repeats.groupBy("id").agg(F.min("place").alias("first"))
-    return lookup_join(repeats, firsts, ["id"]).where("place != first").select("place.key", "place.at")
+    """The places (``key``, ``at``) of all units but the first with each ``id``, in order of ``doc_id``.
+
+    Units are shuffled once. Those of a frequent id are first spread over many groups, and only each
+    group's first goes on to meet the others. The sample that finds such ids never affects the result.
+    """
+    frequent = hot_keys(units, ["id"])
+    frequent = [] if frequent is None else distinct_values(frequent, "id")
+    salt = F.when(F.col("id").isin(frequent), F.pmod(F.hash("key", "at"), F.lit(_SALTS)) + 1).otherwise(0)
+
+    def is_later(*group: str) -> Column:
+        return F.rank().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("doc_id"), "key", "at")) > 1
+
+    ranked = units.select("id", "doc_id", "key", "at", salt.alias("salt")).withColumn("later", is_later("id", "salt"))
+    ranked = checkpoint(ranked.where("later OR salt > 0"))
+    finalists = ranked.where("NOT later").withColumn("later", is_later("id"))
+    return ranked.unionByName(finalists).where("later").select("key", "at")
 
 
 def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -97,7 +108,7 @@ def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
     picked = text_udf(pick_excerpts, "at array<int>, id array<long>")("text")
     excerpts = checkpoint(docs.select("doc_id", "key", picked.alias("picked")).select("doc_id", "key", "picked.*"))
     later = _later_occurrences(excerpts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id"))))
-    spans = merge_spans(later.selectExpr("key", "at AS start", f"at + {length} AS stop").distinct(), "key")
+    spans = merge_spans(later.selectExpr("key", "at AS start", f"at + {length} AS stop"), "key")
     return spans.groupBy("key").agg(F.expr("collect_list(struct(start, stop)) AS spans"))
 
 
