@@ -64,7 +64,9 @@ def test_reports_are_stored_as_tables(run, spark, lake):
 def test_an_inbox_is_followed_and_watched(run, warehouse, tmp_path):
     deliver(tmp_path, "2024-01", *["1,2024-01-31 12:10:00,,2"] * 2, "9,bad,,1", header=HEADER)
     deliver(tmp_path, "stray", "not,a,trip", header="other,header")
-    assert run("follow", tmp_path) == (0, [{"load_month": "2024-01", "status": "loaded", "rows_added": 3, "reason": None}])
+    assert run("follow", tmp_path) == (
+        0, [{"load_month": "2024-01", "status": "loaded", "rows_added": 3, "reason": None}]
+    )
     caught_up = ["caught_up"] * len(INBOX_JOBS)
     assert statuses(run("watch", tmp_path, "--as-of", "2024-02-03")) == (1, [*caught_up, "warn", "warn", "error"])
 
@@ -90,7 +92,9 @@ def test_files_with_another_header_and_prefix_are_followed_built_and_watched(run
 def test_declared_checks_gate_the_build(run, spark, lake, tmp_path):
     lake.raw_table.replace(raw_frame(spark, [trip(), trip(passengers=5), trip(vendor=2, passengers=9)]))
     declared = tmp_path / "checks.toml"
-    declared.write_text('[staging.small]\nkind = "between"\ncolumn = "passenger_count"\nhigh = 4\nwhere = "vendor_id = 1"')
+    declared.write_text(
+        '[staging.small]\nkind = "between"\ncolumn = "passenger_count"\nhigh = 4\nwhere = "vendor_id = 1"'
+    )
     assert statuses(run("build", "--checks", declared, "--only-declared")) == (1, ["passed", "failed", "skipped"])
     assert_rows(lake.check_results.read(), [("staging", "small", 2, 1, "fail")])
     declared.write_text('[staging.small]\nkind = "between"\nhihg = 4')

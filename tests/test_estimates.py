@@ -192,7 +192,9 @@ def test_planted_faults_rank_above_ordinary_trips(spark):
 def test_every_trip_is_ranked_and_any_number_of_faults_is_found(spark):
     rng = random.Random(9)
     rows = [
-        trip(vendor=1 + (n < 1200), miles=miles, fare=(3 + 4 * miles) * rng.uniform(0.95, 1.05) * (40 if n < 1200 else 1))
+        trip(
+            vendor=1 + (n < 1200), miles=miles, fare=(3 + 4 * miles) * rng.uniform(0.95, 1.05) * (40 if n < 1200 else 1)
+        )
         for n, miles in enumerate(rng.uniform(1, 12) for _ in range(40_000))
     ]
     ranked = sorted(audits.rank_anomalies(raw_frame(spark, rows)).select("rank", "vendor_id", "is_anomalous").collect())

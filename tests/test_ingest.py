@@ -241,7 +241,9 @@ def test_a_replay_that_cannot_read_the_raw_files_leaves_bronze_alone(lake, landi
 def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, warehouse):
     def table(files):
         rows = [(name, line) for name, texts in files.items() for line in texts]
-        return local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "line_id long, file_name string, line string")
+        return local_frame(
+            spark, [(n, *row) for n, row in enumerate(rows)], "line_id long, file_name string, line string"
+        )
 
     first = {"a/tripdata_2025-01.csv": [GOLDEN_HEADER, GOOD_LINE, "", '1,"open', "1"], "b.csv": ["vendorid", "1", "2"]}
     second = {"c/tripdata_2025-01.csv": [f"{GOLDEN_HEADER},Meter_Note,line,", f"{GOOD_LINE},hi,x,y", f"{GOOD_LINE},NA"]}

@@ -246,6 +246,8 @@ def test_a_write_registers_only_its_own_partitions(spark, warehouse, monkeypatch
     table.append(spark.sql("SELECT 0 AS n, 'a' AS name, 0 AS batch"))
     statements, sql = [], spark.sql
     monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or sql(statement))
-    table.replace_partitions(sql("SELECT * FROM VALUES (1, 'a/b=c\\'', 1), (2, NULL, 1), (3, '', 2) AS t(n, name, batch)"))
+    table.replace_partitions(
+        sql("SELECT * FROM VALUES (1, 'a/b=c\\'', 1), (2, NULL, 1), (3, '', 2) AS t(n, name, batch)")
+    )
     assert not any("REPAIR" in statement for statement in statements)
     assert_rows(table.read(), [(0, "a", 0), (1, "a/b=c'", 1), (2, None, 1), (3, None, 2)])

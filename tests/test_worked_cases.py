@@ -38,8 +38,11 @@ def feed(*rows):
 
 
 def test_header_names_lose_quotes_and_case_but_not_spaces(run):
-    lines = [(1, "a", "﻿VendorID,x,y"), (2, "a", "1"), (5, "b", '"Y",vendorid, x,y')]
-    assert_rows(run("csv_header_drift", trip_lines=lines), [("a", None, None, False, False, 1), ("b", "x", " x", True, False, 0)])
+    lines = [(1, "a", "\ufeffVendorID,x,y"), (2, "a", "1"), (5, "b", '"Y",vendorid, x,y')]
+    assert_rows(
+        run("csv_header_drift", trip_lines=lines),
+        [("a", None, None, False, False, 1), ("b", "x", " x", True, False, 0)],
+    )
 
 
 def test_detected_types_widen_across_files(run):
@@ -76,7 +79,9 @@ def test_keys_tell_null_from_empty_and_take_nan_for_nan(run):
 
 
 def test_a_profile_counts_nan_as_null_and_both_zeros_as_one(run):
-    rows = [trip(fare=fare) for fare in (nan, 0.0, -0.0, inf)] + [trip(fare=2.5, meter_note=""), trip(fare=None, meter_note="😀é")]
+    rows = [trip(fare=fare) for fare in (nan, 0.0, -0.0, inf)] + [
+        trip(fare=2.5, meter_note=""), trip(fare=None, meter_note="😀é")
+    ]
     profile = run("column_profile", raw_trips=rows).where("column_name IN ('fare_amount', 'meter_note')")
     assert_rows(profile, [("fare_amount", 6, 2, 3, 0.0, 2.5, None), ("meter_note", 6, 4, 2, None, None, 2)])
 
@@ -99,7 +104,9 @@ def test_rules_include_their_bounds_and_refuse_unsuitable_columns(run):
 
 
 def test_an_id_is_shared_across_loads_and_a_row_may_have_several_faults(run):
-    rows = [trip(), trip(month="2023-02"), trip(pickup="bad", passengers=-1, flag="y"), trip(pickup="2023-01-11", flag=None)]
+    rows = [
+        trip(), trip(month="2023-02"), trip(pickup="bad", passengers=-1, flag="y"), trip(pickup="2023-01-11", flag=None)
+    ]
     assert_rows(
         run("quality_by_load", raw_trips=[*rows, trip(vendor=None)]),
         [
@@ -112,7 +119,9 @@ def test_an_id_is_shared_across_loads_and_a_row_may_have_several_faults(run):
 
 def test_exactly_half_or_one_and_a_half_times_the_baseline_is_normal(run):
     volumes = [2] * 14 + [6] * 14 + [2, 6, 2, 10]
-    rows = [trip(pickup=str(date(2023, 1, 1) + timedelta(day))) for day, trips in enumerate(volumes) for _ in range(trips)]
+    rows = [
+        trip(pickup=str(date(2023, 1, 1) + timedelta(day))) for day, trips in enumerate(volumes) for _ in range(trips)
+    ]
     alerts = run("daily_volume_alerts", raw_trips=rows).where("pickup_date BETWEEN '2023-01-28' AND '2023-02-01'")
     expected = [(6, None, "unknown"), (2, 4.0, "normal"), (6, 4.0, "normal"), (2, 6.0, "low"), (10, 6.0, "high")]
     assert_rows(alerts, [(date(2023, 1, 28) + timedelta(day), *row) for day, row in enumerate(expected)])
@@ -122,14 +131,17 @@ def test_a_cut_value_belongs_to_the_range_above_and_nan_goes_with_null(run):
     fares = {"01": 4.99, "03": 5.0, "04": 9.99, "05": nan, "06": None}
     drift = run("fare_drift", raw_trips=[trip(month=month, fare=fare) for month, fare in fares.items()])
     moved = 2 / 11 * log(2)
-    assert_rows(drift, [("01", None, 1, None), ("03", "01", 1, moved), ("04", "03", 1, 0.0), ("05", "04", 1, moved), ("06", "05", 1, 0.0)])
+    expected = [("01", None, None), ("03", "01", moved), ("04", "03", 0.0), ("05", "04", moved), ("06", "05", 0.0)]
+    assert_rows(drift, [(month, previous, 1, psi) for month, previous, psi in expected])
 
 
 def test_gaps_are_rounded_down_and_must_exceed_their_limits(run):
     times = ["01 00:00:00", "02 12:00:00", "04 00:00:00.5", "07 00:00:00.5", "10 00:00:01.5"]
     rows = [trip(pickup=f"2023-01-{time}") for time in times] + [trip(pickup="2009-01-01")]
     start, middle, end = (datetime.fromisoformat(f"2023-01-{time}") for time in times[2:])
-    assert_rows(run("vendor_feed_gaps", raw_trips=rows), [(1, start, middle, 259200, "warn"), (1, middle, end, 259201, "error")])
+    assert_rows(
+        run("vendor_feed_gaps", raw_trips=rows), [(1, start, middle, 259200, "warn"), (1, middle, end, 259201, "error")]
+    )
 
 
 def test_a_vendor_is_fresh_up_to_the_limit_and_the_future_does_not_count(run):
@@ -146,7 +158,9 @@ def test_a_vendor_is_fresh_up_to_the_limit_and_the_future_does_not_count(run):
 
 
 def test_lateness_is_in_calendar_months(run):
-    rows = [trip(pickup=pickup) for pickup in ("2022-12-31", "2022-12-01", "2023-02-01", "bad")] + [trip(month="2023-13")]
+    rows = [
+        trip(pickup=pickup) for pickup in ("2022-12-31", "2022-12-01", "2023-02-01", "bad")
+    ] + [trip(month="2023-13")]
     assert_rows(
         run("month_label", raw_trips=rows),
         [
@@ -159,7 +173,9 @@ def test_lateness_is_in_calendar_months(run):
 
 
 def test_tied_zones_share_a_rank_and_unknown_ones_a_district(run):
-    rows = [trip(pulocationid=zone) for zone in (1, 1, 2, 2, 99, 99)] + [trip(pulocationid=3, fare=nan), trip(passengers=None)]
+    rows = [trip(pulocationid=zone) for zone in (1, 1, 2, 2, 99, 99)] + [
+        trip(pulocationid=3, fare=nan), trip(passengers=None)
+    ]
     zones = [(1, "N", "Same"), (2, "N", "Same"), (3, "N", None), (4, "N", "Idle")]
     assert_rows(
         run("zone_totals", raw_trips=rows, zone_codes=zones),
@@ -189,7 +205,9 @@ def test_the_rollup_tells_a_null_vendor_from_a_total(run):
 
 def test_percentiles_are_durations_that_occur_between_a_second_and_a_day(run):
     monday = datetime(2023, 1, 2, 8)
-    rows = [trip(pickup=str(monday), dropoff=str(monday + timedelta(seconds=n))) for n in (0.9, 1, 10, 30, 86400, 86401)]
+    rows = [
+        trip(pickup=str(monday), dropoff=str(monday + timedelta(seconds=n))) for n in (0.9, 1, 10, 30, 86400, 86401)
+    ]
     rows.append(trip(pickup="2023-03-12 02:30:00", passengers=None))
     assert_rows(run("hourly_demand", raw_trips=rows), [(1, 8, 6, 6, 4, 10, 86400), (7, 2, 1, None, 0, None, None)])
 
@@ -202,9 +220,14 @@ def test_a_charge_cancels_one_reversal_of_its_own_amount(run):
 def test_only_the_latest_issue_counts_and_repeats_are_no_change(run):
     old = [trip(fare=nan), trip(fare=nan), trip(vendor=2), trip(vendor=3), trip(vendor=5, month="2023-02")]
     new = [trip(fare=nan), trip(vendor=2), trip(vendor=2, fare=11.0), trip(vendor=4)]
-    issues = [row | {"issued_at": datetime(2024, 2, 1)} for row in new] + [trip(vendor=3, issued_at=datetime(2024, 1, 1))]
+    issues = [row | {"issued_at": datetime(2024, 2, 1)} for row in new] + [
+        trip(vendor=3, issued_at=datetime(2024, 1, 1))
+    ]
     changes = {2: ("changed", 1, 2), 3: ("removed", 1, 0), 4: ("added", 0, 1)}
     assert_rows(
         run("reissue_diff", raw_trips=old, reissued_trips=issues),
-        [("2023-01", hashlib.md5(f"{vendor}-{PICKUP}".encode()).hexdigest(), *change) for vendor, change in changes.items()],
+        [
+            ("2023-01", hashlib.md5(f"{vendor}-{PICKUP}".encode()).hexdigest(), *change)
+            for vendor, change in changes.items()
+        ],
     )

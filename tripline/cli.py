@@ -132,7 +132,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _check(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Run the checks of the build, or those of a rule table, storing no table."""
     raw = _source(spark, options)
-    return _rows(run_rules(raw, spark.read.parquet(options.rules)) if options.rules else check_models(raw, options.checks))
+    if options.rules:
+        return _rows(run_rules(raw, spark.read.parquet(options.rules)))
+    return _rows(check_models(raw, options.checks))
 
 
 def _freshness(spark: SparkSession, options: argparse.Namespace) -> Report:

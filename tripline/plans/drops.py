@@ -16,7 +16,7 @@ from tripline.functions.records import split_record
 from tripline.functions.sql_text import identifier, is_among
 from tripline.operators.frames import checkpoint, collect_few, local_frame
 from tripline.operators.joins import lookup_join
-from tripline.plans.models import BRONZE_SCHEMA, MODEL_NAMES, RAW_SCHEMA, bronze_rows, raw_rows
+from tripline.plans.models import MODEL_NAMES, bronze_rows, raw_rows
 from tripline.sources.lines import UNREADABLE, file_headers, judge_by_header
 from tripline.sources.months import month_of_file
 from tripline.storage.warehouse import Warehouse
@@ -79,22 +79,27 @@ class DropLake:
                 *(f"{cell} AS {identifier(name)}" for cell, name in zip(numbered, stored)),
             )
         )
-        self.set_aside.replace_partitions(judged.where("reason IS NOT NULL").select("line_id", "reason", "line", "file_name"))
+        faulty = judged.where("reason IS NOT NULL")
+        self.set_aside.replace_partitions(faulty.select("line_id", "reason", "line", "file_name"))
         if not columns:
             return
         load_month = month_of_file("file_name", anywhere=True).alias("load_month")
         cells = judged.where("reason IS NULL").select(*map(identifier, stored), load_month, "file_name")
-        layers = {self.raw_files: cells, self.bronze: bronze_rows(cells, _ADDED), self.raw_table: raw_rows(cells, _ADDED)}
+        layers = {
+            self.raw_files: cells,
+            self.bronze: bronze_rows(cells, _ADDED),
+            self.raw_table: raw_rows(cells, _ADDED),
+        }
         for table, rows in layers.items():
             table.replace_partitions(table.widen_for(rows), shuffle=False)
 
     def report(self) -> DataFrame:
         """Per file, its ``status`` and ``new_columns``, what the layers hold of it, and how many notes."""
-        raw = self.raw_table.read(if_absent=f"{RAW_SCHEMA}, file_name string")
+        raw = self.raw_table.read(if_absent="file_name string")
         notes = F.count("meter_note" if "meter_note" in raw.columns else F.lit(None))
         counts = (
             self.set_aside.read("file_name string").groupBy("file_name").agg(F.expr("count(*) AS set_aside")),
-            self.bronze.read(f"{BRONZE_SCHEMA}, file_name string").groupBy("file_name").agg(F.expr("count(*) AS bronze_rows")),
+            self.bronze.read("file_name string").groupBy("file_name").agg(F.expr("count(*) AS bronze_rows")),
             raw.groupBy("file_name").agg(F.expr("count(*) AS raw_table_rows"), notes.alias("notes")),
         )
         report = self.log.read(if_absent=_LOG_SCHEMA)

@@ -260,7 +260,8 @@ def run_requests(lake: Lake, landing: Landing, requests: DataFrame) -> DataFrame
     wanted = distinct_values(validated.join(delivered, "load_month", "left_semi"), "load_month")
     loads = _loads_frame(lake, ingest_months(lake, landing, map(Month.parse, wanted)))
 
-    stored = lake.read_bronze().where(is_among("load_month", wanted)).groupBy("load_month").agg(F.expr("count(*) AS rows_stored"))
+    bronze = lake.read_bronze().where(is_among("load_month", wanted))
+    stored = bronze.groupBy("load_month").agg(F.expr("count(*) AS rows_stored"))
     outcomes = loads.where("status != 'missing'").join(stored, "load_month", "left")
     return validated.join(outcomes, "load_month", "left").selectExpr(
         "request_id",

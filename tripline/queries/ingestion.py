@@ -74,13 +74,15 @@ firsts AS (
     SELECT name, arg_min(file_name, header_id) AS file_name, arg_min(list_position(names, name), header_id) AS place
     FROM (SELECT *, unnest(names) AS name FROM files WHERE loaded) GROUP BY name),
 stored AS (
-    SELECT file_name, count(*) AS n, count(*) FILTER (fields[list_position(names, 'meter_note')] NOT IN ('', 'NA')) AS notes
+    SELECT file_name, count(*) AS n,
+        count(*) FILTER (fields[list_position(names, 'meter_note')] NOT IN ('', 'NA')) AS notes
     FROM {_TRIP_RECORDS_SQL} SEMI JOIN (FROM files WHERE loaded) USING (file_name)
     WHERE line NOT IN ('', header) AND len(fields) <= len(names) GROUP BY file_name)
 SELECT file_name, IF(loaded, 'loaded', 'refused') AS status, line_count - coalesce(n, 0) AS set_aside,
     coalesce(n, 0) AS bronze_rows, coalesce(n, 0) AS raw_table_rows, new_columns, coalesce(notes, 0) AS notes
 FROM files LEFT JOIN stored USING (file_name)
-LEFT JOIN (SELECT file_name, string_agg(name, ',' ORDER BY place) AS new_columns FROM firsts GROUP BY 1) USING (file_name)
+LEFT JOIN (SELECT file_name, string_agg(name, ',' ORDER BY place) AS new_columns FROM firsts GROUP BY 1)
+    USING (file_name)
 """
 
 
