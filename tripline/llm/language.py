@@ -9,7 +9,6 @@ Models see lower-case text in which every run of ASCII non-letters is one space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +28,7 @@ from tripline.llm.arrays import (
     to_lists,
     to_struct,
 )
+from tripline.llm.memory import Batches, releasing
 from tripline.llm.texts import text_slices, text_udf
 from tripline.operators.frames import checkpoint, collect_few, local_frame
 
@@ -175,7 +175,8 @@ def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
 def _count_grams(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
     """Each language's commonest n-grams, with their counts in the ``whole`` sample and in its ``fitted`` part."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @releasing
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             for lang in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], lang))

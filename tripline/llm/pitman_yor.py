@@ -17,7 +17,6 @@ with the probabilities of the pairs that it sent.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +41,7 @@ from tripline.llm.arrays import (
     to_lists,
     to_struct,
 )
+from tripline.llm.memory import Batches, releasing
 from tripline.llm.seating import Restaurants, log_stirling
 from tripline.llm.texts import Words, text_slices
 from tripline.operators.frames import checkpoint, checkpoint_measuring, collect_few
@@ -51,8 +51,6 @@ _BLOCK_BYTES = 1 << 23
 _SHARD_TOKENS = 500_000
 _MAX_DISTINCT_COUNTS = 10_000_000
 
-_Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -103,9 +101,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(training: DataFrame, common_words: int) -> tuple[DataFrame, _Vocabulary]:
     """Count every ``word``, and take as common those above the lowest count that leaves few enough."""
 
-    def count(batches: _Batches) -> _Batches:
+    @releasing
+    def count(batches: Batches) -> Batches:
         for batch in batches:
-            for _, texts in text_slices(batch["text"], 4 * _BLOCK_BYTES):
+            for _, texts in text_slices(batch["text"], 2 * _BLOCK_BYTES):
                 yield pa.record_batch(list(np.unique(_tokens(texts)[0], return_counts=True)), ["word", "seen"])
 
     counts = training.mapInArrow(count, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
@@ -131,7 +130,8 @@ def _count_words(training: DataFrame, common_words: int) -> tuple[DataFrame, _Vo
 def _store_blocks(docs: DataFrame, vocabulary: _Vocabulary) -> tuple[DataFrame, int]:
     """Store the texts as blocks of symbols, with the hashes of their rare words; also count all tokens."""
 
-    def encode(batches: _Batches) -> _Batches:
+    @releasing
+    def encode(batches: Batches) -> Batches:
         known_hashes, known_symbols, _ = vocabulary.common.value
         for batch in batches:
             for rows, texts in text_slices(batch["text"], _BLOCK_BYTES):
@@ -178,7 +178,8 @@ class _BlockPairs:
 def _store_shards(blocks: DataFrame, vocabulary: _Vocabulary, shards: int) -> DataFrame:
     """A row per shard: its sorted pairs, their training counts, and which pairs each block asked about."""
 
-    def send(batches: _Batches) -> _Batches:
+    @releasing
+    def send(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
                 block = _BlockPairs(batch, row, vocabulary, shards)
@@ -237,7 +238,8 @@ def _sweep(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings, draws
     """Reseat every dish, and total by symbol: customers and tables as a context, and tables as a dish."""
     names = ["customers", "context_tables", "dish_tables"]
 
-    def total(batches: _Batches) -> _Batches:
+    @releasing
+    def total(batches: Batches) -> Batches:
         totals = np.zeros((len(names), vocabulary.symbols), np.int64)
         for batch in batches:
             for row in range(len(batch)):
@@ -297,7 +299,8 @@ def _answer_blocks(shards: DataFrame, vocabulary: _Vocabulary, settings: Setting
     """For each block and shard, the log10 of the mean predictive probability of the pairs asked about."""
     samples = _run_chain(shards, vocabulary, settings)
 
-    def answer(batches: _Batches) -> _Batches:
+    @releasing
+    def answer(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
                 seating, total = _ShardSeating(batch, row, vocabulary), 0.0

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import from_blobs, mix, offsets_of, ranges, unaligned_words
+from tripline.llm.memory import release_memory
 
 SLICE_BYTES = 1 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -67,9 +68,9 @@ def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., C
 
     def apply(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
-        return pa.concat_arrays(
-            [function(part, *(other[rows] for other in others)) for rows, part in text_slices(texts)]
-        )
+        results = [function(part, *(other[rows] for other in others)) for rows, part in text_slices(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Spark then evaluates it once, however often a filter or projection mentions its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -10,7 +10,7 @@ the ``id``, the binary ``payload`` that a test compares, and how many ``copies``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import from_blobs
+from tripline.llm.memory import Batches, releasing
 from tripline.operators.components import connected_components, lowest_connected
 from tripline.operators.frames import checkpoint, checkpoint_measuring
 from tripline.operators.joins import lookup_join
@@ -66,7 +67,8 @@ def _tiles_with_unsettled(members: DataFrame, chunk_members: int) -> DataFrame:
 def _compare(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
     """For each member with a link in a tile: ``id``, a ``root`` that it is connected to, and its ``links``."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @releasing
+    def compare(batches: Batches) -> Batches:
         for batch in batches:
             offsets = batch["members"].offsets.to_numpy()
             opposite, ids, copies, blobs = batch["members"].values.flatten()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tripline.llm.arrays import offsets_of, to_lists
+from tripline.llm.memory import Batches, releasing
 from tripline.llm.texts import slice_bounds, text_key, text_slices
 from tripline.llm.tokenizing import Encoder, bits_needed, pack_ids, unpack_ids
 from tripline.operators.ordering import with_total_before
@@ -37,18 +38,17 @@ _CONTAINER_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-_Batches = Iterator[pa.RecordBatch]
-
 
 def stored_order() -> list[Column]:
     """The order in which rows lie in the files that they were read from, for ``TokenStore.write``."""
     return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
-def _block_packer(definition: str, end_id: int, bits: int, block_ids: int) -> Callable[[_Batches], _Batches]:
+def _block_packer(definition: str, end_id: int, bits: int, block_ids: int) -> Callable[[Batches], Batches]:
     """A task function that turns one shard's documents, in order, into blocks."""
 
-    def pack(batches: _Batches) -> _Batches:
+    @releasing
+    def pack(batches: Batches) -> Batches:
         encoder, written = None, 0
         for batch in filter(len, batches):
             encoder = encoder or Encoder(definition)
@@ -125,7 +125,8 @@ class TokenStore:
         (derived,) = StructType.fromDDL(field)
         name = derived.name
 
-        def decode(batches: _Batches) -> _Batches:
+        @releasing
+        def decode(batches: Batches) -> Batches:
             for batch in batches:
                 for row in range(len(batch)):
                     lengths = batch["lengths"][row].values.to_numpy()
