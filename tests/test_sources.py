@@ -73,6 +73,12 @@ def test_landing_keeps_text_untouched_and_pads_short_lines(landing, tmp_path):
     assert rows.count() == 2
 
 
+def test_months_are_read_together_whatever_the_width_of_their_year(landing, tmp_path):
+    for label in ("24-05", "2024-01"):
+        deliver(tmp_path, label, label, header="a")
+    assert_rows(landing.read(Month(24, 5), JANUARY), [("24-05", "24-05"), ("2024-01", "2024-01")])
+
+
 def test_landing_refuses_to_cut_a_long_line(landing, tmp_path):
     deliver(tmp_path, "2024-01", '1,"a,b"', "2,b,surplus", header="a,b")
     with pytest.raises(Exception, match="too many fields"):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripline.functions.records import split_record
 from tripline.functions.sql_text import identifier, literal
 from tripline.operators.frames import keep_where
-from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month, label_sql
+from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month
 from tripline.sources.text_files import read_lines
 from tripline.storage import files
 
@@ -82,4 +82,5 @@ class Landing:
         END"""
         cells = (f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(columns))
         rows = keep_where(lines.withColumn("fields", split_record("line")), is_data)
-        return rows.selectExpr(*cells, f"{label_sql('delivery')} AS load_month")
+        label = f"substr(delivery, {len(self.prefix) + 1}, length(delivery) - {len(self.prefix + FILE_SUFFIX)})"
+        return rows.selectExpr(*cells, f"{label} AS load_month")
