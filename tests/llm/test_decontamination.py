@@ -6,9 +6,10 @@ import random
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tripline.llm.decontamination import drop_contaminated, find_overlaps
+from tripline.llm.queries import BENCHMARK_OVERLAPS_SQL, benchmark_overlaps
 from tripline.operators.frames import local_frame
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,7 +57,10 @@ def test_spans_are_extended_as_far_as_the_texts_agree(spark):
 
 def test_odd_rows_and_items(spark):
     long_text = odd_rows()[8][1]
-    items = [(1, None), (2, "?!"), (None, prose(905, 12)), (10, long_text[-200:]), (9, "IT'S"), (9, "it s"), (8, prose(903, 60))]
+    items = [
+        (1, None), (2, "?!"), (None, prose(905, 12)), (10, long_text[-200:]), (9, "IT'S"), (9, "it s"),
+        (8, prose(903, 60)),
+    ]
     assert_rows(overlaps(spark, odd_rows(), items).drop("text_key", "spans"), brute_force(odd_rows(), items))
     docs = documents(spark, odd_rows())
     kept = drop_contaminated(docs, benchmark(spark, items))
@@ -67,3 +71,7 @@ def test_odd_rows_and_items(spark):
 def test_empty_sides(spark):
     assert overlaps(spark, [], [(1, "an item")]).collect() == []
     assert_rows(overlaps(spark, [(1, "an item")], []).drop("text_key"), [(1, 2, 0, [], [])])
+
+
+def test_the_query_matches_its_sql(spark, small_dir):
+    assert_matches_sql(benchmark_overlaps(spark, small_dir), BENCHMARK_OVERLAPS_SQL, small_dir)

@@ -51,10 +51,11 @@ def test_classes_and_links_are_exact_however_groups_are_cut(spark, chunk_members
     assert_rows(jaccard_join(documents(spark, rows), Settings(chunk_members=chunk_members)), brute_force(rows))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("chunk_members", [512, 8])
+def test_one_row_of_each_class_stays(spark, chunk_members):
     rows = planted_rows()
     docs = documents(spark, rows)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, Settings(chunk_members=chunk_members))
     assert kept.columns == docs.columns
     firsts = {(row[0], row[1]) for row, found in zip(rows, brute_force(rows)) if found[0] == found[1]}
     assert_rows(kept.select("doc_id", "text"), firsts)
@@ -62,6 +63,7 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_bands_meet_the_accepted_chance_of_a_miss():

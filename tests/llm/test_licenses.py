@@ -47,7 +47,9 @@ def test_every_paragraph_of_a_very_long_text_is_judged(spark, model):
     text = f"All rights reserved.\n{prose(1, 100_000)} Released under the MIT License. {prose(2, 50)}"
     (row,) = scan_licenses(documents(spark, [(1, text)]), model).collect()
     assert row.licenses == ["MIT", "proprietary"]
-    assert [(found.paragraph, found.family, found.similarity) for found in row.findings] == [(0, "proprietary", 1), (1, "MIT", 1)]
+    assert [(found.paragraph, found.family, found.similarity) for found in row.findings] == [
+        (0, "proprietary", 1), (1, "MIT", 1)
+    ]
 
 
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):

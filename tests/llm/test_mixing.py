@@ -25,10 +25,13 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_above():
 
 def test_sources_come_within_half_a_document_of_their_targets(spark):
     sizes = {"a": 10, "b": 60, "c": 60, None: 30}
-    rows = [(hash((n, size, at)), prose(n, 10), None, source) for at, (source, size) in enumerate(sizes.items()) for n in range(size)]
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rows = [(n, prose(n, 10), None, source) for n, source in enumerate(sources)]
     plan = plan_mix(documents(spark, rows), rotating_curriculum).collect()
     # 2400 words in all: "a" and null stop at twice their size, then "b" and "c" share 1600 as 2 to 1.
-    assert {row.source: row.target for row in plan} == pytest.approx({"a": 200, "b": 3200 / 3, "c": 1600 / 3, None: 600})
+    assert {row.source: row.target for row in plan} == pytest.approx(
+        {"a": 200, "b": 3200 / 3, "c": 1600 / 3, None: 600}
+    )
     for source, size in sizes.items():
         own = [row for row in plan if row.source == source]
         assert {row.source_size for row in own} == {10 * size}
@@ -56,7 +59,9 @@ def test_documents_come_out_in_order_of_position_whatever_the_partitioning(spark
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     plan = plan_mix(docs, rotating_curriculum).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in odd_rows())
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (row[0], len(words_of(row[1]))) for row in odd_rows()
+    )
     assert all(row.positions == [] for row in plan if row.size == 0)
     uses = Counter(row.doc_id for row in plan for _ in row.positions)
     assert Counter(row.doc_id for row in mix_documents(docs, rotating_curriculum).select("doc_id").collect()) == uses

@@ -34,7 +34,9 @@ def test_stirling_numbers_of_three_customers():
 @pytest.mark.parametrize("pull", [0.01, 0.8, 4.0, 60.0, 5000.0])
 def test_drawn_tables_follow_their_distribution(customers, pull):
     level, draws = Restaurants(0.85, 1.0), 4000
-    tables = level.draw_tables(np.full(draws, customers), np.full(draws, pull), log_stirling(0.85), np.random.default_rng(1))
+    tables = level.draw_tables(
+        np.full(draws, customers), np.full(draws, pull), log_stirling(0.85), np.random.default_rng(1)
+    )
     mean, deviation = exact_moments(0.85, customers, pull)
     assert 1 <= tables.min() and tables.max() <= customers
     assert tables.mean() == pytest.approx(mean, abs=0.02 + (0.06 if customers <= 128 else 0.3) * deviation)

@@ -20,7 +20,9 @@ from tripline.llm.tokenizing import Encoder, pack_ids, tokenizer_file, unpack_id
 from tripline.session import using_settings
 
 BYTE_LEVEL, WORD_LEVEL = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
-TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "Be", "é", "漢", "7", "'s", "'", ".", ",", "<|endoftext|>"]
+TRICKY = [
+    " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "Be", "é", "漢", "7", "'s", "'", ".", ",", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")

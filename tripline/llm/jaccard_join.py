@@ -11,6 +11,7 @@ about ``miss`` by the bands and a few times ``tolerance`` by the pruning, and fa
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,16 @@ class Settings:
     chunk_members: int = CHUNK_MEMBERS
 
 
-def _classify_texts(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id`` and text ``id``, and the class of each text that is shared or has a link."""
+class _Candidates(NamedTuple):
+    """Each row's text ``id``; the different texts; and those to verify, as members of groups and as shingle sets."""
+
+    rows: DataFrame
+    texts: DataFrame
+    members: DataFrame
+    shingles: DataFrame
+
+
+def _find_candidates(docs: DataFrame, settings: Settings) -> _Candidates:
     banding = Banding.tuned(settings.threshold, settings.hashes, settings.miss)
     sketched = sketch("text", settings.shingle_words, settings.hashes, banding)
     rows = checkpoint(docs.select("doc_id", text_key().alias("id"), sketched.alias("sketch")))
@@ -63,21 +72,22 @@ def _classify_texts(docs: DataFrame, settings: Settings) -> tuple[DataFrame, Dat
         .dropDuplicates(["id"])
         .select("id", "copies", shingle_set("text", settings.shingle_words).alias("payload"))
     )
-    linked = count_links(members, shingles, jaccard_test(settings.threshold), settings.chunk_members)
+    return _Candidates(rows.drop("sketch"), texts.drop("sketch"), members, shingles)
+
 
+def _classify(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """The texts that are shared or lie in a component, with their class and its ``first_text``."""
     grouped = checkpoint(
-        texts.drop("sketch")
-        .join(linked, "id", "left")
-        .where("copies > 1 OR links > 0")
-        .selectExpr("id", "copies", "first_id", "coalesce(root, id) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        texts.join(components, "id", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "id"))
     )
     classes = grouped.groupBy("root").agg(
         F.expr("min(first_id) AS class_id"),
         F.expr("sum(copies) AS class_size"),
         F.expr("min_by(id, struct(first_id IS NULL, first_id, id)) AS first_text"),
     )
-    classified = lookup_join(grouped, classes, ["root"])
-    return rows.drop("sketch"), classified.select("id", "class_id", "class_size", "n_links", "first_text")
+    return lookup_join(grouped, classes, ["root"])
 
 
 def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -89,8 +99,12 @@ def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     A null text or one without words is linked with nothing. A repeated row is a copy like any other.
     A null ``doc_id`` names a class only if it has no other. No rows give no rows.
     """
-    rows, classes = _classify_texts(docs, settings)
-    return lookup_join(rows, classes.drop("first_text"), ["id"]).selectExpr(
+    found = _find_candidates(docs, settings)
+    linked = count_links(found.members, found.shingles, jaccard_test(settings.threshold), settings.chunk_members)
+    classes = _classify(found.texts, linked).selectExpr(
+        "id", "class_id", "class_size", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
+    return lookup_join(found.rows, classes, ["id"]).selectExpr(
         "doc_id",
         "coalesce(class_id, doc_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
@@ -99,8 +113,13 @@ def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Keep one row of each class of ``jaccard_join``: the one with the lowest ``doc_id``."""
-    _, classes = _classify_texts(docs, settings)
+    """Keep one row of each class of ``jaccard_join``: the one with the lowest ``doc_id``.
+
+    No links are counted, so texts that are already connected need not be compared with each other.
+    """
+    found, test = _find_candidates(docs, settings), jaccard_test(settings.threshold)
+    components = connect_similar(found.members, lambda _: found.shingles, test, settings.chunk_members)
+    classes = _classify(found.texts, components)
     keyed = docs.select(text_key().alias("id"), F.struct("*").alias("document"))
     classified = lookup_join(keyed, classes.select("id", "class_id", "first_text"), ["id"])
     firsts = classified.where("id = first_text AND document.doc_id <=> class_id").dropDuplicates(["id"])

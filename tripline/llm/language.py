@@ -163,7 +163,8 @@ def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     )
     # The lowest draw is always taken, so that no language is lost to chance.
     rates = texts.groupBy("lang").agg(F.expr(f"greatest({sample_bytes} / sum(octet_length(text)), min(draw))"))
-    rates = local_frame(labelled.sparkSession, collect_few(rates, "languages", MAX_LANGUAGES), "lang string, rate double")
+    rates = collect_few(rates, "languages", MAX_LANGUAGES)
+    rates = local_frame(labelled.sparkSession, rates, "lang string, rate double")
     return checkpoint(
         texts.join(F.broadcast(rates), "lang")
         .where("draw <= rate")

@@ -58,7 +58,9 @@ _SURROUNDINGS = (
     "{} It is provided as is and without warranty, to be used at your own risk.",
 )
 # Made-up terms and everyday talk, from which the classifier learns what is none of the families.
-_OTHER_NAMES = ("Acme Community License", "Harbour Public License", "General Site Licence", "End User License Agreement")
+_OTHER_NAMES = (
+    "Acme Community License", "Harbour Public License", "General Site Licence", "End User License Agreement"
+)
 _OTHER_TALK = (
     "She lost her driving license and had to take the test again.",
     "The restaurant is licensed to sell wine to the general public.",

@@ -4,7 +4,7 @@ A multinomial logistic regression over words and word pairs gives each paragraph
 every licence family and for "unknown". A likely family is reported only if the paragraph also holds
 most of one of that family's templates, so a classifier that is sure for the wrong reasons is caught.
 
-The model is fitted on the driver to a bounded list of examples. Scanning is DataFrame functions
+The model is fitted once, in memory, to a bounded list of examples. Scanning is DataFrame functions
 alone: n-grams are joined with the weights and summed, and no Python runs on the executors.
 """
 
@@ -37,7 +37,8 @@ def _ngrams(text: Column) -> Column:
 
     def with_pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.array_size(words))
-        return F.array_union(words, F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+        pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
+        return F.array_union(words, F.array_compact(pairs))
 
     return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)), with_pairs)[0]
 
@@ -119,8 +120,9 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """For each paragraph and family, the ``probability``, beside the paragraph's ``known`` n-grams."""
     weights = literal_frame(paragraphs.sparkSession, model.weights.items(), "gram string, weights array<double>")
     logits = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(model.families))))
+    grams = F.array_append(_ngrams(F.col("text")), _INTERCEPT)
     return (
-        paragraphs.select("row", "paragraph", F.explode(F.array_append(_ngrams(F.col("text")), _INTERCEPT)).alias("gram"))
+        paragraphs.select("row", "paragraph", F.explode(grams).alias("gram"))
         .join(F.broadcast(weights), "gram")
         .groupBy("row", "paragraph")
         .agg(logits.alias("logits"), F.collect_list("gram").alias("known"))

@@ -113,7 +113,8 @@ def _count_words(training: DataFrame, common_words: int) -> tuple[DataFrame, _Vo
     seen, words = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 2).T
     least_common = int(seen[np.cumsum(words) > common_words].max(initial=0)) + 1
 
-    common = counts.where(F.col("seen") >= least_common).toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+    common = counts.where(F.col("seen") >= least_common).toArrow()
+    common = common.sort_by([("seen", "descending"), ("word", "ascending")])
     hashes, common_counts = common["word"].to_numpy(), common["seen"].to_numpy()
     symbols = np.argsort(hashes)
     tokens = int(seen @ words)
@@ -210,7 +211,9 @@ def _store_shards(blocks: DataFrame, vocabulary: _Vocabulary, shards: int) -> Da
             }
         )
 
-    schema = "shard long, pair_steps binary, counts binary, blocks array<long>, offsets array<long>, position_steps binary"
+    schema = (
+        "shard long, pair_steps binary, counts binary, blocks array<long>, offsets array<long>, position_steps binary"
+    )
     messages = blocks.select("block", "symbols", "lengths", "learned").mapInArrow(
         send, "shard long, block long, pairs binary, counts binary"
     )

@@ -101,6 +101,34 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _words_sql(table: str) -> str:
+    lowered = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return rf"SELECT *, regexp_extract_all({lowered}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM {table}"
+
+
+BENCHMARK_OVERLAPS_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, words FROM ({_words_sql("documents")})),
+items AS (SELECT item_id, words, least(len(words), 10) AS width FROM ({_words_sql("benchmark")}) WHERE len(words) > 0),
+item_windows AS (
+    SELECT item_id, unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
+        AS phrase
+    FROM items),
+doc_windows AS (
+    SELECT doc, width, unnest(range(1, len(words) - width + 2)) AS first,
+        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    FROM docs, (SELECT DISTINCT width FROM items)),
+hits AS (
+    SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+    FROM (SELECT doc, item_id::VARCHAR AS item, unnest(range(first, first + width)) AS word
+        FROM doc_windows JOIN item_windows USING (phrase))
+    GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc)
+"""
+
+
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the long paragraphs and passages that occur earlier in the corpus."""
     return remove_repeats(read_dataset(spark, data_dir, "documents"))

@@ -79,7 +79,8 @@ def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
 
     def shingles(ids: DataFrame) -> DataFrame:
         wanted = lookup_join(lines.select("id", "line"), ids, ["id"], "left_semi").dropDuplicates(["id"])
-        return wanted.select("id", F.lit(1).alias("copies"), shingle_set("line", settings.shingle_words).alias("payload"))
+        payload = shingle_set("line", settings.shingle_words)
+        return wanted.select("id", F.lit(1).alias("copies"), payload.alias("payload"))
 
     components = connect_similar(
         different.selectExpr("explode(bands) AS group", "id", "bytes"),
@@ -121,7 +122,8 @@ def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
     line = np.searchsorted(line_starts, words.text_bounds)[pc.list_parent_indices(lines)] + lines.flatten().to_numpy()
     base = words.offsets[pc.list_parent_indices(spans)]
     span_starts, span_stops = (base + field.to_numpy() for field in spans.flatten().flatten())
-    gone = covered(np.append(first_words[line], span_starts), np.append(first_words[line + 1], span_stops), len(words.starts))
+    span_starts, span_stops = np.append(span_starts, first_words[line]), np.append(span_stops, first_words[line + 1])
+    gone = covered(span_starts, span_stops, len(words.starts))
 
     opens, closes = gone & ~np.roll(gone, 1), gone & ~np.roll(gone, -1)
     worded = np.diff(words.offsets) > 0
@@ -162,6 +164,10 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
         lookup_join(docs, removals, ["key"])
         .select("doc_id", F.isnull("text").alias("absent"), cleaned.alias("cleaned"))
         .selectExpr(
-            "doc_id", "cleaned.n_words", "cleaned.n_removed", "cleaned.removed", "IF(absent, NULL, cleaned.text) AS text"
+            "doc_id",
+            "cleaned.n_words",
+            "cleaned.n_removed",
+            "cleaned.removed",
+            "IF(absent, NULL, cleaned.text) AS text",
         )
     )

@@ -131,8 +131,8 @@ def connect_similar(
         chunks="coalesce(max(chunks), 0)",
     )
     payloads = checkpoint(payloads_of(colliding.select("id").distinct()))
-    chunks = colliding.groupBy("group", "pivot", F.expr("pmod(hash(id), chunks)")).agg(F.collect_list("id").alias("ids"))
-    own_tiles = chunks.selectExpr(
+    chunks = colliding.groupBy("group", "pivot", F.expr("pmod(hash(id), chunks)"))
+    own_tiles = chunks.agg(F.collect_list("id").alias("ids")).selectExpr(
         "sort_array(array_union(ids, array(pivot))) AS ours", "CAST(array() AS array<long>) AS theirs"
     )
     classes = _classes(_compare(own_tiles, payloads, test))

@@ -163,7 +163,7 @@ class TokenStore:
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, at most ``MAX_READ_IDS``, from only the blocks that hold them."""
         if stop - start > MAX_READ_IDS:
-            raise ValueError(f"cannot bring more than {MAX_READ_IDS} ids to the driver; use documents()")
+            raise ValueError(f"cannot read more than {MAX_READ_IDS} ids at once; use documents()")
         parts = [np.empty(0, "<u4")]
         for shard in sorted(self._shards.where(f"start < {stop} AND start + shard_size > {start}").collect()):
             first, last = start - shard.start, stop - shard.start

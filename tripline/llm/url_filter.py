@@ -64,9 +64,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     )
     key = ["trusted", "host"]
     degrees = checkpoint(steps.groupBy(*key).agg(F.expr("count(*) AS degree")))
+    share = (damping * F.col("mass") / F.col("degree")).alias("share")
     arrivals = [seeds.select(*key, F.lit(1.0).alias("mass"))]
     for _ in range(rounds):
-        shares = arrivals[-1].join(degrees, key).select(*key, (damping * F.col("mass") / F.col("degree")).alias("share"))
+        shares = arrivals[-1].join(degrees, key).select(*key, share)
         arrived, moved = checkpoint_measuring(
             lookup_join(steps, shares, key, "inner")
             .groupBy("trusted", F.col("next").alias("host"))
@@ -99,7 +100,9 @@ def judge_urls(
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
     links = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), _lower_ascii))
-    parsed = checkpoint(pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"), links.alias("links")))
+    parsed = checkpoint(
+        pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"), links.alias("links"))
+    )
     edges = checkpoint(
         parsed.selectExpr("host AS source", "explode(links) AS target").where("source NOT IN ('', target)").distinct()
     )
