@@ -77,7 +77,8 @@ def test_no_plan_runs_python_or_pairs_all_rows(spark, awkward_dir, plan_of, modu
 
 
 @pytest.mark.parametrize(
-    ("query", "scans"), [(quality.rule_table_report, 2), (quality.check_relationships, 1), (quality.quality_report, 3)]
+    ("query", "scans"), [(quality.rule_table_report, 2), (quality.check_relationships, 1), (quality.quality_report, 1)]
 )
 def test_checks_share_their_scans(spark, small_dir, plan_of, query, scans):
+    """The quality report has made one more scan, for the vendors' totals, before its plan is shown."""
     assert len(re.findall(r"Location: .*raw_trips", plan_of(query(spark, small_dir)))) <= scans

@@ -194,17 +194,18 @@ def count_failures(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     return union_all(counts)
 
 
+def with_status(counts: DataFrame) -> DataFrame:
+    """Add the ``status``, pass or fail, that goes with each number of ``failures``."""
+    return counts.selectExpr("*", "IF(failures = 0, 'pass', 'fail') AS status")
+
+
 def check_report(models: Mapping[str, DataFrame], checks: Mapping[str, Mapping[str, Check]]) -> DataFrame:
     """Run each model's checks, whatever fails: ``model``, ``check_name``, ``failures``, ``status``."""
-    return union_all(
-        count_failures(models[model], suite).selectExpr(
-            f"{literal(model)} AS model",
-            "check_name",
-            "failures",
-            "IF(failures = 0, 'pass', 'fail') AS status",
-        )
+    counts = (
+        count_failures(models[model], suite).selectExpr(f"{literal(model)} AS model", "check_name", "failures")
         for model, suite in checks.items()
     )
+    return with_status(union_all(counts))
 
 
 def label_violations(rows: DataFrame, checks: Mapping[str, RowCheck], label: str) -> DataFrame:

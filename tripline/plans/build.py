@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripline.operators.checks import EVERY_ROW, Check, check_report, count_failures
+from tripline.functions.sql_text import literal
+from tripline.operators.checks import EVERY_ROW, Check, RowCheck, check_report, count_failures, with_status
 from tripline.operators.frames import checkpoint, local_frame
 from tripline.plans.lake import Lake
-from tripline.plans.models import DECLARED_CHECKS, passengers_by_vendor, staging_rows
+from tripline.plans.models import DECLARED_CHECKS, carrying_vendors, passengers_by_vendor, staging_rows, vendor_totals
 from tripline.plans.staging import store_staging
 from tripline.session import job_settings, using_settings
 
@@ -62,10 +64,38 @@ def with_extra_checks(extra: Suites | None, built_in: bool = True) -> Suites:
 
 
 def check_models(raw: DataFrame, extra_checks: Suites | None = None) -> DataFrame:
-    """Run every check on the source and on the models derived from it, storing no table."""
-    staging = staging_rows(raw)
-    models = {"src": raw, "staging": staging, "mart": checkpoint(passengers_by_vendor(staging))}
-    return check_report(models, with_extra_checks(extra_checks))
+    """Run every check on the source and on the models derived from it, storing no table.
+
+    One pass totals the vendors for the mart and counts the faulty rows of the source and of staging.
+    The checks on values take a second.
+    """
+    suites = with_extra_checks(extra_checks)
+    on_rows = [
+        (model, name, F.expr(check.fault))
+        for model in ("src", "staging")
+        for name, check in suites[model].items()
+        if isinstance(check, RowCheck)
+    ]
+    in_source, in_staging = (
+        {f"fault_{at}": fault for at, (model, _, fault) in enumerate(on_rows) if model == layer}
+        for layer in ("src", "staging")
+    )
+    flagged = staging_rows(raw.withColumns(in_source), keep=list(in_source)).withColumns(in_staging)
+    totals = checkpoint(vendor_totals(flagged, also=[F.count_if(flag).alias(flag) for flag in in_source | in_staging]))
+    counts = ", ".join(
+        f"({literal(model)}, {literal(name)}, coalesce(sum(fault_{at}), 0))"
+        for at, (model, name, _) in enumerate(on_rows)
+    )
+    counted = totals.selectExpr(f"inline(array({counts})) AS (model, check_name, failures)")
+
+    done = {(model, name) for model, name, _ in on_rows}
+    others = {
+        model: {name: check for name, check in suite.items() if (model, name) not in done}
+        for model, suite in suites.items()
+    }
+    mart = carrying_vendors(totals.drop(*in_source, *in_staging))
+    report = check_report({"src": raw, "staging": staging_rows(raw), "mart": mart}, others)
+    return with_status(counted).unionByName(report)
 
 
 def _build_staging(lake: Lake, raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.keys import surrogate_key_sql
@@ -145,10 +145,10 @@ def staging_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.selectExpr(*STAGING_SELECT, *map(identifier, keep))
 
 
-def vendor_totals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Passengers and trips of every vendor. Negative counts add up too, and null is a vendor."""
+def vendor_totals(trips: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """Passengers, trips and any further totals of every vendor. Negative counts add up too; null is a vendor."""
     return trips.groupBy(*by, "vendor_id").agg(
-        F.expr("sum(passenger_count) AS total_passengers"), F.expr("count(*) AS total_trips")
+        F.expr("sum(passenger_count) AS total_passengers"), F.expr("count(*) AS total_trips"), *also
     )
 
 
