@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tripline.llm.arrays import from_blobs, to_blobs, unaligned_words
+from tripline.llm.arrays import from_blobs, offsets_of, to_blobs, to_lists, unaligned_words
 
-_PIECES_PER_CALL = 10_000
+_PIECES_PER_CALL = 1000
 _REMEMBERED_PIECES = 1_000_000
 
 
@@ -28,7 +30,8 @@ def bits_needed(definition: str) -> int:
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits, lowest bit first, without gaps."""
-    columns = np.unpackbits(ids.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
+    low_bytes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : -(-bits // 8)])
+    columns = np.unpackbits(low_bytes, bitorder="little").reshape(-1, 8 * low_bytes.shape[1])
     return np.packbits(columns[:, :bits], bitorder="little").tobytes()
 
 
@@ -39,30 +42,37 @@ def unpack_ids(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return (shifted & np.uint64((1 << bits) - 1)).astype("<u4")
 
 
-def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless cutting a text after its words leaves its ids unchanged."""
+    splitter, model, added = settings.get("pre_tokenizer") or {}, settings["model"], settings.get("added_tokens", ())
+    if not (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
-            for token in settings.get("added_tokens", ())
-        )
-    )
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not (splitter.get("add_prefix_space") or settings.get("normalizer") or model.get("dropout"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+    ):
+        return None
+    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    table = np.zeros(max(lengths) + 1, np.int64)
+    table[list(lengths)] = list(lengths.values())
+    return table
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line break that surely follows a visible character."""
+    """Cut texts where no token can reach across: before white space after a word, and before its full stop or comma."""
     data, bounds = from_blobs(texts)
+    before, after = data[:-1], data[1:]
     visible = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF, which begin with these bytes, is white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    visible[1:] |= (before >= 0xC3) & (before <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[1:-1] = visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_blobs(data, cuts).cast(pa.string()), np.searchsorted(cuts, bounds)
@@ -78,7 +88,7 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._word_by_word = _encodes_word_by_word(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -87,16 +97,26 @@ class Encoder:
     def _forget(self) -> None:
         self._pieces, self._piece_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _encode_each(self, texts: pa.Array) -> list[pa.ListArray]:
-        calls = (texts[at : at + _PIECES_PER_CALL].to_pylist() for at in range(0, len(texts), _PIECES_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return [pa.array([encoding.ids for encoding in batch], self._piece_ids.type) for batch in encoded]
+    def _library_ids(self, text: str | list[str]) -> np.ndarray:
+        """The ids of a text, or of a list of pieces that are each encoded on their own."""
+        in_pieces = isinstance(text, list)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=in_pieces, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces many to a call, and tell their ids apart by the bytes that those stand for."""
+        listed = pieces.to_numpy(zero_copy_only=False).tolist()
+        calls = range(0, len(listed), _PIECES_PER_CALL)
+        ids = np.concatenate([self._library_ids(listed[at : at + _PIECES_PER_CALL]) for at in calls])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), from_blobs(pieces)[1])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, to_lists(ids, offsets)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts end to end, and the texts' offsets."""
-        if not self._word_by_word:
-            ids = pa.concat_arrays(self._encode_each(texts))
-            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        if self._token_bytes is None:
+            encoded = [self._library_ids(text) for text in texts.to_pylist()]
+            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         if len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > 32 * _REMEMBERED_PIECES:
             self._forget()
         pieces, offsets = _cut_after_words(texts)
@@ -104,8 +124,7 @@ class Encoder:
         known_at = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(known_at < 0)
         known_at[new] = len(self._pieces) + np.arange(len(new))
-        new_pieces = pieces.dictionary.take(new)
-        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, *self._encode_each(new_pieces)])
+        if len(new):
+            self._learn(pieces.dictionary.take(new))
         ids = self._piece_ids.take(known_at[pieces.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
