@@ -58,7 +58,7 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a column into slices of whole texts, with the rows that each covers. Null becomes empty."""
-    texts = texts.fill_null("").cast(pa.string())
+    texts = texts.cast(pa.string()).fill_null("")
     for start, stop in slice_bounds(pc.binary_length(texts).to_numpy(), limit):
         yield slice(start, stop), texts[start:stop]
 
