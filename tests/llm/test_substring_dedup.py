@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.comparing import assert_rows
@@ -43,12 +45,41 @@ def test_a_passage_is_found_inside_a_line_and_across_short_lines(spark):
     assert [row.text for row in rows[:20]] == texts[:20]
     for row, text, passage in zip(rows[20:], texts[20:], passages):
         ((start, stop),), words = row.removed, words_of(text)
-        assert 33 <= start <= 43 and stop >= len(words) - 10 and stop - start >= 40
+        assert (start, stop) == (33, len(words))
         assert words_of(row.text) == words[:start] + words[stop:]
 
 
+def words_in_repeated_windows(texts, length):
+    """Per text, the positions that lie in a window which occurs earlier, found by looking at every window."""
+    seen, found = set(), []
+    for words in map(words_of, texts):
+        found.append(set())
+        for at in range(len(words) - length + 1):
+            window = tuple(words[at : at + length])
+            if window in seen:
+                found[-1].update(range(at, at + length))
+            seen.add(window)
+    return found
+
+
+@pytest.mark.parametrize("excerpt_words", [3, 8, 12])
+def test_exactly_the_words_of_repeated_windows_go(spark, excerpt_words):
+    chance, stock = random.Random(excerpt_words), prose(1, 150).split() + ["echo"] * 30
+
+    def patchwork(seed):
+        pieces = [stock[at : at + chance.randint(5, 25)] for at in chance.choices(range(len(stock)), k=3)]
+        return [word for n, piece in enumerate(pieces) for word in (*piece, *prose(3 * seed + n, n, "bb").split())]
+
+    # One word to a line, so that no paragraph is long enough to be compared.
+    texts = ["\n".join(patchwork(seed)) for seed in range(300)]
+    texts += texts[:20] + ["\n".join(prose(seed, 60, "cc").split()) for seed in range(3000)]
+    rows = cleaned(spark, texts, Settings(min_words=12, excerpt_words=excerpt_words))
+    removed = [{at for start, stop in row.removed for at in range(start, stop)} for row in rows]
+    assert removed == words_in_repeated_windows(texts, 12)
+
+
 def test_short_repeats_stay_and_a_repeat_within_one_text_goes(spark):
-    short, long = prose(1, 39), prose(2, 60)
+    short, long = prose(1, 49), prose(2, 60)
     texts = [f"{short}\n{prose(3, 80, 'bb')}", f"{prose(4, 80, 'cc')}\n{short}", f"{long}\nbetween\n{long}"]
     assert [row.text for row in cleaned(spark, texts)] == [*texts[:2], f"{long}\nbetween\n"]
 

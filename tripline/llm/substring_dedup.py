@@ -4,8 +4,10 @@ A paragraph is a line. Long ones are banded by MinHash, those that collide are v
 exact Jaccard similarity, and each connected component keeps only its first paragraph.
 
 A passage that is pasted into the middle of a line, or runs over several short ones, leaves no two
-paragraphs similar. Texts are therefore also covered with overlapping excerpts, which begin at
-places that the content itself picks. Any two occurrences of ``min_words`` equal words share one.
+paragraphs similar. Every window of ``min_words`` words that occurs earlier is therefore removed too,
+without making a row for each. A window is known by its least excerpt, and the neighbouring windows
+that pick the same one form a stretch. A stretch that occurs earlier goes whole. Only stretches that
+share their excerpt but differ around it, at the ends of a passage, are compared window by window.
 """
 
 from __future__ import annotations
@@ -20,19 +22,20 @@ from pyspark.sql import functions as F
 
 from tripline.llm.arrays import covered, offsets_of, row_sums, to_blobs, to_lists, to_struct
 from tripline.llm.minhash import Banding, jaccard_test, shingle_set, sketch
-from tripline.llm.texts import Words, merge_spans, text_key, text_udf, window_minima
+from tripline.llm.texts import Words, merge_spans, runs_within, text_key, text_udf, window_minima
 from tripline.llm.tiles import CHUNK_MEMBERS, connect_similar
 from tripline.operators.frames import checkpoint, distinct_values
 from tripline.operators.joins import hot_keys, lookup_join
 
 _LINE_BREAK = ord("\n")
 _SALTS = 4096
+_STRETCHES = "at array<int>, stop array<int>, id array<long>, content array<long>"
 _CLEANED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What counts as a repeat. A passage may keep up to ``min_words - excerpt_words`` words at either end."""
+    """What counts as a repeat. ``excerpt_words`` and ``chunk_members`` affect only the cost of finding it."""
 
     min_words: int = 50
     excerpt_words: int = 40
@@ -43,22 +46,33 @@ class Settings:
     chunk_members: int = CHUNK_MEMBERS
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The places (``key``, ``at``) of all units but the first with each ``id``, in order of ``doc_id``.
+def _salted(units: DataFrame) -> DataFrame:
+    """Spread the units of each frequent ``id`` over a ``salt`` from 1; all others get 0.
 
-    Units are shuffled once. Those of a frequent id are first spread over many groups, and only each
-    group's first goes on to meet the others. The sample that finds such ids never affects the result.
+    The sample that finds such ids never affects a result.
     """
     frequent = hot_keys(units, ["id"])
     frequent = [] if frequent is None else distinct_values(frequent, "id")
     salt = F.when(F.col("id").isin(frequent), F.pmod(F.hash("key", "at"), F.lit(_SALTS)) + 1).otherwise(0)
+    return units.withColumn("salt", salt)
+
+
+def _corpus_order() -> list[Column | str]:
+    return [F.asc_nulls_last("doc_id"), "key", "at"]
+
+
+def _is_later(*group: str) -> Column:
+    return F.rank().over(Window.partitionBy(*group).orderBy(*_corpus_order())) > 1
+
 
-    def is_later(*group: str) -> Column:
-        return F.rank().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("doc_id"), "key", "at")) > 1
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """The places (``key``, ``at``) of all units but the first with each ``id``, in order of ``doc_id``.
 
-    ranked = units.select("id", "doc_id", "key", "at", salt.alias("salt")).withColumn("later", is_later("id", "salt"))
+    Units are shuffled once, and only the first under each salt goes on to meet the others.
+    """
+    ranked = _salted(units.select("id", "doc_id", "key", "at")).withColumn("later", _is_later("id", "salt"))
     ranked = checkpoint(ranked.where("later OR salt > 0"))
-    finalists = ranked.where("NOT later").withColumn("later", is_later("id"))
+    finalists = ranked.where("NOT later").withColumn("later", _is_later("id"))
     return ranked.unionByName(finalists).where("later").select("key", "at")
 
 
@@ -92,25 +106,77 @@ def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     return _later_occurrences(clustered).groupBy("key").agg(F.collect_set("at").alias("lines"))
 
 
+def _stretches(texts: pa.Array, window_words: int, excerpt_words: int) -> pa.Array:
+    """Per text, each stretch's words from ``at`` up to ``stop``, its excerpt's ``id`` and its whole ``content``."""
+    words = Words(texts, lower=True)
+    excerpts, (windows, _) = words.run_hashes(excerpt_words), words.runs(window_words)
+    picked = window_minima(excerpts, window_words - excerpt_words + 1)[windows]
+    opens, closes = np.diff(picked, prepend=-1) != 0, np.diff(picked, append=-1) != 0
+    starts, stops = windows[opens], windows[closes] + window_words
+    offsets = np.searchsorted(starts, words.offsets)
+    base = np.repeat(words.offsets[:-1], np.diff(offsets))
+    return to_struct(
+        at=to_lists((starts - base).astype(np.int32), offsets),
+        stop=to_lists((stops - base).astype(np.int32), offsets),
+        id=to_lists(excerpts[picked[opens]].view(np.int64), offsets),
+        content=to_lists(words.span_hashes(starts, stops).view(np.int64), offsets),
+    )
+
+
+def _windows(texts: pa.Array, spans: pa.Array, window_words: int) -> pa.Array:
+    """Per text, the place ``at`` and the ``id`` of every window within the given spans."""
+    words = Words(texts, lower=True)
+    base = words.offsets[pc.list_parent_indices(spans)]
+    starts, span_offsets = runs_within(*(base + field.to_numpy() for field in spans.flatten().flatten()), window_words)
+    at = (starts - np.repeat(base, np.diff(span_offsets))).astype(np.int32)
+    windows = to_struct(at=at, id=words.span_hashes(starts, starts + window_words).view(np.int64))
+    return to_lists(windows, span_offsets[offsets_of(pc.list_value_length(spans).to_numpy())])
+
+
+def _suspect_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches that are ``later`` than an equal one, and the others that may share windows with any."""
+    same_excerpt = (
+        Window.partitionBy("id", "salt")
+        .orderBy("content", *_corpus_order())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    shared = _salted(stretches).withColumns(
+        {
+            "holders": F.count("*").over(same_excerpt),
+            "differing": F.min("content").over(same_excerpt) != F.max("content").over(same_excerpt),
+        }
+    )
+    ranked = checkpoint(
+        shared.where("holders > 1 OR salt > 0")
+        .withColumn("later", _is_later("id", "salt", "content"))
+        .where("later OR differing OR salt > 0")
+        .selectExpr("doc_id", "key", "at", "stop", "later", "IF(NOT later AND salt > 0, content, NULL) AS finalist")
+    )
+    finalists = ranked.where("finalist IS NOT NULL").withColumn("later", _is_later("finalist"))
+    return ranked.where("finalist IS NULL").unionByName(finalists).selectExpr("key", "at AS start", "stop", "later")
+
+
+def _spans_by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
+
+
 def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document ``key``, the ``spans`` of words that earlier excerpts cover."""
-    length, choices = settings.excerpt_words, settings.min_words - settings.excerpt_words + 1
-
-    def pick_excerpts(texts: pa.Array) -> pa.Array:
-        words = Words(texts, lower=True)
-        hashes = words.run_hashes(length)
-        picked = np.zeros(len(hashes), bool)
-        picked[window_minima(hashes, choices)[words.runs(settings.min_words)[0]]] = True
-        starts = np.flatnonzero(picked)
-        offsets = np.searchsorted(starts, words.offsets)
-        at = starts - np.repeat(words.offsets[:-1], np.diff(offsets))
-        return to_struct(at=to_lists(at.astype(np.int32), offsets), id=to_lists(hashes[starts].view(np.int64), offsets))
-
-    picked = text_udf(pick_excerpts, "at array<int>, id array<long>")("text")
-    excerpts = checkpoint(docs.select("doc_id", "key", picked.alias("picked")).select("doc_id", "key", "picked.*"))
-    later = _later_occurrences(excerpts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id"))))
-    spans = merge_spans(later.selectExpr("key", "at AS start", f"at + {length} AS stop"), "key")
-    return spans.groupBy("key").agg(F.expr("collect_list(struct(start, stop)) AS spans"))
+    """Per document ``key``, the ``spans`` of words that lie in a window which also occurs earlier."""
+    length, excerpt_words = settings.min_words, settings.excerpt_words
+    cut = text_udf(lambda texts: _stretches(texts, length, excerpt_words), _STRETCHES)("text")
+    stretches = checkpoint(docs.select("doc_id", "key", cut.alias("cut")).select("doc_id", "key", "cut.*"))
+    suspects = _suspect_stretches(
+        stretches.select("doc_id", "key", F.inline(F.arrays_zip("at", "stop", "id", "content")))
+    )
+
+    doubtful = lookup_join(docs, _spans_by_document(suspects.where("NOT later")), ["key"], "inner")
+    within = text_udf(lambda texts, spans: _windows(texts, spans, length), "array<struct<at: int, id: long>>")
+    windows = checkpoint(doubtful.select("doc_id", "key", within("text", "spans").alias("windows")))
+    ends = _later_occurrences(windows.select("doc_id", "key", F.inline("windows")))
+    repeated = suspects.where("later").drop("later").unionByName(
+        ends.selectExpr("key", "at AS start", f"at + {length} AS stop")
+    )
+    return _spans_by_document(merge_spans(repeated, "key"))
 
 
 def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
