@@ -58,8 +58,32 @@ def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
     assert scan_licenses(docs, model).first().license == "unknown"
 
 
-def test_every_template_has_a_cue():
-    assert all(any(cue in text.lower() for cue in notices.CUES) for _, text in notices.templates())
+def test_passing_over_paragraphs_loses_no_finding(spark, model):
+    damaged = [
+        gap.join(words[:at] + words[at + 1 :])
+        for _, text in notices.templates()
+        for words in [text.split()]
+        for at in range(len(words) + 1)
+        for gap in (" ", "_", " \u2013 ")
+    ]
+    docs = documents(spark, enumerate([*damaged, *HELD_OUT]))
+
+    def findings(min_similarity):
+        scanned = scan_licenses(docs, model, min_similarity=min_similarity)
+        return scanned.selectExpr("doc_id", "inline(findings)").drop("probability").collect()
+
+    of_all_paragraphs = findings(0)
+    for least in (0.5, 0.8, 1):
+        assert sorted(findings(least)) == sorted(found for found in of_all_paragraphs if found.similarity >= least)
+
+
+def test_a_family_of_ones_own_is_found(spark):
+    # A licence made up for the test.
+    wording = "Übernahme frei für jedermann"
+    examples = [("frei", f"{wording}, {prose(n, 3)}") for n in range(10)] + [("unknown", prose(n, 6)) for n in range(10)]
+    own = fit_licenses(spark, examples, [("frei", wording)])
+    scanned = scan_licenses(documents(spark, [(1, f"{prose(1, 9)}\n{wording.upper()}!"), (2, prose(2, 9))]), own)
+    assert_rows(scanned.select("doc_id", "license"), [(1, "frei"), (2, "unknown")])
 
 
 def test_odd_rows_and_no_rows(spark, model):

@@ -31,12 +31,6 @@ WORDINGS = {
     "proprietary": ("All rights reserved", "may not be reproduced without written permission"),
 }
 
-# A paragraph is scored only if it has one of these, in any case. Every name and wording has one.
-CUES = (
-    "licen", "apache", "bsd", "gpl", "mpl-", "cc by", "cc-by", "cc0", "creative commons",
-    "permission", "redistribut", "public domain", "rights reserved",
-)
-
 _GRANTS = (
     "{}",
     "Licensed under the {}.",

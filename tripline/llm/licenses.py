@@ -6,14 +6,14 @@ most of one of that family's templates, so a classifier that is sure for the wro
 
 The model is fitted once, in memory, to a bounded list of examples. Scanning is DataFrame functions
 alone: n-grams are joined with the weights and summed, and no Python runs on the executors.
+Paragraphs that provably cannot be confirmed by any template are passed over before that.
 """
 
 from __future__ import annotations
 
-import operator
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,14 +79,12 @@ class LicenseModel:
     families: list[str]
     weights: dict[str, list[float]]
     templates: list[tuple[str, list[str]]]
-    cues: Sequence[str]
 
 
 def fit_licenses(
     spark: SparkSession,
     examples: Sequence[tuple[str, str]] | None = None,
     templates: Sequence[tuple[str, str]] | None = None,
-    cues: Sequence[str] = notices.CUES,
 ) -> LicenseModel:
     """Fit the classifier to at most ``MAX_EXAMPLES`` pairs of (family, text), by default the built-in ones.
 
@@ -113,7 +111,27 @@ def fit_licenses(
     logits = held_back.logits(matrix([row for index, row in enumerate(shuffled) if index % 5]).fit(shape))
     temperature = max(np.geomspace(0.5, 4, 13), key=lambda t: np.log(_softmax(logits / t)[held_back.truth]).sum())
     weights = matrix(training).fit(shape) / temperature
-    return LicenseModel(families, dict(zip(grams, weights.round(5).tolist())), rows[len(examples) :], cues)
+    return LicenseModel(families, dict(zip(grams, weights.round(5).tolist())), rows[len(examples) :])
+
+
+def _cue_pattern(model: LicenseModel, min_similarity: float) -> str:
+    """A pattern that is found in every paragraph in lower case that holds enough of any template.
+
+    A paragraph that may lack only ``k`` of a template's n-grams holds one of any ``k + 1``. The
+    longest are taken, as those are the rarest.
+    """
+    cues = set()
+    for _, grams in model.templates:
+        needed = math.ceil(round(min_similarity * len(grams), 9))
+        if needed <= 0:
+            return ""
+        cues.update(sorted(grams, key=lambda gram: (-len(gram), gram))[: len(grams) - needed + 1])
+    endings: dict[str, list[str]] = {}
+    for cue in sorted(cues):
+        endings.setdefault(cue[0], []).append(cue[1:].replace(" ", r"[^\p{L}\p{N}]*+"))
+    # Branching on the first character, and never inside a word, keeps the search short.
+    branches = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items())
+    return f"(?=[{''.join(endings)}])(?<![a-z](?=[a-z]))(?:{branches})"
 
 
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -140,7 +158,7 @@ def scan_licenses(
     min_similarity: float = 0.8,
     paragraph_break: str = "\n",
 ) -> DataFrame:
-    """Find the licences that each document states, in any of its paragraphs that has one of the model's cues.
+    """Find the licences that each document states, in any of its paragraphs.
 
     Returns ``doc_id``, its likeliest ``license`` or "unknown", all its ``licenses`` in name order, and
     the ``findings``: the ``paragraph`` number from 0, the ``family``, its ``probability`` and the
@@ -149,16 +167,12 @@ def scan_licenses(
     A null or empty text states none. Equally likely families are told apart by name. Repeated rows get
     equal results, and no rows give no rows.
     """
-
-    def has_cue(paragraph: Column) -> Column:
-        return reduce(operator.or_, (paragraph["text"].contains(cue) for cue in model.cues), F.lit(False))
-
+    cues = _cue_pattern(model, min_similarity)
     numbered = F.transform(
         F.split(F.lower("text"), paragraph_break), lambda text, at: F.struct(at.alias("paragraph"), text.alias("text"))
     )
-    rows = checkpoint(
-        docs.select("doc_id", F.filter(numbered, has_cue).alias("cued"), F.monotonically_increasing_id().alias("row"))
-    )
+    cued = F.filter(numbered, lambda paragraph: paragraph["text"].rlike(cues))
+    rows = checkpoint(docs.select("doc_id", cued.alias("cued"), F.monotonically_increasing_id().alias("row")))
     templates = literal_frame(docs.sparkSession, model.templates, "family string, grams array<string>")
     findings = (
         _classify(rows.select("row", F.inline("cued")), model)
