@@ -56,6 +56,14 @@ def test_documents_come_out_in_order_of_position_whatever_the_partitioning(spark
     assert [position[row.doc_id].pop(0) for row in mixed.collect()] == [at for at, _ in uses]
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_without_changing_the_mix(spark):
+    rows = [(n, prose(n, 5 + n % 7), None, f"s{n % 2}") for n in range(120)] + [(7, "again and again", None, "s0")] * 60
+    docs = documents(spark, rows)
+    spread = mix_documents(docs, crossing, uses_per_task=8)
+    assert "share" in spread._jdf.queryExecution().optimizedPlan().toString()
+    assert spread.collect() == mix_documents(docs, crossing).collect()
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     plan = plan_mix(docs, rotating_curriculum).collect()

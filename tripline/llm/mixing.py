@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.texts import WORD_PATTERN
-from tripline.operators.frames import checkpoint, collect_few, local_frame
+from tripline.operators.frames import checkpoint, checkpoint_measuring, collect_few, local_frame
+from tripline.operators.joins import lookup_join
 from tripline.operators.ordering import with_total_before
 
 # Points of (progress from 0 to 1, weight). Weights are linear between points and level beyond them.
@@ -25,6 +26,8 @@ Schedule = Sequence[tuple[float, float]]
 Curriculum = Callable[[Sequence[str | None]], Sequence[Schedule]]
 
 MAX_SOURCES = 50_000
+# A row that is repeated more often than this is handed to its uses by several tasks.
+USES_PER_TASK = 10_000
 _STEPS = 64
 _BALANCING_ROUNDS = 200
 
@@ -128,19 +131,40 @@ def plan_mix(
     )
 
 
+def _place_crowded(uses: DataFrame, keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each use of a ``crowded`` key its document, with the key's uses split into so many ``shares``."""
+    copies = lookup_join(keyed, crowded, ["key"], "inner").dropDuplicates(["key"])
+    shared_out = lookup_join(uses, crowded, ["key"], "inner").selectExpr(
+        "key", "position", "pmod(hash(position), shares) AS share"
+    )
+    return (
+        copies.selectExpr("key", "document", "explode(sequence(0, shares - 1)) AS share")
+        .join(shared_out.hint("merge"), ["key", "share"])
+        .drop("share")
+    )
+
+
 def mix_documents(
-    docs: DataFrame, curriculum: Curriculum, budget: float = 1.5, max_epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    curriculum: Curriculum,
+    budget: float = 1.5,
+    max_epochs: int = 2,
+    seed: int = 0,
+    uses_per_task: int = USES_PER_TASK,
 ) -> DataFrame:
     """The documents that ``plan_mix`` uses, once per use, range-sorted into training order.
 
     Rows that agree in ``doc_id``, ``source`` and ``text`` stand in for each other.
     """
-    uses = plan_mix(docs, curriculum, budget, max_epochs, seed).select("key", F.explode("positions").alias("position"))
+    plan = plan_mix(docs, curriculum, budget, max_epochs, seed)
+    uses = checkpoint(plan.select("key", F.explode("positions").alias("position")))
+    shares = uses.groupBy("key").agg(F.ceil(F.count("*") / uses_per_task).alias("shares"))
+    crowded, found = checkpoint_measuring(shares.where("shares > 1"), keys="count(*)")
     keyed = docs.select(_document_key(seed).alias("key"), F.struct("*").alias("document"))
+
+    ordinary = lookup_join(uses, crowded, ["key"], "left_anti") if found["keys"] else uses
     # Repeated rows are many uses of one key, so each key brings its document along only once.
-    return (
-        keyed.dropDuplicates(["key"])
-        .join(checkpoint(uses).hint("merge"), "key")
-        .orderBy("position", "key")
-        .select("document.*")
-    )
+    placed = keyed.dropDuplicates(["key"]).join(ordinary.hint("merge"), "key")
+    if found["keys"]:
+        placed = placed.unionByName(_place_crowded(uses, keyed, crowded))
+    return placed.orderBy("position", "key").select("document.*")
