@@ -167,6 +167,8 @@ def test_json_keeps_numbers_as_spelled_and_only_the_last_of_repeated_members(spa
         '{"args":{"a":1},"args":5,"headers":{"h":"1"}}',
         '{"args":{"big":12345678901234567890.123456789,"huge":1e999,"in":[-0.10, {"x 1": "2"}]}}',
         '{"args":"{\\"a\\":1}","headers":{"q":"say \\"7\\" \\u00e9\\\\"},"url":"u","url":{"no":"string"}}',
+        '{"args":{"long":123456789012345678901234567890,"in":[-7, 0]},"url":5}',
+        '{"args":{"zero":\n -0}}',
     ]
     documents = local_frame(spark, enumerate(bodies), "id int, body string")
     assert_rows(
@@ -177,5 +179,8 @@ def test_json_keeps_numbers_as_spelled_and_only_the_last_of_repeated_members(spa
             (1, "huge", "1e999", None, None),
             (1, "in", '[-0.10,{"x 1":"2"}]', None, None),
             (2, "q", None, 'say "7" é\\', None),
+            (3, "long", "123456789012345678901234567890", None, None),
+            (3, "in", "[-7,0]", None, None),
+            (4, "zero", "-0", None, None),
         ],
     )
