@@ -184,3 +184,9 @@ def test_json_keeps_numbers_as_spelled_and_only_the_last_of_repeated_members(spa
             (4, "zero", "-0", None, None),
         ],
     )
+
+
+def test_an_arriving_file_with_a_short_year_belongs_to_no_month(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    assert landing.month_of("tripdata_2024-05.csv").label == "2024-05"
+    assert landing.month_of("tripdata_24-05.csv") is None

@@ -35,7 +35,12 @@ class Landing:
         return f"{self.location.rstrip('/')}/{month.file_name(self.prefix)}"
 
     def month_of(self, name: str) -> Month | None:
-        """The month that is delivered under a name, or None for any other name."""
+        """The month of a file that arrives unasked, or None unless its name has exactly ``yyyy-MM``."""
+        month = self._month_at(name)
+        return month if month and 1000 <= month.year <= 9999 else None
+
+    def _month_at(self, name: str) -> Month | None:
+        """The month whose ``path`` has this name, whatever its year."""
         try:
             month = Month.parse(name.removeprefix(self.prefix).removesuffix(FILE_SUFFIX))
         except ValueError:
@@ -44,7 +49,7 @@ class Landing:
 
     def months(self) -> list[Month]:
         """The months that have been delivered; files with other names are ignored."""
-        return sorted(filter(None, map(self.month_of, files.child_names(self.spark, self.location))))
+        return sorted(filter(None, map(self._month_at, files.child_names(self.spark, self.location))))
 
     def header(self, month: Month) -> tuple[str, ...] | None:
         """The month's column names, or None if it has no file or only an empty one."""
