@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tripline.llm import pitman_yor
 from tripline.llm.pitman_yor import Settings, score_documents
 from tripline.llm.queries import language_model_scores
 from tripline.llm.seating import Restaurants, log_stirling
@@ -86,6 +87,20 @@ def test_word_order_matters_and_reruns_agree(spark):
     assert_rows(score_documents(docs.repartition(5), F.col("doc_id") >= 0, settings), rows_of(scored))
 
 
+def test_the_model_is_the_same_however_few_words_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "_BUCKET_WORDS", 100, raising=False)
+    monkeypatch.setattr(pitman_yor, "_SHARD_TOKENS", 1000)
+    rows = [(n, prose(n % 50, 60) + " seldom heard" * (n < 3)) for n in range(80)]
+    docs = documents(spark, [*rows, (-1, "seldom heard"), (-2, "heard seldom"), (-3, prose(99, 60))])
+    few, every = (
+        score_documents(docs, F.col("doc_id") >= 0, Settings(common_words=common_words, **SHORT_CHAIN))
+        for common_words in (20, 1 << 19)
+    )
+    assert_rows(few, rows_of(every))
+    scores = dict(few.select("doc_id", "score").collect())
+    assert scores[-1] > scores[-2] + 1
+
+
 def test_without_training_rows_and_without_rows(spark):
     settings = Settings(burn_in=0, samples=1)
     untrained = score_documents(documents(spark, [(1, "two words")]), F.lit(False), settings)

@@ -4,9 +4,10 @@ Each word is a context with a restaurant of the words that follow it. These rest
 parent, whose customers are their tables, and whose own base is uniform. A text's probability is
 averaged, token by token, over several Gibbs samples of all the seatings.
 
-The commonest words are dishes and contexts of their own. All others share the symbol "rare",
-which leads to one more restaurant where each has its own count. Every word of the corpus thus
-keeps a probability, while the totals that a sweep exchanges have a fixed size.
+Every word of the training texts is a dish and a context of its own. Words are dealt by their hashes
+into buckets, which number them, keep their totals and make their draws. What is known of the common
+words is broadcast, and a bucket sends that of its other words, the tail, to whoever asks for them.
+Both routes carry the same numbers, so the model does not depend on how many words count as common.
 
 Word pairs are far too many to collect. Texts are stored once as blocks of symbols. Each block
 sends its distinct pairs to shards chosen by a hash of the pair, so that neither a frequent word
@@ -17,7 +18,9 @@ with the probabilities of the pairs that it sent.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,26 +38,25 @@ from tripline.llm.arrays import (
     look_up,
     mix,
     offsets_of,
-    owners,
     row_sums,
     to_blobs,
     to_lists,
-    to_struct,
 )
 from tripline.llm.memory import Batches, releasing
 from tripline.llm.seating import Restaurants, log_stirling
 from tripline.llm.texts import Words, text_slices
-from tripline.operators.frames import checkpoint, checkpoint_measuring, collect_few
+from tripline.operators.frames import checkpoint, checkpoint_measuring, union_all
 
 _END_HASH = 0
+_UNKNOWN = 0
 _BLOCK_BYTES = 1 << 23
 _SHARD_TOKENS = 500_000
-_MAX_DISTINCT_COUNTS = 10_000_000
+_BUCKET_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's priors, how many words have restaurants of their own, and the length of the Gibbs chain."""
+    """The model's priors, how many words are broadcast rather than joined, and the length of the Gibbs chain."""
 
     contexts: Restaurants = Restaurants(discount=0.85, strength=100.0)
     parent: Restaurants = Restaurants(discount=0.7, strength=10.0)
@@ -65,27 +67,49 @@ class Settings:
 
 
 class _Vocabulary(NamedTuple):
-    """Corpus totals, and the common words: their sorted hashes, their symbols, and counts by symbol."""
+    """Corpus totals, and how words are numbered.
+
+    A word's symbol is ``rank * buckets + bucket``, with its bucket's words ranked from 1 by falling
+    count. Symbol 0 is the unknown word, and the symbols below ``common`` are the common ones.
+    """
 
     tokens: int
     words: int
-    size: int
-    least_common: int
-    rare_tokens: int
-    common: Broadcast
+    buckets: int
+    ranks: int
+    common: int
 
     @property
-    def rare(self) -> int:
-        return self.size
+    def symbols(self) -> int:
+        return self.ranks * self.buckets
 
     @property
-    def start(self) -> int:
-        """The context of a text's first token."""
-        return self.size + 1
+    def has_tail(self) -> bool:
+        return self.common < self.symbols
 
     @property
-    def symbols(self) -> int:
-        return self.size + 2
+    def common_ranks(self) -> int:
+        return -(-self.common // self.buckets)
+
+    def addresses(self, symbols: np.ndarray) -> np.ndarray:
+        """Numbers that order symbols by bucket and then by rank."""
+        ranks, buckets = np.divmod(symbols, self.buckets)
+        return buckets * self.ranks + ranks
+
+    def by_symbol(self, heads: pa.Table, column: str, dtype: type, width: int) -> np.ndarray:
+        """A row of values for each common symbol, from blobs that hold the first ranks of each bucket."""
+        values = np.zeros((self.common_ranks, self.buckets, width), dtype)
+        for bucket, blob in zip(heads["bucket"].to_pylist(), heads[column].to_pylist()):
+            head = np.frombuffer(blob, dtype).reshape(-1, width)
+            values[: len(head), bucket] = head
+        return values.reshape(-1, width)[: self.common]
+
+
+class _Shared(NamedTuple):
+    """Values of every word: the common words' with the last value's sum over all, and the replies to shards."""
+
+    common: Broadcast
+    replies: DataFrame
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +123,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(training: DataFrame, common_words: int) -> tuple[DataFrame, _Vocabulary]:
-    """Count every ``word``, and take as common those above the lowest count that leaves few enough."""
+    """Count every word. The lexicon has a row per bucket, with the hash and count of each of its ranks."""
 
     @releasing
     def count(batches: Batches) -> Batches:
@@ -107,51 +131,84 @@ def _count_words(training: DataFrame, common_words: int) -> tuple[DataFrame, _Vo
             for _, texts in text_slices(batch["text"], 2 * _BLOCK_BYTES):
                 yield pa.record_batch(list(np.unique(_tokens(texts)[0], return_counts=True)), ["word", "seen"])
 
+    def rank(words: pa.Table) -> pa.Table:
+        words = words.sort_by([("seen", "descending"), ("word", "ascending")])
+        entries = np.roll(np.column_stack([words["word"].to_numpy(), words["seen"].to_numpy()]), 1, axis=0)
+        return pa.table({"bucket": words["bucket"][:1], "ranks": [len(entries)], "entries": [entries.tobytes()]})
+
     counts = training.mapInArrow(count, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
     counts = checkpoint(counts)
-    histogram = collect_few(counts.groupBy("seen").count(), "distinct word counts", _MAX_DISTINCT_COUNTS)
-    seen, words = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 2).T
-    least_common = int(seen[np.cumsum(words) > common_words].max(initial=0)) + 1
-
-    common = counts.where(F.col("seen") >= least_common).toArrow()
-    common = common.sort_by([("seen", "descending"), ("word", "ascending")])
-    hashes, common_counts = common["word"].to_numpy(), common["seen"].to_numpy()
-    symbols = np.argsort(hashes)
-    tokens = int(seen @ words)
-    return counts, _Vocabulary(
-        tokens=tokens,
-        words=int(words.sum()),
-        size=len(hashes),
-        least_common=least_common,
-        rare_tokens=tokens - int(common_counts.sum()),
-        common=training.sparkSession.sparkContext.broadcast((hashes[symbols], symbols, common_counts)),
+    tokens, words = counts.selectExpr("coalesce(sum(seen), 0)", "count(*)").first()
+    buckets = words // _BUCKET_WORDS + 1
+    blanks = training.sparkSession.range(buckets).selectExpr("0L AS word", "0L AS seen", "id AS bucket")
+    lexicon, found = checkpoint_measuring(
+        counts.withColumn("bucket", F.pmod("word", F.lit(buckets)))
+        .unionByName(blanks)
+        .groupBy("bucket")
+        .applyInArrow(rank, "bucket long, ranks long, entries binary"),
+        ranks="max(ranks)",
+    )
+    symbols = found["ranks"] * buckets
+    if symbols**2 >= 1 << 63:
+        raise ValueError(f"the pairs of {words} distinct words cannot be numbered in 64 bits")
+    return lexicon, _Vocabulary(tokens, words, buckets, found["ranks"], min(common_words, symbols))
+
+
+def _common_words(lexicon: DataFrame, vocabulary: _Vocabulary) -> Broadcast:
+    """The common words' sorted hashes, the symbols of those, and their counts by symbol."""
+    heads = lexicon.select("bucket", F.substring("entries", 1, 16 * vocabulary.common_ranks).alias("entries"))
+    hashes, counts = vocabulary.by_symbol(heads.toArrow(), "entries", np.int64, 2).T
+    symbols = np.flatnonzero(counts)
+    symbols = symbols[np.argsort(hashes[symbols])]
+    return lexicon.sparkSession.sparkContext.broadcast((hashes[symbols], symbols, counts.copy()))
+
+
+def _with_replies(rows: DataFrame, key: str, replies: Sequence[DataFrame], vocabulary: _Vocabulary) -> DataFrame:
+    """Give each row the ``replies`` to its key, in the order of the frames and then of the buckets."""
+    nothing = F.array().cast("array<binary>")
+    if not (replies and vocabulary.has_tail):
+        return rows.withColumn("replies", nothing)
+    gathered = (
+        union_all(frame.withColumn("part", F.lit(part)) for part, frame in enumerate(replies))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(part, bucket, reply))).reply AS replies"))
     )
+    return rows.join(gathered.hint("shuffle_hash"), key, "left").withColumn("replies", F.coalesce("replies", nothing))
 
 
-def _store_blocks(docs: DataFrame, vocabulary: _Vocabulary) -> tuple[DataFrame, int]:
-    """Store the texts as blocks of symbols, with the hashes of their rare words; also count all tokens."""
+def _store_blocks(docs: DataFrame, vocabulary: _Vocabulary, common: Broadcast) -> tuple[DataFrame, int]:
+    """Store the texts as blocks of codes; also count all tokens.
+
+    A common word's code is its symbol. The codes after those stand for the hashes that the block
+    has to ask buckets about.
+    """
 
     @releasing
     def encode(batches: Batches) -> Batches:
-        known_hashes, known_symbols, _ = vocabulary.common.value
+        known_hashes, known_symbols, _ = common.value
         for batch in batches:
             for rows, texts in text_slices(batch["text"], _BLOCK_BYTES):
                 hashes, offsets = _tokens(texts)
                 first, inverse = distinct(hashes)
-                symbols = look_up(known_hashes, known_symbols, hashes[first], vocabulary.rare)[inverse]
-                rare = symbols == vocabulary.rare
+                words = hashes[first]
+                codes = look_up(known_hashes, known_symbols, words, -1)
+                tail = np.flatnonzero(codes < 0)
+                tail = tail[np.argsort(words[tail] % vocabulary.buckets, kind="stable")]
+                codes[tail] = vocabulary.common + np.arange(len(tail))
+                buckets, sizes = np.unique(words[tail] % vocabulary.buckets, return_counts=True)
                 fields = {
                     "learned": batch["learned"][rows],
                     "lengths": np.diff(offsets),
-                    "rare": to_struct(place=owners(offsets)[rare], word=hashes[rare]),
+                    "buckets": buckets,
+                    "asked": to_blobs(words[tail], offsets_of(sizes)),
                     "doc_ids": batch["doc_id"][rows],
                 }
                 lists = {name: to_lists(values, np.array([0, len(values)])) for name, values in fields.items()}
-                yield pa.record_batch({"tokens": [len(symbols)], "symbols": [compress(symbols)], **lists})
+                yield pa.record_batch({"tokens": [len(hashes)], "codes": [compress(codes[inverse])], **lists})
 
     schema = StructType.fromDDL(
-        "tokens long, symbols binary, learned array<boolean>, lengths array<long>,"
-        " rare array<struct<place: long, word: long>>"
+        "tokens long, codes binary, learned array<boolean>, lengths array<long>,"
+        " buckets array<long>, asked array<binary>"
     ).add("doc_ids", ArrayType(docs.schema["doc_id"].dataType))
     blocks, found = checkpoint_measuring(
         docs.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()),
@@ -160,15 +217,40 @@ def _store_blocks(docs: DataFrame, vocabulary: _Vocabulary) -> tuple[DataFrame,
     return blocks, found["tokens"]
 
 
+def _look_up_tail(blocks: DataFrame, lexicon: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """The blocks with ``replies`` that hold the symbol and count of each word that they asked about."""
+
+    def reply(bucket: pa.Table, questions: pa.Table) -> pa.Table:
+        hashes, counts = from_blobs(bucket["entries"], np.int64)[0].reshape(-1, 2).T
+        asked, offsets = from_blobs(questions["asked"], np.int64)
+        by_hash = np.argsort(hashes[1:]) + 1
+        ranks = look_up(hashes[by_hash], by_hash, asked, 0)
+        symbols = np.where(ranks > 0, ranks * vocabulary.buckets + bucket["bucket"][0].as_py(), _UNKNOWN)
+        entries = np.column_stack([symbols, counts[ranks]]).ravel()
+        return pa.table(
+            {"block": questions["block"], "bucket": questions["bucket"], "reply": to_blobs(entries, 2 * offsets)}
+        )
+
+    replies = []
+    if vocabulary.has_tail:
+        questions = blocks.selectExpr("block", "inline(arrays_zip(buckets, asked))").toDF("block", "bucket", "asked")
+        meeting = lexicon.groupBy("bucket").cogroup(questions.groupBy("bucket"))
+        replies.append(checkpoint(meeting.applyInArrow(reply, "block long, bucket long, reply binary")))
+    return _with_replies(blocks.drop("buckets", "asked"), "block", replies, vocabulary)
+
+
 class _BlockPairs:
     """A block's distinct (context, symbol) pairs in order of their shards, and which of them each token is."""
 
     def __init__(self, blocks: pa.RecordBatch | pa.Table, row: int, vocabulary: _Vocabulary, shards: int) -> None:
-        self.symbols = decompress(blocks["symbols"][row])
+        self.codes = decompress(blocks["codes"][row])
         self.offsets = offsets_of(blocks["lengths"][row].values.to_numpy())
-        contexts = np.roll(self.symbols, 1)
-        contexts[self.offsets[:-1]] = vocabulary.start
-        pairs, inverse = np.unique(contexts * vocabulary.symbols + self.symbols, return_inverse=True)
+        tail_symbols, tail_counts = from_blobs(blocks["replies"][row].values, np.int64)[0].reshape(-1, 2).T
+        # Without a tail nothing was asked, and every code past the common ones is the unknown word.
+        self.tail_counts = np.append(tail_counts, 0)
+        symbols = np.concatenate([np.arange(vocabulary.common), tail_symbols, [_UNKNOWN]]).take(self.codes, mode="clip")
+        # The end token comes before no word, so its restaurant serves the first tokens of texts.
+        pairs, inverse = np.unique(np.roll(symbols, 1) * vocabulary.symbols + symbols, return_inverse=True)
         shard = (mix(pairs.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(shard, kind="stable")
         places = np.empty(len(order), np.int64)
@@ -214,103 +296,215 @@ def _store_shards(blocks: DataFrame, vocabulary: _Vocabulary, shards: int) -> Da
     schema = (
         "shard long, pair_steps binary, counts binary, blocks array<long>, offsets array<long>, position_steps binary"
     )
-    messages = blocks.select("block", "symbols", "lengths", "learned").mapInArrow(
+    messages = blocks.select("block", "codes", "replies", "lengths", "learned").mapInArrow(
         send, "shard long, block long, pairs binary, counts binary"
     )
     return checkpoint(messages.groupBy("shard").applyInArrow(gather, schema))
 
 
 class _ShardSeating:
-    """The dishes of one shard. A sweep's tables follow from its draws and seed, so none need to be stored."""
+    """The dishes of one shard. A sweep's tables follow from its draws and seed, so none need to be stored.
+
+    ``contexts`` and ``dishes`` index the common symbols followed by the shard's ``tail`` of addresses.
+    """
 
     def __init__(self, shards: pa.RecordBatch, row: int, vocabulary: _Vocabulary) -> None:
         self.shard = shards["shard"][row].as_py()
-        self.contexts, self.dishes = np.divmod(np.cumsum(decompress(shards["pair_steps"][row])), vocabulary.symbols)
+        words = np.stack(np.divmod(np.cumsum(decompress(shards["pair_steps"][row])), vocabulary.symbols))
+        in_tail = words >= vocabulary.common
+        self.tail, places = np.unique(vocabulary.addresses(words[in_tail]), return_inverse=True)
+        words[in_tail] = vocabulary.common + places
+        self.contexts, self.dishes = words
         self.customers = decompress(shards["counts"][row])
+        self.unread = from_blobs(shards["replies"][row].values, np.float32)[0]
+
+    def read(self, common: Broadcast) -> tuple[np.ndarray, ...]:
+        """The next shared values for each pair: those of its context, and last the parent's share for its dish."""
+        head, total = common.value
+        tail, self.unread = np.split(self.unread, [len(self.tail) * len(head)])
+        *of_contexts, weights = np.concatenate([head, tail.reshape(-1, len(head)).T], axis=1)
+        return *(values[self.contexts] for values in of_contexts), weights[self.dishes] / np.float64(total)
 
-    def tables(self, draws: dict | None, settings: Settings) -> np.ndarray:
+    def tables(self, draws: Broadcast | None, sweep: int, stirling: np.ndarray, settings: Settings) -> np.ndarray:
         """The tables under a sweep's auxiliary draws; without any, one table per dish."""
         if draws is None:
             return self.customers.clip(max=1)
-        random = np.random.default_rng([settings.seed, draws["sweep"], self.shard])
-        pull = draws["openness"][self.contexts] * draws["parent"][self.dishes]
-        return settings.contexts.draw_tables(self.customers, pull, draws["stirling"], random)
+        openness, parent = self.read(draws)
+        random = np.random.default_rng([settings.seed, sweep, self.shard, 1])
+        return settings.contexts.draw_tables(self.customers, openness * parent, stirling, random)
 
 
-def _sweep(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings, draws: Broadcast | None) -> np.ndarray:
-    """Reseat every dish, and total by symbol: customers and tables as a context, and tables as a dish."""
-    names = ["customers", "context_tables", "dish_tables"]
+def _sweep(
+    shards: DataFrame, vocabulary: _Vocabulary, settings: Settings, sweep: int, draws: _Shared | None
+) -> DataFrame:
+    """Reseat every dish, and tell buckets the totals: customers and tables as a context, and tables as a dish.
+
+    Totals of tail words come from each shard, which thereby asks about them. Those of common words
+    are first summed over a task's shards, and name none.
+    """
+    common, stirling = draws and draws.common, log_stirling(settings.contexts.discount)
+
+    def tell(shard: int | None, addresses: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        buckets, ranks = np.divmod(addresses, vocabulary.ranks)
+        receivers, sizes = np.unique(buckets, return_counts=True)
+        return pa.record_batch(
+            {
+                "bucket": receivers,
+                "shard": pa.repeat(pa.scalar(shard, pa.int64()), len(sizes)),
+                "ranks": to_blobs(ranks.astype(np.int32), offsets_of(sizes)),
+                "totals": to_blobs(totals.T.ravel(), len(totals) * offsets_of(sizes)),
+            }
+        )
 
     @releasing
     def total(batches: Batches) -> Batches:
-        totals = np.zeros((len(names), vocabulary.symbols), np.int64)
+        common_totals = np.zeros((3, vocabulary.common), np.int64)
         for batch in batches:
             for row in range(len(batch)):
                 seating = _ShardSeating(batch, row, vocabulary)
-                tables = seating.tables(draws and draws.value, settings)
+                tables = seating.tables(common, sweep, stirling, settings)
+                totals = np.zeros((3, vocabulary.common + len(seating.tail)), np.int64)
                 np.add.at(totals[0], seating.contexts, seating.customers)
                 np.add.at(totals[1], seating.contexts, tables)
                 np.add.at(totals[2], seating.dishes, tables)
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([used, *totals.take(used, axis=1)], ["symbol", *names])
+                common_totals += totals[:, : vocabulary.common]
+                yield tell(seating.shard, seating.tail, totals[:, vocabulary.common :])
+        addresses = vocabulary.addresses(np.arange(vocabulary.common))
+        order = np.argsort(addresses)
+        yield tell(None, addresses[order], common_totals[:, order])
 
-    # Every task sends totals for all symbols, so there is one task per core and no more.
-    sums = (
-        shards.select("shard", "pair_steps", "counts")
+    # Every task sends totals for all common symbols, so there is one task per core and no more.
+    return (
+        _with_replies(shards.select("shard", "pair_steps", "counts"), "shard", draws and [draws.replies], vocabulary)
         .coalesce(shards.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(total, ", ".join(f"{name} long" for name in ["symbol", *names]))
-        .groupBy("symbol")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .mapInArrow(total, "bucket long, shard long, ranks binary, totals binary")
     )
-    sums = checkpoint(sums).toArrow()
-    totals = np.zeros((len(names), vocabulary.symbols), np.int64)
-    totals[:, sums["symbol"].to_numpy()] = [sums[name].to_numpy() for name in names]
-    return totals
-
-
-def _run_chain(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> list[tuple[Broadcast, Broadcast]]:
-    """Alternate between the shards and the parent. Each kept sample is its draws and what predictions need."""
-    broadcast, random = shards.sparkSession.sparkContext.broadcast, np.random.default_rng(settings.seed)
-    contexts, parent = settings.contexts, settings.parent
-    stirling, parent_stirling = log_stirling(contexts.discount), log_stirling(parent.discount)
-    # Uniform over all known words and one unknown word; "rare" stands for all but the common ones.
-    base = np.append(np.ones(vocabulary.size), [vocabulary.words - vocabulary.size + 1, 0]) / (vocabulary.words + 1)
-
-    draws, parent_tables, kept = None, vocabulary.size, []
-    for sweep in range(settings.burn_in + settings.samples + 1):
-        customers, context_tables, parent_customers = _sweep(shards, vocabulary, settings, draws)
-        pull = parent.draw_openness(parent_tables, random) * base
-        tables = parent.draw_tables(parent_customers, pull, parent_stirling, random)
-        parent_tables = tables.sum()
-        weights = parent_customers - parent.discount * tables + parent.backoff(parent_tables) * base
-        if sweep > settings.burn_in:
-            predictive = contexts.strength + customers, contexts.backoff(context_tables), weights / weights.sum()
-            kept.append((draws, broadcast(np.array(predictive, np.float32))))
-        dirichlet = random.gamma(weights)
-        draws = broadcast(
+
+
+def _seat_parent(
+    told: DataFrame, vocabulary: _Vocabulary, settings: Settings, sweep: int, openness: float
+) -> tuple[DataFrame, int]:
+    """A row per bucket: its words' totals and tables in the parent, and who asked; also count those tables."""
+    stirling = log_stirling(settings.parent.discount)
+
+    def seat(messages: pa.Table) -> pa.Table:
+        bucket, ranks = messages["bucket"][0].as_py(), from_blobs(messages["ranks"], np.int32)[0]
+        totals = np.zeros((4, vocabulary.ranks), np.int64)
+        for sums, parts in zip(totals, from_blobs(messages["totals"], np.int64)[0].reshape(-1, 3).T):
+            np.add.at(sums, ranks, parts)
+        random = np.random.default_rng([settings.seed, sweep, bucket, 2])
+        pull = np.full(vocabulary.ranks, openness / (vocabulary.words + 1))
+        totals[3] = settings.parent.draw_tables(totals[2], pull, stirling, random)
+        questions = messages.select(["shard", "ranks"]).drop_null()
+        asked, offsets = from_blobs(questions["ranks"], np.int32)
+        return pa.table(
             {
-                "sweep": sweep,
-                "stirling": stirling,
-                "openness": contexts.draw_openness(context_tables, random).astype(np.float32),
-                "parent": (dirichlet / dirichlet.sum()).astype(np.float32),
+                "bucket": [bucket],
+                "tables": [totals[3].sum()],
+                "totals": [compress(totals.ravel())],
+                "shards": to_lists(questions["shard"].to_numpy(), np.array([0, len(questions)])),
+                "offsets": [offsets],
+                "rank_steps": [compress(np.diff(asked, prepend=0))],
             }
         )
+
+    schema = "bucket long, tables long, totals binary, shards array<long>, offsets array<long>, rank_steps binary"
+    buckets, found = checkpoint_measuring(
+        told.groupBy("bucket").applyInArrow(seat, schema), tables="coalesce(sum(tables), 0)"
+    )
+    return buckets, found["tables"]
+
+
+def _predictive(settings: Settings, base: float, bucket: int, totals: np.ndarray) -> list[np.ndarray]:
+    """By rank: a context's whole weight and what it gives to the parent, and the parent's weight of a dish.
+
+    ``base`` is what the parent's uniform base gives to each known word and to the one unknown word.
+    """
+    customers, context_tables, parent_customers, parent_tables = totals
+    is_word = parent_customers > 0
+    is_word[0] = bucket == _UNKNOWN
+    weights = parent_customers - settings.parent.discount * parent_tables + base * is_word
+    return [settings.contexts.strength + customers, settings.contexts.backoff(context_tables), weights]
+
+
+def _auxiliary(settings: Settings, base: float, sweep: int, bucket: int, totals: np.ndarray) -> list[np.ndarray]:
+    """By rank, draws for the next sweep: a context's openness, and a dish's part of the parent's Dirichlet."""
+    random = np.random.default_rng([settings.seed, sweep, bucket, 3])
+    weights = _predictive(settings, base, bucket, totals)[-1]
+    return [settings.contexts.draw_openness(totals[1], random), random.gamma(weights)]
+
+
+def _share(buckets: DataFrame, vocabulary: _Vocabulary, width: int, compute: Callable) -> _Shared:
+    """Hand out the ``width`` values for each word that ``compute`` makes of a bucket's number and totals."""
+
+    def values_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
+        totals = decompress(batch["totals"][row]).reshape(-1, vocabulary.ranks)
+        return np.column_stack(compute(batch["bucket"][row].as_py(), totals)).astype(np.float32)
+
+    def head(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                values = values_of(batch, row)
+                yield pa.record_batch(
+                    {
+                        "bucket": batch["bucket"][row : row + 1],
+                        "total": [values[:, -1].sum(dtype=np.float64)],
+                        "values": [values[: vocabulary.common_ranks].tobytes()],
+                    }
+                )
+
+    @releasing
+    def reply(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                values = values_of(batch, row)[np.cumsum(decompress(batch["rank_steps"][row]))]
+                shards = batch["shards"][row].values
+                yield pa.record_batch(
+                    {
+                        "shard": shards,
+                        "bucket": pa.repeat(batch["bucket"][row], len(shards)),
+                        "reply": to_blobs(values.ravel(), width * batch["offsets"][row].values.to_numpy()),
+                    }
+                )
+
+    heads = buckets.select("bucket", "totals").mapInArrow(head, "bucket long, total double, values binary").toArrow()
+    common = vocabulary.by_symbol(heads, "values", np.float32, width).T.copy(), math.fsum(heads["total"].to_pylist())
+    return _Shared(
+        buckets.sparkSession.sparkContext.broadcast(common),
+        buckets.mapInArrow(reply, "shard long, bucket long, reply binary"),
+    )
+
+
+def _run_chain(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> dict[int, tuple[_Shared, _Shared]]:
+    """Alternate between the shards and the parent. Each kept sweep has its draws and what predictions need."""
+    random, last = np.random.default_rng(settings.seed), settings.burn_in + settings.samples
+    draws, parent_tables, kept = None, vocabulary.words, {}
+    for sweep in range(last + 1):
+        told = _sweep(shards, vocabulary, settings, sweep, draws)
+        openness = settings.parent.draw_openness(parent_tables, random)
+        buckets, parent_tables = _seat_parent(told, vocabulary, settings, sweep, openness)
+        base = settings.parent.backoff(parent_tables) / (vocabulary.words + 1)
+        if sweep > settings.burn_in:
+            kept[sweep] = draws, _share(buckets, vocabulary, 3, partial(_predictive, settings, base))
+        if sweep < last:
+            draws = _share(buckets, vocabulary, 2, partial(_auxiliary, settings, base, sweep))
     return kept
 
 
 def _answer_blocks(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> DataFrame:
     """For each block and shard, the log10 of the mean predictive probability of the pairs asked about."""
-    samples = _run_chain(shards, vocabulary, settings)
+    kept, stirling = _run_chain(shards, vocabulary, settings), log_stirling(settings.contexts.discount)
+    samples = [(sweep, draws.common, predictive.common) for sweep, (draws, predictive) in kept.items()]
 
     @releasing
     def answer(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
                 seating, total = _ShardSeating(batch, row, vocabulary), 0.0
-                for draws, predictive in samples:
-                    everyone, backoff, parent = predictive.value
-                    own = seating.customers - settings.contexts.discount * seating.tables(draws.value, settings)
-                    total += (own + backoff[seating.contexts] * parent[seating.dishes]) / everyone[seating.contexts]
+                for sweep, draws, predictive in samples:
+                    tables = seating.tables(draws, sweep, stirling, settings)
+                    everyone, backoff, parent = seating.read(predictive)
+                    total += (seating.customers - settings.contexts.discount * tables + backoff * parent) / everyone
                 scores = np.log10(total / len(samples)).astype(np.float32)
                 positions = np.cumsum(decompress(batch["position_steps"][row]))
                 blocks = batch["blocks"][row].values
@@ -322,51 +516,34 @@ def _answer_blocks(shards: DataFrame, vocabulary: _Vocabulary, settings: Setting
                     }
                 )
 
-    return shards.mapInArrow(answer, "block long, shard long, scores binary")
+    replies = [shared.replies for sample in kept.values() for shared in sample]
+    informed = _with_replies(shards, "shard", replies, vocabulary)
+    return informed.mapInArrow(answer, "block long, shard long, scores binary")
 
 
-def _score_symbols(blocks: DataFrame, answers: DataFrame, vocabulary: _Vocabulary, shards: int) -> DataFrame:
-    """Per document, the sums over its tokens of all that does not depend on which rare word stands where."""
+def _score_blocks(
+    blocks: DataFrame, answers: DataFrame, vocabulary: _Vocabulary, common: Broadcast, shards: int
+) -> DataFrame:
+    """Per document, the sums over its tokens."""
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         pairs = _BlockPairs(block, 0, vocabulary, shards)
         scores = from_blobs(answered.sort_by("shard")["scores"], np.float32)[0]
-        log_counts = np.log10(np.append(vocabulary.common.value[2], 0) + 1)
-        places = np.arange(len(pairs.offsets) - 1)
+        log_counts = np.log10(np.append(common.value[2], pairs.tail_counts) + 1).take(pairs.codes, mode="clip")
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(places)),
-                "place": places,
                 "learned": block["learned"][0].values,
                 "n_tokens": np.diff(pairs.offsets),
-                "n_common": row_sums(pairs.symbols != vocabulary.rare, pairs.offsets),
-                "log_counts": row_sums(log_counts[pairs.symbols], pairs.offsets, np.float64),
+                "n_known": row_sums(log_counts > 0, pairs.offsets),
+                "log_counts": row_sums(log_counts, pairs.offsets, np.float64),
                 "score": row_sums(scores[pairs.pair_of_token], pairs.offsets, np.float64),
                 "doc_id": block["doc_ids"][0].values,
             }
         )
 
-    schema = StructType.fromDDL(
-        "block long, place long, learned boolean, n_tokens long, n_common long, log_counts double, score double"
-    ).add("doc_id", blocks.schema["doc_ids"].dataType.elementType)
-    return blocks.drop("rare").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-
-
-def _score_rare_words(blocks: DataFrame, counts: DataFrame, vocabulary: _Vocabulary, level: Restaurants) -> DataFrame:
-    """Per document, the same sums for the choice among rare words, whose restaurant has a table per word."""
-    words = vocabulary.words - vocabulary.size
-    seen = F.coalesce("seen", F.lit(0))
-    weight = F.greatest(seen - level.discount, F.lit(0)) + level.backoff(words) / (words + 1)
-    return (
-        blocks.select("block", F.inline("rare"))
-        .join(counts.where(F.col("seen") < vocabulary.least_common).hint("merge"), "word", "left")
-        .groupBy("block", "place")
-        .agg(
-            F.count("seen").alias("n_rare_known"),
-            F.sum(F.log10(seen + 1)).alias("rare_log_counts"),
-            F.sum(F.log10(weight / (level.strength + vocabulary.rare_tokens))).alias("rare_score"),
-        )
-    )
+    schema = StructType.fromDDL("learned boolean, n_tokens long, n_known long, log_counts double, score double")
+    schema.add("doc_id", blocks.schema["doc_ids"].dataType.elementType)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Settings()) -> DataFrame:
@@ -382,23 +559,22 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
     unknown word and has probability 1. No rows give no rows.
     """
     docs = docs.select("doc_id", F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")
-    counts, vocabulary = _count_words(docs.where("learned").select("text"), settings.common_words)
-    blocks, tokens = _store_blocks(docs, vocabulary)
-    shards = tokens // _SHARD_TOKENS + 1
-    rare_words = checkpoint(_score_rare_words(blocks, counts, vocabulary, settings.parent))
+    lexicon, vocabulary = _count_words(docs.where("learned").select("text"), settings.common_words)
+    common = _common_words(lexicon, vocabulary)
+    blocks, tokens = _store_blocks(docs, vocabulary, common)
+    blocks, shards = _look_up_tail(blocks, lexicon, vocabulary), tokens // _SHARD_TOKENS + 1
     answers = _answer_blocks(_store_shards(blocks, vocabulary, shards), vocabulary, settings)
     log_total = math.log10(vocabulary.tokens + vocabulary.words + 1)
     return (
-        _score_symbols(blocks, answers, vocabulary, shards)
-        .join(rare_words, ["block", "place"], "left")
+        _score_blocks(blocks, answers, vocabulary, common, shards)
         .selectExpr(
             "doc_id",
             "NOT learned AS held_out",
             "n_tokens",
-            "n_common + coalesce(n_rare_known, 0) AS n_known",
+            "n_known",
             f"{vocabulary.tokens}L AS train_tokens",
-            f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D AS base_score",
-            "score + coalesce(rare_score, 0) AS score",
+            f"log_counts - n_tokens * {log_total!r}D AS base_score",
+            "score",
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
