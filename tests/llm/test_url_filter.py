@@ -70,6 +70,14 @@ def test_scores_are_those_of_the_power_series(spark):
         assert [found[host][name] if host in found else 0 for host in range(12)] == pytest.approx(expected)
 
 
+def test_distrust_that_fans_out_thinly_still_reaches_the_host_where_it_meets(spark):
+    # Made-up addresses.
+    fan = [f"fan{n}.com" for n in range(9000)]
+    pages = [(n, f"http://{host}/", linking("spam.net")) for n, host in enumerate(fan)]
+    judged = judge(spark, [*pages, (-1, "http://hub.com/", linking(*fan))])
+    assert_rows(judged.where("verdict = 'block'").select("host", "distrust"), [("hub.com", 0.85**2)])
+
+
 def test_odd_pages_and_rules(spark):
     page = (None, "http://a.net/" + "x" * 100_000, "<a " * 20_000)
     rules = [(None, "/", "block"), ("net", None, "allow"), ("NET", "", "block"), ("a.net", "/", "maybe")]

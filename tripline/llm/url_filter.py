@@ -58,6 +58,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     ``edges`` are distinct links from a ``source`` to a ``target`` host. ``seeds`` have a ``host`` and
     whether it is ``trusted``. A score sums what arrives by walks of up to ``rounds`` links; each
     round moves only the mass that arrived in the last. Mass at a dead end goes no further.
+    Rounds end early only when next to nothing moves in total, since thin arrivals can meet again.
     """
     steps = edges.selectExpr("TRUE AS trusted", "source AS host", "target AS next").unionByName(
         edges.selectExpr("FALSE AS trusted", "target AS host", "source AS next")
@@ -72,10 +73,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
             lookup_join(steps, shares, key, "inner")
             .groupBy("trusted", F.col("next").alias("host"))
             .agg(F.sum("share").alias("mass")),
-            most="coalesce(max(mass), 0)",
+            total="coalesce(sum(mass), 0)",
         )
         arrivals.append(arrived)
-        if moved["most"] < _SETTLED_MASS:
+        if moved["total"] < _SETTLED_MASS:
             break
     return (
         union_all(arrivals)
