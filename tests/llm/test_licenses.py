@@ -43,6 +43,22 @@ def test_held_out_notices_get_their_family(spark, model):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_short_id_after_a_tag_gets_its_family(spark, model):
+    # File headers and near misses, made up for the test.
+    ids = {
+        "MIT": "MIT", "MIT-0": "MIT", "Expat": "MIT", "BSD": "BSD", "0BSD": "BSD", "BSD-4-Clause": "BSD",
+        "Apache": "Apache", "Apache-1.1": "Apache", "MPL": "MPL", "MPL-1.1": "MPL", "GPL-2.0-only": "GPL",
+        "LGPL-2.1-or-later": "LGPL", "AGPL-3.0-only": "AGPL", "CC-BY-4.0": "CC-BY", "CC0-1.0": "public-domain",
+        "Lighthouse": "unknown",
+    }
+    forms = ("/* SPDX-License-Identifier: {} */", "# License: {}", "Package: kite, licence: {}")
+    cases = {form.format(short): family for form in forms for short, family in ids.items()}
+    cases |= {"MIT": "unknown", "BSD runs on it.": "unknown"}
+    docs = documents(spark, enumerate(f"{prose(n, 9)}\n{line}" for n, line in enumerate(cases)))
+    found = dict(scan_licenses(docs, model).select("doc_id", "license").collect())
+    assert {line: found[n] for n, line in enumerate(cases)} == cases
+
+
 def test_every_paragraph_of_a_very_long_text_is_judged(spark, model):
     text = f"All rights reserved.\n{prose(1, 100_000)} Released under the MIT License. {prose(2, 50)}"
     (row,) = scan_licenses(documents(spark, [(1, text)]), model).collect()

@@ -31,6 +31,15 @@ WORDINGS = {
     "proprietary": ("All rights reserved", "may not be reproduced without written permission"),
 }
 
+# Short ids that hold none of their family's names, and state a licence only after a tag.
+SHORT_IDS = {
+    "MIT": ("MIT", "Expat"),
+    "Apache": ("Apache",),
+    "BSD": ("BSD", "0BSD"),
+    "MPL": ("MPL",),
+}
+
+_TAGS = ("SPDX-License-Identifier: {}", "License: {}", "Licence: {}")
 _GRANTS = (
     "{}",
     "Licensed under the {}.",
@@ -55,6 +64,7 @@ _SURROUNDINGS = (
 _OTHER_NAMES = (
     "Acme Community License", "Harbour Public License", "General Site Licence", "End User License Agreement"
 )
+_OTHER_IDS = ("Acme", "Harbour-1.0", "LicenseRef-Site", "see below")
 _OTHER_TALK = (
     "She lost her driving license and had to take the test again.",
     "The restaurant is licensed to sell wine to the general public.",
@@ -69,13 +79,18 @@ _OTHER_TALK = (
 )
 
 
+def _tagged(short_ids: dict[str, tuple[str, ...]]) -> dict[str, list[str]]:
+    return {family: [tag.format(short) for short in ids for tag in _TAGS] for family, ids in short_ids.items()}
+
+
 def templates() -> list[tuple[str, str]]:
     """Every (family, text) that confirms a prediction."""
-    return [(family, text) for table in (NAMES, WORDINGS) for family, texts in table.items() for text in texts]
+    tables = NAMES, WORDINGS, _tagged(SHORT_IDS)
+    return [(family, text) for table in tables for family, texts in table.items() for text in texts]
 
 
 def examples() -> list[tuple[str, str]]:
-    """Labelled paragraphs as (family, text): each name in each form of grant, and each wording, in varied company."""
+    """Labelled paragraphs as (family, text): each name in each grant, each wording and tag, in varied company."""
     versions, surroundings = itertools.cycle(_VERSIONS), itertools.cycle(_SURROUNDINGS[:-1] + _SURROUNDINGS)
     named = [
         (family, next(surroundings).format(grant.format(name + next(versions))))
@@ -84,7 +99,8 @@ def examples() -> list[tuple[str, str]]:
     ]
     worded = [
         (family, surrounding.format(wording))
-        for family, wordings in {**WORDINGS, UNKNOWN: ("", *_OTHER_TALK)}.items()
+        for table in ({**WORDINGS, UNKNOWN: ("", *_OTHER_TALK)}, _tagged({**SHORT_IDS, UNKNOWN: _OTHER_IDS}))
+        for family, wordings in table.items()
         for wording, surrounding in itertools.product(wordings, _SURROUNDINGS)
     ]
     return named + worded
