@@ -24,6 +24,7 @@ from tripline.llm.substring_dedup import remove_repeats
 from tripline.llm.token_files import TokenStore
 from tripline.llm.tokenizing import tokenizer_file
 from tripline.llm.url_filter import judge_urls
+from tripline.llm.warc import read_archives, resolve_revisits, write_archives
 from tripline.session import scratch_folder
 from tripline.sources.datasets import read_dataset
 
@@ -153,3 +154,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document states, and in which paragraphs."""
     return scan_licenses(read_dataset(spark, data_dir, "documents"), fit_licenses(spark))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and read back how each is stored. Any fault in the files is an error."""
+    folder = scratch_folder(spark)
+    write_archives(read_dataset(spark, data_dir, "pages"), folder)
+    is_sound = "assert_true(fault IS NULL, concat_ws(' ', fault, 'at byte', offset, 'of', file)) IS NULL"
+    captures = resolve_revisits(read_archives(spark, folder, payloads=False).where(is_sound)).where(is_sound)
+    return captures.selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id AS refers_to"
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+firsts AS (
+    SELECT *, IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS first
+    FROM payloads)
+SELECT page_id, payload_bytes, payload_digest, IF(first IS NULL, 'response', 'revisit') AS record_type,
+    first AS refers_to
+FROM firsts
+"""
