@@ -1,4 +1,9 @@
-"""JSON documents as rows."""
+"""JSON documents as rows.
+
+Most documents are parsed once, into Spark's VARIANT type. But that type respells numbers, sorts the
+members of nested values and refuses repeated names. One pattern tells the documents on which none of
+this can show. The others take a slower way in the same pass, which keeps all of it as it was written.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +14,16 @@ from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import identifier, literal
 
+_MEMBERS = "map<string, string>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = literal(f'"({_STRING_BODY})"')
 # Everything up to the next number outside of strings, and that number.
 _NEXT_NUMBER = literal(rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)')
+# An object that has no arrays, no objects below its own members, and only integers that a long spells the same.
+_FLAT = rf'[^"{{}}\[\]\d-]++|"{_STRING_BODY}"|(?:0|-?[1-9]\d{{0,17}}+)(?![\d.eE])'
+_PLAIN_OBJECT = literal(rf'^\s*+\{{(?:{_FLAT}|\{{(?:{_FLAT})*+\}})*+\}}[ \t\r\n]*+\z')
 
 
 def is_json_object(column: str) -> Column:
@@ -36,52 +45,70 @@ def _last_value(members: str, name: str) -> str:
     return f"get(reverse(map_values({members})), {position} - 1)"
 
 
-def members_to_rows(
-    documents: DataFrame, column: str, objects: Sequence[str], strings: Sequence[str] = ()
-) -> DataFrame:
-    """One row per document and member name, ``field_name``, found in any of its nested ``objects``.
+def _untagged(value: str) -> str:
+    for tag in ("""'"' || _number_tag""", """_number_tag || '"'""", "_number_tag", "_string_tag"):
+        value = f"replace({value}, {tag}, '')"
+    return value
 
-    There is a column for each of ``objects`` with that member's value as text, and one for each
-    top-level member in ``strings``, repeated on every row. A name repeated within an object keeps
-    its last value, and numbers keep their spelling. Text that is no JSON object gives no rows.
-    Nothing is shuffled.
 
-    Spark's parser would pass numbers through a double, and does not say which values were strings.
+def _unpack_as_written(documents: DataFrame, text: str, objects: Sequence[str], strings: Sequence[str]) -> DataFrame:
+    """Add a map for each of ``objects`` and a text for each of ``strings``, from a column of valid JSON objects.
+
+    Spark's other parser would pass numbers through a double, and does not say which values were strings.
     So both are first tagged with the document's own hash, which it cannot contain.
     """
-    text, carried = identifier(column), [identifier(name) for name in documents.columns if name != column]
-    tags = documents.where(is_json_object(column)).selectExpr(
-        "*", f"'s' || hex(xxhash64({text})) || '_' AS string_tag", f"'n' || hex(xxhash64({text})) || '_' AS number_tag"
-    )
+    tags = (f"'{kind[0]}' || hex(xxhash64({text})) || '_' AS _{kind}_tag" for kind in ("string", "number"))
     tagged = f"""regexp_replace(
-        regexp_replace({text}, {_STRING}, '"' || string_tag || '$1"'),
-        {_NEXT_NUMBER}, '$1"' || number_tag || '$2' || number_tag || '"')"""
-    kept = [*carried, "string_tag", "number_tag"]
-    parsed = tags.selectExpr(*kept, f"from_json({tagged}, 'map<string, string>') AS document")
-
-    def untagged(value: str) -> str:
-        for tag in ("""'"' || number_tag""", """number_tag || '"'""", "number_tag", "string_tag"):
-            value = f"replace({value}, {tag}, '')"
-        return value
+        regexp_replace({text}, {_STRING}, '"' || _string_tag || '$1"'),
+        {_NEXT_NUMBER}, '$1"' || _number_tag || '$2' || _number_tag || '"')"""
+    parsed = documents.selectExpr("*", *tags).selectExpr("*", f"from_json({tagged}, '{_MEMBERS}') AS _members")
 
     def member(name: str) -> str:
-        return _last_value("document", f"string_tag || {literal(name)}")
+        return _last_value("_members", f"_string_tag || {literal(name)}")
+
+    def as_map(name: str) -> str:
+        entry = f"struct({_untagged('_name')}, {_untagged(_last_value(name, '_name'))})"
+        return f"map_from_entries(transform(array_distinct(map_keys({name})), _name -> {entry})) AS {name}"
+
+    def as_text(name: str) -> str:
+        return f"IF(startswith({member(name)}, _string_tag), {_untagged(member(name))}, NULL) AS {identifier(name)}"
 
     # A tagged string or number is no JSON text, so only an object gives members.
-    unpacked = parsed.selectExpr(
-        *kept,
-        *(f"from_json({member(name)}, 'map<string, string>') AS {identifier(name)}" for name in objects),
-        *(
-            f"IF(startswith({member(name)}, string_tag), {untagged(member(name))}, NULL) AS {identifier(name)}"
-            for name in strings
-        ),
+    nested = (f"from_json({member(name)}, '{_MEMBERS}') AS {identifier(name)}" for name in objects)
+    return parsed.selectExpr("*", *nested).selectExpr(
+        *map(identifier, documents.columns), *map(as_map, map(identifier, objects)), *map(as_text, strings)
     )
+
+
+def members_to_rows(
+    documents: DataFrame, column: str, objects: Sequence[str], strings: Sequence[str] = ()
+) -> DataFrame:
+    """One row per document and member name, ``field_name``, found in any of its nested ``objects``.
+
+    There is a column for each of ``objects`` with that member's value as text, and one for each
+    top-level member in ``strings``, repeated on every row. A name repeated within an object keeps
+    its last value, and numbers keep their spelling. Text that is no JSON object gives no rows.
+    The documents are read once, and nothing is shuffled.
+    """
+    text, carried = identifier(column), [identifier(name) for name in documents.columns if name != column]
+    parsed = documents.selectExpr("*", f"IF({text} RLIKE {_PLAIN_OBJECT}, try_parse_json({text}), NULL) AS _plain")
+    unusual = F.when(F.col("_plain").isNull() & is_json_object(column), F.col(text)).alias("_unusual")
+
+    def either(name: str) -> str:
+        member = f"_plain, {literal(f'$["{name}"]')}"
+        plain = f"try_variant_get({member}, '{_MEMBERS if name in objects else 'string'}')"
+        if name in strings:
+            plain = f"IF(schema_of_variant(try_variant_get({member})) = 'STRING', {plain}, NULL)"
+        return f"coalesce({identifier(name)}, {plain}) AS {identifier(name)}"
+
+    both_ways = _unpack_as_written(parsed.select(*carried, "_plain", unusual), "_unusual", objects, strings)
+    unpacked = both_ways.selectExpr(*carried, *map(either, [*objects, *strings]))
     all_names = ", ".join(f"coalesce(map_keys({identifier(name)}), array())" for name in objects)
     # The outer explode keeps Spark from inferring a filter that would parse each document again.
     rows = unpacked.selectExpr("*", f"explode_outer(array_distinct(concat({all_names}))) AS field_name")
     return rows.where("field_name IS NOT NULL").selectExpr(
         *carried,
-        "replace(field_name, string_tag, '') AS field_name",
-        *(f"{untagged(_last_value(name, 'field_name'))} AS {name}" for name in map(identifier, objects)),
+        "field_name",
+        *(f"{name}[field_name] AS {name}" for name in map(identifier, objects)),
         *map(identifier, strings),
     )
