@@ -65,6 +65,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def shuffled(frame, metric):
+    """Run a DataFrame, and total a metric over its shuffles."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.longMetric(metric).value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def compare_side_by_side(
     request: pytest.FixtureRequest,
     queries: Mapping[str, Callable[[SparkSession, str], DataFrame]],

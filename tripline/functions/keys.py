@@ -14,12 +14,17 @@ KEY_SEPARATOR = "-"
 KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key_sql(columns: Sequence[str]) -> str:
-    """SQL for :func:`surrogate_key`."""
+def key_text_sql(columns: Sequence[str]) -> str:
+    """SQL for the text that a surrogate key is the hash of."""
     if not columns:
         raise ValueError("a surrogate key needs at least one column")
     parts = (f"coalesce(CAST({identifier(name)} AS STRING), {literal(KEY_NULL)})" for name in columns)
-    return f"md5(concat_ws({literal(KEY_SEPARATOR)}, {', '.join(parts)}))"
+    return f"concat_ws({literal(KEY_SEPARATOR)}, {', '.join(parts)})"
+
+
+def surrogate_key_sql(columns: Sequence[str]) -> str:
+    """SQL for :func:`surrogate_key`."""
+    return f"md5({key_text_sql(columns)})"
 
 
 def surrogate_key(*columns: str) -> Column:

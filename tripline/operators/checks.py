@@ -6,12 +6,14 @@ A condition that is unknown because of a null is no violation, so only the null
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.keys import key_text_sql
 from tripline.functions.sql_text import Value, identifier, is_among, literal
+from tripline.operators.bloom import possibly_repeated
 from tripline.operators.frames import union_all
 
 
@@ -40,21 +42,30 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class ValueCheck:
-    """A check whose violations are the values of a column that at least ``least`` rows with a ``fault`` have."""
+    """A check whose violations are the values of a column that at least ``least`` rows with a ``fault`` have.
+
+    ``made_from`` is SQL for what the value is derived from, where that is cheaper to come by than the value.
+    """
 
     column: str
     fault: str
     least: int = 1
     scope: str = "TRUE"
+    made_from: str | None = None
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        """The offending values, each with its ``n_records``."""
-        counted = rows.where(self.fault).groupBy(identifier(self.column)).agg(F.expr("count(*) AS n_records"))
-        return counted.where(f"n_records >= {self.least}")
+        """The offending values, each with its exact ``n_records``.
+
+        Where texts must repeat to offend, a pass over their hashes comes first, so unique ones are not shuffled.
+        """
+        column, faulty = identifier(self.column), rows.where(self.fault)
+        if self.least > 1 and rows.select(column).dtypes[0][1] in ("string", "binary"):
+            faulty = possibly_repeated(faulty, F.expr(self.made_from or column))
+        return faulty.groupBy(column).agg(F.expr("count(*) AS n_records")).where(f"n_records >= {self.least}")
 
     def where(self, scope: str) -> ValueCheck:
         """The same check on only the rows that meet an SQL condition."""
-        return ValueCheck(self.column, _both(scope, self.fault), self.least, _both(self.scope, scope))
+        return replace(self, fault=_both(scope, self.fault), scope=_both(self.scope, scope))
 
 
 @dataclass(frozen=True)
@@ -118,6 +129,11 @@ def unique(column: str) -> ValueCheck:
     return ValueCheck(column, f"{identifier(column)} IS NOT NULL", least=2)
 
 
+def unique_key(column: str, parts: Sequence[str]) -> ValueCheck:
+    """Like :func:`unique`, for a surrogate key of columns that the rows still have. Only suspects get hashed."""
+    return ValueCheck(column, "TRUE", least=2, made_from=key_text_sql(parts))
+
+
 def accepted_values(column: str, values: Sequence[Value]) -> ValueCheck:
     """Distinct values that are not among ``values``, each with its ``n_records``."""
     return ValueCheck(column, one_of(column, values).fault)

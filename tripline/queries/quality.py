@@ -8,7 +8,7 @@ from tripline.operators import checks
 from tripline.operators.profiling import profile_columns
 from tripline.operators.rules import run_rules
 from tripline.plans.build import check_models
-from tripline.plans.models import DECLARED_CHECKS, STAGING_COLUMNS, TRIP_TYPES, staging_rows, vendor_totals
+from tripline.plans.models import DECLARED_CHECKS, ID_COLUMNS, STAGING_COLUMNS, TRIP_TYPES, staging_rows, vendor_totals
 from tripline.plans.monitoring import faults_by_load
 from tripline.queries import duckdb_sql as duck
 from tripline.sources.datasets import read_dataset
@@ -43,7 +43,7 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging ids that occur more than once, with their counts."""
-    return DECLARED_CHECKS["staging"]["id_unique"].violations(staging_rows(_raw(spark, data_dir)))
+    return checks.unique_key("id", ID_COLUMNS).violations(staging_rows(_raw(spark, data_dir), keep=ID_COLUMNS))
 
 
 CHECK_UNIQUE_SQL = f"SELECT id, count(*) AS n_records FROM {duck.STAGED} GROUP BY id HAVING count(*) > 1"
@@ -71,8 +71,8 @@ WHERE store_and_fwd_flag NOT IN ('N', 'Y') GROUP BY 1
 
 def check_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that repeat among undisputed trips; other trips neither count nor cause a repeat."""
-    trips = staging_rows(_raw(spark, data_dir), keep=["payment_type"])
-    return checks.unique("id").where(IS_UNDISPUTED).violations(trips)
+    trips = staging_rows(_raw(spark, data_dir), keep=[*ID_COLUMNS, "payment_type"])
+    return checks.unique_key("id", ID_COLUMNS).where(IS_UNDISPUTED).violations(trips)
 
 
 CHECK_SCOPED_SQL = f"""
