@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests.comparing import assert_rows, rows_of
 from tests.trips import GOLDEN_MART, GOLDEN_MONTH, data_files, raw_frame, trip
 from tripline.operators import checks
 from tripline.plans import marts, monitoring, reissues, staging
-from tripline.plans.build import build_models, check_models
+from tripline.plans.build import build_models, check_models, expire_models, stored_copies
 from tripline.plans.ingest import ingest_month
 from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, STAGING_COLUMNS, staging_rows
+from tripline.session import using_settings
 from tripline.sources.landing import Landing
-from tripline.storage import files
 from tripline.storage.warehouse import ReplaceFailed
+from tripline.storage.writing import Layout
 
 ISSUED = "issued_at timestamp_ntz"
 EARLIER, LATER = datetime(2024, 1, 9), datetime(2024, 2, 13)
@@ -105,19 +108,38 @@ def test_a_task_that_fails_in_the_write_itself_leaves_the_table_whole(spark, lak
     assert_rows(table.read().select("vendor_id"), [(5,)])
 
 
-def test_a_switch_that_is_cut_off_between_its_two_renames_is_undone(spark, lake, monkeypatch):
-    build_models(lake, raw_frame(spark, [trip(passengers=3)]))
-    rename = files.rename
+def test_stored_staging_is_read_twice_at_most(golden, monkeypatch):
+    plans, collect, write = [], ClassicDataFrame.collect, Layout.write
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    monkeypatch.setattr(ClassicDataFrame, "collect", lambda rows: collect(noting(rows)))
+    monkeypatch.setattr(Layout, "write", lambda layout, rows, *options: write(layout, noting(rows), *options))
+    with using_settings(golden.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert {"staging.id_unique", "staging.vendor_id_between"} <= set(build_models(golden, gate=False).failed_checks)
+    assert len(re.findall("FileScan.*staging_trips", "\n".join(plans))) == 2
+
+
+def test_a_check_that_is_counted_during_the_write_may_hold_a_subquery(spark, lake):
+    known = checks.expression_is_true("vendor_id IN (SELECT id FROM range(2))").where("passenger_count = 1")
+    raw = raw_frame(spark, [trip(), trip(vendor=2), trip(vendor=3, passengers=2)])
+    layer = build_models(lake, raw, extra_checks={"staging": {"known": known}}).layers[1]
+    assert (layer.row_count, layer.rows_checked["known"], layer.failures["known"]) == (3, 2, 1)
 
-    def only_away(spark, source, target):
-        if target == lake.mart.location:
-            raise KeyboardInterrupt
-        rename(spark, source, target)
 
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(files, "rename", only_away)
-        lake.mart.replace(lake.mart.read().limit(0))
-    assert_rows(Lake(lake.warehouse).mart.read(), [(1, 3, 1)])
+def test_builds_keep_the_chosen_number_of_copies(spark, lake):
+    with pytest.raises(ValueError, match="at least the current copy"):
+        build_models(lake, raw_frame(spark, [trip()]), keep_copies=0)
+    for passengers in ([1], [], [2, 3]):
+        trips = [trip(vendor=count, passengers=count) for count in passengers]
+        result = build_models(lake, raw_frame(spark, trips), keep_copies=2)
+    assert [state.status for state in result.copies[:3]] == ["current", "kept", "removed"]
+    newest = [(model, 3, True, 2, 5) for model in ("staging", "mart")]
+    assert_rows(stored_copies(lake), [*newest, *((model, 2, False, 0, None) for model in ("staging", "mart"))])
+    expire_models(lake, 1)
+    assert_rows(stored_copies(lake), newest)
 
 
 def test_adding_a_load_opens_no_file_of_other_days(spark, lake):

@@ -11,9 +11,10 @@ from tests.trips import GOLDEN_HEADER, GOLDEN_MONTH, data_files, deliver
 from tripline.operators.frames import local_frame
 from tripline.plans import ingest
 from tripline.plans.bronze import compact_bronze, offer_batches
-from tripline.plans.drops import DropLake
+from tripline.plans.build import build_models
+from tripline.plans.drops import Drops
 from tripline.plans.lake import Lake
-from tripline.plans.repair import reconcile_layers, undo_repeated_loads
+from tripline.plans.repair import reconcile_layers, record_reconciliation, undo_repeated_loads
 from tripline.sources.landing import Landing
 from tripline.sources.months import Month
 from tripline.storage.raw_files import RawFiles
@@ -119,7 +120,7 @@ def test_a_backfill_leaves_finished_months_alone_until_they_are_delivered_anew(l
 
     deliver(tmp_path, "2024-02", GOOD_LINE, GOOD_LINE)
     ingest.backfill(lake, landing, JANUARY, FEBRUARY)
-    assert {file.parent.name for file in written - data_files(lake.warehouse.location)} == {"load_month=2024-02"}
+    assert {file.parts[-3] for file in written - data_files(lake.warehouse.location)} == {"load_month=2024-02"}
 
     before = rows_of(lake.read_bronze()), rows_of(lake.read_raw_table())
     ingest.backfill(lake, landing, JANUARY, FEBRUARY, reload=True)
@@ -238,7 +239,7 @@ def test_a_replay_that_cannot_read_the_raw_files_leaves_bronze_alone(lake, landi
     assert rows_of(lake.read_bronze()) == before
 
 
-def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, warehouse):
+def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, warehouse, lake):
     def table(files):
         rows = [(name, line) for name, texts in files.items() for line in texts]
         return local_frame(
@@ -247,14 +248,14 @@ def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, war
 
     first = {"a/tripdata_2025-01.csv": [GOLDEN_HEADER, GOOD_LINE, "", '1,"open', "1"], "b.csv": ["vendorid", "1", "2"]}
     second = {"c/tripdata_2025-01.csv": [f"{GOLDEN_HEADER},Meter_Note,line,", f"{GOOD_LINE},hi,x,y", f"{GOOD_LINE},NA"]}
-    lake = DropLake(warehouse)
-    lake.ingest(table(first))
-    lake.ingest(table(first | second))
+    drops = Drops(lake)
+    drops.ingest(table(first))
+    drops.ingest(table(first | second))
     written = data_files(warehouse.location)
-    lake.ingest(table(first | second))
+    drops.ingest(table(first | second))
     assert data_files(warehouse.location) == written
     assert_rows(
-        lake.report(),
+        drops.report(),
         [
             ("a/tripdata_2025-01.csv", "loaded", 2, 2, 2, GOLDEN_HEADER.lower(), 0),
             ("b.csv", "refused", 2, 0, 0, None, 0),
@@ -262,4 +263,69 @@ def test_dropped_files_are_taken_once_and_every_line_is_accounted_for(spark, war
         ],
     )
     assert_rows(lake.raw_table.read().where("line_ = 'x'").select("vendorid", "_", "load_month"), [(1, "y", "2025-01")])
-    assert_rows(lake.set_aside.read().select("reason"), [("blank",), ("bad_quoting",)] + [("refused_file",)] * 2)
+    assert_rows(drops.set_aside.read().select("reason"), [("blank",), ("bad_quoting",)] + [("refused_file",)] * 2)
+    assert "no column tpep_pickup_datetime" in drops.log.read().where("status = 'refused'").first().reason
+
+
+def test_month_files_and_drops_share_all_layers_and_every_job_over_them(lake, landing, tmp_path_factory):
+    def stored():
+        return rows_of(stored_rows(lake))
+
+    folder, drops = tmp_path_factory.mktemp("drops"), Drops(lake)
+    deliver(folder, "2024-01", GOOD_LINE, GOOD_LINE)
+    drops.ingest_folder(str(folder))
+    ingest.ingest_month(lake, landing, 2024, 1)
+    (folder / "late 50%").mkdir()
+    deliver(folder / "late 50%", "2024-01", f'{GOOD_LINE},"two\nlines"', header=f"{GOLDEN_HEADER},meter_note")
+    deliver(folder, "undated", GOOD_LINE)
+    moved = folder.rename(f"{folder}-moved")
+    drops.ingest_folder(str(moved))
+    expected = [("2024-01", 12, 12, 12), (None, 1, 1, 1)]
+    assert stored() == expected
+
+    ingest.ingest_month(lake, landing, 2024, 1)
+    assert ingest.replay_bronze(lake) == 13
+    lake.raw_table.append(lake.raw_table.read().where("load_source = 'month_file'"))
+    assert_rows(undo_repeated_loads(lake.raw_table), [("2024-01", 18, 9, 2)])
+    assert_rows(compact_bronze(lake).select("rows", "rows_unchanged"), [(12, True), (1, True)])
+    assert stored() == expected
+    assert_rows(record_reconciliation(lake).select("status"), [("match",)] * 2)
+    assert build_models(lake, gate=False).layers[1].row_count == 13
+    noted = lake.raw_table.read().where("meter_note IS NOT NULL").select("meter_note", "load_source")
+    assert_rows(noted, [("two\nlines", "drop/late 50%/tripdata_2024-01.csv")])
+
+
+def test_faulty_months_are_told_apart_in_the_one_pass_and_cost_no_earlier_load(lake, landing, tmp_path, monkeypatch):
+    ingest.ingest_month(lake, landing, 2024, 1)
+    deliver(tmp_path, "2024-01", GOOD_LINE, '1,"open', GOOD_LINE + ",surplus")
+    deliver(tmp_path, "2024-02", GOOD_LINE, '1,"short\nrecord"')
+    deliver(tmp_path, "2024-03", GOOD_LINE + ",surplus")
+    deliver(tmp_path, "2024-04", "1,1", header="vendorid,VendorID")
+    reads, lines = [], Landing.lines
+    monkeypatch.setattr(Landing, "lines", lambda self, months: reads.append(list(months)) or lines(self, months))
+
+    january, february, march, april = ingest.backfill(lake, landing, JANUARY, Month(2024, 4))
+    assert reads == [[JANUARY, FEBRUARY, MARCH]]
+    assert january.reason.startswith("broken quoting in line 3") and january.reason.endswith("(1 of 2 faulty lines)")
+    assert february.status == "loaded" and "too many fields" in march.reason and "twice" in april.reason
+    assert_rows(stored_rows(lake), [("2024-01", 9, 9, 9), ("2024-02", 2, 2, 2)])
+    assert len(data_files(lake.raw_files.location)) == 2 and not lake.failure_log.exists()
+
+
+@pytest.mark.parametrize(
+    ("header", "types", "difference"),
+    [
+        (f"{GOLDEN_HEADER},tolls,extra", {}, "extra is string instead of absent"),
+        (GOLDEN_HEADER, {}, "tolls is absent instead of string"),
+        (f"{GOLDEN_HEADER},tolls", {"tolls": "double"}, "tolls is double instead of string"),
+    ],
+)
+def test_an_append_with_other_columns_or_types_is_refused(spark, lake, header, types, difference):
+    for month, columns in ((JANUARY, f"{GOLDEN_HEADER},tolls"), (FEBRUARY, header)):
+        cells = (f"'1' AS {name}" for name in columns.split(","))
+        lake.raw_files.write(spark.range(1).selectExpr(*cells, f"'{month.label}' AS load_month"))
+    ingest.append_raw_month(lake, JANUARY)
+    schema = lake.raw_table.read().schema
+    with pytest.raises(SchemaMismatch, match=difference):
+        ingest.append_raw_month(Lake(lake.warehouse, types), FEBRUARY)
+    assert (lake.raw_table.read().schema, lake.raw_table.read().count()) == (schema, 1)

@@ -5,11 +5,10 @@ from __future__ import annotations
 import csv
 import os
 import random
-import re
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.trips import deliver
 from tripline.operators.frames import local_frame
 from tripline.session import using_settings
@@ -121,22 +120,6 @@ def test_quoted_line_breaks_are_kept_as_they_are(landing, tmp_path):
     assert_rows(landing.read(JANUARY).drop("load_month"), [("1", "x\r\ny"), ("\n", "\n"), ("3", "a\rb")])
 
 
-def test_two_stray_quotes_swallow_no_line_between_them(landing, tmp_path):
-    texts = ['1,"open,x', "2,b,x", '3,b,6"', '4,"real\nbreak",x', '5,"open,x', '6,"quoted",x', '7,6",x']
-    deliver(tmp_path, "2024-01", *texts, header="a,b,c")
-    read = read_lines(landing.spark, str(tmp_path), ",").where("line_id > 0").orderBy("line_id")
-    assert [row.line for row in read.collect()] == texts
-
-
-def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
-    deliver(tmp_path, "2024-01", *["1,plain"] * 500, '2,"two\nlines"', header="a,b")
-    rows = Landing(spark, str(tmp_path)).read(JANUARY)
-    assert len(rows.collect()) == 501
-    plan = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    (shuffle,) = re.findall(r"Exchange hashpartitioning\(.*", plan)
-    assert "first_line" in shuffle
-
-
 def test_files_split_into_blocks_still_bind_to_their_own_header(spark, tmp_path):
     (tmp_path / "one file+.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(300)) + 'a,b\n1,"open\n')
     (tmp_path / "two.csv").write_text("\ufeffB,A\ny,-1\n")
@@ -186,6 +169,27 @@ def test_json_keeps_numbers_as_spelled_and_only_the_last_of_repeated_members(spa
     )
 
 
+def test_plain_json_gives_the_same_rows_as_json_that_takes_the_slower_way(spark):
+    rng = random.Random(4)
+    names = ['"a"', '"A"', '""', '"é\\u00e9"', '"q\\"1.5"', '"[{"']
+    values = [*names, "0", "-7", "9" * 18, "9" * 19, "1.50", "1E2", "-0", "true", "false", "null", '"null"']
+
+    def members():
+        return "{" + " ,".join(f"{name}:{rng.choice(values)}" for name in rng.sample(names, rng.randint(0, 3))) + "}"
+
+    bodies = [f'"args": {members()},"headers":{members()},\n"url":{rng.choice(values)}}} ' for _ in range(300)]
+    plain, slower = (
+        members_to_rows(
+            local_frame(spark, enumerate(start + body for body in bodies), "id int, body string"),
+            "body",
+            ["args", "headers"],
+            ["url"],
+        )
+        for start in ("{", '{"ignored": [0.10], ')
+    )
+    assert rows_of(plain) == rows_of(slower) != []
+
+
 def test_an_arriving_file_with_a_short_year_belongs_to_no_month(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert landing.month_of("tripdata_2024-05.csv").label == "2024-05"

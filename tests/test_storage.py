@@ -81,11 +81,11 @@ def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, warehouse,
     assert_rows(later.table("t", ["day"]).read(), [(1, date(2024, 1, 1)), (2, None)])
 
 
-def test_stated_partition_types_hold_when_folder_names_would_mislead(spark, warehouse):
+def test_partition_types_hold_when_folder_names_would_mislead(spark, warehouse):
     rows = local_frame(spark, [(1, None, "007")], "n long, day date, code string")
     warehouse.table("t", ["day", "code"]).replace(rows)
     later = Warehouse(spark, warehouse.namespace + "_later", warehouse.location)
-    table = later.table("t", ["day", "code"], partition_types={"day": "date", "code": "string"})
+    table = later.table("t", ["day", "code"])
     table.append(rows)
     assert table.read().dtypes == rows.dtypes
     assert_rows(table.read(), [(1, None, "007")] * 2)

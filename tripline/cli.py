@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
@@ -20,26 +20,28 @@ from tripline.operators.frames import collect_few
 from tripline.operators.rules import run_rules
 from tripline.plans import ingest, monitoring
 from tripline.plans.bronze import compact_bronze
-from tripline.plans.build import Suites, build_models, check_models
-from tripline.plans.drops import DropLake
+from tripline.plans.build import Suites, build_models, check_models, expire_models
+from tripline.plans.drops import Drops
 from tripline.plans.file_copy import publish_copies
 from tripline.plans.lake import Lake
 from tripline.plans.reissues import replace_months
-from tripline.plans.repair import reconcile_layers, undo_repeated_loads
+from tripline.plans.repair import record_reconciliation, undo_repeated_loads
 from tripline.plans.reports import REPORTS, store_reports
+from tripline.plans.retries import Retries
 from tripline.queries.catalog import named_queries
 from tripline.session import start_session
 from tripline.sources.landing import Landing
 from tripline.sources.months import FILE_PREFIX, Month
 from tripline.sources.text_files import read_lines
 from tripline.storage.warehouse import ReplaceFailed, Warehouse
+from tripline.streaming.arrivals import BATCH_BYTES
 from tripline.streaming.file_copy import ArrivalCopy
 from tripline.streaming.inbox import INBOX_JOBS, TripInbox, start_inbox_jobs
 from tripline.streaming.ingest import StreamingIngest
 from tripline.streaming.monitoring import FreshnessWatch
 
 Report = Iterable[Mapping[str, object]]
-_FAILING_STATUSES = {"failed", "missing", "kept", "refused", "fail", "error", "invalid", "mismatch"}
+_FAILING_STATUSES = {"failed", "exhausted", "missing", "kept", "refused", "fail", "error", "invalid", "mismatch"}
 
 
 def _rows(frame: DataFrame) -> Report:
@@ -51,7 +53,8 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.table(options.source) if options.source else _lake(spark, options).raw_table.scan()
+    rows = spark.table(options.source) if options.source else _lake(spark, options).raw_table.scan()
+    return rows.drop("load_source")
 
 
 def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
@@ -73,37 +76,41 @@ def _outcome(job: str, query: StreamingQuery) -> Mapping[str, object]:
     return {"job": job, "status": "caught_up"}
 
 
+def _retries(options: argparse.Namespace) -> Retries:
+    return Retries(options.retries, timedelta(seconds=options.retry_delay))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest one month's CSV file, replacing an earlier load of it."""
-    lake, landing = _lake(spark, options), _landing(spark, options)
-    return [asdict(ingest.ingest_month(lake, landing, options.year, options.month, not options.lenient))]
+    lake, landing, strict = _lake(spark, options), _landing(spark, options), not options.lenient
+    return [asdict(ingest.ingest_month(lake, landing, options.year, options.month, strict, _retries(options)))]
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest an inclusive range of months, resuming where an earlier run stopped."""
-    lake, landing = _lake(spark, options), _landing(spark, options)
+    lake, landing, months = _lake(spark, options), _landing(spark, options), (options.first, options.last)
     strict, step = not options.lenient, options.months_per_step
-    return map(asdict, ingest.backfill(lake, landing, options.first, options.last, strict, options.reload, step))
+    return map(asdict, ingest.backfill(lake, landing, *months, strict, options.reload, step, _retries(options)))
 
 
 def _drops(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest the new CSV files below a folder, whatever their columns, setting unreadable lines aside."""
-    lake = DropLake(_lake(spark, options).warehouse)
-    lake.ingest(read_lines(spark, options.files, ",", multi_line=not options.single_line))
-    return _rows(lake.report().orderBy("file_name"))
+    drops = Drops(_lake(spark, options))
+    drops.ingest_folder(options.files, multi_line=not options.single_line)
+    return _rows(drops.report().orderBy("file_name"))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Ingest the month files that have arrived since the last run, and show every month's last outcome."""
-    lake = _lake(spark, options)
-    StreamingIngest(lake, _landing(spark, options), not options.lenient).start().awaitTermination()
+    lake, landing = _lake(spark, options), _landing(spark, options)
+    StreamingIngest(lake, landing, not options.lenient, _retries(options), options.batch_bytes).catch_up()
     return _rows(ingest.latest_loads(lake).select("load_month", "status", "rows_added", "reason").orderBy("load_month"))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Bring streamed totals, checks and alerts up to date with the month files that have arrived."""
     warehouse = _lake(spark, options).warehouse
-    inbox = TripInbox(warehouse, _landing(spark, options))
+    inbox = TripInbox(warehouse, _landing(spark, options), options.batch_bytes)
     if (parsed := _outcome("parsing", inbox.start()))["status"] == "failed":
         return [parsed]
     queries = start_inbox_jobs(inbox, options.jobs or INBOX_JOBS)
@@ -129,6 +136,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> Report:
     ]
 
 
+def _expire(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Take all but the newest copies of the built tables out of the catalog, and list the folders that can go."""
+    return [state._asdict() for state in expire_models(_lake(spark, options), options.keep)]
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Run the checks of the build, or those of a rule table, storing no table."""
     raw = _source(spark, options)
@@ -149,9 +161,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> Report:
-    """Compare bronze with the raw table month by month."""
-    lake = _lake(spark, options)
-    return _rows(reconcile_layers(lake.read_bronze(), lake.read_raw_table()).orderBy("load_month"))
+    """Compare bronze with the raw table month by month, and record the result."""
+    return _rows(record_reconciliation(_lake(spark, options)).orderBy("load_month"))
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -179,7 +190,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _consume(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Copy onward the account files that were published since the last run."""
     job = ArrivalCopy(_lake(spark, options).warehouse)
-    job.start(options.inbox).awaitTermination()
+    job.start(options.inbox, batch_bytes=options.batch_bytes).awaitTermination()
     return [{"copies": job.copies}]
 
 
@@ -208,9 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     csv_files.add_argument("--single-line", action="store_true", help="no field spans lines")
     month_files = argparse.ArgumentParser(add_help=False, parents=[csv_files])
     month_files.add_argument("--prefix", default=FILE_PREFIX, help="what file names have before the month")
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
-    loading.add_argument(
+    typed = argparse.ArgumentParser(add_help=False)
+    typed.add_argument(
         "--type",
         nargs=2,
         action="append",
@@ -219,9 +229,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("COLUMN", "TYPE"),
         help="store a further column as bigint or double; may be repeated",
     )
+    loading = argparse.ArgumentParser(add_help=False, parents=[typed])
+    loading.add_argument("--lenient", action="store_true", help="a fractional count becomes null instead of failing")
+    loading.add_argument("--retries", type=int, default=Retries.count, help="further attempts after storage has failed")
+    loading.add_argument("--retry-delay", type=float, default=Retries.delay.total_seconds(), help="in seconds")
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much input is committed together")
     landing = argparse.ArgumentParser(add_help=False, parents=[month_files, loading])
     landing.add_argument("--landing", required=True, help="folder with the monthly CSV files")
-    inbox = argparse.ArgumentParser(add_help=False, parents=[month_files])
+    inbox = argparse.ArgumentParser(add_help=False, parents=[month_files, streamed])
     inbox.add_argument("landing", metavar="inbox", help="folder in which the monthly CSV files arrive")
     source = argparse.ArgumentParser(add_help=False, parents=[lake])
     source.add_argument("--source", help="schema.table to read instead of the warehouse's raw table")
@@ -244,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("last", type=Month.parse, help="yyyy-MM")
     months.add_argument("--reload", action="store_true", help="also load months that are up to date")
     months.add_argument("--months-per-step", type=int, default=1, help="how many months are finished together")
-    command(_drops, csv_files).add_argument("files", help="folder below which the files lie")
+    command(_drops, csv_files, typed).add_argument("files", help="folder below which the files lie")
     command(_follow, inbox, loading)
     watch = command(_watch, inbox)
     watch.add_argument("--job", action="append", dest="jobs", choices=INBOX_JOBS, help="by default all")
@@ -253,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, checked)
     build.add_argument("--report-only", action="store_true", help="failed checks block nothing")
     build.add_argument("--only-declared", action="store_true", help="leave out the built-in checks")
+    command(_expire, lake).add_argument("--keep", type=int, default=2, help="copies to keep of each table")
     command(_check, checked).add_argument("--rules", help="Parquet rule table")
     command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="by default now")
     command(_report, source).add_argument(
@@ -265,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     producer = command(_publish)
     for folder in ("files", "copies", "set_aside"):
         producer.add_argument(folder)
-    command(_consume, lake).add_argument("inbox")
+    command(_consume, lake, streamed).add_argument("inbox")
     query = command(_query)
     query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")

@@ -1,13 +1,25 @@
-"""Telling people why a Spark job failed."""
+"""Telling why a Spark job failed, and whether to try again."""
 
 from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, IllegalArgumentException, PySparkException
+
 # A line that names an exception: a cause in the JVM, or one that Python raised while handling a batch.
 _CAUSE = re.compile(r"^(?:Caused by: (.+)|((?:\w+(?:\.\w+)+|\w+Error): .+))", re.MULTILINE)
 
 
+def may_pass(error: BaseException) -> bool:
+    """Whether storage or the cluster failed, so that the same job could succeed later. A faulty plan cannot."""
+    if isinstance(error, AnalysisException | IllegalArgumentException):
+        return False
+    return isinstance(error, OSError | Py4JJavaError | PySparkException) or bool(
+        error.__cause__ and may_pass(error.__cause__)
+    )
+
+
 def root_cause(error: Exception) -> str:
     """The innermost cause of a Spark error in one line, without stack traces."""
     causes = _CAUSE.findall(str(error))

@@ -39,23 +39,18 @@ def split_record(column: str, separator: str = ",") -> Column:
     closing quote. Lines without any quote, the great majority, skip the pattern matching.
     """
     line, gap = identifier(column), _regex_for(separator)
-    field = _field_regex(gap)
-    pieces = f"regexp_extract_all({line} || {literal(separator)}, {literal(f'({field}){gap}')}, 1)"
-    unquoted = """IF(
-        startswith(piece, '"'), replace(substr(piece, 2, length(piece) - 2), '""', '"'), piece
-    )"""
+    # No lambda unquotes the fields, as it would keep every line out of generated code. Instead they are
+    # set apart by a mark that the line lacks, with its own hash if need be, and unquoted all at once.
+    mark = f"'\\u001F' || IF(contains({line}, '\\u001F'), md5({line}), '')"
+    next_field = literal(rf'{gap}(?:"((?:[^"]++|"")*+)"|([^"{gap}]*+))')
+    marked = f"regexp_replace({literal(separator)} || {line}, {next_field}, {mark} || '$1$2')"
     return F.expr(f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, {literal(gap)})
-        WHEN {is_record_sql(line, separator)} THEN transform({pieces}, piece -> {unquoted})
+        WHEN {is_record_sql(line, separator)}
+            THEN split(replace(substr({marked}, length({mark}) + 1), '""', '"'), {mark})
     END""")
 
 
-def count_fields_sql(column: str, separator: str = ",") -> str:
-    """SQL for the number of fields in a record: one more than its separators outside quotes."""
-    ignored = literal(rf'"[^"]*+"|[^{_regex_for(separator)}]')
-    return f"(length(regexp_replace({identifier(column)}, {ignored}, '')) + 1)"
-
-
 def join_record(columns: Sequence[str], separator: str = ",") -> Column:
     """Text columns as one record, quoting only fields with a separator, quote or line break."""
     needs_quotes = literal(rf'["\r\n{_regex_for(separator)}]')

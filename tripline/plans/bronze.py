@@ -61,10 +61,11 @@ def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     """
     before = checkpoint(partition_statistics(lake.bronze))
     compact(lake.bronze, BRONZE_ORDER, before, target_file_bytes)
-    after = partition_statistics(lake.bronze)
-    compared = before.alias("before").join(after.alias("after"), "load_month", "left")
-    return compared.selectExpr(
-        "load_month",
+    totals = [F.sum(name).alias(name) for name in ("files", "bytes", "rows", "checksum")]
+    before, after = (loads.groupBy("load_month").agg(*totals) for loads in (before, partition_statistics(lake.bronze)))
+    same_month = F.expr("before.load_month <=> after.load_month")
+    return before.alias("before").join(after.alias("after"), same_month, "left").selectExpr(
+        "before.load_month",
         "after.rows",
         *(f"{side}.{name} AS {name}_{side}" for name in ("files", "bytes") for side in ("before", "after")),
         "before.rows <=> after.rows AND before.checksum <=> after.checksum AS rows_unchanged",

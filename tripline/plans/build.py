@@ -1,4 +1,8 @@
-"""The daily build: raw table to staging to the mart, checking each layer once it is stored."""
+"""The daily build: raw table to staging to the mart, checking each layer as it is stored.
+
+Row checks are counted during a layer's write. Stored staging is therefore read twice: by all checks
+that compare values, together, and by the mart.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.sql_text import literal
-from tripline.operators.checks import EVERY_ROW, Check, RowCheck, check_report, count_failures, with_status
-from tripline.operators.frames import checkpoint, local_frame
+from tripline.operators.checks import (
+    EVERY_ROW,
+    Check,
+    RowCheck,
+    TableCheck,
+    ValueCheck,
+    check_report,
+    count_failures,
+    with_status,
+)
+from tripline.operators.frames import checkpoint, local_frame, union_all
 from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, carrying_vendors, passengers_by_vendor, staging_rows, vendor_totals
 from tripline.plans.staging import store_staging
 from tripline.session import job_settings, using_settings
+from tripline.storage.warehouse import CopyState
 
 Suites = Mapping[str, Mapping[str, Check]]
 
 _RESULT_SCHEMA = "model string, check_name string, rows_checked bigint, failures bigint, status string"
+_COPY_SCHEMA = "model string, copy_no int, is_current boolean, row_count bigint, passengers bigint"
 
 
 @dataclass(frozen=True)
@@ -40,9 +55,10 @@ class LayerResult:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The layers of a build, in order."""
+    """The layers of a build, in order, and what became of the stored copies if it expired any."""
 
     layers: tuple[LayerResult, ...]
+    copies: tuple[CopyState, ...] = ()
 
     @property
     def failed_checks(self) -> list[str]:
@@ -98,31 +114,63 @@ def check_models(raw: DataFrame, extra_checks: Suites | None = None) -> DataFram
     return with_status(counted).unionByName(report)
 
 
-def _build_staging(lake: Lake, raw: DataFrame) -> DataFrame:
-    store_staging(lake.staging, raw)
-    return lake.staging.read()
+def _conditions(suite: Mapping[str, Check]) -> list[str]:
+    """What can be counted row by row: every row, each check's scope, and its fault if it has one."""
+    faults = (check.fault for check in suite.values() if not isinstance(check, TableCheck))
+    return list(dict.fromkeys([EVERY_ROW.fault, *(check.scope for check in suite.values()), *faults]))
 
 
-def _build_mart(lake: Lake, staging: DataFrame) -> DataFrame:
-    lake.mart.replace(passengers_by_vendor(staging))
-    return lake.mart.read()
+def _store(lake: Lake, layer: str, rows: DataFrame, conditions: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Make a layer from the one before, counting the conditions during its write. The source stays where it lies."""
+    if layer == "staging":
+        tallies = store_staging(lake.staging, rows, tally=conditions).tallies
+        return lake.staging.scan(), tallies
+    if layer == "mart":
+        tallies = lake.mart.rebuild(passengers_by_vendor(rows), tally=conditions).tallies
+        return lake.mart.read(), tallies
+    return rows, {}
 
 
-# Each layer in order, and how it is made from the one before. The source is checked where it lies.
-_LAYERS = {"src": lambda lake, raw: raw, "staging": _build_staging, "mart": _build_mart}
+def _check_layer(layer: str, rows: DataFrame, suite: Mapping[str, Check], tallies: Mapping[str, int]) -> LayerResult:
+    """Judge a layer, reading it only for what the ``tallies`` of its write leave open."""
 
+    def is_open(check: Check) -> bool:
+        if isinstance(check, ValueCheck):
+            return tallies.get(check.fault, check.least) >= check.least
+        return isinstance(check, TableCheck)
 
-def _check_layer(layer: str, rows: DataFrame, suite: Mapping[str, Check]) -> LayerResult:
-    scopes = {f"rows {check.scope}": EVERY_ROW.where(check.scope) for check in (EVERY_ROW, *suite.values())}
-    named = {f"failures {name}": check for name, check in suite.items()}
+    pending = {condition: RowCheck(condition) for condition in _conditions(suite) if condition not in tallies}
+    pending |= {f"failures of {name}": check for name, check in suite.items() if is_open(check)}
     with using_settings(rows.sparkSession, job_settings(rows.sparkSession)):
-        counts = dict(count_failures(rows, named | scopes).collect())
-    return LayerResult(
-        layer,
-        counts[f"rows {EVERY_ROW.scope}"],
-        {name: counts[f"failures {name}"] for name in suite},
-        {name: counts[f"rows {check.scope}"] for name, check in suite.items()},
-    )
+        counts = {**tallies, **dict(count_failures(rows, pending).collect())}
+    failures = {
+        name: counts[check.fault] if isinstance(check, RowCheck) else counts.get(f"failures of {name}", 0)
+        for name, check in suite.items()
+    }
+    in_scope = {name: counts[check.scope] for name, check in suite.items()}
+    return LayerResult(layer, counts[EVERY_ROW.fault], failures, in_scope)
+
+
+def expire_models(lake: Lake, keep_copies: int) -> list[CopyState]:
+    """Keep only the newest copies of the tables that each build replaces; see :meth:`Table.expire`."""
+    return [state for table in (lake.staging, lake.mart, lake.check_results) for state in table.expire(keep_copies)]
+
+
+def stored_copies(lake: Lake) -> DataFrame:
+    """Each stored copy of a ``model``: its ``copy_no``, whether it ``is_current``, its rows and its passengers."""
+    models = {"staging": (lake.staging, "passenger_count"), "mart": (lake.mart, "total_passengers")}
+    summaries = [
+        table.read_copy(number).selectExpr(
+            f"'{model}' AS model",
+            f"{number} AS copy_no",
+            f"{literal(age == 0)} AS is_current",
+            "count(*) AS row_count",
+            f"sum({passengers}) AS passengers",
+        )
+        for model, (table, passengers) in models.items()
+        for age, number in enumerate(table.copies.complete())
+    ]
+    return union_all([local_frame(lake.spark, [], _COPY_SCHEMA), *summaries])
 
 
 def build_models(
@@ -131,26 +179,30 @@ def build_models(
     gate: bool = True,
     extra_checks: Suites | None = None,
     built_in_checks: bool = True,
+    keep_copies: int | None = None,
 ) -> BuildResult:
     """Rebuild staging and the mart in full, and record every check's result in the lake.
 
     ``source`` is a table name or a DataFrame, by default the lake's raw table; no copy of it is
     stored. With ``gate``, a failed check blocks the later layers, which keep their earlier
     contents. Without it, failures are only reported. If a table cannot be written, ``ReplaceFailed``
-    names it, and it and the later layers keep their earlier contents too.
+    names it, and it and the later layers keep their earlier contents too. ``keep_copies`` ends the build
+    with :func:`expire_models`; with two, a reader who began before the build can still finish.
     """
+    if keep_copies is not None and keep_copies < 1:
+        raise ValueError(f"at least the current copy must be kept, not {keep_copies}")
     if source is None:
         source = lake.read_raw_table()
     rows = lake.spark.table(source) if isinstance(source, str) else source
     suites = with_extra_checks(extra_checks, built_in_checks)
 
     layers: list[LayerResult] = []
-    for layer, build in _LAYERS.items():
+    for layer, suite in suites.items():
         if gate and any(earlier.status != "passed" for earlier in layers):
             layers.append(LayerResult(layer))
             continue
-        rows = build(lake, rows)
-        layers.append(_check_layer(layer, rows, suites[layer]))
+        rows, tallies = _store(lake, layer, rows, _conditions(suite))
+        layers.append(_check_layer(layer, rows, suite, tallies))
 
     statuses = {None: "skipped", 0: "pass"}
     results = [
@@ -160,4 +212,4 @@ def build_models(
         for failures in [layer.failures.get(name)]
     ]
     lake.check_results.replace(local_frame(lake.spark, results, _RESULT_SCHEMA).coalesce(1))
-    return BuildResult(tuple(layers))
+    return BuildResult(tuple(layers), tuple(expire_models(lake, keep_copies) if keep_copies else ()))

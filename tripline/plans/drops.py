@@ -1,8 +1,9 @@
 """Ingesting CSV files one by one, as they are dropped: any columns, any faults, several to a month.
 
 Where a month's file either loads whole or fails, a drop loads whatever can be read. Every line
-after a header ends up in the three layers or is set aside with its reason. The layers are
-partitioned by file, and a file is logged after its last write, so any run can be repeated.
+after a header ends up in the three layers or is set aside with its reason. These are the layers that
+month files fill too, so replay, reconciliation, compaction and the build see both. Each file has a
+partition of its own there, and is logged after its last write, so any run can be repeated.
 """
 
 from __future__ import annotations
@@ -16,31 +17,36 @@ from tripline.functions.records import split_record
 from tripline.functions.sql_text import identifier, is_among
 from tripline.operators.frames import checkpoint, collect_few, local_frame
 from tripline.operators.joins import lookup_join
+from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, bronze_rows, raw_rows
+from tripline.sources.landing import stored_name
 from tripline.sources.lines import UNREADABLE, file_headers, judge_by_header
-from tripline.sources.months import month_of_file
-from tripline.storage.warehouse import Warehouse
+from tripline.sources.months import LOAD_COLUMNS, month_of_file
+from tripline.sources.text_files import TextFiles
 
-_LOG_SCHEMA = "file_name string, status string, new_columns array<string>"
-_ADDED = ("load_month", "file_name")
-_RESERVED = ("", "line_id", "line", "reason", *_ADDED)
+_LOG_SCHEMA = "file_name string, status string, new_columns array<string>, reason string"
+_SOURCE_PREFIX = "drop/"
 
 
-def _stored_name(name: str) -> str:
-    """A delivered column's name in the layers. One that is taken there, or could be, gains an underscore."""
-    return f"{name}_" if name.rstrip("_") in _RESERVED else name
+def _refusal(header: Sequence[str] | None) -> str | None:
+    if header is None:
+        return "the header is misquoted"
+    lacking = [name for name in MODEL_NAMES if name not in header]
+    return f"no column {', '.join(lacking)}" if lacking else None
 
 
-class DropLake:
-    """The layers that dropped files go to. ``raw_table`` can be the source of the daily build."""
+class Drops:
+    """The files that are dropped into a lake: a ``log`` of them, and the lines that were ``set_aside``."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.raw_files, self.bronze, self.raw_table, self.set_aside = (
-            warehouse.table(f"dropped_{name}", ["file_name"], partition_types={"file_name": "string"})
-            for name in ("raw_files", "bronze_trips", "raw_trips", "lines_set_aside")
-        )
-        self.log = warehouse.table("drop_log")
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.spark = lake.spark
+        self.set_aside = lake.warehouse.table("dropped_lines_set_aside", ["file_name"])
+        self.log = lake.warehouse.table("drop_log")
+
+    def ingest_folder(self, folder: str, line_end: str | None = None, multi_line: bool = True) -> None:
+        """Load the new CSV files below a folder. They are known by their paths from there, so it may move."""
+        self.ingest(TextFiles.read(self.spark, folder, ",", line_end, multi_line).lines(relative=True))
 
     def ingest(self, lines: DataFrame) -> None:
         """Load the files of a table of lines that no earlier run has taken, in order of their headers.
@@ -54,25 +60,29 @@ class DropLake:
         known = {name for (name,) in collect_few(log.select(F.explode("new_columns")), "columns")}
         entries, columns = [], {}
         for _, file_name, header in sorted(collect_few(headers.select("header_id", "file_name", names), "files")):
-            if header is None or not MODEL_NAMES.keys() <= set(header):
-                entries.append((file_name, "refused", []))
+            if reason := _refusal(header):
+                entries.append((file_name, "refused", [], reason))
                 continue
-            entries.append((file_name, "loaded", [name for name in header if name not in known]))
+            entries.append((file_name, "loaded", [name for name in header if name not in known], None))
             known.update(header)
             columns |= dict.fromkeys(header)
         if entries:
             outcomes = local_frame(self.spark, entries, _LOG_SCHEMA)
-            self._store(lookup_join(lines, outcomes.drop("new_columns"), ["file_name"], "inner"), list(columns))
+            # A folder that is named like a month's file gives its month to the parts in it.
+            named = outcomes.withColumn("whole", F.regexp_replace("file_name", r"(?<=\.csv)/.*", ""))
+            new = named.select("file_name", "status", month_of_file("whole", anywhere=True).alias("load_month"))
+            self._store(lookup_join(lines, new, ["file_name"], "inner"), list(columns))
             self.log.append(outcomes.coalesce(1))
 
     def _store(self, lines: DataFrame, columns: Sequence[str]) -> None:
-        stored = [_stored_name(name) for name in columns]
-        judged = judge_by_header(lines.select("file_name", "line_id", "line", "status"), columns)
+        stored, kept = [stored_name(name) for name in columns], ["file_name", "load_month", "line_id", "line", "status"]
+        judged = judge_by_header(lines.select(*kept), columns)
         reason = f"IF(status = 'refused', 'refused_file', IF({is_among('fault', UNREADABLE)}, fault, NULL))"
         numbered = [f"cell_{at}" for at in range(len(columns))]
         judged = checkpoint(
-            judged.toDF("file_name", "line_id", "line", "status", "fault", "fields", *numbered).selectExpr(
+            judged.toDF(*kept, "fault", "fields", *numbered).selectExpr(
                 "file_name",
+                "load_month",
                 "line_id",
                 f"{reason} AS reason",
                 f"IF({reason} IS NULL, NULL, line) AS line",
@@ -83,23 +93,29 @@ class DropLake:
         self.set_aside.replace_partitions(faulty.select("line_id", "reason", "line", "file_name"))
         if not columns:
             return
-        load_month = month_of_file("file_name", anywhere=True).alias("load_month")
-        cells = judged.where("reason IS NULL").select(*map(identifier, stored), load_month, "file_name")
+        source = F.concat(F.lit(_SOURCE_PREFIX), "file_name").alias("load_source")
+        cells = judged.where("reason IS NULL").select(*map(identifier, stored), "load_month", source)
+        self.lake.check_types(cells)
+        self.lake.raw_files.write(cells)
         layers = {
-            self.raw_files: cells,
-            self.bronze: bronze_rows(cells, _ADDED),
-            self.raw_table: raw_rows(cells, _ADDED),
+            self.lake.bronze: bronze_rows(cells, LOAD_COLUMNS),
+            self.lake.raw_table: raw_rows(cells, LOAD_COLUMNS, self.lake.column_types),
         }
         for table, rows in layers.items():
             table.replace_partitions(table.widen_for(rows), shuffle=False)
 
     def report(self) -> DataFrame:
         """Per file, its ``status`` and ``new_columns``, what the layers hold of it, and how many notes."""
-        raw = self.raw_table.read(if_absent="file_name string")
+        bronze, raw = (
+            table.read(if_absent="load_source string")
+            .where(F.col("load_source").startswith(_SOURCE_PREFIX))
+            .withColumn("file_name", F.substr("load_source", F.lit(len(_SOURCE_PREFIX) + 1)))
+            for table in (self.lake.bronze, self.lake.raw_table)
+        )
         notes = F.count("meter_note" if "meter_note" in raw.columns else F.lit(None))
         counts = (
             self.set_aside.read("file_name string").groupBy("file_name").agg(F.expr("count(*) AS set_aside")),
-            self.bronze.read("file_name string").groupBy("file_name").agg(F.expr("count(*) AS bronze_rows")),
+            bronze.groupBy("file_name").agg(F.expr("count(*) AS bronze_rows")),
             raw.groupBy("file_name").agg(F.expr("count(*) AS raw_table_rows"), notes.alias("notes")),
         )
         report = self.log.read(if_absent=_LOG_SCHEMA)

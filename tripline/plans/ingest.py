@@ -1,50 +1,49 @@
 """Ingestion: monthly CSV files into raw Parquet, bronze and the raw table.
 
-The CSV is parsed once, into raw Parquet, and both tables are fed from there without a shuffle.
+The CSV is parsed once, into raw Parquet, and both tables are fed from there without a shuffle. Faulty
+lines are counted by month during that one pass, so a bad file costs the others nothing.
 The three writes share no transaction. Instead each replaces its month, and a month is logged as
-loaded only after the last one, so any run can be repeated or resumed.
+loaded only after the last one, so any step can be retried, and any run repeated or resumed.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripline.errors import root_cause
 from tripline.functions.numbers import is_unfit_integer, to_plain_integer
-from tripline.functions.sql_text import is_among
+from tripline.functions.sql_text import is_among, literal
 from tripline.operators.frames import collect_few, distinct_values, local_frame
 from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, STRICT_COLUMNS, bronze_rows, raw_rows
-from tripline.sources.landing import Landing
-from tripline.sources.months import Month, month_files_only, month_range
+from tripline.plans.retries import Retries
+from tripline.sources.landing import Landing, stored_name
+from tripline.sources.months import LOAD_COLUMNS, Month, month_files_only, month_range
 from tripline.storage import files
+from tripline.storage.raw_files import RawFiles
 from tripline.storage.warehouse import SchemaMismatch, Table
 
-logger = logging.getLogger(__name__)
-
 _LOAD_SCHEMA = (
     "load_month string, status string, rows_read bigint, rows_added bigint, reason string, "
     "raw_location string, bronze_location string, raw_table_location string, delivery string"
 )
 _LOG_SCHEMA = f"run_no int, {_LOAD_SCHEMA}"
-# The status of a month between its raw Parquet and the tables; never reported.
-_LANDED = "landed"
+_FAILURE_SCHEMA = "run_no int, load_month string, step string, attempt int, error string"
+# The status of a month that is on its way; never reported.
+_OPEN = "open"
 
 
 @dataclass(frozen=True)
 class MonthLoad:
-    """What became of one month: ``loaded``, ``failed`` for a ``reason``, ``missing`` or ``kept``.
+    """What became of one month: ``loaded``, ``missing``, or ``failed``, ``exhausted`` or ``kept`` for a ``reason``.
 
-    A month is kept if it has no rows now, but had in an earlier delivery.
-    ``rows_added`` went to each of bronze and the raw table. ``delivery`` identifies the input.
+    A month has failed if its data is at fault, and is exhausted if storage or the cluster outlasted its
+    retries. It is kept if it has no rows now, but had in an earlier delivery. ``rows_added`` went to each
+    of bronze and the raw table. A location is set once that layer is written. ``delivery`` identifies the input.
     """
 
     load_month: str
@@ -62,34 +61,6 @@ def _loads_frame(lake: Lake, loads: Iterable[MonthLoad]) -> DataFrame:
     return local_frame(lake.spark, map(astuple, loads), _LOAD_SCHEMA)
 
 
-def _land(lake: Lake, landing: Landing, months: Sequence[Month]) -> list[MonthLoad]:
-    """Write months that share a header to raw Parquet in one job, counting their rows on the way."""
-    observed = Observation()
-    counts = (F.count_if(F.col("load_month") == month.label).alias(month.label) for month in months)
-    try:
-        lake.raw_files.write(landing.read(*months).observe(observed, *counts))
-    except (PySparkException, Py4JJavaError) as error:
-        if len(months) == 1:
-            logger.exception("could not read %s", landing.path(months[0]))
-            return [MonthLoad(months[0].label, "failed", reason=root_cause(error))]
-        # One unreadable file must not hold back the others, so find it by landing them singly.
-        return [load for month in months for load in _land(lake, landing, [month])]
-
-    return [
-        MonthLoad(month.label, _LANDED, rows_read, raw_location=lake.raw_files.path(month))
-        if (rows_read := observed.get[month.label])
-        else _undelivered(lake, month)
-        for month in months
-    ]
-
-
-def _undelivered(lake: Lake, month: Month) -> MonthLoad:
-    """The outcome of a month without a file or without rows, which never costs what is stored for it."""
-    if files.holds_data(lake.spark, lake.raw_files.path(month)):
-        return MonthLoad(month.label, "kept", reason="no rows were delivered, so the earlier load stays")
-    return MonthLoad(month.label, "missing")
-
-
 def _unfit_numbers(cells: DataFrame) -> dict[str, str]:
     """The months that have fractional or oversized numbers in a strict column, each with the reason."""
     # These columns hold few different texts, so each combination is parsed once, not each row.
@@ -106,62 +77,122 @@ def _unfit_numbers(cells: DataFrame) -> dict[str, str]:
     }
 
 
-def _refusals(lake: Lake, cells: DataFrame, labels: Sequence[str], strict: bool) -> dict[str, str]:
-    """Why landed months that share a header may not be loaded. Asked before either table is written."""
-    if lacking := [name for name in MODEL_NAMES if name not in map(str.lower, cells.columns)]:
-        return dict.fromkeys(labels, f"no column {', '.join(lacking)}")
-    try:
-        for table, rows in _table_rows(lake, cells).items():
-            table.check_types(rows.schema)
-    except SchemaMismatch as mismatch:
-        return dict.fromkeys(labels, str(mismatch))
-    return _unfit_numbers(cells) if strict else {}
-
-
-def _table_rows(lake: Lake, cells: DataFrame) -> dict[Table, DataFrame]:
-    """What each table gets from landed cells, in the order of writing."""
-    return {lake.bronze: bronze_rows(cells), lake.raw_table: raw_rows(cells, types=lake.column_types)}
-
-
-def _load_tables(lake: Lake, landed: Sequence[MonthLoad], strict: bool) -> list[MonthLoad]:
-    """Replace landed months that share a header in bronze and then in the raw table."""
-    labels = [load.load_month for load in landed]
-    cells = lake.raw_files.read_months([Month.parse(label) for label in labels], same_columns=True)
-    refusals = _refusals(lake, cells, labels, strict)
-    fit = [load for load in landed if load.load_month not in refusals]
-    if fit:
-        expected = sum(load.rows_read for load in fit)
-        fit_cells = cells.where(is_among("load_month", (load.load_month for load in fit)))
-        for table, rows in _table_rows(lake, fit_cells).items():
-            if (written := table.replace_partitions(table.widen_for(rows), shuffle=False)) != expected:
-                raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
-
-    locations = {"bronze_location": lake.bronze.location, "raw_table_location": lake.raw_table.location}
-    return [
-        replace(load, status="failed", reason=refusals[load.load_month])
-        if load.load_month in refusals
-        else replace(load, status="loaded", rows_added=load.rows_read, **locations)
-        for load in landed
-    ]
-
-
-def _ingest(lake: Lake, landing: Landing, months: Sequence[Month], strict: bool, run_no: int) -> list[MonthLoad]:
-    """Take months through all three layers and log the outcomes."""
-    deliveries = {month.label: landing.fingerprint(month) for month in months}
-    by_header: dict[tuple[str, ...] | None, list[Month]] = {}
-    for month in months:
-        by_header.setdefault(landing.header(month), []).append(month)
-
-    loads = [_undelivered(lake, month) for month in by_header.pop(None, [])]
-    for alike in by_header.values():
-        outcomes = _land(lake, landing, alike)
-        loads += [load for load in outcomes if load.status != _LANDED]
-        if landed := [load for load in outcomes if load.status == _LANDED]:
-            loads += _load_tables(lake, landed, strict)
-
-    loads = [replace(load, delivery=deliveries[load.load_month]) for load in loads]
-    lake.load_log.append(_loads_frame(lake, loads).selectExpr(f"{run_no} AS run_no", "*").coalesce(1))
-    return loads
+class _Passage:
+    """Months on their way through the layers. Each step does only what is still undone, so it can be retried."""
+
+    def __init__(self, lake: Lake, landing: Landing, strict: bool, loads: dict[Month, MonthLoad]):
+        self.lake, self.landing, self.strict, self.loads = lake, landing, strict, loads
+        self.columns: dict[Month, tuple[str, ...]] = {}
+
+    def ingest(self, months: Sequence[Month]) -> None:
+        """Write raw Parquet, and then bronze for the months that may be loaded."""
+        for alike in self._awaiting("raw_location", months):
+            self._land(alike)
+        for alike in self._awaiting("bronze_location", months):
+            for label, reason in self._refusals(alike).items():
+                self.update(Month.parse(label), status="failed", reason=reason)
+        for alike in self._awaiting("bronze_location", months):
+            self._write(self.lake.bronze, bronze_rows(self._cells(alike), LOAD_COLUMNS), alike, "bronze_location")
+
+    def load(self, months: Sequence[Month]) -> None:
+        """Write the raw table from the raw Parquet of the months that have been ingested."""
+        for alike in self._awaiting("raw_table_location", months):
+            rows = raw_rows(self._cells(alike), LOAD_COLUMNS, self.lake.column_types)
+            self._write(self.lake.raw_table, rows, alike, "raw_table_location")
+            for month in alike:
+                self.update(month, status="loaded", rows_added=self.loads[month].rows_read)
+
+    def update(self, month: Month, **changes: str | int) -> None:
+        """Note what has become of a month."""
+        self.loads[month] = replace(self.loads[month], **changes)
+
+    def _awaiting(self, location: str, months: Sequence[Month]) -> list[list[Month]]:
+        """The open months that are not yet in a layer, in groups that have the same columns."""
+        groups: dict[tuple[str, ...], list[Month]] = {}
+        for month in months:
+            load = self.loads[month]
+            if load.status != _OPEN or getattr(load, location):
+                continue
+            if not load.raw_location:
+                self.columns[month] = tuple(map(stored_name, self.landing.header(month) or ()))
+            elif month not in self.columns:
+                self.columns[month] = tuple(self.lake.raw_files.read_month(month).drop("load_month").columns)
+            groups.setdefault(self.columns[month], []).append(month)
+        return list(groups.values())
+
+    def _cells(self, months: Sequence[Month]) -> DataFrame:
+        return self.lake.raw_files.read(self.columns[months[0]], months)
+
+    def _land(self, months: Sequence[Month]) -> None:
+        """Parse months that share a header in one job, and keep the raw Parquet of those without a faulty line."""
+        columns, raw_files = self.columns[months[0]], self.lake.raw_files
+        if len(set(map(str.lower, columns))) < len(columns):
+            findings = dict.fromkeys(months, (0, "the header names a column twice"))
+        elif not columns:
+            findings = dict.fromkeys(months, (0, None))
+        else:
+            with raw_files.trial() as trial:
+                findings = _write_counting_faults(self.landing.judge(*months), trial, months)
+                sound = [month for month, (rows, fault) in findings.items() if rows and not fault]
+                raw_files.adopt(trial, sound, columns)
+
+        for month, (rows, fault) in findings.items():
+            if fault:
+                self.update(month, status="failed", reason=fault)
+            elif rows:
+                self.update(month, rows_read=rows, raw_location=raw_files.path(month))
+            elif files.holds_data(self.lake.spark, raw_files.path(month)):
+                self.update(month, status="kept", reason="no rows were delivered, so the earlier load stays")
+            else:
+                self.update(month, status="missing")
+
+    def _refusals(self, months: Sequence[Month]) -> dict[str, str]:
+        """Why landed months that share a header may not be loaded. Asked before either table is written."""
+        cells, labels = self._cells(months), [month.label for month in months]
+        if lacking := [name for name in MODEL_NAMES if name not in map(str.lower, cells.columns)]:
+            return dict.fromkeys(labels, f"no column {', '.join(lacking)}")
+        try:
+            self.lake.check_types(cells)
+        except SchemaMismatch as mismatch:
+            return dict.fromkeys(labels, str(mismatch))
+        return _unfit_numbers(cells) if self.strict else {}
+
+    def _write(self, table: Table, rows: DataFrame, months: Sequence[Month], location: str) -> None:
+        expected = sum(self.loads[month].rows_read for month in months)
+        if (written := table.replace_partitions(table.widen_for(rows), shuffle=False)) != expected:
+            raise RuntimeError(f"read {expected} rows but wrote {written} to {table.name}")
+        written_to = {location: table.location}
+        for month in months:
+            self.update(month, **written_to)
+
+
+def _write_counting_faults(
+    judged: DataFrame, target: RawFiles, months: Sequence[Month]
+) -> dict[Month, tuple[int, str | None]]:
+    """Write judged lines, and return each month's rows and, if it has faults, the first of them."""
+
+    def findings(month: Month) -> Column:
+        of_month = f"load_month = {literal(month.label)}"
+        fault = f"IF(fault IS NOT NULL AND {of_month}, fault, NULL)"
+        first = f"min({fault}).message || IF(count({fault}) > 1, ' (1 of ' || count({fault}) || ' faulty lines)', '')"
+        return F.expr(f"array(string(count_if({of_month})), {first})").alias(month.label)
+
+    observed = Observation()
+    target.write(judged.observe(observed, *map(findings, months)).drop("fault"))
+    return {Month.parse(label): (int(rows), fault) for label, (rows, fault) in observed.get.items()}
+
+
+def _take_through(passage: _Passage, retries: Retries, run_no: int) -> None:
+    """Run both steps with their retries, and log every failure and every month's outcome."""
+    lake, failures = passage.lake, []
+    for name, step in (("ingest", passage.ingest), ("load", passage.load)):
+        for failure in retries.run(step, [month for month, load in passage.loads.items() if load.status == _OPEN]):
+            failures.append((run_no, failure.month and failure.month.label, name, failure.attempt, failure.error))
+            if retries.gives_up_after(failure):
+                passage.update(failure.month, status="exhausted", reason=f"{name} failed: {failure.error}")
+    if failures:
+        lake.failure_log.append(local_frame(lake.spark, failures, _FAILURE_SCHEMA).coalesce(1))
+    lake.load_log.append(_loads_frame(lake, passage.loads.values()).selectExpr(f"{run_no} AS run_no", "*").coalesce(1))
 
 
 def latest_loads(lake: Lake) -> DataFrame:
@@ -170,43 +201,67 @@ def latest_loads(lake: Lake) -> DataFrame:
     return log.groupBy("load_month").agg(F.expr("max_by(struct(*), run_no) AS entry")).select("entry.*")
 
 
+def logged_failures(lake: Lake) -> DataFrame:
+    """Every failure of storage or the cluster, with its ``run_no``, ``load_month``, ``step`` and ``attempt``."""
+    return lake.failure_log.read(if_absent=_FAILURE_SCHEMA)
+
+
+def _read_log(lake: Lake) -> tuple[dict[Month, MonthLoad], int]:
+    """Each month's last outcome, and the number of the last run."""
+    logged = collect_few(latest_loads(lake), "logged months") if lake.load_log.exists() else []
+    outcomes = {Month.parse(entry.load_month): MonthLoad(*entry[1:]) for entry in logged}
+    return outcomes, max((entry.run_no for entry in logged), default=0)
+
+
+def unloaded_months(lake: Lake) -> list[MonthLoad]:
+    """The months whose last outcome is anything but ``loaded``, in order."""
+    return [load for _, load in sorted(_read_log(lake)[0].items()) if load.status != "loaded"]
+
+
+def _starting_point(month: Month, delivery: str | None, logged: MonthLoad | None) -> MonthLoad:
+    """Where a month stands: as the log left it if that was about this delivery, and otherwise at the beginning."""
+    if logged and logged.status == "loaded" and logged.delivery == delivery:
+        return logged
+    if logged and logged.status == "exhausted" and delivery in (logged.delivery, None):
+        return replace(logged, status=_OPEN, reason=None)
+    return MonthLoad(month.label, _OPEN, delivery=delivery)
+
+
 def ingest_months(
     lake: Lake,
     landing: Landing,
     months: Iterable[Month],
     strict: bool = True,
-    skip_loaded: bool = False,
+    resume: bool = False,
     months_per_step: int = 12,
+    retries: Retries = Retries(),
 ) -> list[MonthLoad]:
     """Ingest months, several to a Spark job, and return their outcomes in month order.
 
     A new column widens the raw table, and one that a month lacks is null there. A month fails if a
     line is unreadable, a modelled column is absent or a column has another type than in the tables,
     or, with ``strict``, if a vendor or passenger count is fractional or too large. It then adds
-    nothing to bronze or the raw table and does not stop the others. ``skip_loaded`` leaves months
-    alone that the log shows as loaded from the very delivery that is there now. Progress is logged
-    every ``months_per_step`` months.
+    nothing to bronze or the raw table. A failure of storage or the cluster is never taken for that, but
+    retried. No month stops the others. ``resume`` skips what the log shows as done for the very
+    delivery that is there now. Progress is logged every ``months_per_step`` months.
     """
-    months = sorted(set(months))
-    logged = collect_few(latest_loads(lake), "logged months") if lake.load_log.exists() else []
-    run_no = 1 + max((entry.run_no for entry in logged), default=0)
-
-    outcomes = {}
-    if skip_loaded:
-        loaded = {entry.load_month: MonthLoad(*entry[1:]) for entry in logged if entry.status == "loaded"}
-        outcomes = {
-            month.label: loaded[month.label]
-            for month in months
-            if month.label in loaded and loaded[month.label].delivery == landing.fingerprint(month)
-        }
-    for step in batched([month for month in months if month.label not in outcomes], months_per_step):
-        outcomes |= {load.load_month: load for load in _ingest(lake, landing, step, strict, run_no)}
-    return [outcomes[month.label] for month in months]
-
-
-def ingest_month(lake: Lake, landing: Landing, year: int | str, month: int | str, strict: bool = True) -> MonthLoad:
+    logged, last_run = _read_log(lake)
+    loads = {
+        month: _starting_point(month, landing.fingerprint(month), logged.get(month) if resume else None)
+        for month in sorted(set(months))
+    }
+    for together in batched([month for month, load in loads.items() if load.status == _OPEN], months_per_step):
+        passage = _Passage(lake, landing, strict, {month: loads[month] for month in together})
+        _take_through(passage, retries, last_run + 1)
+        loads |= passage.loads
+    return list(loads.values())
+
+
+def ingest_month(
+    lake: Lake, landing: Landing, year: int | str, month: int | str, strict: bool = True, retries: Retries = Retries()
+) -> MonthLoad:
     """Ingest one month, replacing an earlier load of it. The year and month are validated first."""
-    return ingest_months(lake, landing, [Month.of(year, month)], strict)[0]
+    return ingest_months(lake, landing, [Month.of(year, month)], strict, retries=retries)[0]
 
 
 def backfill(
@@ -217,13 +272,14 @@ def backfill(
     strict: bool = True,
     reload: bool = False,
     months_per_step: int = 12,
+    retries: Retries = Retries(),
 ) -> list[MonthLoad]:
     """Load an inclusive range of months, resuming where an earlier run stopped.
 
     Months that are already loaded from their current file are left alone unless ``reload`` is set.
     Months count as finished when their step ends, so a stop costs at most ``months_per_step`` of them.
     """
-    return ingest_months(lake, landing, month_range(first, last), strict, not reload, months_per_step)
+    return ingest_months(lake, landing, month_range(first, last), strict, not reload, months_per_step, retries)
 
 
 def load_report(lake: Lake) -> DataFrame:
@@ -282,19 +338,18 @@ def land_feed(lake: Lake, feed: DataFrame) -> list[Month]:
 
 
 def append_raw_month(lake: Lake, month: Month) -> int:
-    """Append one month of raw Parquet to the raw table. Appending it again doubles its rows."""
-    rows = raw_rows(lake.raw_files.read_month(month), types=lake.column_types)
-    lake.raw_table.check_types(rows.schema)
-    return lake.raw_table.append(lake.raw_table.widen_for(rows), shuffle=False)
+    """Append one month of raw Parquet to the raw table. Appending it again doubles its rows.
+
+    A month whose columns or types differ from the table's is refused whole, with ``SchemaMismatch``.
+    """
+    return lake.raw_table.append(raw_rows(lake.raw_files.read_month(month), types=lake.column_types), shuffle=False)
 
 
 def replay_bronze(lake: Lake) -> int:
-    """Rebuild all of bronze from raw Parquet, without the CSV files. No value fails a month.
+    """Rebuild all of bronze from the raw Parquet of months and drops, without their CSV. No value fails a load.
 
     If there is no raw Parquet but bronze has rows, something is amiss, and bronze is left as it is.
     """
-    months = lake.raw_files.months()
-    if not months and not lake.read_bronze().isEmpty():
-        raise FileNotFoundError(f"{lake.raw_files.location} holds no month to rebuild bronze from")
-    rows = bronze_rows(lake.raw_files.read_months(months)) if months else lake.read_bronze().limit(0)
-    return lake.bronze.replace(rows, shuffle=False)
+    if not files.holds_data(lake.spark, lake.raw_files.location) and not lake.read_bronze().isEmpty():
+        raise FileNotFoundError(f"{lake.raw_files.location} holds no load to rebuild bronze from")
+    return lake.bronze.replace(bronze_rows(lake.raw_files.read(list(MODEL_NAMES)), LOAD_COLUMNS), shuffle=False)

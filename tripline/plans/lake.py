@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators.frames import local_frame, union_all
-from tripline.plans.models import BRONZE_SCHEMA, PARSERS, RAW_SCHEMA, TRIP_TYPES
+from tripline.plans.models import BRONZE_SCHEMA, PARSERS, RAW_SCHEMA, TRIP_TYPES, bronze_rows, raw_rows
+from tripline.sources.months import LOAD_COLUMNS, MONTH_FILE
 from tripline.storage.raw_files import RawFiles
 from tripline.storage.warehouse import Warehouse
 
@@ -18,6 +19,8 @@ class Lake:
 
     Loaded layers are partitioned by ``load_month``, the month of the file that a row came in. A
     file also holds trips of other months, so replacing by pickup date would destroy late rows.
+    Below that, ``load_source`` keeps the month's own file and each dropped one apart, so that any of
+    them can be replaced without touching the others.
     """
 
     def __init__(self, warehouse: Warehouse, extra_types: Mapping[str, str] | None = None):
@@ -29,13 +32,13 @@ class Lake:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.raw_files = RawFiles(self.spark, warehouse.path("raw_files"))
-        self.bronze = warehouse.table("bronze_trips", partition_by=["load_month"])
-        self.raw_table = warehouse.table("raw_trips", partition_by=["load_month"])
+        self.bronze = warehouse.table("bronze_trips", LOAD_COLUMNS, defaults={"load_source": MONTH_FILE})
+        self.raw_table = warehouse.table("raw_trips", LOAD_COLUMNS, defaults={"load_source": MONTH_FILE})
         self.load_log = warehouse.table("load_log")
+        self.failure_log = warehouse.table("failure_log")
+        self.reconciliation = warehouse.table("reconciliation")
         self.held_issues = warehouse.table("held_issues", partition_by=["load_month"])
-        self.staging = warehouse.table(
-            "staging_trips", ["pickup_date"], cluster_by=["vendor_id"], partition_types={"pickup_date": "date"}
-        )
+        self.staging = warehouse.table("staging_trips", ["pickup_date"], cluster_by=["vendor_id"])
         self.mart = warehouse.table("passengers_by_vendor")
         self.check_results = warehouse.table("check_results")
 
@@ -44,13 +47,21 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(Warehouse.scratch(spark))
 
+    def check_types(self, cells: DataFrame) -> None:
+        """Raise ``SchemaMismatch`` if a load's cells would get other types than bronze or the raw table has."""
+        if self.bronze.exists():
+            self.bronze.check_types(bronze_rows(cells, LOAD_COLUMNS).schema)
+        if self.raw_table.exists():
+            self.raw_table.check_types(raw_rows(cells, LOAD_COLUMNS, self.column_types).schema)
+
     def read_bronze(self) -> DataFrame:
-        """Bronze, which is empty before the first load."""
-        return self.bronze.read(if_absent=BRONZE_SCHEMA)
+        """The trips in bronze, whatever their source; none before the first load."""
+        return self.bronze.read(if_absent=BRONZE_SCHEMA).drop("load_source")
 
     def read_raw_table(self) -> DataFrame:
-        """The raw table, which is empty before the first load."""
-        return self.raw_table.scan() if self.raw_table.exists() else local_frame(self.spark, [], RAW_SCHEMA)
+        """The trips in the raw table, whatever their source; none before the first load."""
+        rows = self.raw_table.scan() if self.raw_table.exists() else local_frame(self.spark, [], RAW_SCHEMA)
+        return rows.drop("load_source")
 
     def read_held_issues(self) -> DataFrame:
         """For each month that was replaced in the raw table, the ``issued_at`` of the issue it holds."""
@@ -61,10 +72,8 @@ class Lake:
         layers = [
             self.read_bronze().selectExpr("load_month", "'bronze' AS layer", "passenger_count", "pickup_date"),
             self.read_raw_table().selectExpr("load_month", "'raw_table' AS layer", "passenger_count"),
+            self.raw_files.read(["vendorid"]).selectExpr("load_month", "'raw_file' AS layer"),
         ]
-        if months := self.raw_files.months():
-            landed = self.raw_files.read_months(months, same_columns=True)
-            layers.append(landed.selectExpr("load_month", "'raw_file' AS layer"))
         return union_all(layers, fill_missing=True).groupBy("load_month").agg(
             *(F.expr(f"count_if(layer = '{name}') AS {name}_rows") for name in ("raw_file", "bronze", "raw_table")),
             F.expr("sum(IF(layer = 'bronze', passenger_count, NULL)) AS bronze_passengers"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.numbers import to_text
-from tripline.functions.sql_text import literal
+from tripline.functions.sql_text import is_among, literal
 from tripline.operators.frames import checkpoint, collect_few
 from tripline.operators.multisets import count_copies, reconcile, repeat_rows, repetition_factors
+from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, staging_rows
+from tripline.sources.months import MONTH_FILE
 from tripline.storage.warehouse import Table
 
 
@@ -27,18 +29,26 @@ def reconcile_layers(bronze: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def record_reconciliation(lake: Lake) -> DataFrame:
+    """Reconcile a lake's two tables over all loads, store the result, and return what was stored."""
+    lake.reconciliation.replace(reconcile_layers(lake.read_bronze(), lake.read_raw_table()))
+    return lake.reconciliation.read()
+
+
 def undo_repeated_loads(table: Table) -> DataFrame:
     """Rewrite the months that a retry appended several times, as if each had been loaded once.
 
     A month counts as loaded k times when every distinct row's number of copies is a multiple of
     k. Dividing by k keeps the repeats that the source file had itself. Other months are not
-    touched. Returns each month's ``stored_rows``, ``distinct_rows`` and ``times_loaded`` as found.
+    touched, and neither are dropped files, which are never appended. Returns each month's
+    ``stored_rows``, ``distinct_rows`` and ``times_loaded`` as found.
     """
-    found = checkpoint(repetition_factors(table.read(), "load_month").withColumnRenamed("factor", "times_loaded"))
+    appended = table.read().where(F.col("load_source") == MONTH_FILE).drop("load_source")
+    found = checkpoint(repetition_factors(appended, "load_month").withColumnRenamed("factor", "times_loaded"))
     repeated = dict(collect_few(found.where("times_loaded > 1").select("load_month", "times_loaded"), "months"))
     if repeated:
         factors = ", ".join(f"{literal(month)}, {times}" for month, times in repeated.items())
-        counted = count_copies(table.read_partitions(list(repeated)))
+        counted = count_copies(appended.where(is_among("load_month", repeated)))
         table.replace_partitions(
             repeat_rows(counted.withColumn("copies", F.expr(f"copies div map({factors})[load_month]")))
         )

@@ -16,13 +16,14 @@ from tripline.operators.joins import lookup_join
 from tripline.operators.multisets import best_per_key, subtract_rows
 from tripline.plans.models import ID_COLUMNS, ROW_FAULTS, STAGING_SELECT, staging_rows
 from tripline.storage.warehouse import Table, Warehouse
+from tripline.storage.writing import Written
 
 # Among rows with one id, the greatest in these columns is kept: the latest load comes first.
 DEDUP_ORDER = ("load_month", "dropoff_datetime", "passenger_count", "store_and_fwd_flag")
 
 
-def store_staging(staging: Table, raw: DataFrame, keep: Sequence[str] = ()) -> int:
-    """Rebuild staging in full, also keeping the raw columns ``keep``; returns its number of rows.
+def store_staging(staging: Table, raw: DataFrame, keep: Sequence[str] = (), tally: Sequence[str] = ()) -> Written:
+    """Rebuild staging in full, also keeping the raw columns ``keep`` and counting the conditions in ``tally``.
 
     Ids are hashed after the rows have been gathered by day. They do not compress, and would
     double the size of that shuffle.
@@ -32,11 +33,12 @@ def store_staging(staging: Table, raw: DataFrame, keep: Sequence[str] = ()) -> i
     def with_id(rows: DataFrame) -> DataFrame:
         return rows.select(surrogate_key(*ID_COLUMNS).alias("id"), "*").drop(*ID_COLUMNS)
 
-    return staging.replace(unhashed, finish=with_id)
+    return staging.rebuild(unhashed, finish=with_id, tally=tally)
 
 
 def publish_staging_view(warehouse: Warehouse, raw_table: Table, name: str = "staging_view") -> str:
     """Publish staging as a view, so that later loads show at once. Returns the view's full name."""
+    raw_table.register()
     return warehouse.publish_view(name, f"SELECT {', '.join(STAGING_SELECT)} FROM {raw_table.name}")
 
 
@@ -60,7 +62,7 @@ def refresh_staging(staging: Table, raw: DataFrame) -> int:
     """The full refresh of a staging table that :func:`add_load` maintains; it keeps ``load_month``."""
     written = store_staging(staging, raw, keep=["load_month"])
     _index_days(staging)
-    return written
+    return written.rows
 
 
 def add_load(staging: Table, raw: DataFrame, load_month: str) -> list[date | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators.frames import local_frame
 from tripline.operators.profiling import detect_types
-from tripline.plans.drops import DropLake
+from tripline.plans.drops import Drops
 from tripline.plans.ingest import land_feed, replay_bronze
 from tripline.plans.lake import Lake
 from tripline.plans.models import MODEL_NAMES, TRIP_COLUMNS, bronze_rows
@@ -20,7 +20,7 @@ from tripline.storage.warehouse import Warehouse
 _TRIP_HEADERS_SQL = """(SELECT file_name, min(line_id) AS header_id, count(*) - 1 AS line_count,
         regexp_replace(arg_min(line, line_id), '^' || chr(65279), '') AS header
     FROM trip_lines GROUP BY file_name)"""
-_TRIP_RECORDS_SQL = f"""(SELECT *, {duck.fields_of("line", ",")} AS fields,
+TRIP_RECORDS_SQL = f"""(SELECT *, {duck.fields_of("line", ",")} AS fields,
         {duck.fields_of("lower(header)", ",")} AS names
     FROM trip_lines JOIN {_TRIP_HEADERS_SQL} USING (file_name) WHERE line_id > header_id)"""
 
@@ -36,7 +36,7 @@ CSV_MONTH_SCAN_SQL = rf"""
 SELECT file_name,
     nullif(regexp_extract(file_name, 'tripdata_(\d{{4}}-(?:0[1-9]|1[0-2]))\.csv$', 1), '') AS load_month,
     {", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in TRIP_COLUMNS)}
-FROM {_TRIP_RECORDS_SQL}
+FROM {TRIP_RECORDS_SQL}
 WHERE line NOT IN ('', header) AND len(fields) <= len(names)
 """
 
@@ -54,16 +54,16 @@ FROM (SELECT *, CASE
         WHEN line = header THEN 'repeated_header' WHEN fields IS NULL THEN 'bad_quoting'
         WHEN len(fields) > len(names) THEN 'too_many_fields'
         WHEN len(fields) < len(names) THEN 'too_few_fields' END AS reason
-    FROM {_TRIP_RECORDS_SQL})
+    FROM {TRIP_RECORDS_SQL})
 WHERE reason IS NOT NULL
 """
 
 
 def ingest_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files with changing columns and faulty lines, and report what became of each file's lines."""
-    lake = DropLake(Warehouse.scratch(spark))
-    lake.ingest(read_dataset(spark, data_dir, "trip_lines"))
-    return lake.report()
+    drops = Drops(Lake.scratch(spark))
+    drops.ingest(read_dataset(spark, data_dir, "trip_lines"))
+    return drops.report()
 
 
 INGEST_DRIFTING_FILES_SQL = f"""
@@ -76,7 +76,7 @@ firsts AS (
 stored AS (
     SELECT file_name, count(*) AS n,
         count(*) FILTER (fields[list_position(names, 'meter_note')] NOT IN ('', 'NA')) AS notes
-    FROM {_TRIP_RECORDS_SQL} SEMI JOIN (FROM files WHERE loaded) USING (file_name)
+    FROM {TRIP_RECORDS_SQL} SEMI JOIN (FROM files WHERE loaded) USING (file_name)
     WHERE line NOT IN ('', header) AND len(fields) <= len(names) GROUP BY file_name)
 SELECT file_name, IF(loaded, 'loaded', 'refused') AS status, line_count - coalesce(n, 0) AS set_aside,
     coalesce(n, 0) AS bronze_rows, coalesce(n, 0) AS raw_table_rows, new_columns, coalesce(notes, 0) AS notes

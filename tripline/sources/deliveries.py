@@ -1,4 +1,7 @@
-"""Deliveries: the entries of a folder, each either one file or a folder of parts."""
+"""Deliveries: the entries of a folder, each either one file or a folder of parts.
+
+An entry ``file_name=<name>``, as Spark writes a partitioned copy, goes by just the name.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +18,22 @@ def _unescaped(text: str) -> str:
     return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
+def _below(spark: SparkSession, folder: str) -> str:
+    prefix = files.uri_path(spark, folder) + "/"
+    return f"substr(file_name, instr(file_name, {literal(prefix)}) + {len(prefix)})"
+
+
+def _plain_name(encoded: str) -> Column:
+    name = _unescaped(encoded)
+    partition_value = _unescaped(f"substr({name}, {len(_PARTITION_PREFIX) + 1})")
+    return F.expr(f"IF(startswith({name}, '{_PARTITION_PREFIX}'), {partition_value}, {name})")
+
+
 def delivery_name(spark: SparkSession, folder: str) -> Column:
-    """The name of the entry of ``folder`` that a row was read from.
-
-    For an entry ``file_name=<name>``, as Spark writes a partitioned copy, it is just the name.
-    """
-    below = f"substring_index(_metadata.file_path, {literal(files.uri_path(spark, folder) + '/')}, -1)"
-    entry = _unescaped(f"substring_index({below}, '/', 1)")
-    partition_value = _unescaped(f"substr({entry}, {len(_PARTITION_PREFIX) + 1})")
-    return F.expr(f"IF(startswith({entry}, '{_PARTITION_PREFIX}'), {partition_value}, {entry})")
+    """The name of the entry of ``folder`` that holds the file whose URI is ``file_name``."""
+    return _plain_name(f"substring_index({_below(spark, folder)}, '/', 1)")
+
+
+def relative_name(spark: SparkSession, folder: str) -> Column:
+    """The path from ``folder`` to the file whose URI is ``file_name``."""
+    return _plain_name(_below(spark, folder))

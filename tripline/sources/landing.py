@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import csv
 import hashlib
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.functions.records import split_record
-from tripline.functions.sql_text import identifier, literal
-from tripline.operators.frames import keep_where
-from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, Month
-from tripline.sources.text_files import read_lines
+from tripline.functions.sql_text import identifier
+from tripline.operators.frames import keep_where, union_all
+from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, LOAD_COLUMNS, Month
+from tripline.sources.text_files import TextFiles
 from tripline.storage import files
 
 _BYTE_ORDER_MARK = "\ufeff"
+_RESERVED_NAMES = ("", "line_id", "line", "fault", "reason", "file_name", *LOAD_COLUMNS)
+
+
+def stored_name(name: str) -> str:
+    """A delivered column's name in the layers. One that is taken there, or could be, gains an underscore."""
+    return f"{name}_" if name.rstrip("_").lower() in _RESERVED_NAMES else name
 
 
 @dataclass(frozen=True)
@@ -65,27 +73,52 @@ class Landing:
         listing = "\n".join(f"{part.path.rpartition('/')[2]} {part.bytes} {part.modified_at}" for part in parts)
         return hashlib.sha256(listing.encode()).hexdigest()[:32] if parts else None
 
-    def read(self, *months: Month) -> DataFrame:
-        """Every column of months that share a header as untouched text, and ``load_month``.
+    def lines(self, months: Sequence[Month]) -> DataFrame:
+        """The months' files as a table of lines."""
+        paths = [self.path(month) for month in months]
+        return TextFiles.read(self.spark, self.location, ",", multi_line=self.multi_line, paths=paths).lines()
+
+    def judge(self, *months: Month) -> DataFrame:
+        """Every column of months that share a header as untouched text, with ``load_month`` and ``fault``.
 
-        Empty fields are null, a short record is padded with nulls and an empty line is skipped. Broken
-        quoting, a surplus field or another header fails the read, so that no line is lost unnoticed.
+        Empty fields are null, a short record is padded with nulls and an empty line is skipped. A line
+        with broken quoting or a surplus field, or another header, has a fault that says where it is.
         """
         columns = self.header(months[0])
         if not columns:
             raise FileNotFoundError(self.path(months[0]))
-        paths = [self.path(month) for month in months]
-        lines = read_lines(self.spark, self.location, ",", multi_line=self.multi_line, paths=paths)
-        header = ", ".join(f"lower({literal(name)})" for name in columns)
-        place = "' in line ' || (line_id + 1) || ' of ' || file_name || ': ' || left(line, 200)"
-        is_data = f"""CASE
-            WHEN fields IS NULL THEN raise_error('broken quoting' || {place})
-            WHEN array_size(fields) > {len(columns)} THEN raise_error('too many fields' || {place})
-            WHEN line_id > 0 THEN line != ''
-            WHEN transform(fields, name -> lower(name)) = array({header}) THEN FALSE
-            ELSE raise_error('header does not conform to the first one' || {place})
-        END"""
-        cells = (f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(columns))
-        rows = keep_where(lines.withColumn("fields", split_record("line")), is_data)
+        # Names are compared as JSON, because a lambda would keep every row out of generated code.
+        conforms = F.lower(F.to_json(split_record("line"))) == F.lower(F.to_json(F.lit(list(columns))))
+        is_skipped = F.when(F.col("line_id") == 0, conforms.eqNullSafe(True)).otherwise(F.col("line") == "")
+        problem = """CASE
+            WHEN fields IS NULL THEN 'broken quoting'
+            WHEN line_id = 0 THEN 'header does not conform to the first one'
+            ELSE 'too many fields'
+        END || ' in line ' || (line_id + 1) || ' of ' || file_name || ': ' || left(line, 200)"""
+        is_sound = f"line_id > 0 AND array_size(fields) <= {len(columns)}"
         label = f"substr(delivery, {len(self.prefix) + 1}, length(delivery) - {len(self.prefix + FILE_SUFFIX)})"
-        return rows.selectExpr(*cells, f"{label} AS load_month")
+        return self.lines(months).where(~is_skipped).withColumn("fields", split_record("line")).selectExpr(
+            *(f"nullif(get(fields, {at}), '') AS {identifier(stored_name(name))}" for at, name in enumerate(columns)),
+            f"{label} AS load_month",
+            f"IF({is_sound}, NULL, struct(file_name, line_id, {problem} AS message)) AS fault",
+        )
+
+    def read(self, *months: Month) -> DataFrame:
+        """Like :meth:`judge`, but any fault fails the read, so that no line is lost unnoticed."""
+        return keep_where(self.judge(*months), "assert_true(fault IS NULL, fault.message) IS NULL").drop("fault")
+
+
+@dataclass(frozen=True, kw_only=True)
+class StreamedLanding(Landing):
+    """A landing folder from which a stream has read some text: all of the months ``whole``, and maybe more."""
+
+    arrived: TextFiles
+    whole: Collection[Month]
+
+    def lines(self, months: Sequence[Month]) -> DataFrame:
+        """The stream's lines. Only a month with parts from earlier batches is read from the folder."""
+        streamed = [month.file_name(self.prefix) for month in months if month in self.whole]
+        tables = [self.arrived.lines(streamed)] if streamed else []
+        if others := [month for month in months if month not in self.whole]:
+            tables.append(super().lines(others))
+        return union_all(tables)

@@ -12,6 +12,9 @@ from tripline.functions.sql_text import identifier, literal
 
 FILE_PREFIX = "tripdata_"
 FILE_SUFFIX = ".csv"
+# The columns that say which load a row came in, and the source of those from a month's own file.
+LOAD_COLUMNS = ("load_month", "load_source")
+MONTH_FILE = "month_file"
 
 _INTEGER = re.compile(r" *[+-]?[0-9]+ *")
 _LABEL = "[0-9]{4}-(?:0[1-9]|1[0-2])"

@@ -1,126 +1,138 @@
 """Delimited files as tables of lines: the one reader behind every batch job and stream.
 
-Files of any size are read in blocks, and how they are cut never changes the result. A quoted field
-may hold line breaks. A record that does begins and ends with a line that has an odd number of
-quotes, so only such lines are paired up, and only the lines from one to the other are gathered.
-They become one record if that is well-formed and as wide as the header. Otherwise they stay single
-lines, so that an unclosed or stray quote spoils its own line and swallows no other.
+Files of any size are read in blocks, and how they are cut never changes the result. A record may span
+any number of lines and have any number of fields. A first scan sums up each block's quotes (see
+``quote_scan``). After that each block puts its own records together where it lies, and only those
+that cross the end of a block are shuffled. The text itself is never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.records import count_fields_sql, is_record_sql
-from tripline.operators.frames import checkpoint_measuring
-from tripline.operators.joins import lookup_join
-from tripline.sources.deliveries import delivery_name
-
-# Quotes further apart than this are taken for two stray ones, and their lines are reported as misquoted.
-MAX_RECORD_LINES = 100_000
-
-_BLOCK = ["file_name", "block_start"]
-
-
-def text_columns(spark: SparkSession, folder: str) -> list[Column]:
-    """What :func:`to_lines` needs from a batch or stream of text files below ``folder``."""
-    return [
-        delivery_name(spark, folder).alias("delivery"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    ]
-
-
-def _number_lines(text: DataFrame) -> tuple[DataFrame, int]:
-    """Number each file's lines from 0 and mark those with an odd number of quotes; also count those."""
-    # Checkpointed, because another scan might cut the files into different blocks.
-    rows, found = checkpoint_measuring(
-        text.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS row",
-            """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1 AS is_odd""",
-        ),
-        odd="count_if(is_odd)",
-    )
-    blocks = rows.groupBy(*_BLOCK).agg(F.expr("count(*) AS lines"), F.expr("max(row) + 1 AS end_row"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = blocks.select(*_BLOCK, (lines_so_far - F.col("end_row")).alias("shift"))
-    numbered = lookup_join(rows, shifts, _BLOCK, "inner")
-    return numbered.selectExpr("delivery", "file_name", "row + shift AS line_id", "line", "is_odd"), found["odd"]
-
-
-def _without_return(column: str) -> str:
-    return f"IF(endswith({column}, '\\r'), left({column}, length({column}) - 1), {column})"
-
-
-def _spanned_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Each line from one that can open a record to the next that can close it, with the ``first_line`` of those."""
-    marks = lines.where("is_odd OR line_id = 0").selectExpr(
-        "file_name",
-        "line_id",
-        f"IF(line_id = 0, {count_fields_sql('line', separator)}, NULL) AS width",
-        f"""line_id > 0 AND {is_record_sql("line || '\"'", separator)} AS opens""",
-        f"""{is_record_sql("'\"' || " + _without_return("line"), separator)} AS closes""",
-    )
-    in_order = Window.partitionBy("file_name").orderBy("line_id")
-    paired = marks.withColumns(
-        {
-            "width": F.max("width").over(in_order),
-            "place": F.row_number().over(in_order),
-            "last_line": F.lead(F.when(F.col("closes"), F.col("line_id"))).over(in_order),
-        }
-    ).withColumn("pairs", F.expr(f"coalesce(opens AND last_line - line_id < {MAX_RECORD_LINES}, FALSE)"))
-    # A line that closes a record may look as if it opened one, so in a chain of pairs every other counts.
-    before_chain = F.max(F.when(~F.col("pairs"), F.col("place"))).over(in_order)
-    spans = paired.withColumn("step", F.col("place") - before_chain).where("pairs AND step % 2 = 1")
-    return spans.selectExpr(
-        "file_name", "explode(sequence(line_id, last_line)) AS line_id", "line_id AS first_line", "width"
-    )
-
-
-def _join_records(lines: DataFrame, separator: str) -> DataFrame:
-    """Replace the lines of each well-formed record by that record. All others stay where they lie."""
-    marked = lookup_join(lines, _spanned_lines(lines, separator), ["file_name", "line_id"])
-    gathered = (
-        marked.where("first_line IS NOT NULL")
-        .groupBy("delivery", "file_name", "first_line", "width")
-        .agg(F.expr("sort_array(collect_list(struct(line_id, line))) AS parts"))
-        .selectExpr("*", "array_join(parts.line, '\\n') AS joined")
-        .selectExpr("*", f"{_without_return('joined')} AS record")
-    )
-    is_sound = f"{is_record_sql('record', separator)} AND {count_fields_sql('record', separator)} = width"
-    records = gathered.selectExpr(
-        "delivery", "file_name", f"inline(IF({is_sound}, array(struct(first_line AS line_id, joined AS line)), parts))"
-    )
-    return marked.where("first_line IS NULL").select(*records.columns).unionByName(records)
-
-
-def to_lines(text: DataFrame, separator: str, line_end: str | None = None, multi_line: bool = True) -> DataFrame:
-    """Make a table of lines, one per record, from text that was cut at ``line_end``. Each part is a file.
-
-    Without a ``line_end`` the text must have been cut at line feeds, and records end in LF or CR LF.
-    A stated one is taken to occur in no field, and so is any line break if ``multi_line`` is off.
+from tripline.functions.sql_text import is_among
+from tripline.operators.frames import checkpoint_measuring, collect_few, local_frame
+from tripline.sources.deliveries import delivery_name, relative_name
+from tripline.sources.quote_scan import DECIDES, OPENS, join_records, kind_sql, scan_blocks, without_return_sql
+
+# What ``TextFiles`` needs from a batch or stream of text files.
+TEXT_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value AS line")
+# About a million blocks, which is over 100 TB in one step. Beyond that, lines are shuffled by block.
+BROADCAST_BLOCK_BYTES = 128 * 1024 * 1024
+
+_FILE_KEY = "xxhash64(file_name) AS file"
+_LEAST_BLOCKS = "spark.sql.files.minPartitionNum"
+
+
+class TextFiles:
+    """Text from files below a folder, with what a scan of its blocks has found. Each part counts as a file.
+
+    ``text`` must be cut into the same blocks whenever it is read, as a stream's batch is. Without a
+    ``line_end`` it was cut at line feeds, and records end in LF or CR LF. A stated one is taken to
+    occur in no field, and so is any line break if ``multi_line`` is off.
     """
-    lines, odd_lines = _number_lines(text)
-    if line_end is not None:
-        return lines.drop("is_odd")
-    if multi_line and odd_lines:
-        lines = _join_records(lines, separator)
-    return lines.selectExpr("delivery", "file_name", "line_id", f"{_without_return('line')} AS line")
+
+    def __init__(
+        self, text: DataFrame, folder: str, separator: str, line_end: str | None = None, multi_line: bool = True
+    ):
+        self._folder = folder
+        self._line = "line" if line_end else f"{without_return_sql('line')} AS line"
+        kind = kind_sql("line", separator) if multi_line and not line_end else "0"
+        self._rows = text.selectExpr("*", "monotonically_increasing_id() AS row").selectExpr("*", f"{kind} AS kind")
+        self._blocks, self._found = checkpoint_measuring(
+            scan_blocks(self._rows).withColumn("delivery", delivery_name(text.sparkSession, folder)),
+            bytes="coalesce(sum(96 + octet_length(delivery) + IF(block_start = 0, octet_length(file_name), 0)), 0)",
+            openers="count_if(has_opener)",
+            crossings="count(head_end)",
+        )
+        self._is_small = self._found["bytes"] <= BROADCAST_BLOCK_BYTES
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        separator: str = ";",
+        line_end: str | None = None,
+        multi_line: bool = True,
+        paths: Sequence[str] | None = None,
+    ) -> TextFiles:
+        """Scan the files below a folder, or just ``paths`` among them."""
+        reader = _with_fixed_blocks(spark).read
+        text = reader.text(list(paths or [folder]), lineSep=line_end or "\n", recursiveFileLookup=True)
+        in_own_session = local_frame(spark, [], "file_name string, block_start bigint, line string")
+        return cls(in_own_session.union(text.selectExpr(*TEXT_COLUMNS)), folder, separator, line_end, multi_line)
+
+    def deliveries(self) -> dict[str, int]:
+        """How many files with any text each delivery has here."""
+        files = self._blocks.where("block_start = 0").groupBy("delivery").count()
+        return dict(collect_few(files, "deliveries"))
+
+    def lines(self, deliveries: Iterable[str] | None = None, relative: bool = False) -> DataFrame:
+        """A table of lines, one for each record of all or some deliveries.
+
+        ``line_id`` numbers a record's first line from 0. ``file_name`` is a URI, or ``relative`` to the folder.
+        """
+        placed = self._placed()
+        own = placed.where("first_line IS NULL").drop("first_line")
+        records = (own.mapInArrow(join_records, own.schema) if self._found["openers"] else own).drop("kind")
+        if self._found["crossings"]:
+            parts = placed.where("first_line IS NOT NULL").groupBy("file", "first_line")
+            joined = F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '\\n')")
+            records = records.union(parts.agg(joined))
+        names = self._blocks.where("block_start = 0").selectExpr(_FILE_KEY, "delivery", "file_name")
+        if deliveries is not None:
+            names = names.where(is_among("delivery", deliveries))
+        if relative:
+            names = names.withColumn("file_name", relative_name(names.sparkSession, self._folder))
+        named = records.join(names.hint("broadcast" if self._is_small else "merge"), "file")
+        return named.selectExpr("delivery", "file_name", "line_id", self._line)
+
+    def _placed(self) -> DataFrame:
+        """Each block's lines in order, numbered. Those of a record that crosses blocks have its ``first_line``."""
+        rows, blocks = (
+            side.selectExpr("*", _FILE_KEY).selectExpr("* EXCEPT (file_name, block_start)", "file ^ block_start AS block")
+            for side in (self._rows, self._blocks)
+        )
+        if self._is_small:
+            joined = rows.join(F.broadcast(blocks.drop("file")), "block", "left")
+        else:
+            gathered = rows.repartition("block").join(blocks.drop("file").hint("merge"), "block", "left")
+            joined = gathered.sortWithinPartitions("row")
+        # No record runs on from one block's own lines into another's, and one that the block leaves open is none.
+        kind = f"""CASE
+            WHEN row = tail_row THEN {DECIDES}
+            WHEN row = coalesce(head_end + 1, first_row) THEN kind & {OPENS} | {DECIDES}
+            ELSE kind
+        END"""
+        return joined.selectExpr(
+            "file",
+            "row + shift AS line_id",
+            "line",
+            f"{kind} AS kind",
+            """CASE
+                WHEN (row BETWEEN first_row AND last_row) IS NOT TRUE
+                    THEN raise_error(coalesce(delivery, 'a file') || ' has changed while it was read')
+                WHEN row <= head_end THEN head_line
+                WHEN row >= tail_row AND tail_closes THEN tail_row + shift
+            END AS first_line""",
+        )
+
+
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session that cuts files as this one does now, however settings and the number of executors change."""
+    fixed = spark.newSession()
+    settings = {_LEAST_BLOCKS: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for key, value in settings.items() - fixed.conf.getAll.items():
+        fixed.conf.set(key, value)
+    return fixed
 
 
 def read_lines(
-    spark: SparkSession,
-    folder: str,
-    separator: str = ";",
-    line_end: str | None = None,
-    multi_line: bool = True,
-    paths: Sequence[str] | None = None,
+    spark: SparkSession, folder: str, separator: str = ";", line_end: str | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Read the files below a folder, or just ``paths`` among them, with the ``delivery`` each belongs to."""
-    text = spark.read.text(list(paths or [folder]), lineSep=line_end or "\n", recursiveFileLookup=True)
-    return to_lines(text.select(*text_columns(spark, folder)), separator, line_end, multi_line)
+    """The files below a folder as a table of lines, with the ``delivery`` that each belongs to."""
+    return TextFiles.read(spark, folder, separator, line_end, multi_line).lines()

@@ -56,25 +56,28 @@ def compact(
     statistics: DataFrame | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[Value]:
-    """Rewrite the partitions that have over twice the files their size calls for, and return them.
+    """Rewrite the partitions that have over twice the files their size calls for.
 
     A partition that needs several files is cut into ranges of ``order_by``, so that a filter on
     those columns can skip most of them. ``statistics`` saves measuring the table again.
+    Returns each rewritten partition's value of the first partition column.
     """
-    (column,) = table.partition_by
-    partitions = collect_few(partition_statistics(table) if statistics is None else statistics, "partitions")
+    columns = table.partition_by
+    key = F.to_json(F.struct(*columns))
+    statistics = partition_statistics(table) if statistics is None else statistics
+    partitions = collect_few(statistics.withColumn("partition_key", key), "partitions")
     scattered = {
-        row[column]: needed
+        row.partition_key: needed
         for row, needed in zip(partitions, _files_needed(partitions, target_file_bytes), strict=True)
         if row.files > 2 * needed
     }
     rewritten = []
     if small := [value for value, needed in scattered.items() if needed == 1]:
-        rewritten.append(table.read_partitions(small).repartition(len(small), column))
+        rewritten.append(table.read().where(key.isin(small)).repartition(len(small), *columns))
     if large := [value for value, needed in scattered.items() if needed > 1]:
         files = sum(scattered[value] for value in large)
-        rewritten.append(_cut_into_ranges(table.read_partitions(large), files, [column, *order_by]))
+        rewritten.append(_cut_into_ranges(table.read().where(key.isin(large)), files, [*columns, *order_by]))
     if rewritten:
-        ordered = table.warehouse.table(table.short_name, [column], order_by)
+        ordered = table.warehouse.table(table.short_name, columns, order_by)
         ordered.replace_partitions(union_all(rewritten), shuffle=False)
-    return list(scattered)
+    return [row[columns[0]] for row in partitions if row.partition_key in scattered]

@@ -1,7 +1,8 @@
-"""Looking at paths through Hadoop's file systems, so that any URI Spark can read works."""
+"""Handling paths through Hadoop's file systems, so that any URI Spark can read works."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names begin like this.
 _HIDDEN_PREFIXES = ("_", ".")
+# The folders that this process has made. They are the only ones that it will remove.
+_own_folders: set[str] = set()
 
 
 class DataFile(NamedTuple):
@@ -21,7 +24,7 @@ class DataFile(NamedTuple):
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and fully qualified path objects for a path or URI."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
@@ -39,6 +42,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is not there yet, and remember it as this process's own."""
+    file_system, target = resolve(spark, path)
+    if file_system.exists(target) or not file_system.mkdirs(target):
+        raise OSError(f"could not make the new folder {path}")
+    _own_folders.add(path)
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether this process made the folder, and has not removed it since."""
+    return path in _own_folders
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made. Any other path is refused, so no mistake can cost other data."""
+    if not is_own_folder(path):
+        raise ValueError(f"{path} was not made by this process and will not be removed")
+    file_system, target = resolve(spark, path)
+    if not file_system.delete(target, True) and file_system.exists(target):
+        raise OSError(f"could not remove {path}")
+    _own_folders.discard(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear with all of its text at once."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    file_system, target = resolve(spark, draft)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken, in one step where the file system can."""
     file_system, source_path = resolve(spark, source)

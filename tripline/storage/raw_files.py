@@ -1,15 +1,19 @@
-"""The raw layer: each delivered month, untransformed, as Parquet that can be replayed."""
+"""The raw layer: every load, untransformed, as Parquet that can be replayed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.sources.months import Month
+from tripline.operators.frames import local_frame
+from tripline.sources.months import LOAD_COLUMNS, MONTH_FILE, Month
 from tripline.storage import files
+from tripline.storage.delimited import text_schema
 from tripline.storage.writing import Layout
 
 _FOLDER_PREFIX = "load_month="
@@ -17,33 +21,53 @@ _FOLDER_PREFIX = "load_month="
 
 @dataclass(frozen=True)
 class RawFiles:
-    """One Parquet folder per month. It is no table, because months may differ in their columns."""
+    """One Parquet folder for each month's file and each dropped file. It is no table, as their columns differ."""
 
     spark: SparkSession
     location: str
 
     def path(self, month: Month) -> str:
-        """The month's folder. It depends on nothing but the month, so a rerun replaces it."""
-        return f"{self.location}/{_FOLDER_PREFIX}{month.label}"
+        """The folder of the month's own file. It depends on nothing but the month, so a rerun replaces it."""
+        return f"{self.location}/{_FOLDER_PREFIX}{month.label}/load_source={MONTH_FILE}"
 
     def months(self) -> list[Month]:
-        """The months that have been landed."""
+        """The months whose own file has been landed."""
         names = files.child_names(self.spark, self.location)
-        labels = (name.removeprefix(_FOLDER_PREFIX) for name in names if name.startswith(_FOLDER_PREFIX))
-        return sorted(map(Month.parse, labels))
+        months = (Month.parse(name.removeprefix(_FOLDER_PREFIX)) for name in names if name[-1].isdigit())
+        return sorted(month for month in months if files.exists(self.spark, self.path(month)))
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the months named in ``load_month``, all in one job and without a shuffle."""
-        Layout(partition_by=["load_month"]).write(rows, self.location, "replace_partitions", shuffle=False)
+        """Replace the loads among the rows, in one job and without a shuffle. No ``load_source`` means month files."""
+        if "load_source" not in rows.columns:
+            rows = rows.withColumn("load_source", F.lit(MONTH_FILE))
+        Layout(partition_by=LOAD_COLUMNS).write(rows, self.location, "replace_partitions", shuffle=False)
+
+    @contextmanager
+    def trial(self) -> Iterator[RawFiles]:
+        """An empty layer out of sight, for months that may turn out faulty. What is not adopted is removed."""
+        folder = f"{self.location}/_trial-{uuid.uuid4().hex}"
+        files.make_folder(self.spark, folder)
+        try:
+            yield RawFiles(self.spark, folder)
+        finally:
+            files.remove_own_folder(self.spark, folder)
+
+    def adopt(self, trial: RawFiles, months: Sequence[Month], columns: Sequence[str]) -> None:
+        """Take over months from a trial. A new one is moved in, and one that is here already is overwritten."""
+        again = [month for month in months if files.exists(self.spark, self.path(month))]
+        if again:
+            self.write(trial.read(columns, again))
+        for month in set(months) - set(again):
+            files.rename(self.spark, trial.path(month), self.path(month))
 
     def read_month(self, month: Month) -> DataFrame:
-        """One month with the schema stored in its files, and ``load_month``."""
+        """One month's own file with the schema stored in its Parquet, and ``load_month``."""
         return self.spark.read.parquet(self.path(month)).withColumn("load_month", F.lit(month.label))
 
-    def read_months(self, months: Sequence[Month], same_columns: bool = False) -> DataFrame:
-        """Several months in one scan; a column that a month lacks is null there.
-
-        Set ``same_columns`` if the months are known to agree, to save reading every file's schema.
-        """
-        reader = self.spark.read.options(basePath=self.location, mergeSchema=not same_columns)
-        return reader.parquet(*map(self.path, months))
+    def read(self, columns: Sequence[str], months: Sequence[Month] | None = None) -> DataFrame:
+        """Text columns of all loads, or of some months' own files, in one scan; null where a load lacks one."""
+        schema = text_schema([*columns, *LOAD_COLUMNS])
+        if not files.child_names(self.spark, self.location):
+            return local_frame(self.spark, [], schema.toDDL())
+        paths = [self.location] if months is None else map(self.path, months)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from contextlib import suppress
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripline.errors import root_cause
 from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.frames import local_frame
 from tripline.session import scratch_folder
 from tripline.storage import files
-from tripline.storage.writing import Layout, Projection
+from tripline.storage.copies import Copies
+from tripline.storage.writing import Layout, Projection, Written
 
 
 class SchemaMismatch(ValueError):
@@ -32,6 +35,15 @@ class ReplaceFailed(RuntimeError):
         self.table = table
 
 
+class CopyState(NamedTuple):
+    """What an expiry made of a copy: ``current``, ``kept``, ``removed``, or ``expired`` but left in place."""
+
+    table: str
+    number: int
+    status: str
+    location: str
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
@@ -84,14 +96,13 @@ class Warehouse:
         name: str,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
-        partition_types: Mapping[str, str] | None = None,
+        defaults: Mapping[str, Value] | None = None,
     ) -> Table:
         """Describe a table and its layout. Nothing is created before the first write.
 
-        A catalog that has forgotten the table infers partition types from folder names. State them
-        in ``partition_types`` where that can mislead, as it does while a column holds only null.
+        ``defaults`` are the values of columns that a write may leave out.
         """
-        return Table(self, name, partition_by, cluster_by, partition_types)
+        return Table(self, name, partition_by, cluster_by, defaults)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table with ``rows`` and return what was stored."""
@@ -114,13 +125,17 @@ class Warehouse:
 
 
 class Table:
-    """An external table: the files are the truth, and the catalog is brought in line with them.
+    """A name for the current one of several stored copies. The files are the truth, and the catalog follows.
+
+    Each copy is an external table, and ``name`` is a view that points to the current one. A replacement
+    is written as a new copy and takes effect in one step, so a read at any moment sees all of the old
+    rows or all of the new. Only writers, of which there must be one at a time, change files or the catalog.
 
     Writes go to the location, not through ``insertInto``, because only then does the overwrite
     mode travel with the write. Otherwise a session setting would decide between replacing one
     month and wiping the table.
 
-    All writes return the number of rows written. They gather each partition's rows first, unless
+    Writes return the number of rows written. They gather each partition's rows first, unless
     ``shuffle`` is off, which suits input whose tasks hold few partitions each. Partition columns
     come last when the table is read, and an empty partition value reads back as null.
     """
@@ -131,36 +146,36 @@ class Table:
         name: str,
         partition_by: Sequence[str],
         cluster_by: Sequence[str],
-        partition_types: Mapping[str, str] | None = None,
+        defaults: Mapping[str, Value] | None = None,
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.short_name = name
         self.name = warehouse.qualified(name)
-        self.location = warehouse.path(name)
+        self.copies = Copies(self.spark, warehouse.path(name))
         self.partition_by = list(partition_by)
-        self.partition_types = dict(partition_types or {})
+        self.defaults = dict(defaults or {})
         self.layout = Layout(partition_by, cluster_by, warehouse.file_format)
-        self._location_checked = False
-        self._leaving = warehouse.path(f"_leaving/{name}")
+        self._registered: int | None = None
+
+    @property
+    def location(self) -> str:
+        """The folder of the current copy."""
+        return self.copies.path(self._current())
 
     def exists(self) -> bool:
         """Whether the table was written before, by this session or an earlier one."""
-        self._settle_switch()
-        if self._in_catalog():
-            return True
-        if not files.holds_data(self.spark, self.location):
-            return False
-        stored = self.spark.read.load(self.location, self.warehouse.file_format, mergeSchema=True)
-        types = dict(stored.dtypes) | self.partition_types
-        self._register(StructType.fromDDL(", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())))
-        return True
+        return self.copies.current() is not None
 
     def read(self, if_absent: str | None = None) -> DataFrame:
         """The table's rows. An absent table is an error, or empty with the schema ``if_absent``."""
-        if not self.exists() and if_absent:
-            return local_frame(self.spark, [], if_absent)
-        return self.spark.table(self.name)
+        number = self.copies.current() if if_absent else self._current()
+        return local_frame(self.spark, [], if_absent) if number is None else self.read_copy(number)
+
+    def read_copy(self, number: int) -> DataFrame:
+        """The rows of one copy, through the catalog if it knows the partitions, and else from the files."""
+        name = self._copy_name(number)
+        return self.spark.table(name) if self.spark.catalog.tableExists(name) else self._scan_copy(number)
 
     def scan(self) -> DataFrame:
         """All rows, for a job that reads the whole table.
@@ -168,69 +183,83 @@ class Table:
         The files are listed up front. Spark then knows their size, which the catalog does not for a
         partitioned table, and a write of what is built from them can size its tasks.
         """
-        return self.spark.read.load(self.location, self.warehouse.file_format, self.read().schema)
+        return self._scan_copy(self._current())
 
     def read_partitions(self, values: Sequence[Value]) -> DataFrame:
         """The rows under the given values of the first partition column; no others are opened."""
         return self.read().where(is_among(self.partition_by[0], values))
 
-    def check_schema(self, schema: StructType) -> None:
-        """Raise :class:`SchemaMismatch` unless the table is absent or has these columns."""
-        if self.exists():
-            require_same_columns(self.name, self.spark.table(self.name).schema, schema)
+    def check_types(self, schema: StructType) -> None:
+        """Raise :class:`SchemaMismatch` if a column that the table has too is of another type there."""
+        if number := self.copies.current():
+            stored = self.copies.schema(number)
+            shared = _column_types(stored).keys() & _column_types(schema).keys()
+            sides = (StructType([field for field in side if field.name.lower() in shared]) for side in (stored, schema))
+            require_same_columns(self.name, *sides)
 
     def widen_for(self, rows: DataFrame) -> DataFrame:
         """Add the columns of ``rows`` that the table lacks, and return the rows with nulls for those they lack.
 
         No file is rewritten: earlier rows read a new column as null.
         """
-        if not self.exists():
+        rows, number = self._with_defaults(rows), self.copies.current()
+        if number is None:
             return rows
-        stored = self.spark.table(self.name).schema
+        stored = self.copies.schema(number)
         have, got = _column_types(stored), _column_types(rows.schema)
         if new := [field for field in rows.schema if field.name.lower() not in have]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toNullable().toDDL()})")
+            self.copies.record(number, self._as_stored([*stored, *new]))
+            self._registered = None
+            self.register()
         lacking = (field for field in stored if field.name.lower() not in got)
         return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
 
-    def check_types(self, schema: StructType) -> None:
-        """Raise :class:`SchemaMismatch` if a column that the table has too is of another type there."""
-        if self.exists():
-            stored = self.spark.table(self.name).schema
-            shared = _column_types(stored).keys() & _column_types(schema).keys()
-            sides = (StructType([field for field in side if field.name.lower() in shared]) for side in (stored, schema))
-            require_same_columns(self.name, *sides)
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
+        """Replace all contents, and the schema with them; see :meth:`rebuild`."""
+        return self.rebuild(rows, shuffle).rows
 
-    def replace(self, rows: DataFrame, shuffle: bool = True, finish: Projection | None = None) -> int:
-        """Replace all contents, and the schema with them. For ``finish`` see :meth:`Layout.write`.
+    def rebuild(
+        self, rows: DataFrame, shuffle: bool = True, finish: Projection | None = None, tally: Sequence[str] = ()
+    ) -> Written:
+        """Write a new copy and make it the current one. For the options see :meth:`Layout.write`.
 
-        The rows are written beside the table, which stays whole and readable, and take its place only
-        once they are complete. A write that fails raises :class:`ReplaceFailed`. The earlier contents
-        are not deleted but kept under ``_replaced`` in the warehouse, for as long as its owner likes.
+        A write that fails raises :class:`ReplaceFailed` and leaves nothing behind. Earlier copies stay,
+        so that readers who are under way can finish, until :meth:`expire` is called.
         """
-        self._settle_switch()
-        schema = (finish(rows) if finish else rows).schema
-        changed = self._in_catalog() and _column_types(self.spark.table(self.name).schema) != _column_types(schema)
-        attempt = self.warehouse.path(f"_writing/{self.short_name}-{uuid.uuid4().hex}")
+        self._check_name()
+        rows = self._with_defaults(rows)
+        schema = self._as_stored((finish(rows) if finish else rows).schema.fields)
+        number = self.copies.begin()
         try:
-            written = self.layout.write(rows, attempt, "create", shuffle, finish)
+            written = self.layout.write(rows, self.copies.path(number), "create", shuffle, finish, tally)
         except (PySparkException, Py4JJavaError) as error:
+            with suppress(OSError, Py4JJavaError):
+                files.remove_own_folder(self.spark, self.copies.path(number))
             raise ReplaceFailed(self.short_name, root_cause(error)) from error
-        if files.exists(self.spark, self.location):
-            files.rename(self.spark, self.location, self._leaving)
-        files.rename(self.spark, attempt, self.location)
-        if changed:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(schema)
-        self._settle_switch()
-        return written.rows
+        self._register_copy(number, schema)
+        self.copies.record(number, schema)
+        self._point_to(number)
+        return written
 
-    def _settle_switch(self) -> None:
-        """Finish a switch to new contents, or undo one that was cut off before they were in place."""
-        if not files.exists(self.spark, self._leaving):
-            return
-        kept = self.warehouse.path(f"_replaced/{self.short_name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        files.rename(self.spark, self._leaving, kept if files.exists(self.spark, self.location) else self.location)
+    def expire(self, keep: int) -> list[CopyState]:
+        """Give up all but the newest ``keep`` copies, and say what became of each, newest first.
+
+        A copy that this process wrote is removed. One from an earlier run is only reported as expired,
+        because the library deletes nothing that it did not make itself; nothing reads that folder again.
+        """
+        if keep < 1:
+            raise ValueError(f"at least the current copy must be kept, not {keep}")
+        self.register()
+        states = []
+        for age, number in enumerate(self.copies.complete()):
+            location, status = self.copies.path(number), "kept" if age else "current"
+            if age >= keep:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._copy_name(number)}")
+                status = "removed" if files.is_own_folder(location) else "expired"
+            if status == "removed":
+                files.remove_own_folder(self.spark, location)
+            states.append(CopyState(self.short_name, number, status, location))
+        return states
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Add rows, creating the table from their schema if it is absent. Nothing is cast."""
@@ -245,54 +274,95 @@ class Table:
             raise ValueError(f"{self.name} has no partitions")
         return self._write(rows, "replace_partitions", shuffle)
 
+    def empty_partition(self, value: Value) -> None:
+        """Replace one partition of a table with a single partition column by no rows."""
+        (column,) = self.partition_by
+        nulls = ", ".join("NULL" for name in self.read().columns if name != column)
+        target = f"{self._copy_name(self.register())} {self._spec([value])}"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE FALSE")
+
+    def register(self) -> int | None:
+        """Bring the catalog in line with the files, as every write does, and return the current copy's number."""
+        number = self.copies.current()
+        if number not in (None, self._registered):
+            self._check_name()
+            name, schema = self._copy_name(number), self.copies.schema(number)
+            if not self.spark.catalog.tableExists(name):
+                self._register_copy(number, schema)
+            elif new := set(schema.names) - set(self.spark.table(name).columns):
+                added = StructType([field for field in schema if field.name in new])
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+            self._point_to(number)
+        return number
+
     def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> int:
-        """Write into the table and tell the catalog of just those partitions, however many it has."""
-        self.check_schema(rows.schema)
-        written = self.layout.write(rows, self.location, mode, shuffle)
-        if not self._in_catalog():
-            self._register(rows.schema)
-            return written.rows
+        """Write into the current copy and tell the catalog of just those partitions, however many it has."""
+        number = self.register()
+        if number is None:
+            return self.replace(rows, shuffle)
+        rows, name = self._with_defaults(rows), self._copy_name(number)
+        require_same_columns(self.name, self.copies.schema(number), rows.schema)
+        written = self.layout.write(rows, self.copies.path(number), mode, shuffle)
         if written.partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, written.partitions))}")
-        self.spark.catalog.refreshTable(self.name)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(self._spec, written.partitions))}")
+        self.spark.catalog.refreshTable(name)
         return written.rows
 
+    def _current(self) -> int:
+        if (number := self.copies.current()) is None:
+            raise FileNotFoundError(f"{self.name} has not been written to {self.copies.root} yet")
+        return number
+
+    def _scan_copy(self, number: int) -> DataFrame:
+        return self.spark.read.load(self.copies.path(number), self.warehouse.file_format, self.copies.schema(number))
+
+    def _with_defaults(self, rows: DataFrame) -> DataFrame:
+        lacking = {name: F.lit(value) for name, value in self.defaults.items() if name not in rows.columns}
+        return rows.withColumns(lacking) if lacking else rows
+
+    def _as_stored(self, fields: Sequence[StructField]) -> StructType:
+        """A schema as it reads back: everything nullable, and the partition columns last."""
+        places = {name: place for place, name in enumerate(self.partition_by)}
+        return StructType(sorted(fields, key=lambda field: places.get(field.name, -1))).toNullable()
+
     def _spec(self, values: Sequence[Value]) -> str:
         """A partition in SQL. Empty text is stored as null."""
         pairs = zip(self.partition_by, values, strict=True)
         named = (f"{identifier(name)} = {literal(None if value == '' else value)}" for name, value in pairs)
         return f"PARTITION ({', '.join(named)})"
 
-    def empty_partition(self, value: Value) -> None:
-        """Replace one partition of a table with a single partition column by no rows."""
-        (column,) = self.partition_by
-        nulls = ", ".join("NULL" for name in self.read().columns if name != column)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec([value])} SELECT {nulls} WHERE FALSE")
-
-    def _in_catalog(self) -> bool:
-        """Whether the catalog lists the table; a namesake with other files is an error."""
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        if not self._location_checked:
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-            listed = {row.col_name: row.data_type for row in details}
-            if listed.get("Type") != "EXTERNAL" or files.qualified(self.spark, listed["Location"]) != self.location:
-                raise ValueError(f"{self.name} exists, but not as a table over {self.location}")
-            self._location_checked = True
-        return True
-
-    def _register(self, schema: StructType) -> None:
-        if not self._in_catalog():
-            self.warehouse.create_namespace()
-            partitions = ", ".join(map(identifier, self.partition_by))
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) "
-                f"USING {self.warehouse.file_format} "
-                f"{f'PARTITIONED BY ({partitions})' if partitions else ''} "
-                f"LOCATION {literal(self.location)}"
-            )
-            self._location_checked = True
-        if self.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.name)
+    def _copy_name(self, number: int | str) -> str:
+        """A copy's name in the catalog. It depends on the location, so no other warehouse's copy can have it."""
+        return self.warehouse.qualified(f"{self.short_name}__{zlib.crc32(self.copies.root.encode()):08x}_{number}")
+
+    def _description(self) -> str:
+        return f"The current copy in {self.copies.root}"
+
+    def _check_name(self) -> None:
+        catalog = self.spark.catalog
+        if self._registered is None and catalog.tableExists(self.name):
+            if catalog.getTable(self.name).description != self._description():
+                raise ValueError(f"{self.name} exists, but not as a table over {self.copies.root}")
+
+    def _register_copy(self, number: int, schema: StructType) -> None:
+        """Enter a copy into the catalog. It gets its name only when all its partitions are known."""
+        self.warehouse.create_namespace()
+        name = self._copy_name(number)
+        draft = self._copy_name("new") if self.partition_by else name
+        for leftover in filter(self.spark.catalog.tableExists, {name, draft}):
+            self.spark.sql(f"DROP TABLE {leftover}")
+        partitions = ", ".join(map(identifier, self.partition_by))
+        self.spark.sql(
+            f"CREATE TABLE {draft} ({schema.toDDL()}) USING {self.warehouse.file_format} "
+            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION {literal(self.copies.path(number))}"
+        )
+        if partitions:
+            self.spark.sql(f"REPAIR TABLE {draft}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+    def _point_to(self, number: int) -> None:
+        """Switch the name to a copy. Altering a view is one step in the catalog, while replacing it is two."""
+        create = f"CREATE VIEW {self.name} COMMENT {literal(self._description())}"
+        statement = f"ALTER VIEW {self.name}" if self.spark.catalog.tableExists(self.name) else create
+        self.spark.sql(f"{statement} AS SELECT * FROM {self._copy_name(number)}")
+        self._registered = number

@@ -22,10 +22,11 @@ _OPEN_FILES_PER_TASK = 16
 
 
 class Written(NamedTuple):
-    """How many rows a write stored, and the values of the partitions that they went to, as text."""
+    """How many rows a write stored, the values of their partitions as text, and how many met each condition."""
 
     rows: int
     partitions: list[tuple[str | None, ...]]
+    tallies: dict[str, int]
 
 
 def _write_task_settings(rows: DataFrame) -> dict[str, str]:
@@ -52,18 +53,25 @@ class Layout:
     file_format: str = "parquet"
 
     def write(
-        self, rows: DataFrame, location: str, mode: str, shuffle: bool, finish: Projection | None = None
+        self,
+        rows: DataFrame,
+        location: str,
+        mode: str,
+        shuffle: bool,
+        finish: Projection | None = None,
+        tally: Sequence[str] = (),
     ) -> Written:
         """Write rows and say what was written.
 
-        ``mode`` is ``append``, ``create`` for a new folder, or ``replace_partitions`` for those that
+        ``mode`` is ``append``, ``create`` for an empty folder, or ``replace_partitions`` for those that
         the rows fall in. ``shuffle`` gathers each partition's rows first; leave it off for input
         whose tasks hold few partitions each. ``finish`` gives the rows their stored columns after
-        that, so that what is bulky to shuffle can be derived last.
+        that, so that what is bulky to shuffle can be derived last. ``tally`` lists SQL conditions on
+        the stored columns; the rows that meet each are counted on their way to the files.
         """
         save_mode, overwrite_mode = {
             "append": ("append", "static"),
-            "create": ("errorifexists", "static"),
+            "create": ("append", "static"),
             "replace_partitions": ("overwrite", "dynamic"),
         }[mode]
         settings = job_settings(rows.sparkSession)
@@ -79,7 +87,10 @@ class Layout:
         written = Observation()
         values = ", ".join(f"CAST({identifier(name)} AS STRING)" for name in self.partition_by)
         partitions = f"collect_set(array({values}))" if values and mode != "create" else "array()"
-        rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"{partitions} AS partitions"))
+        flags = {f"_tally_{at}": condition for at, condition in enumerate(tally)}
+        measures = ["count(*) AS rows", f"{partitions} AS partitions", *(f"count_if({at}) AS {at}" for at in flags)]
+        flagged = rows.withColumns({name: F.expr(condition) for name, condition in flags.items()})
+        rows = flagged.observe(written, *map(F.expr, measures)).drop(*flags)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with using_settings(rows.sparkSession, settings):
@@ -90,4 +101,6 @@ class Layout:
                 partitionBy=list(self.partition_by) or None,
                 partitionOverwriteMode=overwrite_mode,
             )
-        return Written(written.get["rows"], list(map(tuple, written.get["partitions"])))
+        found = written.get
+        tallies = {condition: found[name] for name, condition in flags.items()}
+        return Written(found["rows"], list(map(tuple, found["partitions"])), tallies)

@@ -14,32 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.session import using_settings
-from tripline.sources.deliveries import delivery_name
-from tripline.sources.text_files import text_columns
-from tripline.storage.warehouse import Warehouse
+from tripline.sources.text_files import TEXT_COLUMNS
+from tripline.storage.warehouse import Table, Warehouse
 
 # Keyword arguments of DataStreamWriter.trigger, such as {"processingTime": "10 minutes"}.
 Trigger = Mapping[str, Any]
 # Take what has arrived and stop, for jobs that a scheduler starts again and again.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 # A backlog is worked off in batches of about this size, each of which is committed on its own.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(1 << 40)}
+BATCH_BYTES = 1 << 40
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The running totals kept here have few keys, and each state partition costs files in every batch.
 _STATE_PARTITIONS = 4
 
 
-def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream with the name of the ``delivery`` of each new file. No file is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**BATCH_LIMIT)
-    return reader.load(inbox, recursiveFileLookup=True).select(delivery_name(spark, inbox).alias("delivery"))
-
-
-def arriving_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
-    """Text files as a stream whose batches ``to_lines`` turns into tables of lines."""
-    reader = spark.readStream.schema("value string").options(**BATCH_LIMIT)
-    return reader.text(inbox, lineSep=line_end or "\n", recursiveFileLookup=True).select(*text_columns(spark, inbox))
+def arriving_lines(
+    spark: SparkSession, inbox: str, line_end: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The text of arriving files as a stream, whose batches ``TextFiles`` turns into tables of lines."""
+    reader = spark.readStream.schema("value string").option("maxBytesPerTrigger", batch_bytes)
+    return reader.text(inbox, lineSep=line_end or "\n", recursiveFileLookup=True).selectExpr(*TEXT_COLUMNS)
 
 
 def start_job(
@@ -67,6 +61,12 @@ def start_job(
         return writer.start()
 
 
+def publish(table: Table, rows: DataFrame) -> None:
+    """Replace a table with a batch's complete result. One earlier copy stays, for readers who are under way."""
+    table.replace(rows)
+    table.expire(keep=2)
+
+
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     """Tag rows with the batch they came in, the partition that a replay of it overwrites."""
     return rows.withColumn("batch_id", F.lit(batch_id))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.functions.keys import surrogate_key
 from tripline.functions.numbers import to_integer
 from tripline.functions.times import month_label, to_timestamp
+from tripline.operators.bloom import possibly_among
 from tripline.operators.frames import checkpoint, distinct_values
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_batch_id
@@ -20,14 +21,13 @@ class FirstArrivals:
     """One row per id, however much later a repeat comes. Within a batch the lowest ``line_id`` wins.
 
     The output is also the memory of seen ids, so no state store has to hold every id forever. An
-    id fixes its pickup month, and a batch is compared only with the stored months it touches.
+    id fixes its pickup month, and a batch is compared only with the stored months it touches. Of those,
+    only the ids that pass a Bloom filter of the batch's own are shuffled.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(
-            "first_arrivals", partition_by=["pickup_month", "batch_id"], partition_types={"pickup_month": "string"}
-        )
+        self.table = warehouse.table("first_arrivals", partition_by=["pickup_month", "batch_id"])
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Deduplicate a stream of text cells with ``file_name``.
@@ -55,7 +55,7 @@ class FirstArrivals:
             firsts = checkpoint(firsts)
             seen = self.table.read_partitions(distinct_values(firsts, "pickup_month")).where(f"batch_id < {batch_id}")
             # Both sides have one row per id, so a hot id cannot skew this join.
-            firsts = firsts.join(seen.select("id"), "id", "left_anti")
+            firsts = firsts.join(possibly_among(seen.select("id"), firsts, "id"), "id", "left_anti")
         self.table.replace_partitions(with_batch_id(firsts, batch_id))
 
     def read(self) -> DataFrame:

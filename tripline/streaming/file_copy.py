@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.plans.file_copy import ACCOUNT_COLUMNS, SEPARATOR, publish_copies, read_copies
-from tripline.sources.text_files import to_lines
+from tripline.sources.text_files import TextFiles
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_lines, start_job
+from tripline.streaming.arrivals import AVAILABLE_NOW, BATCH_BYTES, Trigger, arriving_lines, start_job
 
 
 class ArrivalCopy:
     """Copies the rows of each published file onward once, as semicolon-separated files.
 
-    The inbox may be a producer's output folder. Quoted fields may hold line breaks, and a misquoted
-    line is set aside without the lines after it. State a ``line_end`` if records have one of their own.
+    The inbox may be a producer's output folder. Records end in LF or CR LF, unless they have a ``line_end``
+    of their own. Quoted fields may hold any number of line breaks, also in a record with too few fields.
+    A misquoted line is set aside without the lines after it.
     """
 
     def __init__(self, warehouse: Warehouse, columns: Sequence[str] = ACCOUNT_COLUMNS, line_end: str | None = None):
@@ -27,14 +29,14 @@ class ArrivalCopy:
         self.copies = warehouse.path("arrival_copies")
         self.set_aside = warehouse.path("arrival_copies_set_aside")
 
-    def start(self, inbox: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    def start(self, inbox: str, trigger: Trigger = AVAILABLE_NOW, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Copy the files that no earlier run has taken."""
-        lines = arriving_lines(self.warehouse.spark, inbox, self.line_end)
-        return start_job(lines, self.warehouse, "arrival_copy", self.store_batch, trigger)
+        text = arriving_lines(self.warehouse.spark, inbox, self.line_end, batch_bytes)
+        return start_job(text, self.warehouse, "arrival_copy", partial(self.store_batch, inbox), trigger)
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def store_batch(self, inbox: str, text: DataFrame, batch_id: int) -> None:
         """Write one batch's copies. Each part of a delivery has a header of its own."""
-        lines = to_lines(batch, SEPARATOR, self.line_end)
+        lines = TextFiles(text, inbox, SEPARATOR, self.line_end).lines()
         folder = f"batch_id={batch_id}"
         publish_copies(lines, f"{self.copies}/{folder}", f"{self.set_aside}/{folder}", self.columns, "delivery")
 

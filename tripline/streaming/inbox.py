@@ -13,11 +13,11 @@ from tripline.plans.models import TRIP_COLUMNS
 from tripline.sources.landing import Landing
 from tripline.sources.lines import UNREADABLE, faulty_lines, judge_by_header, readable_lines
 from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, label_sql, month_of_file
-from tripline.sources.text_files import to_lines
+from tripline.sources.text_files import TextFiles
 from tripline.storage import files
 from tripline.storage.delimited import text_schema
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, BATCH_LIMIT, Trigger, arriving_lines, start_job, with_batch_id
+from tripline.streaming.arrivals import AVAILABLE_NOW, BATCH_BYTES, Trigger, arriving_lines, start_job, with_batch_id
 from tripline.streaming.dedup import FirstArrivals
 from tripline.streaming.monitoring import FileCheckLog, FreshnessWatch
 from tripline.streaming.totals import HourlyTrips, StreamingMart
@@ -37,15 +37,16 @@ class TripInbox:
     Fields are bound by each file's own header. A line that cannot be read is set aside with its reason.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, landing: Landing, batch_bytes: int = BATCH_BYTES):
         self.warehouse = warehouse
         self.landing = landing
+        self.batch_bytes = batch_bytes
         self.parsed = warehouse.path("arrived_trips")
         self.set_aside = warehouse.table("arrived_lines_set_aside", partition_by=["batch_id"])
 
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Parse the month files that no earlier run has taken. Other files are never opened."""
-        text = arriving_lines(self.landing.spark, self.landing.location)
+        text = arriving_lines(self.landing.spark, self.landing.location, batch_bytes=self.batch_bytes)
         months = text.where(month_of_file("delivery", self.landing.prefix).isNotNull())
         return start_job(months, self.warehouse, "arrived_trips", self.store_batch, trigger)
 
@@ -54,7 +55,8 @@ class TripInbox:
         spark, published = self.warehouse.spark, f"{self.parsed}/{batch_id}"
         if files.exists(spark, published):
             return
-        judged = judge_by_header(to_lines(text, ",", multi_line=self.landing.multi_line), TRIP_COLUMNS)
+        arrived = TextFiles(text, self.landing.location, ",", multi_line=self.landing.multi_line)
+        judged = judge_by_header(arrived.lines(), TRIP_COLUMNS)
         self.set_aside.replace_partitions(with_batch_id(faulty_lines(judged, UNREADABLE), batch_id), shuffle=False)
         usual_name = F.concat(F.lit(FILE_PREFIX), F.expr(label_sql("delivery")), F.lit(FILE_SUFFIX))
         attempt = self.warehouse.path(f"_writing/arrived_trips-{uuid.uuid4().hex}")
@@ -66,7 +68,7 @@ class TripInbox:
         file_system, folder = files.resolve(self.warehouse.spark, self.parsed)
         file_system.mkdirs(folder)
         reader = self.warehouse.spark.readStream.schema(text_schema(["file_name", *TRIP_COLUMNS]))
-        return reader.options(**BATCH_LIMIT).parquet(self.parsed, recursiveFileLookup=True)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.parsed, recursiveFileLookup=True)
 
 
 def start_inbox_jobs(

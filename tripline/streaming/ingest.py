@@ -2,46 +2,67 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.operators.frames import distinct_values
-from tripline.plans.ingest import ingest_months
+from tripline.plans.ingest import MonthLoad, ingest_months, unloaded_months
 from tripline.plans.lake import Lake
-from tripline.sources.landing import Landing
-from tripline.sources.text_files import read_lines
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, arriving_files, start_job
+from tripline.plans.retries import Retries
+from tripline.sources.landing import Landing, StreamedLanding
+from tripline.sources.months import Month
+from tripline.sources.text_files import TextFiles
+from tripline.storage import files
+from tripline.storage.warehouse import Table
+from tripline.streaming.arrivals import AVAILABLE_NOW, BATCH_BYTES, Trigger, arriving_lines, start_job
 
 
+@dataclass(frozen=True)
 class StreamingIngest:
     """Takes each month file that arrives in a landing folder into the lake, exactly as a backfill would.
 
-    The stream remembers which files it has taken, and its batches go through the ordinary ingestion:
-    the same reader, stated types, layers and log. A month is replaced whenever a part of it arrives,
-    so neither a replayed batch nor a month that a backfill has loaded can double rows.
+    The stream reads the files' text and remembers which it has taken. Its batches go through the ordinary
+    ingestion: the same parser, stated types, layers, retries and log. A month is replaced whenever a part
+    of it arrives, so neither a replayed batch nor a month that a backfill has loaded can double rows.
     """
 
-    def __init__(self, lake: Lake, landing: Landing, strict: bool = True):
-        self.lake = lake
-        self.landing = landing
-        self.strict = strict
-        self.strays = lake.warehouse.table("stray_file_lines", ["delivery"], partition_types={"delivery": "string"})
+    lake: Lake
+    landing: Landing
+    strict: bool = True
+    retries: Retries = Retries()
+    batch_bytes: int = BATCH_BYTES
+
+    @property
+    def strays(self) -> Table:
+        """The lines of wrongly named files. They may hold anything, and are never split into fields."""
+        return self.lake.warehouse.table("stray_file_lines", ["delivery"])
 
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """Take the files that no earlier run has taken."""
-        arrivals = arriving_files(self.lake.spark, self.landing.location)
-        return start_job(arrivals, self.lake.warehouse, "ingest", self.store_batch, trigger)
-
-    def store_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Ingest the batch's months. Wrongly named files may hold anything, and are kept as plain lines."""
-        months = {name: self.landing.month_of(name) for name in distinct_values(arrivals, "delivery")}
-        ingest_months(self.lake, self.landing, filter(None, months.values()), self.strict, skip_loaded=True)
-        location = self.landing.location.rstrip("/")
-        if strays := [f"{location}/{_literal_glob(name)}" for name, month in months.items() if month is None]:
-            lines = read_lines(self.lake.spark, location, multi_line=False, paths=strays)
-            self.strays.replace_partitions(lines.select("line_id", "line", "delivery"), shuffle=False)
-
-
-def _literal_glob(name: str) -> str:
-    """A file name as a pattern that matches only itself."""
-    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in name)
+        """Finish the months that an earlier run gave up on, then take the files that none has taken."""
+        given_up = [Month.parse(load.load_month) for load in unloaded_months(self.lake) if load.status == "exhausted"]
+        self._ingest(self.landing, given_up)
+        text = arriving_lines(self.lake.spark, self.landing.location, batch_bytes=self.batch_bytes)
+        return start_job(text, self.lake.warehouse, "ingest", self.store_batch, trigger)
+
+    def catch_up(self) -> list[MonthLoad]:
+        """Take what has arrived, stop, and return the months that are not loaded, each with the reason."""
+        self.start().awaitTermination()
+        return unloaded_months(self.lake)
+
+    def store_batch(self, text: DataFrame, batch_id: int) -> None:
+        """Ingest the batch's months and set its other files aside."""
+        arrived = TextFiles(text, self.landing.location, ",", multi_line=self.landing.multi_line)
+        parts = arrived.deliveries()
+        months = {month: parts[name] for name in parts if (month := self.landing.month_of(name))}
+        whole = {month for month, count in months.items() if count >= self._delivered_parts(month)}
+        self._ingest(StreamedLanding(**vars(self.landing), arrived=arrived, whole=whole), list(months))
+        if strays := [name for name in parts if not self.landing.month_of(name)]:
+            self.strays.replace_partitions(arrived.lines(strays).select("line_id", "line", "delivery"), shuffle=False)
+
+    def _delivered_parts(self, month: Month) -> int:
+        return sum(1 for _ in files.data_files(self.lake.spark, self.landing.path(month)))
+
+    def _ingest(self, landing: Landing, months: list[Month]) -> None:
+        if months:
+            ingest_months(self.lake, landing, months, self.strict, True, len(months), self.retries)

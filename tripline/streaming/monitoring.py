@@ -13,7 +13,7 @@ from tripline.operators.freshness import judge_age
 from tripline.plans.models import DECLARED_CHECKS, FRESHNESS, ROW_FAULTS, bronze_rows
 from tripline.sources.months import month_files_only
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_batch_id
+from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, publish, start_job, with_batch_id
 from tripline.streaming.totals import with_timing_fault
 
 FILE_CHECKS = {
@@ -80,7 +80,7 @@ class FreshnessWatch:
 
     def store_batch(self, latest: DataFrame, batch_id: int) -> None:
         """Replace the latest pickups."""
-        self.latest.replace(latest)
+        publish(self.latest, latest)
 
     def check(self, now: datetime) -> DataFrame:
         """Store and return the new alerts. Each level is raised once until fresher data arrives."""

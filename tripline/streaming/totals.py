@@ -19,7 +19,7 @@ from tripline.plans.marts import trip_counts
 from tripline.plans.models import bronze_rows, carrying_vendors, vendor_totals
 from tripline.sources.months import month_files_only
 from tripline.storage.warehouse import Warehouse
-from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_batch_id
+from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, publish, start_job, with_batch_id
 
 # How far outside its file's month a pickup may lie and still be believed.
 MONTH_TOLERANCE = timedelta(hours=72)
@@ -51,7 +51,7 @@ class StreamingMart:
 
     def store_batch(self, totals: DataFrame, batch_id: int) -> None:
         """Replace the mart from the complete totals."""
-        self.mart.replace(carrying_vendors(totals))
+        publish(self.mart, carrying_vendors(totals))
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
