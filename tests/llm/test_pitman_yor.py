@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,33 +16,101 @@ from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tripline.llm import pitman_yor
 from tripline.llm.pitman_yor import Settings, score_documents
 from tripline.llm.queries import language_model_scores
-from tripline.llm.seating import Restaurants, log_stirling
+from tripline.llm.seating import Restaurants
+from tripline.llm.stirling import log_large_stirling, log_stirling
 
 SHORT_CHAIN = {"burn_in": 1, "samples": 2}
 
 
-def exact_moments(discount, customers, pull):
-    tables = np.arange(customers + 1)
-    logits = log_stirling(discount, customers)[customers] + tables * math.log(pull)
-    weights = np.exp(logits - logits.max())
-    mean = np.average(tables, weights=weights)
-    return mean, math.sqrt(np.average((tables - mean) ** 2, weights=weights))
+class PlainRestaurant:
+    """A Chinese restaurant that seats and unseats one customer at a time."""
+
+    def __init__(self, level, parent, chance, dishes):
+        (self.discount, self.strength), self.parent, self.chance, self.dishes = level, parent, chance, dishes
+        self.tables = defaultdict(list)
+
+    def _weights(self, dish):
+        base = self.parent.probability(dish) if self.parent else 1 / self.dishes
+        opening = (self.strength + self.discount * sum(map(len, self.tables.values()))) * base
+        return [size - self.discount for size in self.tables[dish]] + [opening]
+
+    def probability(self, dish):
+        return sum(self._weights(dish)) / (self.strength + sum(map(sum, self.tables.values())))
+
+    def seat(self, dish):
+        tables = self.tables[dish]
+        (table,) = self.chance.choices(range(len(tables) + 1), self._weights(dish))
+        if table == len(tables):
+            tables.append(0)
+            if self.parent:
+                self.parent.seat(dish)
+        tables[table] += 1
+
+    def unseat(self, dish):
+        tables = self.tables[dish]
+        (table,) = self.chance.choices(range(len(tables)), tables)
+        tables[table] -= 1
+        if not tables[table]:
+            del tables[table]
+            if self.parent:
+                self.parent.unseat(dish)
+
+
+def plain_scores(training, texts, settings, sweeps=600):
+    def pairs(text):
+        return list(itertools.pairwise([None, *text.split(), None]))
+
+    chance, customers = random.Random(0), [pair for text in training for pair in pairs(text)]
+    parent = PlainRestaurant(settings.parent, None, chance, len({dish for _, dish in customers}) + 1)
+    contexts, totals = defaultdict(lambda: PlainRestaurant(settings.contexts, parent, chance, None)), Counter()
+    for sweep in range(-20, sweeps):
+        for context, dish in customers:
+            if sweep > -20:
+                contexts[context].unseat(dish)
+            contexts[context].seat(dish)
+        for context, dish in {pair for text in texts for pair in pairs(text)} if sweep >= 0 else ():
+            totals[context, dish] += contexts[context].probability(dish) / sweeps
+    return [sum(math.log10(totals[pair]) for pair in pairs(text)) for text in texts]
 
 
 def test_stirling_numbers_of_three_customers():
     assert np.exp(log_stirling(0.5, 3)[3]) == pytest.approx([0, 0.5 * 1.5, 3 * 0.5, 1])
 
 
-@pytest.mark.parametrize("customers", [2, 7, 128, 129, 900])
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.85, 0.95])
+def test_large_stirling_numbers_obey_the_recurrence(discount):
+    def large(customers, tables):
+        return log_large_stirling(discount, np.full(len(tables), customers), tables)
+
+    assert large(1500, np.arange(1, 1501)) == pytest.approx(log_stirling(discount, 1500)[1500, 1:], abs=1e-9)
+    for customers in (10**6, 10**9):
+        tables = np.geomspace(2, customers, 50).astype(np.int64)
+        joining = large(customers, tables) + np.log(customers - discount * tables)
+        expected = np.logaddexp(large(customers, tables - 1), joining)
+        assert large(customers + 1, tables) == pytest.approx(expected, abs=customers * 1e-13)
+
+
+@pytest.mark.parametrize("customers", [2, 7, 129, 1024, 1025, 2500])
 @pytest.mark.parametrize("pull", [0.01, 0.8, 4.0, 60.0, 5000.0])
-def test_drawn_tables_follow_their_distribution(customers, pull):
-    level, draws = Restaurants(0.85, 1.0), 4000
+def test_drawn_tables_follow_their_exact_distribution_at_every_count(customers, pull):
+    level, draws = Restaurants(0.85, 1.0), 4000 if customers <= 1024 else 1500
     tables = level.draw_tables(
         np.full(draws, customers), np.full(draws, pull), log_stirling(0.85), np.random.default_rng(1)
     )
-    mean, deviation = exact_moments(0.85, customers, pull)
-    assert 1 <= tables.min() and tables.max() <= customers
-    assert tables.mean() == pytest.approx(mean, abs=0.02 + (0.06 if customers <= 128 else 0.3) * deviation)
+    logits = log_stirling(0.85, customers)[customers] + np.arange(customers + 1) * math.log(pull)
+    exact, found = np.exp(logits - np.logaddexp.reduce(logits)), np.bincount(tables, minlength=customers + 1) / draws
+    assert np.abs(np.cumsum(found - exact)).max() < 1.7 / math.sqrt(draws)
+
+
+def test_scores_are_those_of_a_sampler_that_reseats_one_customer_at_a_time(spark):
+    chance, words = random.Random(2), "a b c d e f g h i j k l".split()
+    texts = [" ".join(chance.choices(words, [2**-n for n in range(12)], k=20)) for _ in range(30)]
+    asked = [*texts[:3], "a b a a c a b d a a", "l k j never i h g", ""]
+    settings = Settings(burn_in=7, samples=8)
+    docs = documents(spark, [*enumerate(texts), *((100 + n, text) for n, text in enumerate(asked))])
+    scored = score_documents(docs, F.col("doc_id") < 100, settings).where("held_out").orderBy("doc_id").collect()
+    # From seed to seed, a chain of this length moves the scores of unlikely texts by about 1.4%.
+    assert [row.score for row in scored] == pytest.approx(plain_scores(texts, asked, settings), rel=0.04)
 
 
 def test_counts_and_the_baseline_match_plain_counting_also_for_rare_words(spark):

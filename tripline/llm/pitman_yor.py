@@ -43,7 +43,8 @@ from tripline.llm.arrays import (
     to_lists,
 )
 from tripline.llm.memory import Batches, releasing
-from tripline.llm.seating import Restaurants, log_stirling
+from tripline.llm.seating import Restaurants
+from tripline.llm.stirling import log_stirling
 from tripline.llm.texts import Words, text_slices
 from tripline.operators.frames import checkpoint, checkpoint_measuring, union_all
 
@@ -51,6 +52,7 @@ _END_HASH = 0
 _UNKNOWN = 0
 _BLOCK_BYTES = 1 << 23
 _SHARD_TOKENS = 500_000
+_SWEEP_TASK_TOKENS = 256 * _SHARD_TOKENS
 _BUCKET_WORDS = 1 << 16
 
 
@@ -342,7 +344,7 @@ def _sweep(
     Totals of tail words come from each shard, which thereby asks about them. Those of common words
     are first summed over a task's shards, and name none.
     """
-    common, stirling = draws and draws.common, log_stirling(settings.contexts.discount)
+    common = draws and draws.common
 
     def tell(shard: int | None, addresses: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
         buckets, ranks = np.divmod(addresses, vocabulary.ranks)
@@ -358,7 +360,7 @@ def _sweep(
 
     @releasing
     def total(batches: Batches) -> Batches:
-        common_totals = np.zeros((3, vocabulary.common), np.int64)
+        common_totals, stirling = np.zeros((3, vocabulary.common), np.int64), log_stirling(settings.contexts.discount)
         for batch in batches:
             for row in range(len(batch)):
                 seating = _ShardSeating(batch, row, vocabulary)
@@ -373,10 +375,11 @@ def _sweep(
         order = np.argsort(addresses)
         yield tell(None, addresses[order], common_totals[:, order])
 
-    # Every task sends totals for all common symbols, so there is one task per core and no more.
+    # Every task sends totals for all common symbols, so it takes many shards, but few enough to be cheap to repeat.
+    tasks = max(shards.sparkSession.sparkContext.defaultParallelism, vocabulary.tokens // _SWEEP_TASK_TOKENS)
     return (
         _with_replies(shards.select("shard", "pair_steps", "counts"), "shard", draws and [draws.replies], vocabulary)
-        .coalesce(shards.sparkSession.sparkContext.defaultParallelism)
+        .coalesce(tasks)
         .mapInArrow(total, "bucket long, shard long, ranks binary, totals binary")
     )
 
@@ -385,7 +388,6 @@ def _seat_parent(
     told: DataFrame, vocabulary: _Vocabulary, settings: Settings, sweep: int, openness: float
 ) -> tuple[DataFrame, int]:
     """A row per bucket: its words' totals and tables in the parent, and who asked; also count those tables."""
-    stirling = log_stirling(settings.parent.discount)
 
     def seat(messages: pa.Table) -> pa.Table:
         bucket, ranks = messages["bucket"][0].as_py(), from_blobs(messages["ranks"], np.int32)[0]
@@ -394,7 +396,7 @@ def _seat_parent(
             np.add.at(sums, ranks, parts)
         random = np.random.default_rng([settings.seed, sweep, bucket, 2])
         pull = np.full(vocabulary.ranks, openness / (vocabulary.words + 1))
-        totals[3] = settings.parent.draw_tables(totals[2], pull, stirling, random)
+        totals[3] = settings.parent.draw_tables(totals[2], pull, log_stirling(settings.parent.discount), random)
         questions = messages.select(["shard", "ranks"]).drop_null()
         asked, offsets = from_blobs(questions["ranks"], np.int32)
         return pa.table(
@@ -493,11 +495,12 @@ def _run_chain(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings) -
 
 def _answer_blocks(shards: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> DataFrame:
     """For each block and shard, the log10 of the mean predictive probability of the pairs asked about."""
-    kept, stirling = _run_chain(shards, vocabulary, settings), log_stirling(settings.contexts.discount)
+    kept = _run_chain(shards, vocabulary, settings)
     samples = [(sweep, draws.common, predictive.common) for sweep, (draws, predictive) in kept.items()]
 
     @releasing
     def answer(batches: Batches) -> Batches:
+        stirling = log_stirling(settings.contexts.discount)
         for batch in batches:
             for row in range(len(batch)):
                 seating, total = _ShardSeating(batch, row, vocabulary), 0.0

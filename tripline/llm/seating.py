@@ -14,26 +14,14 @@ from typing import NamedTuple
 import numpy as np
 
 from tripline.llm.arrays import offsets_of, ranges
+from tripline.llm.stirling import log_large_stirling
 from tripline.llm.texts import slice_bounds
 
-# Up to this many customers, tables are drawn from their exact distribution.
-EXACT_CUSTOMERS = 128
 _CHOICES_AT_ONCE = 1 << 19
+_DISHES_AT_ONCE = 1 << 10
 
 
-def log_stirling(discount: float, size: int = EXACT_CUSTOMERS) -> np.ndarray:
-    """The logarithms of ``S(c, t)``: the summed weights of all ways to seat ``c`` customers at ``t`` tables."""
-    table = np.full((size + 1, size + 1), -np.inf)
-    table[0, 0] = 0.0
-    for seated in range(size):
-        table[seated + 1, 1:] = table[seated, :-1]
-        tables = np.arange(1, seated + 1)
-        joining = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, tables] = np.logaddexp(table[seated + 1, tables], joining)
-    return table
-
-
-def _draw_exactly(customers: np.ndarray, pull: np.ndarray, stirling: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def _draw_from_table(customers: np.ndarray, pull: np.ndarray, stirling: np.ndarray, draws: np.ndarray) -> np.ndarray:
     offsets, tables = offsets_of(customers), ranges(1, customers)
     logits = stirling[np.repeat(customers, customers), tables] + tables * np.repeat(np.log(pull), customers)
     weights = np.exp(logits - np.repeat(np.maximum.reduceat(logits, offsets[:-1]), customers))
@@ -42,10 +30,8 @@ def _draw_exactly(customers: np.ndarray, pull: np.ndarray, stirling: np.ndarray,
     return np.searchsorted(cumulative, low + draws * (high - low), side="right") - offsets[:-1]
 
 
-def _draw_in_the_limit(
-    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
-) -> np.ndarray:
-    """Draw from the binomial law with the mean and variance at the distribution's saddle point."""
+def _anchors(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
+    """Three different table counts: about the likeliest, and one and a half deviations to either side of it."""
     others = customers - 1.0
     # Bisect for log(1 - z) in others = pull * z * (1 - z) ** (discount - 1).
     low, high = np.full(len(others), -700.0), np.zeros(len(others))
@@ -54,9 +40,42 @@ def _draw_in_the_limit(
         too_many = np.log(-pull * np.expm1(middle)) + (discount - 1) * middle > np.log(others)
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     mean = -pull * np.expm1(discount * low) / discount
-    chance = (others / (1 + (1 - discount) * np.expm1(-low)) / mean).clip(1e-6, 1)
-    trials = np.minimum(np.ceil(mean / chance), others)
-    return 1 + random.binomial(trials.astype(np.int64), (mean / trials).clip(max=1))
+    deviation = np.sqrt((mean - others / (1 + (1 - discount) * np.expm1(-low))).clip(min=0))
+    centre, reach = np.rint(1 + mean).clip(2, others), np.rint(1.5 * deviation).clip(min=1)
+    return np.stack([np.maximum(centre - reach, 1), centre, np.minimum(centre + reach, customers)]).astype(np.int64)
+
+
+def _draw_by_rejection(
+    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Draw exactly, however many the customers are.
+
+    The log-probabilities are concave, so the line through any two lies above all that are not between
+    those. Three anchors thus give a cover of four geometric pieces. Their choice affects only the speed.
+    """
+
+    def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_large_stirling(discount, customers[dishes], tables) + tables * np.log(pull[dishes])
+
+    waiting, anchors = np.arange(len(customers)), _anchors(customers, pull, discount)
+    left, centre, right = anchors
+    heights = np.stack([log_weight(waiting, anchor) for anchor in anchors])
+    slopes = (np.diff(heights, axis=0) / np.diff(anchors, axis=0))[[0, 1, 0, 1]]
+    bounds = np.stack([np.ones_like(left), left + 1, centre, right, customers + 1])
+    # Each piece falls off from its higher end.
+    tops, decay = np.where(slopes > 0, bounds[1:] - 1, bounds[:-1]), np.abs(slopes).clip(min=1e-100)
+    spans = -np.expm1(-decay * np.diff(bounds, axis=0))
+    with np.errstate(divide="ignore"):
+        log_masses = slopes * (tops - centre) + np.log(spans / -np.expm1(-decay))
+
+    drawn = np.empty(len(customers), np.int64)
+    while len(waiting):
+        piece = (log_masses[:, waiting] + random.gumbel(size=(4, len(waiting)))).argmax(axis=0), waiting
+        steps = (-np.log1p(-spans[piece] * random.random(len(waiting))) // decay[piece]).astype(np.int64)
+        drawn[waiting] = tables = tops[piece] + np.where(slopes[piece] > 0, -steps, steps)
+        cover = heights[1, waiting] + slopes[piece] * (tables - centre[waiting])
+        waiting = waiting[random.exponential(size=len(waiting)) < cover - log_weight(waiting, tables)]
+    return drawn
 
 
 class Restaurants(NamedTuple):
@@ -76,12 +95,14 @@ class Restaurants(NamedTuple):
     def draw_tables(
         self, customers: np.ndarray, pull: np.ndarray, stirling: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """Draw the number of tables for each dish. ``stirling`` is ``log_stirling`` of the discount."""
+        """Draw each dish's tables from their exact law. ``stirling`` is ``log_stirling`` of the discount."""
         tables, pull = customers.clip(max=1), pull.astype(np.float64).clip(min=1e-100)
         few = np.flatnonzero((customers > 1) & (customers < len(stirling)))
         for start, stop in slice_bounds(customers[few], _CHOICES_AT_ONCE):
             dishes = few[start:stop]
-            tables[dishes] = _draw_exactly(customers[dishes], pull[dishes], stirling, random.random(len(dishes)))
-        many = customers >= len(stirling)
-        tables[many] = _draw_in_the_limit(customers[many], pull[many], self.discount, random)
+            tables[dishes] = _draw_from_table(customers[dishes], pull[dishes], stirling, random.random(len(dishes)))
+        many = np.flatnonzero(customers >= len(stirling))
+        for start in range(0, len(many), _DISHES_AT_ONCE):
+            dishes = many[start : start + _DISHES_AT_ONCE]
+            tables[dishes] = _draw_by_rejection(customers[dishes], pull[dishes], self.discount, random)
         return tables.clip(customers.clip(max=1), customers)
