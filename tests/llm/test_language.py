@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +13,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose
 from tripline.llm import language
 from tripline.llm.arrays import hash_rows, look_up
-from tripline.llm.language import fit_languages
+from tripline.llm.language import Calibration, fit_languages
 from tripline.llm.queries import language_predictions
 from tripline.sources.datasets import read_dataset
 
@@ -76,6 +80,51 @@ def test_without_labels_everything_is_undetermined(spark):
     untrained = fit_languages(documents(spark, []))
     assert [(row.lang_pred, row.rejected) for row in predict(spark, untrained, ["some words"])] == [("und", True)]
     assert untrained.keep_accepted(documents(spark, [])).collect() == []
+    with pytest.raises(ValueError, match="no language was learned"):
+        untrained.keep_accepted(documents(spark, [(1, "some words")]))
+
+
+def plain_cross_entropy(training, text, order=4):
+    def grams(text):
+        padded = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[a-z\x80-\U0010ffff]+", text.lower()))
+        return [padded[at : at + order] for at in range(len(padded) - order + 1)]
+
+    levels = [Counter(gram for each in training for gram in grams(each))]
+    for _ in range(order - 1):
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+
+    def probability(gram):
+        if not gram:
+            return 1 / (1 << 16)
+        counts, lower = levels[len(gram) - 1], probability(gram[1:])
+        once, twice = (sum(count == times for count in counts.values()) for times in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.75
+        after = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
+        return (max(counts[gram] - discount, 0) + discount * len(after) * lower) / sum(after) if after else lower
+
+    return sum(-math.log2(probability(gram)) for gram in grams(text)) / len(grams(text))
+
+
+def test_cross_entropies_are_those_of_plain_kneser_ney_and_a_tie_goes_to_the_first_name(spark):
+    training = [prose(n, 40, "bb") for n in range(9)]
+    twins = fit_languages(documents(spark, [(n, text, lang) for n, text in enumerate(training) for lang in "yx"]))
+    texts = [training[0], prose(50, 9, "bb").upper(), "Ein, zwei... 3 Öfen!", "да"]
+    found = predict(spark, twins, texts)
+    assert [row.cross_entropy for row in found] == pytest.approx([plain_cross_entropy(training, t) for t in texts])
+    assert {(row.lang_pred, row.score) for row in found} == {("x", 0.5)}
+
+
+def test_every_sampled_n_gram_is_kept(spark):
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FFF, 150_000)))
+    (levels,) = fit_languages(documents(spark, [(1, text, "zz")])).models
+    assert [len(level[0]) for level in (levels[0], levels[-1])] == [len(set(text)) + 1, len(text) + 1]
+
+
+def test_without_a_floor_the_margin_rejects_the_share_that_was_asked_for(spark):
+    docs = documents(spark, [(n, prose(n, 60), "aa") for n in range(1500)])
+    tight = fit_languages(docs, calibration=Calibration(false_rejections=0.2, least_margin_bits=0))
+    found = predict(spark, tight, [prose(5000 + n, 60) for n in range(600)])
+    assert np.mean([row.rejected for row in found]) == pytest.approx(0.2, abs=0.08)
 
 
 def test_held_out_accuracy_on_the_corpus(spark, medium_dir):

@@ -39,16 +39,27 @@ _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 # All models fall back on the same uniform distribution, so that an unseen character favours none.
 _ALPHABET_SIZE = 1 << 16
-_CALIBRATION_TEXTS = 2000
 # Below about this many characters, chance moves a text's cross-entropy more than its content does.
 _STEADY_LENGTH = 300
-_LEAST_MARGIN_BITS = 1.0
 
 # One order of a model: sorted n-gram hashes with their discounted shares, and sorted context
 # hashes with the weight that each leaves to the next lower order.
 _Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """How rejection is set from at most ``texts`` held-back texts of each language.
+
+    A language's margin is the one that rejects ``false_rejections`` of them, but at least ``least_margin_bits``.
+    That floor applies where labelled texts are so alike that any change of topic would be rejected without it.
+    """
+
+    false_rejections: float = 0.001
+    texts: int = 2000
+    least_margin_bits: float = 1.0
+
+
 def _character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the one that ends at each character, and the texts' offsets."""
     padded = pc.binary_join_element_wise(" " * (order - 1), pc.utf8_lower(texts), " ", "")
@@ -143,13 +154,20 @@ class LanguageModel:
         """A struct of ``lang_pred``, its posterior ``score``, ``cross_entropy`` and ``rejected``.
 
         A text that is null or has no letter is ``und`` with score 0, and rejected. So is every text
-        if no language was learned. A tie goes to the language that sorts first.
+        if no language was learned. A tie goes to the language that sorts first. A text of any length
+        is judged whole.
         """
         returns = "lang_pred string, score double, cross_entropy double, rejected boolean"
         return text_udf(self._predict, returns)(F.make_valid_utf8(text))
 
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
-        """The documents whose text is not rejected."""
+        """The documents whose text is not rejected, with all their columns and repeats.
+
+        Null and empty texts go. No rows give no rows. A model without languages would reject any
+        document, so that is an error unless there are none.
+        """
+        if not self.languages and not docs.isEmpty():
+            raise ValueError("no language was learned, since no training row had both a lang and a letter")
         judged = docs.select(F.struct("*").alias("document"), self.predict().alias("language"))
         return judged.where("NOT language.rejected").select("document.*")
 
@@ -173,8 +191,8 @@ def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     )
 
 
-def _count_grams(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """Each language's commonest n-grams, with their counts in the ``whole`` sample and in its ``fitted`` part."""
+def _count_grams(sample: DataFrame, order: int) -> pa.Table:
+    """All n-grams of each language, with their counts in the ``whole`` sample and in its ``fitted`` part."""
 
     @releasing
     def count(batches: Batches) -> Batches:
@@ -193,18 +211,15 @@ def _count_grams(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
                         }
                     )
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("whole"), "gram"))
     return (
         sample.mapInArrow(count, "lang string, gram array<int>, whole long, fitted long")
         .groupBy("lang", "gram")
         .agg(F.sum("whole").alias("whole"), F.sum("fitted").alias("fitted"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max_grams)
         .toArrow()
     )
 
 
-def _calibrate(model: LanguageModel, trial: list[list[_Level]], sample: DataFrame, rejections: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, trial: list[list[_Level]], sample: DataFrame, aim: Calibration) -> LanguageModel:
     """Set margins and temperature from how models that never saw the held-back texts score them."""
     order, width = model.order, len(trial)
 
@@ -215,7 +230,7 @@ def _calibrate(model: LanguageModel, trial: list[list[_Level]], sample: DataFram
     scored = (
         sample.where("held_back")
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(1), "text"))))
-        .where(F.col("rank") <= _CALIBRATION_TEXTS)
+        .where(F.col("rank") <= aim.texts)
         .select("lang", text_udf(score, "bits array<double>, length long")("text").alias("scored"))
         .select("lang", "scored.*")
         .toArrow()
@@ -230,7 +245,8 @@ def _calibrate(model: LanguageModel, trial: list[list[_Level]], sample: DataFram
     for language in np.unique(truth):
         bits, spread = entropies[truth == language, language], _spread(lengths[truth == language])
         usual_bits[language] = np.median(bits)
-        margins[language] = max(np.quantile((bits - usual_bits[language]) / spread, 1 - rejections), _LEAST_MARGIN_BITS)
+        excess = np.quantile((bits - usual_bits[language]) / spread, 1 - aim.false_rejections)
+        margins[language] = max(excess, aim.least_margin_bits)
 
     def log_loss(temperature: float) -> float:
         return -np.log(_posteriors(entropies, lengths, temperature)[rows, truth] + 1e-6).sum()
@@ -239,23 +255,18 @@ def _calibrate(model: LanguageModel, trial: list[list[_Level]], sample: DataFram
 
 
 def fit_languages(
-    labelled: DataFrame,
-    order: int = 4,
-    sample_bytes: int = 4_000_000,
-    max_grams: int = 100_000,
-    false_rejections: float = 0.001,
+    labelled: DataFrame, order: int = 4, sample_bytes: int = 4_000_000, calibration: Calibration = Calibration()
 ) -> LanguageModel:
     """Learn the languages of ``text`` and ``lang`` from a sample of about ``sample_bytes`` for each.
 
-    A model keeps its ``max_grams`` commonest n-grams, which bounds what every task must hold. About
-    ``false_rejections`` of a language's own texts are rejected at most; a language with too few
-    texts to hold any back rejects none. Rows without a language or a letter teach nothing, and a
-    repeated text teaches once. More than ``MAX_LANGUAGES`` is an error.
+    A model keeps every n-gram of its sample, so ``sample_bytes`` alone bounds what each task must hold.
+    A language with too few texts to hold any back rejects none. Rows without a language or a letter
+    teach nothing, and a repeated text teaches once. More than ``MAX_LANGUAGES`` is an error.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
     sample = _training_sample(labelled, sample_bytes)
-    counts = _count_grams(sample, order, max_grams)
+    counts = _count_grams(sample, order)
     languages = sorted(counts["lang"].unique().to_pylist())
     models, trial = [], []
     for language in languages:
@@ -264,4 +275,4 @@ def fit_languages(
         models.append(_kneser_ney(grams, own["whole"].to_numpy()))
         trial.append(_kneser_ney(grams, own["fitted"].to_numpy()))
     model = LanguageModel(order, languages, models, np.zeros(len(languages)), np.full(len(languages), np.inf))
-    return _calibrate(model, trial, sample, false_rejections)
+    return _calibrate(model, trial, sample, calibration)
