@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tripline.llm.token_files import TokenStore
+from tripline.llm.token_files import TokenStore, stored_order
 from tripline.llm.tokenizing import Encoder, pack_ids, tokenizer_file, unpack_ids
 from tripline.session import using_settings
 
@@ -71,3 +72,12 @@ def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path):
     assert store.documents().collect() == [] and len(store.read(0, 10)) == 0
     with pytest.raises(AnalysisException, match="already exists"):
         TokenStore.write(documents(spark, []), str(tmp_path), BYTE_LEVEL, end_id=0)
+
+
+def test_the_stored_order_holds_where_file_numbers_outgrow_their_padding(spark, tmp_path):
+    numbers = [(9_999, 0), (10_001, 999), (10_001, 1000), (20_000, 0), (99_999, 0), (100_000, 0), (100_001, 0)]
+    for place, (task, turn) in enumerate(numbers):
+        name = f"part-{task:05d}-x-c{turn:03d}.parquet"
+        pq.write_table(pa.table({"doc_id": [place], "text": ["a"]}), tmp_path / name)
+    store = TokenStore.write(spark.read.parquet(str(tmp_path)), str(tmp_path / "_store"), BYTE_LEVEL, 0, stored_order())
+    assert [row.doc_id for row in store.checksums().orderBy("start").collect()] == list(range(len(numbers)))

@@ -40,8 +40,13 @@ _CONTAINER_OPTIONS = {
 
 
 def stored_order() -> list[Column]:
-    """The order in which rows lie in the files that they were read from, for ``TokenStore.write``."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    """The order in which rows lie in the files that they were read from, for ``TokenStore.write``.
+
+    Spark names a file by its task and by its turn there, and both numbers can outgrow their padding.
+    """
+    folder, name = (F.substring_index(F.input_file_name(), "/part-", side) for side in (1, -1))
+    task = F.substring_index(name, "-", 1).try_cast("long")
+    return [folder, task, F.octet_length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
 def _block_packer(definition: str, end_id: int, bits: int, block_ids: int) -> Callable[[Batches], Batches]:
@@ -93,7 +98,8 @@ class TokenStore:
 
         Documents follow ``order``, by default their ``doc_id`` with nulls last; ties follow a hash of
         the text. A null or empty text is the end id alone, and bytes that are no UTF-8 become U+FFFD.
-        A repeated row is stored again. No rows give an empty store. An existing store is an error.
+        A text of any length is stored whole, and a repeated row again. No rows give an empty store.
+        An existing store is an error.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         bits = max(bits_needed(definition), end_id.bit_length())
