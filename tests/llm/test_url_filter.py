@@ -58,16 +58,18 @@ def test_citing_blocked_hosts_blocks_a_host_unless_it_is_vouched_for(spark):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scores_are_those_of_the_power_series(spark):
+def test_scores_solve_the_linear_system_of_a_graph_with_cycles(spark):
     links = np.random.default_rng(0).random((12, 12)) < 0.25
     np.fill_diagonal(links, False)
     edges = literal_frame(spark, [(str(a), str(b)) for a, b in zip(*np.nonzero(links))], "source string, target string")
     seeds = literal_frame(spark, [("0", True), ("1", True), ("2", False)], "host string, trusted boolean")
-    found = {int(row.host): row for row in propagate(edges, seeds, rounds=4).collect()}
+    found = {int(row.host): row for row in propagate(edges, seeds, damping=0.45, tolerance=1e-4).collect()}
     for name, graph, start in (("trust", links, [0, 1]), ("distrust", links.T, [2])):
-        step = 0.85 * graph / graph.sum(axis=1, keepdims=True).clip(min=1)
-        expected = sum(np.linalg.matrix_power(step, n) for n in range(5))[start].sum(axis=0)
-        assert [found[host][name] if host in found else 0 for host in range(12)] == pytest.approx(expected)
+        step = 0.45 * graph / graph.sum(axis=1, keepdims=True).clip(min=1)
+        expected = np.linalg.inv(np.eye(12) - step)[start].sum(axis=0)
+        assert sum(abs((found[host][name] if host in found else 0) - expected[host]) for host in range(12)) < 1e-4
+    with pytest.raises(ValueError, match="never settles"):
+        propagate(edges, seeds, damping=1)
 
 
 def test_distrust_that_fans_out_thinly_still_reaches_the_host_where_it_meets(spark):

@@ -10,6 +10,7 @@ Everything here is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from tripline.operators.joins import lookup_join
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
-_SETTLED_MASS = 1e-4
+_ROUNDS_PER_SUM = 8
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -52,32 +53,35 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host").agg(F.expr("flatten(collect_list(rules)) AS rules"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each host's ``trust`` and ``distrust``, in units of what one seed starts with.
 
     ``edges`` are distinct links from a ``source`` to a ``target`` host. ``seeds`` have a ``host`` and
-    whether it is ``trusted``. A score sums what arrives by walks of up to ``rounds`` links; each
-    round moves only the mass that arrived in the last. Mass at a dead end goes no further.
-    Rounds end early only when next to nothing moves in total, since thin arrivals can meet again.
+    whether it is ``trusted``. A score sums what arrives by walks of any length; each round moves only
+    the mass that arrived in the last. Mass at a dead end goes no further. Rounds go on until all that
+    could still arrive, even at a single host, is below ``tolerance``. The damping makes sure that they end.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError(f"a damping of {damping} never settles to a tolerance of {tolerance}")
     steps = edges.selectExpr("TRUE AS trusted", "source AS host", "target AS next").unionByName(
         edges.selectExpr("FALSE AS trusted", "target AS host", "source AS next")
     )
     key = ["trusted", "host"]
     degrees = checkpoint(steps.groupBy(*key).agg(F.expr("count(*) AS degree")))
     share = (damping * F.col("mass") / F.col("degree")).alias("share")
-    arrivals = [seeds.select(*key, F.lit(1.0).alias("mass"))]
-    for _ in range(rounds):
-        shares = arrivals[-1].join(degrees, key).select(*key, share)
+    arrived = seeds.select(*key, F.lit(1.0).alias("mass"))
+    arrivals, to_come = [arrived], math.inf
+    while to_come >= tolerance:
+        shares = arrived.join(degrees, key).select(*key, share)
         arrived, moved = checkpoint_measuring(
             lookup_join(steps, shares, key, "inner")
             .groupBy("trusted", F.col("next").alias("host"))
             .agg(F.sum("share").alias("mass")),
             total="coalesce(sum(mass), 0)",
         )
-        arrivals.append(arrived)
-        if moved["total"] < _SETTLED_MASS:
-            break
+        arrivals, to_come = [*arrivals, arrived], moved["total"] * damping / (1 - damping)
+        if len(arrivals) > _ROUNDS_PER_SUM:
+            arrivals = [checkpoint(union_all(arrivals).groupBy(*key).agg(F.sum("mass").alias("mass")))]
     return (
         union_all(arrivals)
         .groupBy("host")
@@ -86,7 +90,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, threshold: float = 0.2, damping: float = 0.85, rounds: int = 20
+    pages: DataFrame, rules: DataFrame, threshold: float = 0.2, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """Allow or block every page (``page_id``, ``url``, ``html``) by ``rules`` (``host``, ``path``, ``verdict``).
 
@@ -96,8 +100,8 @@ def judge_urls(
     host's ``trust`` and ``distrust``.
 
     A null URL or one without ``://`` has an empty host and path, and is allowed. Null HTML has no
-    links. Links within a host and repeated links or rows add nothing. Rules without a host or a
-    valid verdict are ignored. No pages give no rows.
+    links, and a page of any length is searched whole. Links within a host and repeated links or rows add
+    nothing. Rules without a host or a valid verdict are ignored. No pages give no rows.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
     links = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), _lower_ascii))
@@ -113,7 +117,7 @@ def judge_urls(
     blocked = _longest_rule(F.lit("/"))["verdict"].eqNullSafe("block")
     allowed = F.exists("rules", lambda rule: rule["verdict"] == "allow")
     seeds = ruled.where(blocked | allowed).select("host", (~blocked).alias("trusted"))
-    standing = propagate(edges, seeds, damping, rounds).join(ruled, "host", "full")
+    standing = propagate(edges, seeds, damping, tolerance).join(ruled, "host", "full")
 
     suspect = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
     return (
