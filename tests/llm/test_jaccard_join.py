@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
+from tripline.llm import tiles
 from tripline.llm.jaccard_join import Settings, drop_near_duplicates, jaccard_join
 from tripline.llm.minhash import Banding, bayesian_test, posterior_at_least
 
@@ -61,6 +62,20 @@ def test_one_row_of_each_class_stays(spark, chunk_members):
     assert_rows(kept.select("doc_id", "text"), firsts)
 
 
+def test_each_revision_in_a_long_chain_meets_only_its_neighbours(spark, monkeypatch):
+    words, seats, compare = [f"w{n}" for n in range(8 * 600 + 100)], [], tiles._compare
+
+    def counting(made, payloads, test):
+        seats.append(made.selectExpr("sum(array_size(ours) + array_size(theirs))").first()[0])
+        return compare(made, payloads, test)
+
+    monkeypatch.setattr(tiles, "_compare", counting)
+    chain = documents(spark, [(n, " ".join(words[8 * n : 8 * n + 100])) for n in range(600)])
+    joined = jaccard_join(chain, Settings(chunk_members=8))
+    assert_rows(joined, [(n, 0, 600, 1 if n in (0, 599) else 2) for n in range(600)])
+    assert seats[-1] < 12 * 600
+
+
 def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []

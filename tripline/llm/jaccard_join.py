@@ -2,7 +2,8 @@
 
 Equal texts are first folded into one. Texts that collide in a MinHash band are candidates. Their
 signatures are compared step by step, and a pair is dropped as soon as it is very unlikely to reach
-the threshold. Only texts that surviving pairs connect are read again, and compared exactly.
+the threshold. Only texts that surviving pairs connect are read again, and only those pairs are
+verified exactly, so a long chain of revisions costs time in proportion to its length.
 
 No pair below the threshold is ever reported. A pair exactly at it is overlooked with a chance of
 about ``miss`` by the bands and a few times ``tolerance`` by the pruning, and far less above it.
@@ -16,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.minhash import Banding, bayesian_test, jaccard_test, shingle_set, sketch
+from tripline.llm.minhash import Banding, bayesian_test, shingle_set, sketch, surviving_jaccard_test
 from tripline.llm.texts import text_key
-from tripline.llm.tiles import CHUNK_MEMBERS, connect_similar, count_links
+from tripline.llm.tiles import CHUNK_MEMBERS, PairTest, connect_similar, count_links
 from tripline.operators.frames import checkpoint
 from tripline.operators.joins import lookup_join
 
@@ -36,12 +37,13 @@ class Settings:
 
 
 class _Candidates(NamedTuple):
-    """Each row's text ``id``; the different texts; and those to verify, as members of groups and as shingle sets."""
+    """Each row's text ``id``; the different texts; those to verify, as members and as payloads; and their test."""
 
     rows: DataFrame
     texts: DataFrame
     members: DataFrame
-    shingles: DataFrame
+    payloads: DataFrame
+    test: PairTest
 
 
 def _find_candidates(docs: DataFrame, settings: Settings) -> _Candidates:
@@ -63,16 +65,19 @@ def _find_candidates(docs: DataFrame, settings: Settings) -> _Candidates:
         bayesian_test(settings.threshold, settings.hashes, settings.tolerance),
         settings.chunk_members,
     )
-    members = checkpoint(
-        plausible.join(texts.selectExpr("id", "copies", "8 * sketch.n_words AS bytes"), "id")
-        .withColumnRenamed("root", "group")
+    described = texts.selectExpr(
+        "id", "copies", "8 * sketch.n_words AS bytes", "sketch.bands AS keys", "sketch.signature"
     )
-    shingles = (
-        lookup_join(docs.select(text_key().alias("id"), "text"), members.select("id", "copies"), ["id"], "inner")
+    members = checkpoint(plausible.withColumnRenamed("root", "group").join(described, "id"))
+    keyed = docs.select(text_key().alias("id"), "text")
+    payloads = (
+        lookup_join(keyed, members.select("id"), ["id"], "left_semi")
         .dropDuplicates(["id"])
-        .select("id", "copies", shingle_set("text", settings.shingle_words).alias("payload"))
+        .join(members.select("id", "copies", "signature").hint("merge"), "id")
+        .select("id", "copies", F.concat("signature", shingle_set("text", settings.shingle_words)).alias("payload"))
     )
-    return _Candidates(rows.drop("sketch"), texts.drop("sketch"), members, shingles)
+    test = surviving_jaccard_test(settings.threshold, settings.hashes, settings.tolerance, banding)
+    return _Candidates(rows.drop("sketch"), texts.drop("sketch"), members.drop("copies", "signature"), payloads, test)
 
 
 def _classify(texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -97,10 +102,11 @@ def jaccard_join(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     ``n_links``, the number of other rows that the document itself is similar to.
 
     A null text or one without words is linked with nothing. A repeated row is a copy like any other.
-    A null ``doc_id`` names a class only if it has no other. No rows give no rows.
+    A null ``doc_id`` names a class only if it has no other. Texts of any length are compared whole.
+    No rows give no rows.
     """
     found = _find_candidates(docs, settings)
-    linked = count_links(found.members, found.shingles, jaccard_test(settings.threshold), settings.chunk_members)
+    linked = count_links(found.members, found.payloads, found.test, settings.chunk_members)
     classes = _classify(found.texts, linked).selectExpr(
         "id", "class_id", "class_size", "copies - 1 + coalesce(links, 0) AS n_links"
     )
@@ -116,9 +122,10 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     """Keep one row of each class of ``jaccard_join``: the one with the lowest ``doc_id``.
 
     No links are counted, so texts that are already connected need not be compared with each other.
+    Of repeated rows one stays. Null and empty texts are copies of nothing, and all stay. No rows give no rows.
     """
-    found, test = _find_candidates(docs, settings), jaccard_test(settings.threshold)
-    components = connect_similar(found.members, lambda _: found.shingles, test, settings.chunk_members)
+    found = _find_candidates(docs, settings)
+    components = connect_similar(found.members, lambda _: found.payloads, found.test, settings.chunk_members)
     classes = _classify(found.texts, components)
     keyed = docs.select(text_key().alias("id"), F.struct("*").alias("document"))
     classified = lookup_join(keyed, classes.select("id", "class_id", "first_text"), ["id"])

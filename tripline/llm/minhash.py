@@ -7,6 +7,7 @@ words than a shingle, but not none, is one shingle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -110,7 +111,7 @@ def posterior_at_least(threshold: float, matches: int, compared: int) -> float:
     return sum(math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(matches + 1))
 
 
-def bayesian_test(threshold: float, hashes: int, tolerance: float) -> PairTest:
+def _pruning(threshold: float, hashes: int, tolerance: float) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
     """Compares signatures a few hashes at a time, and drops a pair once the posterior falls below the tolerance.
 
     One-byte hashes also agree by chance now and then, which can only keep a pair in.
@@ -121,17 +122,58 @@ def bayesian_test(threshold: float, hashes: int, tolerance: float) -> PairTest:
         needed = next((m for m in range(stop) if posterior_at_least(threshold, m, stop) >= tolerance), stop)
         steps.append((start, stop, needed))
 
-    def test(data: np.ndarray, _: np.ndarray, left: slice, right: slice) -> np.ndarray:
-        signatures = data.reshape(-1, hashes)
-        ours, theirs = signatures[left], signatures[right]
-        survives = np.zeros((len(ours), len(theirs)), bool)
-        one, other = np.divmod(np.arange(survives.size), len(theirs))
-        matches = np.zeros(survives.size, np.int32)
+    def prune(ours: np.ndarray, theirs: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+        matches = np.zeros(len(one), np.int32)
         for start, stop, needed in steps:
             matches += (ours[one, start:stop] == theirs[other, start:stop]).sum(axis=1, dtype=np.int32)
             plausible = matches >= needed
             one, other, matches = one[plausible], other[plausible], matches[plausible]
-        survives[one, other] = True
+        return one, other
+
+    return prune
+
+
+def bayesian_test(threshold: float, hashes: int, tolerance: float) -> PairTest:
+    """Passes the pairs of signatures that survive the pruning."""
+    prune = _pruning(threshold, hashes, tolerance)
+
+    def test(data: np.ndarray, _: np.ndarray, left: slice, right: slice) -> np.ndarray:
+        signatures = data.reshape(-1, hashes)
+        ours, theirs = signatures[left], signatures[right]
+        survives = np.zeros((len(ours), len(theirs)), bool)
+        survives[prune(ours, theirs, *np.divmod(np.arange(survives.size), len(theirs)))] = True
         return survives
 
     return test
+
+
+def _verify_pairs(sets: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each of a few pairs of shingle sets reaches the threshold."""
+    own = np.split(sets, offsets[1:-1])
+    common = [len(np.intersect1d(own[one], own[other], assume_unique=True)) for one, other in pairs]
+    return common / (np.diff(offsets)[pairs].sum(axis=1) - common) >= threshold
+
+
+def surviving_jaccard_test(threshold: float, hashes: int, tolerance: float, banding: Banding) -> PairTest:
+    """For payloads of a signature and a shingle set: verifies the pairs that share a band and survive the pruning."""
+    prune, verify_all = _pruning(threshold, hashes, tolerance), jaccard_test(threshold)
+
+    def test(data: np.ndarray, bounds: np.ndarray, left: slice, right: slice) -> np.ndarray:
+        in_signatures = bounds[:-1, None] + np.arange(hashes)
+        signatures, sets = data[in_signatures], np.delete(data, in_signatures.ravel())
+        bounds = bounds - hashes * np.arange(len(bounds))
+        bands = signatures[:, : banding.bands * banding.rows].reshape(-1, banding.rows)
+        keys = hash_rows(bands).reshape(-1, banding.bands)
+        passed = (keys[left, None] == keys[None, right]).any(axis=2)
+        one, other = np.nonzero(np.triu(passed, 1) if left == right else passed)
+        one, other = prune(signatures[left], signatures[right], one, other)
+        passed[:] = False
+        # Where a good part of all pairs survives, one matrix product intersects them sooner than a loop.
+        if len(one) > max(len(signatures), passed.size // 32):
+            passed[one, other] = verify_all(sets, bounds, left, right)[one, other]
+        elif len(one):
+            pairs = np.column_stack([one, other + right.start])
+            passed[one, other] = _verify_pairs(sets.view(np.uint64), bounds // 8, pairs, threshold)
+        return passed
+
+    return test

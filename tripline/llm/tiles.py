@@ -6,6 +6,7 @@ it is connected to. However large a group is, no task holds more than two of its
 
 ``members`` have a ``group``, a 64-bit ``id`` and the ``bytes`` of their payload. ``payloads`` have
 the ``id``, the binary ``payload`` that a test compares, and how many ``copies`` the id stands for.
+Members may also have an array of ``keys``, if only those that have one in common need to meet.
 """
 
 from __future__ import annotations
@@ -48,20 +49,37 @@ def _collect_tiles(seats: DataFrame) -> DataFrame:
     )
 
 
+def _chunks_with_partners(chunked: DataFrame) -> DataFrame:
+    """Each member once for every ``other`` chunk of its group in which a member has one of its ``keys``."""
+    keyed = chunked.selectExpr("group", "id", "chunk", "reach", "explode(keys) AS key")
+    holders = keyed.groupBy("group", "key").agg(F.expr("collect_set(chunk) AS chunks"), F.expr("count(*) AS holders"))
+    return (
+        lookup_join(keyed, holders.where("holders > 1").drop("holders"), ["group", "key"], "inner")
+        .groupBy("group", "id", "chunk", "reach")
+        .agg(F.expr("array_distinct(flatten(collect_list(chunks))) AS chunks"))
+        .selectExpr("group", "id", "chunk", "explode(filter(chunks, other -> other < reach)) AS other")
+    )
+
+
 def _tiles_with_unsettled(members: DataFrame, chunk_members: int) -> DataFrame:
-    """Tiles that hold every pair of a group once, except pairs of two ``settled`` members."""
+    """Tiles that hold every pair of a group once, except pairs of two ``settled`` members.
+
+    Where members have ``keys``, a member of a large group sits only in the tiles in which it meets a partner.
+    """
     sizes = members.groupBy("group").agg(
         F.expr(f"{_chunks_sql(chunk_members, 'NOT settled')} AS open"),
         F.expr(f"{_chunks_sql(chunk_members, 'settled')} AS closed"),
     )
-    return _collect_tiles(
-        lookup_join(members, sizes.where("open > 0"), ["group"], "inner").selectExpr(
-            "group",
-            "id",
-            "IF(settled, open + pmod(hash(id), closed), pmod(hash(id), open)) AS chunk",
-            "explode(sequence(0, IF(settled, open, open + closed) - 1)) AS other",
-        )
+    chunked = lookup_join(members, sizes.where("open > 0"), ["group"], "inner").selectExpr(
+        "*",
+        "IF(settled, open + pmod(hash(id), closed), pmod(hash(id), open)) AS chunk",
+        "IF(settled, open, open + closed) AS reach",
     )
+    everywhere = "group", "id", "chunk", "explode(sequence(0, reach - 1)) AS other"
+    if "keys" not in members.columns:
+        return _collect_tiles(chunked.selectExpr(*everywhere))
+    whole, cut = chunked.where("open + closed = 1"), chunked.where("open + closed > 1")
+    return _collect_tiles(whole.selectExpr(*everywhere).unionByName(_chunks_with_partners(cut)))
 
 
 def _compare(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
@@ -142,7 +160,7 @@ def connect_similar(
     crowded = checkpoint(
         colliding.where("chunks > 1")
         .join(classes, "id", "left")
-        .selectExpr("group", "id", "bytes", "coalesce(root, id) AS root")
+        .selectExpr("* EXCEPT (chunks, pivot, root)", "coalesce(root, id) AS root")
     )
     largest = crowded.groupBy("group", "root").count().groupBy("group").agg(F.expr("max_by(root, count) AS largest"))
     marked = checkpoint(lookup_join(crowded, largest, ["group"]).withColumn("settled", F.expr("root = largest")))
