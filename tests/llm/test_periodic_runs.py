@@ -98,9 +98,8 @@ def test_documents_match_brute_force(spark):
     for doc_id, text, *_ in rows:
         runs = plain_runs(words := words_of(text))
         expected.append((doc_id, len(words), len(words) - len(kept := kept_words(words, runs)), runs, kept))
-    found = [
-        (*row[:3], list(map(tuple, row.runs)), words_of(row.text)) for row in find_runs(documents(spark, rows)).collect()
-    ]
+    examined = find_runs(documents(spark, rows)).collect()
+    found = [(*row[:3], list(map(tuple, row.runs)), words_of(row.text)) for row in examined]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 

@@ -83,7 +83,8 @@ def test_files_are_plain_gzip_with_one_member_for_each_record(folder):
 
 
 def test_large_files_are_streamed_with_the_same_result(spark, folder):
-    assert rows_of(read_archives(spark, str(folder), whole_file_bytes=8300)) == rows_of(read_archives(spark, str(folder)))
+    partly_streamed = read_archives(spark, str(folder), whole_file_bytes=8300)
+    assert rows_of(partly_streamed) == rows_of(read_archives(spark, str(folder)))
 
 
 def test_ties_null_ids_repeated_rows_and_a_very_long_page(spark, tmp_path):

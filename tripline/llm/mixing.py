@@ -89,7 +89,8 @@ def plan_mix(
     ``positions``: one for each use, in words from the start of training.
 
     Null is a source like any other. A null or empty text has size 0 and is not used. A repeated
-    row counts as a document of its own. No rows give no rows; over ``MAX_SOURCES`` is an error.
+    row counts as a document of its own, and a text of any length is counted whole. No rows give no
+    rows; over ``MAX_SOURCES`` is an error.
     """
     sized = checkpoint(
         docs.select(
@@ -154,7 +155,8 @@ def mix_documents(
 ) -> DataFrame:
     """The documents that ``plan_mix`` uses, once per use, range-sorted into training order.
 
-    Rows that agree in ``doc_id``, ``source`` and ``text`` stand in for each other.
+    Rows that agree in ``doc_id``, ``source`` and ``text`` stand in for each other. Uses at the same
+    position follow a seeded hash of those three. Null and empty texts go, and no rows give no rows.
     """
     plan = plan_mix(docs, curriculum, budget, max_epochs, seed)
     uses = checkpoint(plan.select("key", F.explode("positions").alias("position")))

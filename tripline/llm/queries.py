@@ -169,7 +169,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 firsts AS (
     SELECT *, IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS first
     FROM payloads)
