@@ -521,7 +521,8 @@ def _answer_blocks(shards: DataFrame, vocabulary: _Vocabulary, settings: Setting
 
     replies = [shared.replies for sample in kept.values() for shared in sample]
     informed = _with_replies(shards, "shard", replies, vocabulary)
-    return informed.mapInArrow(answer, "block long, shard long, scores binary")
+    # Stored, so that the shuffled shards and replies are freed before the blocks are shuffled to meet the answers.
+    return checkpoint(informed.mapInArrow(answer, "block long, shard long, scores binary"))
 
 
 def _score_blocks(
@@ -558,8 +559,8 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
     under the model (``score``), and the model's ``perplexity``. Reruns agree.
 
     A null or empty text is the end token alone. A row whose condition is null is held out. A repeated
-    row is learned from and scored as often as it occurs. Without training rows, every token is the one
-    unknown word and has probability 1. No rows give no rows.
+    row is learned from and scored as often as it occurs, and a text of any length whole. Without training
+    rows, every token is the one unknown word and has probability 1. No rows give no rows.
     """
     docs = docs.select("doc_id", F.coalesce(learn_from, F.lit(False)).alias("learned"), "text")
     lexicon, vocabulary = _count_words(docs.where("learned").select("text"), settings.common_words)
