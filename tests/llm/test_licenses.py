@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import textwrap
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 from tripline.llm import license_notices as notices
-from tripline.llm.licenses import fit_licenses, scan_licenses
+from tripline.llm.licenses import LicenseModel, fit_licenses, scan_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # Notices and near misses, made up for the test.
 HELD_OUT = {
     "This library is made available under the MIT license, see LICENSE.txt": "MIT",
@@ -59,6 +63,52 @@ def test_a_short_id_after_a_tag_gets_its_family(spark, model):
     assert {line: found[n] for n, line in enumerate(cases)} == cases
 
 
+def main_licenses(spark, model, texts):
+    found = dict(scan_licenses(documents(spark, enumerate(texts)), model).select("doc_id", "license").collect())
+    return [found[number] for number in range(len(texts))]
+
+
+def test_naming_a_licence_does_not_state_it(spark, model):
+    # Near misses, made up for the test.
+    texts = [
+        "This work is not in the public domain",
+        "The engine was enlarged to 1200 cc by 1960.",
+        "The GPL cricket final",
+        "I think the MIT License is too permissive for us.",
+        "Why did they abandon the Apache License?",
+        "The GNU General Public License was written in 1989.",
+        "This file is not covered by the GPL.",
+        "Is CC BY-NC really a free licence?",
+    ]
+    assert main_licenses(spark, model, texts) == ["unknown"] * len(texts)
+
+
+def test_a_notice_is_found_wherever_its_lines_are_wrapped(spark, model):
+    notice = "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License."
+    wrapped = [textwrap.fill(notice, width, break_long_words=False) for width in range(12, 90, 7)]
+    texts = [textwrap.indent(text, mark) for text in wrapped for mark in ("", " * ")]
+    assert set(main_licenses(spark, model, texts)) == {"CC-BY-NC"}
+
+
+def test_the_main_licence_is_the_one_with_most_evidence_and_no_mere_reservation(spark, model):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License."
+    texts = [f"All rights reserved.\n{mit}", f"{mit}\n{apache}", "\n".join([mit, *[apache] * 5])]
+    assert main_licenses(spark, model, texts) == ["MIT", "MIT", "Apache"]
+
+
+def test_equal_evidence_goes_to_the_first_name(spark):
+    twins = LicenseModel(["b", "a", "unknown"], {"free": [3.0, 3.0, 0.0]}, [("b", ["free"]), ("a", ["free"])])
+    assert main_licenses(spark, twins, ["Free for all"]) == ["a"]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts there")
+def test_full_licence_texts_get_their_own_family_although_they_cite_others(spark, model):
+    families = {"CC0": "public-domain"} | {family: family for family in model.families}
+    files = {path: families.get(path.name.partition("-")[0]) for path in SYSTEM_LICENSES.iterdir()}
+    known = {path.read_text(): family for path, family in files.items() if family}
+    assert main_licenses(spark, model, list(known)) == list(known.values())
+
+
 def test_every_paragraph_of_a_very_long_text_is_judged(spark, model):
     text = f"All rights reserved.\n{prose(1, 100_000)} Released under the MIT License. {prose(2, 50)}"
     (row,) = scan_licenses(documents(spark, [(1, text)]), model).collect()
@@ -96,7 +146,8 @@ def test_passing_over_paragraphs_loses_no_finding(spark, model):
 def test_a_family_of_ones_own_is_found(spark):
     # A licence made up for the test.
     wording = "Übernahme frei für jedermann"
-    examples = [("frei", f"{wording}, {prose(n, 3)}") for n in range(10)] + [("unknown", prose(n, 6)) for n in range(10)]
+    examples = [("frei", f"{wording}, {prose(n, 3)}") for n in range(10)]
+    examples += [("unknown", prose(n, 6)) for n in range(10)]
     own = fit_licenses(spark, examples, [("frei", wording)])
     scanned = scan_licenses(documents(spark, [(1, f"{prose(1, 9)}\n{wording.upper()}!"), (2, prose(2, 9))]), own)
     assert_rows(scanned.select("doc_id", "license"), [(1, "frei"), (2, "unknown")])

@@ -1,8 +1,10 @@
 """Finding licence statements with a paragraph classifier, confirmed against templates.
 
 A multinomial logistic regression over words and word pairs gives each paragraph a probability for
-every licence family and for "unknown". A likely family is reported only if the paragraph also holds
-most of one of that family's templates, so a classifier that is sure for the wrong reasons is caught.
+every licence family and for "unknown". It learns from real notices, and from as many texts that name a
+licence without granting it, so a name alone decides nothing. A likely family is reported only if the
+paragraph also has most of one of its templates in word order, which catches a classifier that is sure
+for the wrong reasons.
 
 The model is fitted once, in memory, to a bounded list of examples. Scanning is DataFrame functions
 alone: n-grams are joined with the weights and summed, and no Python runs on the executors.
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm import license_notices as notices
-from tripline.llm.license_notices import UNKNOWN
+from tripline.llm.license_notices import PROPRIETARY, UNKNOWN
 from tripline.llm.literals import literal_frame
 from tripline.operators.frames import checkpoint
 
@@ -28,19 +30,37 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 50_000
 # An n-gram that every paragraph has, whose weights are the intercepts.
 _INTERCEPT = ""
-_DESCENT_STEPS = 300
-_RIDGE = 1e-4
+_DESCENT_STEPS = 200
+_RIDGE = 5e-5
+# A line without words, or the end of a line that ends a sentence. Other lines are taken to be wrapped.
+PARAGRAPH_BREAK = r"\n(?:(?:[^\p{L}\p{N}\n]*+\n)++|(?<=[.!?]\n|[.!?][\r ]\n))"
+_WORD = r"\p{L}++|\p{N}++"
+_LINE_EDGES = {"^": rf"(?m)^[^\p{{L}}\p{{N}}\n]*+({_WORD})", "$": rf"(?m)({_WORD})(?=[^\p{{L}}\p{{N}}\n]*+$)|{_WORD}"}
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{_WORD}|\?"), 0)
+
+
+def _word_pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.array_size(words))
+    return F.array_compact(F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second)))
 
 
 def _ngrams(text: Column) -> Column:
-    """The distinct words and pairs of neighbouring words, in lower case."""
+    """In lower case, the distinct words, pairs of neighbouring words, and words that begin or end a line."""
+
+    def at_edge(mark: str) -> Column:
+        found = F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(_LINE_EDGES[mark]), 1), "")
+        return F.transform(found, lambda word: F.concat(F.lit(mark), word))
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.array_size(words))
-        pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.array_union(words, F.array_compact(pairs))
+    within = F.transform(F.array(_words(text)), lambda words: F.concat(words, _word_pairs(words)))[0]
+    return F.array_distinct(F.concat(within, *map(at_edge, _LINE_EDGES)))
 
-    return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)), with_pairs)[0]
+
+def _in_word_order(grams: Sequence[str]) -> list[str]:
+    """What a paragraph is compared with: a template's pairs of words, or its only word."""
+    return [gram for gram in grams if " " in gram] or list(grams[:1])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -53,21 +73,23 @@ class _Examples:
 
     def __init__(self, features: Sequence[Sequence[int]], classes: Sequence[int]) -> None:
         sizes = [len(row) for row in features]
-        self.starts = np.cumsum(sizes) - sizes
-        self.rows, self.columns = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(features)
+        self.starts, self.columns = np.cumsum(sizes) - sizes, np.concatenate(features)
+        by_column = np.argsort(self.columns, kind="stable")
+        self.used, self.column_starts = np.unique(self.columns[by_column], return_index=True)
+        self.rows_by_column = np.repeat(np.arange(len(sizes)), sizes)[by_column]
         self.truth = np.arange(len(sizes)), np.array(classes)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.columns], self.starts)
+        return np.add.reduceat(weights.take(self.columns, axis=0), self.starts)
 
     def fit(self, shape: tuple[int, int]) -> np.ndarray:
         """Minimise the ridge-penalised log loss by gradient descent with momentum."""
-        weights, velocity = np.zeros(shape), np.zeros(shape)
+        weights, velocity, gradient = np.zeros((3, *shape), np.float32)
         for _ in range(_DESCENT_STEPS):
             errors = _softmax(self.logits(weights))
             errors[self.truth] -= 1
-            gradient = np.column_stack([np.bincount(self.columns, error[self.rows], shape[0]) for error in errors.T])
-            velocity = 0.9 * velocity - (gradient / len(errors) + _RIDGE * weights)
+            gradient[self.used] = np.add.reduceat(errors.take(self.rows_by_column, axis=0), self.column_starts)
+            velocity = 0.95 * velocity - 2 * (gradient / len(errors) + _RIDGE * weights)
             weights += velocity
         return weights
 
@@ -110,8 +132,9 @@ def fit_licenses(
     held_back = matrix(shuffled[::5])
     logits = held_back.logits(matrix([row for index, row in enumerate(shuffled) if index % 5]).fit(shape))
     temperature = max(np.geomspace(0.5, 4, 13), key=lambda t: np.log(_softmax(logits / t)[held_back.truth]).sum())
-    weights = matrix(training).fit(shape) / temperature
-    return LicenseModel(families, dict(zip(grams, weights.round(5).tolist())), rows[len(examples) :])
+    weights = matrix(training).fit(shape).astype(float) / temperature
+    compared = [(family, _in_word_order(found)) for family, found in rows[len(examples) :] if found]
+    return LicenseModel(families, dict(zip(grams, weights.round(5).tolist())), compared)
 
 
 def _cue_pattern(model: LicenseModel, min_similarity: float) -> str:
@@ -135,7 +158,7 @@ def _cue_pattern(model: LicenseModel, min_similarity: float) -> str:
 
 
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """For each paragraph and family, the ``probability``, beside the paragraph's ``known`` n-grams."""
+    """The ``probability`` of each family that is likelier than "unknown", beside a paragraph's ``known`` n-grams."""
     weights = literal_frame(paragraphs.sparkSession, model.weights.items(), "gram string, weights array<double>")
     logits = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(model.families))))
     grams = F.array_append(_ngrams(F.col("text")), _INTERCEPT)
@@ -146,26 +169,39 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
         .agg(logits.alias("logits"), F.collect_list("gram").alias("known"))
         .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
         .withColumn("total", F.expr("aggregate(odds, 0D, (total, each) -> total + each)"))
-        .select("row", "paragraph", "known", "total", F.explode(F.map_from_arrays(F.lit(model.families), "odds")))
+        .withColumn("against", F.col("odds")[model.families.index(UNKNOWN)])
+        .select("*", F.explode(F.map_from_arrays(F.lit(model.families), "odds")))
+        .where("value > against")
         .selectExpr("row", "paragraph", "known", "key AS family", "value / total AS probability")
     )
 
 
+def _template_table(spark: SparkSession, model: LicenseModel) -> DataFrame:
+    """Each template with the ``longer`` ones of other families that contain it. Beside those it confirms nothing."""
+    rows = [
+        (family, grams, [longer for other, longer in model.templates if other != family and set(grams) < set(longer)])
+        for family, grams in model.templates
+    ]
+    return literal_frame(spark, rows, "family string, grams array<string>, longer array<array<string>>")
+
+
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel,
     min_probability: float = 0.3,
     min_similarity: float = 0.8,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Find the licences that each document states, in any of its paragraphs.
 
-    Returns ``doc_id``, its likeliest ``license`` or "unknown", all its ``licenses`` in name order, and
+    Returns ``doc_id``, its main ``license`` or "unknown", all its ``licenses`` in name order, and
     the ``findings``: the ``paragraph`` number from 0, the ``family``, its ``probability`` and the
-    ``similarity``, which is the share of the closest template's n-grams that the paragraph holds.
+    ``similarity``, which is the share of the closest template's word pairs that the paragraph holds.
+    The main licence has the most evidence: the sum of its probabilities, each divided by its paragraph's
+    place, since a licence names itself first and others later. Reserved rights yield to any grant.
 
-    A null or empty text states none. Equally likely families are told apart by name. Repeated rows get
-    equal results, and no rows give no rows.
+    A null or empty text states none. A text of any length is scanned whole. Families with equal evidence
+    are told apart by name. Repeated rows get equal results, and no rows give no rows.
     """
     cues = _cue_pattern(model, min_similarity)
     numbered = F.transform(
@@ -173,19 +209,24 @@ def scan_licenses(
     )
     cued = F.filter(numbered, lambda paragraph: paragraph["text"].rlike(cues))
     rows = checkpoint(docs.select("doc_id", cued.alias("cued"), F.monotonically_increasing_id().alias("row")))
-    templates = literal_frame(docs.sparkSession, model.templates, "family string, grams array<string>")
     findings = (
         _classify(rows.select("row", F.inline("cued")), model)
         .where(F.col("probability") >= min_probability)
-        .join(F.broadcast(templates), "family")
+        .join(F.broadcast(_template_table(docs.sparkSession, model)), "family")
+        .where("NOT exists(longer, other -> array_size(array_except(other, known)) = 0)")
         .groupBy("row", "paragraph", "family", "probability")
         .agg(F.expr("max(array_size(array_intersect(grams, known)) / array_size(grams)) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("row", "family")
+        .agg(
+            F.expr("round(sum(probability / (paragraph + 1)), 9) AS evidence"),
+            F.expr("collect_list(struct(paragraph, family, probability, similarity)) AS findings"),
+        )
         .groupBy("row")
         .agg(
-            F.expr("min_by(family, struct(-probability, family)) AS license"),
-            F.expr("sort_array(collect_set(family)) AS licenses"),
-            F.expr("sort_array(collect_list(struct(paragraph, family, probability, similarity))) AS findings"),
+            F.expr(f"min_by(family, struct(family = '{PROPRIETARY}', -evidence, family)) AS license"),
+            F.expr("sort_array(collect_list(family)) AS licenses"),
+            F.expr("sort_array(flatten(collect_list(findings))) AS findings"),
         )
     )
     return rows.drop("cued").join(findings, "row", "left").select(
