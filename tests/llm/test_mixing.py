@@ -47,6 +47,20 @@ def test_positions_invert_the_integral_of_the_schedule(spark):
     assert late == pytest.approx(np.sqrt((np.arange(400) + 0.5) / 400), abs=0.005)
 
 
+def test_the_plan_is_that_of_handing_out_documents_one_by_one(spark):
+    rows = [(n, prose(n, 1 + n % 17), None, f"s{n % 3}") for n in range(150)]
+    plan = plan_mix(documents(spark, rows), lambda sources: [((0, weight),) for weight in (5, 2, 1)]).collect()
+    total = 1.5 * sum(row.size for row in plan)
+    for source in ("s0", "s1", "s2"):
+        queue, given = sorted((row for row in plan if row.source == source), key=lambda row: row.key), 0
+        expected = {row.doc_id: [] for row in queue}
+        for row in 2 * queue:
+            if given + row.size / 2 < row.target:
+                expected[row.doc_id].append(pytest.approx(total * (given + row.size / 2) / row.target))
+            given += row.size
+        assert {row.doc_id: row.positions for row in queue} == expected
+
+
 def test_documents_come_out_in_order_of_position_whatever_the_partitioning(spark):
     docs = documents(spark, [(n, prose(n, 5 + n % 7), None, f"s{n % 2}") for n in range(120)])
     uses = sorted((at, row.doc_id) for row in plan_mix(docs, crossing).collect() for at in row.positions)

@@ -30,6 +30,7 @@ def outputs(spark, tmp_path_factory):
         (201, clean[4][1], "aa", "s1"),
         (202, edited(clean[5][1], 1, 1), "bb", "s2"),
         (203, f"{prose(203, 60, 'bb')} {LEAK}", "bb", "s3"),
+        (204, prose(204, 200_000, "bb"), "bb", "s0"),
     ]
     folder = write_datasets(spark, tmp_path_factory.mktemp("corpus"), clean + planted + odd_rows()[:8])
     outputs = {"input": spark.read.parquet(f"{folder}/documents.parquet")}

@@ -111,7 +111,7 @@ def find_overlaps(
 
     Null and empty texts have no words, on either side. An item without an id marks words but is
     not listed, and a repeated id is listed once. Repeated documents get equal results. An empty
-    benchmark hits nothing, and no documents give no rows.
+    benchmark hits nothing, and no documents give no rows. Texts of any length are searched whole.
     """
     item_windows, lengths = _benchmark_windows(benchmark, window_words, gram_words)
     bit_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_windows))
@@ -146,7 +146,10 @@ def find_overlaps(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
-    """The documents in which ``find_overlaps`` hits no word."""
+    """The documents in which ``find_overlaps`` hits no word, with all their columns.
+
+    Null and empty texts stay, and repeated rows stay or go together. No rows give no rows.
+    """
     contaminated = find_overlaps(docs, benchmark, window_words, gram_words).where("n_hit > 0").select("text_key")
     keyed = docs.select(text_key().alias("text_key"), F.struct("*").alias("document"))
     return lookup_join(keyed, contaminated.distinct(), ["text_key"], "left_anti").select("document.*")

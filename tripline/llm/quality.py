@@ -102,7 +102,8 @@ def judge_documents(
     (neither the document nor its host failed).
 
     A null text has no words and is too short. A document without a host is judged by the rules
-    alone. Repeated rows each count towards their host. No rows give no rows.
+    alone. Repeated rows each count towards their host. A text of any length is measured whole.
+    No rows give no rows.
     """
     failed = [F.when(F.expr(condition), name) for name, condition in rules.items()]
     host = F.col(host) if isinstance(host, str) else host

@@ -219,7 +219,8 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     is exclusive) and the remaining ``text``, which is unchanged if nothing was removed.
 
     A null text stays null, and a text may become empty. Null ids come last. Rows that agree in
-    ``doc_id`` and ``text`` are one document and get equal results. No rows give no rows.
+    ``doc_id`` and ``text`` are one document and get equal results. A text of any length is searched
+    whole. No rows give no rows.
     """
     if not 0 < settings.excerpt_words <= settings.min_words:
         raise ValueError("an excerpt must be between one word and min_words long")
