@@ -32,6 +32,7 @@ SCHEMAS = {
         ("rule_id", pa.int64()), ("column_name", pa.string()), ("kind", pa.string()), ("min_value", pa.float64()),
         ("max_value", pa.float64()), ("accepted", pa.list_(pa.string())), ("only_month", pa.string()),
     ],
+    "feed_arrivals": [("arrival_id", pa.int64()), ("file_name", pa.string()), ("arrived_at", _TIME)],
     "vendor_codes": [("vendor_id", pa.int64()), ("vendor_name", pa.string())],
     "zone_codes": [("location_id", pa.int64()), ("district", pa.string()), ("zone_name", pa.string())],
 }
@@ -220,6 +221,10 @@ def write_awkward_folder(folder: Path) -> None:
             (number, issues[0], *request) for number, request in enumerate((y, m) for y in years for m in months)
         ],
         "check_rules": _rules(),
+        "feed_arrivals": [
+            (number, f"tripdata_2024-{month:02d}.csv", datetime(2024, 2, 3, 2, 30) + timedelta(days))
+            for number, (month, days) in enumerate([(1, 0), (3, 61), (2, 61), (1, 36), (13, -9), (4, 90), (10, 275)])
+        ],
         "vendor_codes": [(1, "One"), (2, None), (11, "Idle")],
         "zone_codes": [
             (1, "North", "Same"), (2, "North", "Same"), (3, None, None), (4, "north", "Four"), (5, "South", "Idle")

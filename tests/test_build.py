@@ -15,7 +15,6 @@ from tripline.operators import checks
 from tripline.plans import marts, monitoring, reissues, staging
 from tripline.plans.build import build_models, check_models, expire_models, stored_copies
 from tripline.plans.ingest import ingest_month
-from tripline.plans.lake import Lake
 from tripline.plans.models import DECLARED_CHECKS, STAGING_COLUMNS, staging_rows
 from tripline.session import using_settings
 from tripline.sources.landing import Landing

@@ -48,7 +48,7 @@ def test_the_pipeline_from_files_to_mart(run, lake, tmp_path):
     assert statuses(run("build")) == (1, ["failed", "skipped", "skipped"])
     assert statuses(run("build", "--report-only", "--source", lake.raw_table.name)) == (0, ["reported"] * 3)
     assert_rows(lake.mart.read(), GOLDEN_MART)
-    assert statuses(run("expire", "--keep", 1)) == (0, ["current", "current", "current", "expired"])
+    assert statuses(run("expire", "--keep", 1)) == (0, ["current", "current", "current", "removed"])
     assert statuses(run("check"))[1].count("fail") == 8
     assert statuses(run("freshness", "--as-of", "2024-02-03")) == (0, ["warn"])
     assert statuses(run("freshness")) == (1, ["error"])

@@ -36,9 +36,8 @@ def table(spark, warehouse):
 def test_a_read_between_any_two_steps_of_a_replace_sees_old_or_new_and_changes_nothing(
     spark, warehouse, table, monkeypatch
 ):
-    other = spark.newSession()
-    readers = [Warehouse(other, name, warehouse.location).table("t", ["part"]) for name in (warehouse.namespace, "none")]
-    seen = []
+    other, namespaces, seen = spark.newSession(), (warehouse.namespace, "none"), []
+    readers = [Warehouse(other, name, warehouse.location).table("t", ["part"]) for name in namespaces]
 
     def then_read(step):
         def run(*arguments):

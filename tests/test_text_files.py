@@ -59,14 +59,15 @@ def test_valid_files_agree_with_the_csv_module_at_any_block_size(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("block_bytes", "batch_rows", "broadcast_bytes"), [(3, 100, 1 << 30), (23, 3, 1 << 30), (23, 50, 0), (999, 2, 1 << 30)]
+    ("block_bytes", "batch_rows", "broadcast_bytes"),
+    [(3, 100, 1 << 30), (23, 3, 1 << 30), (23, 50, 0), (999, 2, 1 << 30)],
 )
 def test_any_mix_of_broken_quotes_reads_as_it_would_line_by_line(
     spark, tmp_path, monkeypatch, block_bytes, batch_rows, broadcast_bytes
 ):
     monkeypatch.setattr(text_files, "BROADCAST_BLOCK_BYTES", broadcast_bytes)
     rng, expected = random.Random(block_bytes + batch_rows), []
-    lines = ["", "a,b", "a,b", '"', '"', '""', '",a,"', 'a,"b', 'a,"', 'a",b', '",a', 'a"b', '"a"', 'a""b', 'a","b', '"""']
+    lines = '|a,b|a,b|"|"|""|",a,"|a,"b|a,"|a",b|",a|a"b|"a"|a""b|a","b|"""'.split("|")
     for number in range(8 * min(block_bytes, 20)):
         text = rng.choice(["\n", "\r\n"]).join(rng.choices(lines, k=rng.randint(1, 50)))
         (tmp_path / f"{number}.csv").write_bytes(text.encode())

@@ -94,7 +94,7 @@ class TextFiles:
     def _placed(self) -> DataFrame:
         """Each block's lines in order, numbered. Those of a record that crosses blocks have its ``first_line``."""
         rows, blocks = (
-            side.selectExpr("*", _FILE_KEY).selectExpr("* EXCEPT (file_name, block_start)", "file ^ block_start AS block")
+            side.selectExpr("* EXCEPT (file_name)", _FILE_KEY).selectExpr("*", "file ^ block_start AS block")
             for side in (self._rows, self._blocks)
         )
         if self._is_small:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.operators.frames import checkpoint
-from tripline.operators.freshness import judge_age
+from tripline.functions.sql_text import literal
+from tripline.functions.times import seconds_between
+from tripline.operators.frames import checkpoint, union_all
 from tripline.plans.models import DECLARED_CHECKS, FRESHNESS, ROW_FAULTS, bronze_rows
 from tripline.sources.months import month_files_only
 from tripline.storage.warehouse import Warehouse
@@ -72,24 +73,43 @@ class FreshnessWatch:
         self.alerts = warehouse.table("freshness_alerts")
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """Track each vendor's latest pickup in the month files among ``arrivals``."""
-        trips = with_timing_fault(bronze_rows(month_files_only(arrivals)), "pickup_datetime")
+        """Track each vendor's latest pickup in each month file among ``arrivals``."""
+        typed = bronze_rows(month_files_only(arrivals), keep=["load_month", "file_name"])
+        trips = with_timing_fault(typed, "pickup_datetime")
         believed = F.expr("IF(reason IS NULL, pickup_datetime, NULL)")
-        latest = trips.groupBy("vendor_id").agg(F.max(believed).alias("latest_pickup"))
+        latest = trips.groupBy("file_name", "vendor_id").agg(F.max(believed).alias("latest_pickup"))
         return start_job(latest, self.warehouse, "latest_pickups", self.store_batch, trigger, "complete")
 
     def store_batch(self, latest: DataFrame, batch_id: int) -> None:
         """Replace the latest pickups."""
         publish(self.latest, latest)
 
-    def check(self, now: datetime) -> DataFrame:
-        """Store and return the new alerts. Each level is raised once until fresher data arrives."""
-        latest = self.latest.read(if_absent="vendor_id bigint, latest_pickup timestamp_ntz")
-        vendors = latest.where("vendor_id IS NOT NULL").withColumn("scope", F.lit("vendor"))
-        feed = latest.agg(F.expr("max(latest_pickup) AS latest_pickup"), F.lit("feed").alias("scope"))
-        aged = judge_age(vendors.unionByName(feed, allowMissingColumns=True), "latest_pickup", [now], FRESHNESS)
-        due = aged.where("status != 'pass'").selectExpr(
-            "as_of AS raised_at", "scope", "vendor_id", "status AS level", "latest_pickup", "age_seconds"
+    def check(self, *moments: datetime, deliveries: DataFrame | None = None) -> DataFrame:
+        """Store and return the new alerts of some moments. Each level is raised once until fresher data arrives.
+
+        ``deliveries`` says when each ``file_name`` has ``arrived_at``. Each moment is then judged by just the
+        files that had arrived, so checks that were missed can be made up for, all in one job.
+        """
+        files = self.latest.read(if_absent="file_name string, vendor_id bigint, latest_pickup timestamp_ntz")
+        each_moment = f"explode(CAST(array({', '.join(map(literal, moments))}) AS ARRAY<TIMESTAMP_NTZ>)) AS as_of"
+        known = files.selectExpr("*", each_moment)
+        if deliveries is not None:
+            first_arrivals = deliveries.groupBy("file_name").agg(F.expr("min(arrived_at) AS arrived_at"))
+            known = known.join(first_arrivals, "file_name").where("arrived_at <= as_of")
+        scopes = [
+            known.where("vendor_id IS NOT NULL").selectExpr("as_of", "'vendor' AS scope", "vendor_id", "latest_pickup"),
+            known.selectExpr("as_of", "'feed' AS scope", "latest_pickup"),
+            self.warehouse.spark.range(1).selectExpr(each_moment, "'feed' AS scope"),
+        ]
+        due = (
+            union_all(scopes, fill_missing=True)
+            .groupBy("as_of", "scope", "vendor_id")
+            .agg(F.expr("max(latest_pickup) AS latest_pickup"))
+            .withColumn("age_seconds", seconds_between("latest_pickup", "as_of"))
+            .groupBy("scope", "vendor_id", FRESHNESS.status("age_seconds").alias("level"), "latest_pickup")
+            .agg(F.expr("min(as_of) AS raised_at"), F.expr("min(age_seconds) AS age_seconds"))
+            .where("level != 'pass'")
+            .select("raised_at", "scope", "vendor_id", "level", "latest_pickup", "age_seconds")
         )
         same_alert = " AND ".join(
             f"due.{name} <=> raised.{name}" for name in ("scope", "vendor_id", "level", "latest_pickup")
