@@ -176,7 +176,9 @@ class Manifest:
         shown = checkpoint(docs.select("doc_id", leaf_hash(self.fields).alias("leaf")))
         first = F.expr("min(struct(tree, place, leaf))")
         same_id = self._leaves.groupBy("doc_id").agg(first.alias("same_id"))
-        same_row = self._leaves.groupBy("doc_id", "leaf").agg(first.alias("same_row"))
+        repeated_ids = self._leaves.groupBy("doc_id").count().where("count > 1").drop("count")
+        namesakes = lookup_join(self._leaves, repeated_ids, ["doc_id"], "left_semi")
+        same_row = namesakes.groupBy("doc_id", "leaf").agg(first.alias("same_row"))
         matched = lookup_join(lookup_join(shown, same_row, ["doc_id", "leaf"]), same_id, ["doc_id"])
         listed = matched.selectExpr("doc_id", "leaf AS shown", "coalesce(same_row, same_id) AS listed")
         return (
