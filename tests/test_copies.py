@@ -123,6 +123,12 @@ def test_what_an_earlier_run_made_is_reported_but_never_removed(spark, warehouse
     assert everything_in(warehouse) == before
 
 
+def test_data_outside_of_any_copy_is_not_taken_for_an_absent_table(spark, warehouse):
+    edition(spark, 1).write.parquet(warehouse.path("t"), partitionBy="part")
+    with pytest.raises(ValueError, match="outside of any copy"):
+        warehouse.table("t", ["part"]).exists()
+
+
 def test_an_empty_copy_keeps_its_schema_for_a_new_catalog(spark, warehouse, table):
     table.replace(edition(spark, 2).limit(0))
     later = in_new_catalog(warehouse)

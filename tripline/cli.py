@@ -129,11 +129,13 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _build(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Rebuild staging and the mart, checking each layer."""
     lake, source = _lake(spark, options), _source(spark, options)
-    result = build_models(lake, source, not options.report_only, options.checks, not options.only_declared)
-    return [
+    gate, built_in = not options.report_only, not options.only_declared
+    result = build_models(lake, source, gate, options.checks, built_in, options.keep)
+    layers = [
         {**asdict(layer), "status": "reported" if options.report_only and layer.status == "failed" else layer.status}
         for layer in result.layers
     ]
+    return layers + [state._asdict() for state in result.copies]
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -269,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, checked)
     build.add_argument("--report-only", action="store_true", help="failed checks block nothing")
     build.add_argument("--only-declared", action="store_true", help="leave out the built-in checks")
+    build.add_argument("--keep", type=int, help="afterwards, expire all but so many copies of each table")
     command(_expire, lake).add_argument("--keep", type=int, default=2, help="copies to keep of each table")
     command(_check, checked).add_argument("--rules", help="Parquet rule table")
     command(_freshness, source).add_argument("--as-of", type=datetime.fromisoformat, help="by default now")

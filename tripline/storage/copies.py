@@ -30,8 +30,10 @@ class Copies:
         return f"{self.root}/copy-{number:06d}"
 
     def _started(self) -> list[int]:
-        found = map(_FOLDER.fullmatch, files.child_names(self.spark, self.root))
-        return sorted((int(name[1]) for name in found if name), reverse=True)
+        names = files.child_names(self.spark, self.root)
+        if any(name.startswith("part-") or "=" in name for name in names):
+            raise ValueError(f"{self.root} holds data outside of any copy, which no reader would see")
+        return sorted((int(found[1]) for found in map(_FOLDER.fullmatch, names) if found), reverse=True)
 
     def _schema_files(self, number: int) -> list[str]:
         folder = f"{self.path(number)}/_schema"
@@ -43,12 +45,8 @@ class Copies:
 
     def current(self) -> int | None:
         """The newest copy that counts, or None before the first."""
-        while started := self._started():
-            number = next(filter(self._schema_files, started), None)
-            # A writer may have added a copy and expired all listed ones since the listing.
-            if number is not None or started == self._started():
-                return number or next(self.complete(), None)
-        return None
+        # Asked twice, as a writer may have added a copy and expired all that the first listing had.
+        return next(self.complete(), None) or next(self.complete(), None)
 
     def begin(self) -> int:
         """Make the empty folder of the next copy, and return its number."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.plans.models import TRIP_COLUMNS
+from tripline.sources.deliveries import delivery_name
 from tripline.sources.landing import Landing
 from tripline.sources.lines import UNREADABLE, faulty_lines, judge_by_header, readable_lines
 from tripline.sources.months import FILE_PREFIX, FILE_SUFFIX, label_sql, month_of_file
@@ -47,7 +48,8 @@ class TripInbox:
     def start(self, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         """Parse the month files that no earlier run has taken. Other files are never opened."""
         text = arriving_lines(self.landing.spark, self.landing.location, batch_bytes=self.batch_bytes)
-        months = text.where(month_of_file("delivery", self.landing.prefix).isNotNull())
+        named = text.withColumn("delivery", delivery_name(self.landing.spark, self.landing.location))
+        months = named.where(month_of_file("delivery", self.landing.prefix).isNotNull()).drop("delivery")
         return start_job(months, self.warehouse, "arrived_trips", self.store_batch, trigger)
 
     def store_batch(self, text: DataFrame, batch_id: int) -> None:
