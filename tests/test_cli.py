@@ -112,7 +112,8 @@ def test_dropped_files_are_loaded_without_their_faulty_lines(run, tmp_path):
 def test_a_stream_resumes_in_a_new_catalog_after_only_undated_trips(run, spark, warehouse, tmp_path):
     deliver(tmp_path, "2024-01", "1,bad", header=HEADER)
     assert statuses(run("watch", tmp_path, "--job", "first-arrivals")) == (0, ["caught_up"])
-    spark.sql(f"DROP TABLE {warehouse.qualified('first_arrivals')}")
+    for known in spark.catalog.listTables(warehouse.namespace):
+        spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {warehouse.qualified(known.name)}")
     deliver(tmp_path, "2024-02", "1,bad", "1,2024-02-01", header=HEADER)
     assert statuses(run("watch", tmp_path, "--job", "first-arrivals")) == (0, ["caught_up"])
     assert FirstArrivals(warehouse).read().count() == 2
