@@ -92,6 +92,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's cache of words outlives its tokenizer, so a reused worker would grow with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:
