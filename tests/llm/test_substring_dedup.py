@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
+from tripline.llm.occurrences import later_occurrences, salted
 from tripline.llm.substring_dedup import Settings, remove_repeats
 
 
@@ -31,8 +32,8 @@ def test_a_near_copy_of_a_paragraph_goes_whole_and_a_distant_one_stays(spark):
 
 @pytest.mark.parametrize("chunk_members", [512, 8])
 def test_a_component_keeps_only_its_first_paragraph(spark, chunk_members):
-    # With excerpts as long as a paragraph, only the paragraphs' similarity can find these.
-    settings = Settings(min_words=120, excerpt_words=120, chunk_members=chunk_members)
+    # With segments as long as a paragraph, only similarity can find these.
+    settings = Settings(min_words=120, chunk_members=chunk_members)
     texts = [edited(prose(seed % 2, 120), seed, 1) for seed in range(90)]
     assert [row.n_removed for row in cleaned(spark, texts, settings)] == [0, 0] + [120] * 88
 
@@ -62,9 +63,9 @@ def words_in_repeated_windows(texts, length):
     return found
 
 
-@pytest.mark.parametrize("excerpt_words", [3, 8, 12])
-def test_exactly_the_words_of_repeated_windows_go(spark, excerpt_words):
-    chance, stock = random.Random(excerpt_words), prose(1, 150).split() + ["echo"] * 30
+@pytest.mark.parametrize(("seed", "rows_per_salt"), [(3, 1000), (8, 10), (12, 1000)])
+def test_exactly_the_words_of_repeated_windows_go(spark, seed, rows_per_salt):
+    chance, stock = random.Random(seed), prose(1, 150).split() + ["echo"] * 30
 
     def patchwork(seed):
         pieces = [stock[at : at + chance.randint(5, 25)] for at in chance.choices(range(len(stock)), k=3)]
@@ -73,11 +74,53 @@ def test_exactly_the_words_of_repeated_windows_go(spark, excerpt_words):
     # One word to a line, so that no paragraph is long enough to be compared.
     texts = ["\n".join(patchwork(seed)) for seed in range(300)]
     texts += texts[:20] + ["\n".join(prose(seed, 60, "cc").split()) for seed in range(3000)]
-    rows = cleaned(spark, texts, Settings(min_words=12, excerpt_words=excerpt_words))
+    rows = cleaned(spark, texts, Settings(min_words=12, rows_per_salt=rows_per_salt))
     removed = [{at for start, stop in row.removed for at in range(start, stop)} for row in rows]
     assert removed == words_in_repeated_windows(texts, 12)
 
 
+def test_a_pasted_passage_goes_with_its_edits_although_no_fifty_words_are_equal(spark):
+    passages = [prose(seed, 149) for seed in range(30)]
+    copies = [spaced_edits(passage, 50, 49) for passage in passages]
+    texts = [f"{prose(n, 60, 'bb')} {passage} {prose(n, 60, 'cc')}" for n, passage in enumerate(passages + copies)]
+    assert not any(words_in_repeated_windows(texts, 50))
+    rows = cleaned(spark, texts)
+    assert [row.text for row in rows[:30]] == texts[:30]
+    assert all(60 <= start and stop <= 209 for row in rows[30:] for start, stop in row.removed)
+    assert not any("other" in words_of(row.text) for row in rows[30:])
+
+
+def test_passages_of_just_fifty_words_are_found_anywhere_and_repetition_costs_no_other_word(spark):
+    passages = [prose(seed, 50) for seed in range(200)] + ["echo " * 50]
+
+    def filler(n, side):
+        return " ".join(f"{side}{n}x{at}" for at in range(n * len(side) % 13))
+
+    texts = [f"{filler(n, 'front')} {passage} {filler(n, 'end')}" for n, passage in enumerate(2 * passages)]
+    texts.append(f"{'again ' * 40}{prose(1, 10, 'bb')}{' again' * 40}")
+    texts = ["\n".join(text.split()) for text in texts]
+    removed = [{at for start, stop in row.removed for at in range(start, stop)} for row in cleaned(spark, texts)]
+    assert removed == words_in_repeated_windows(texts, 50)
+
+
+def test_paragraph_recall_against_all_pairs(spark):
+    texts = [edited(prose(seed % 40, 150), seed, seed % 7 // 2) for seed in range(240)]
+    sets = [set(zip(*(words[shift:] for shift in range(5)))) for words in map(words_of, texts)]
+    redundant = {n for n, own in enumerate(sets) for other in sets[:n] if len(own & other) >= 0.8 * len(own | other)}
+    rows = cleaned(spark, texts)
+    assert len(redundant) > 100 and not any(row.n_removed for row in rows[:40])
+    assert sum(rows[n].text == "" for n in redundant) >= 0.99 * len(redundant)
+
+
+def test_an_id_is_split_by_its_count_however_small_its_share(spark):
+    # One id has a third of the units, and each of the others has under a thousandth.
+    columns = "IF(id % 3 = 0, -1, id % 1000) AS id", "id AS doc_id", "id AS key", "0 AS at"
+    units = spark.range(150_000).selectExpr(*columns)
+    assert salted(units, 20).groupBy("id", "salt").count().agg({"count": "max"}).first()[0] <= 60
+    firsts = units.join(later_occurrences(units, 20), ["key", "at"], "left_anti").select("id", "key")
+    assert_rows(firsts, [tuple(row) for row in units.groupBy("id").min("key").collect()])
+
+
 def test_short_repeats_stay_and_a_repeat_within_one_text_goes(spark):
     short, long = prose(1, 49), prose(2, 60)
     texts = [f"{short}\n{prose(3, 80, 'bb')}", f"{prose(4, 80, 'cc')}\n{short}", f"{long}\nbetween\n{long}"]

@@ -1,13 +1,13 @@
 """Removing paragraphs and passages that a corpus repeats, all but their first occurrence.
 
-A paragraph is a line. Long ones are banded by MinHash, those that collide are verified by their
-exact Jaccard similarity, and each connected component keeps only its first paragraph.
-
-A passage that is pasted into the middle of a line, or runs over several short ones, leaves no two
-paragraphs similar. Every window of ``min_words`` words that occurs earlier is therefore removed too,
-without making a row for each. A window is known by its least excerpt, and the neighbouring windows
-that pick the same one form a stretch. A stretch that occurs earlier goes whole. Only stretches that
-share their excerpt but differ around it, at the ends of a passage, are compared window by window.
+Paragraphs are banded by MinHash, those that collide are verified exactly, and each connected component
+keeps only its first. Equal paragraphs would collide in every band, so one of them is banded for all.
+
+A long line is a paragraph, and goes whole. But a passage that is pasted into a line, or runs over
+several short ones, leaves no two lines similar. Texts are therefore also cut into paragraphs by their
+content (see ``segments``). Colliding segments that begin and end alike lie inside a copy: they are
+verified by their Jaccard similarity and go with their edits. Others may stick out of the copy, so they
+are moved by a few words each way, and go only where they then equal an earlier one.
 """
 
 from __future__ import annotations
@@ -17,63 +17,42 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.arrays import covered, offsets_of, row_sums, to_blobs, to_lists, to_struct
 from tripline.llm.minhash import Banding, jaccard_test, shingle_set, sketch
-from tripline.llm.texts import Words, merge_spans, runs_within, text_key, text_udf, window_minima
+from tripline.llm.occurrences import ROWS_PER_SALT, across_salts, corpus_order, later_in_salt, later_occurrences, salted
+from tripline.llm.segments import Segments
+from tripline.llm.texts import Words, merge_spans, text_key, text_udf
 from tripline.llm.tiles import CHUNK_MEMBERS, connect_similar
-from tripline.operators.frames import checkpoint, distinct_values
-from tripline.operators.joins import hot_keys, lookup_join
+from tripline.operators.frames import checkpoint
+from tripline.operators.joins import lookup_join
 
 _LINE_BREAK = ord("\n")
-_SALTS = 4096
-_STRETCHES = "at array<int>, stop array<int>, id array<long>, content array<long>"
 _CLEANED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What counts as a repeat. ``excerpt_words`` and ``chunk_members`` affect only the cost of finding it."""
+    """What counts as a repeat, and the chance that the bands ``miss`` a pair which is just at the threshold.
+
+    The numbers of hashes, ``chunk_members`` and ``rows_per_salt`` set only the cost of the search.
+    """
 
     min_words: int = 50
-    excerpt_words: int = 40
     threshold: float = 0.8
     shingle_words: int = 5
-    hashes: int = 64
     miss: float = 1e-3
+    hashes: int = 64
+    segment_hashes: int = 16
     chunk_members: int = CHUNK_MEMBERS
+    rows_per_salt: int = ROWS_PER_SALT
 
-
-def _salted(units: DataFrame) -> DataFrame:
-    """Spread the units of each frequent ``id`` over a ``salt`` from 1; all others get 0.
-
-    The sample that finds such ids never affects a result.
-    """
-    frequent = hot_keys(units, ["id"])
-    frequent = [] if frequent is None else distinct_values(frequent, "id")
-    salt = F.when(F.col("id").isin(frequent), F.pmod(F.hash("key", "at"), F.lit(_SALTS)) + 1).otherwise(0)
-    return units.withColumn("salt", salt)
-
-
-def _corpus_order() -> list[Column | str]:
-    return [F.asc_nulls_last("doc_id"), "key", "at"]
-
-
-def _is_later(*group: str) -> Column:
-    return F.rank().over(Window.partitionBy(*group).orderBy(*_corpus_order())) > 1
-
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The places (``key``, ``at``) of all units but the first with each ``id``, in order of ``doc_id``.
-
-    Units are shuffled once, and only the first under each salt goes on to meet the others.
-    """
-    ranked = _salted(units.select("id", "doc_id", "key", "at")).withColumn("later", _is_later("id", "salt"))
-    ranked = checkpoint(ranked.where("later OR salt > 0"))
-    finalists = ranked.where("NOT later").withColumn("later", _is_later("id"))
-    return ranked.unionByName(finalists).where("later").select("key", "at")
+    @property
+    def segments(self) -> Segments:
+        """How texts are cut, whatever their lines."""
+        return Segments(self.min_words, self.shingle_words, self.threshold)
 
 
 def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -103,80 +82,93 @@ def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
         settings.chunk_members,
     )
     clustered = lookup_join(paragraphs.drop("bands"), components, ["id"]).withColumn("id", F.coalesce("root", "id"))
-    return _later_occurrences(clustered).groupBy("key").agg(F.collect_set("at").alias("lines"))
-
-
-def _stretches(texts: pa.Array, window_words: int, excerpt_words: int) -> pa.Array:
-    """Per text, each stretch's words from ``at`` up to ``stop``, its excerpt's ``id`` and its whole ``content``."""
-    words = Words(texts, lower=True)
-    excerpts, (windows, _) = words.run_hashes(excerpt_words), words.runs(window_words)
-    picked = window_minima(excerpts, window_words - excerpt_words + 1)[windows]
-    opens, closes = np.diff(picked, prepend=-1) != 0, np.diff(picked, append=-1) != 0
-    starts, stops = windows[opens], windows[closes] + window_words
-    offsets = np.searchsorted(starts, words.offsets)
-    base = np.repeat(words.offsets[:-1], np.diff(offsets))
-    return to_struct(
-        at=to_lists((starts - base).astype(np.int32), offsets),
-        stop=to_lists((stops - base).astype(np.int32), offsets),
-        id=to_lists(excerpts[picked[opens]].view(np.int64), offsets),
-        content=to_lists(words.span_hashes(starts, stops).view(np.int64), offsets),
-    )
+    return later_occurrences(clustered, settings.rows_per_salt).groupBy("key").agg(F.collect_set("at").alias("lines"))
 
 
-def _windows(texts: pa.Array, spans: pa.Array, window_words: int) -> pa.Array:
-    """Per text, the place ``at`` and the ``id`` of every window within the given spans."""
-    words = Words(texts, lower=True)
-    base = words.offsets[pc.list_parent_indices(spans)]
-    starts, span_offsets = runs_within(*(base + field.to_numpy() for field in spans.flatten().flatten()), window_words)
-    at = (starts - np.repeat(base, np.diff(span_offsets))).astype(np.int32)
-    windows = to_struct(at=at, id=words.span_hashes(starts, starts + window_words).view(np.int64))
-    return to_lists(windows, span_offsets[offsets_of(pc.list_value_length(spans).to_numpy())])
-
-
-def _suspect_stretches(stretches: DataFrame) -> DataFrame:
-    """The stretches that are ``later`` than an equal one, and the others that may share windows with any."""
-    same_excerpt = (
+def _fold_equal(segments: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The segments that are ``later`` than one in equal surroundings, and the others that may share their anchor."""
+    same_anchor = (
         Window.partitionBy("id", "salt")
-        .orderBy("content", *_corpus_order())
+        .orderBy("content", *corpus_order())
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    shared = _salted(stretches).withColumns(
+    shared = salted(segments.withColumnRenamed("anchor", "id"), rows_per_salt).withColumns(
         {
-            "holders": F.count("*").over(same_excerpt),
-            "differing": F.min("content").over(same_excerpt) != F.max("content").over(same_excerpt),
+            "holders": F.count("*").over(same_anchor),
+            "differing": F.min("content").over(same_anchor) != F.max("content").over(same_anchor),
         }
     )
-    ranked = checkpoint(
-        shared.where("holders > 1 OR salt > 0")
-        .withColumn("later", _is_later("id", "salt", "content"))
-        .where("later OR differing OR salt > 0")
-        .selectExpr("doc_id", "key", "at", "stop", "later", "IF(NOT later AND salt > 0, content, NULL) AS finalist")
+    ranked = shared.where("holders > 1 OR salt > 0").withColumn("later", later_in_salt("content"))
+    suspects = ranked.where("later OR differing OR salt > 0").drop("holders", "differing")
+    return across_salts(suspects, "content").withColumnRenamed("id", "anchor")
+
+
+def _with_segments(docs: DataFrame, segments: DataFrame, *fields: str) -> DataFrame:
+    """The documents that hold any of the segments, with those ``wanted`` as an array of their fields."""
+    wanted = segments.groupBy("key").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
+    return lookup_join(docs, wanted, ["key"], "inner")
+
+
+def _band_collisions(docs: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
+    """Each segment's place, ``id`` and ``ends``, once for every ``bucket`` in which it meets another.
+
+    The anchor is a row of every band. So a segment does not collide with its overlapping neighbours,
+    and one that is alone on its anchor needs no signature.
+    """
+    banding = Banding.tuned(settings.threshold, settings.segment_hashes, settings.miss)
+    sketched = checkpoint(
+        _with_segments(docs, segments, "at", "anchor")
+        .select("doc_id", "key", "wanted", settings.segments.sketches("text", "wanted.at", banding).alias("sketch"))
+        .select("doc_id", "key", F.inline(F.arrays_zip("wanted", "sketch")))
+        .select("doc_id", "key", "wanted.*", "sketch.*")
     )
-    finalists = ranked.where("finalist IS NOT NULL").withColumn("later", _is_later("finalist"))
-    return ranked.where("finalist IS NULL").unionByName(finalists).selectExpr("key", "at AS start", "stop", "later")
+    banded = sketched.selectExpr("*", "explode(bands) AS band").selectExpr(
+        "doc_id", "key", "at", "id", "ends", "xxhash64(anchor, band) AS bucket"
+    )
+    shared = banded.groupBy("bucket").count().where("count > 1").drop("count")
+    return checkpoint(lookup_join(banded, shared, ["bucket"], "left_semi"))
 
 
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
+def _edited_copies(docs: DataFrame, collisions: DataFrame, settings: Settings) -> DataFrame:
+    """The segments that are verified to be similar to one with the same ends. Their ``id`` names their component."""
 
+    def shingles(ids: DataFrame) -> DataFrame:
+        wanted = lookup_join(collisions.select("key", "at", "id"), ids, ["id"], "left_semi").dropDuplicates(["id"])
+        return (
+            _with_segments(docs, wanted, "at", "id")
+            .select("wanted", settings.segments.shingle_sets("text", "wanted.at").alias("payload"))
+            .select(F.inline(F.arrays_zip("wanted", "payload")))
+            .select("wanted.id", F.lit(1).alias("copies"), "payload")
+        )
 
-def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document ``key``, the ``spans`` of words that lie in a window which also occurs earlier."""
-    length, excerpt_words = settings.min_words, settings.excerpt_words
-    cut = text_udf(lambda texts: _stretches(texts, length, excerpt_words), _STRETCHES)("text")
-    stretches = checkpoint(docs.select("doc_id", "key", cut.alias("cut")).select("doc_id", "key", "cut.*"))
-    suspects = _suspect_stretches(
-        stretches.select("doc_id", "key", F.inline(F.arrays_zip("at", "stop", "id", "content")))
+    members = collisions.where("ends IS NOT NULL").selectExpr("xxhash64(bucket, ends) AS group", "id").distinct()
+    components = connect_similar(
+        checkpoint(members).withColumn("bytes", F.lit(8 * settings.segments.shingles)),
+        shingles,
+        jaccard_test(settings.threshold),
+        settings.chunk_members,
     )
+    return lookup_join(collisions, components, ["id"], "inner").selectExpr("doc_id", "key", "at", "root AS id")
+
 
-    doubtful = lookup_join(docs, _spans_by_document(suspects.where("NOT later")), ["key"], "inner")
-    within = text_udf(lambda texts, spans: _windows(texts, spans, length), "array<struct<at: int, id: long>>")
-    windows = checkpoint(doubtful.select("doc_id", "key", within("text", "spans").alias("windows")))
-    ends = _later_occurrences(windows.select("doc_id", "key", F.inline("windows")))
-    repeated = suspects.where("later").drop("later").unionByName(
-        ends.selectExpr("key", "at AS start", f"at + {length} AS stop")
+def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
+    """Per document ``key``, the ``spans`` of words that an earlier segment makes redundant."""
+    segments = settings.segments
+    cut = checkpoint(docs.select("doc_id", "key", segments.cut("text").alias("cut")).select("doc_id", "key", "cut.*"))
+    folded = _fold_equal(
+        cut.select("doc_id", "key", F.inline(F.arrays_zip("at", "stop", "anchor", "content"))), settings.rows_per_salt
     )
-    return _spans_by_document(merge_spans(repeated, "key"))
+    collisions = _band_collisions(docs, folded.where("NOT later"), settings)
+
+    moved = _with_segments(docs, collisions, "at").withColumn("shifts", segments.shifts("text", "wanted.at"))
+    shifts = checkpoint(moved.select("doc_id", "key", "shifts.*"))
+    units = shifts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id")))
+    later = later_occurrences(units.unionByName(_edited_copies(docs, collisions, settings)), settings.rows_per_salt)
+
+    equal = folded.where("later").selectExpr("key", f"greatest(at - {segments.overhang}, 0) AS start", "stop")
+    similar = later.selectExpr("key", "at AS start", f"at + {segments.length} AS stop")
+    merged = merge_spans(equal.unionByName(similar), "key")
+    return merged.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
 
 
 def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
@@ -222,8 +214,6 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     ``doc_id`` and ``text`` are one document and get equal results. A text of any length is searched
     whole. No rows give no rows.
     """
-    if not 0 < settings.excerpt_words <= settings.min_words:
-        raise ValueError("an excerpt must be between one word and min_words long")
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.make_valid_utf8("text").alias("text"))
     removals = checkpoint(_repeated_lines(docs, settings)).join(_repeated_spans(docs, settings), "key", "full")
     cleaned = text_udf(_cut, _CLEANED)("text", F.coalesce("lines", F.array()), F.coalesce("spans", F.array()))
