@@ -115,6 +115,13 @@ def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
             yield DataFile(child, size, status.getModificationTime())
 
 
+def mean_file_bytes(spark: SparkSession, folder: str) -> float:
+    """The mean size of the files below a folder, as the file system sums them up; 0 if there are none."""
+    file_system, path = resolve(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether there is any visible, non-empty file at or below a path."""
     return any(data_files(spark, path))

@@ -11,10 +11,14 @@ from tripline.functions.numbers import to_integer
 from tripline.functions.times import month_label, to_timestamp
 from tripline.operators.bloom import possibly_among
 from tripline.operators.frames import checkpoint, distinct_values
+from tripline.storage import files
 from tripline.storage.warehouse import Warehouse
 from tripline.streaming.arrivals import AVAILABLE_NOW, Trigger, start_job, with_batch_id
 
 _SCHEMA = "id string, line_id bigint, file_name string, vendor_id bigint, passenger_count bigint"
+FOLD_EVERY = 16
+# Opening a file costs about as much as reading this much of one.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 class FirstArrivals:
@@ -23,10 +27,18 @@ class FirstArrivals:
     The output is also the memory of seen ids, so no state store has to hold every id forever. An
     id fixes its pickup month, and a batch is compared only with the stored months it touches. Of those,
     only the ids that pass a Bloom filter of the batch's own are shuffled.
+
+    Each batch adds files of its own, which a replay of it overwrites. Once in ``fold_every`` batches, if
+    the files average under ``small_file_bytes``, the finished batches are folded into one. The number of
+    files thus follows the stored bytes and not the batches, and a table of large files is never rewritten.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, fold_every: int = FOLD_EVERY, small_file_bytes: int = SMALL_FILE_BYTES):
+        if fold_every < 1:
+            raise ValueError(f"batches cannot be folded once in {fold_every}")
         self.warehouse = warehouse
+        self.fold_every = fold_every
+        self.small_file_bytes = small_file_bytes
         self.table = warehouse.table("first_arrivals", partition_by=["pickup_month", "batch_id"])
 
     def start(self, arrivals: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -52,12 +64,20 @@ class FirstArrivals:
         earliest = F.expr("min(struct(line_id, file_name, vendor_id, passenger_count, pickup_month)) AS first")
         firsts = keyed.groupBy("id").agg(earliest).select("id", "first.*")
         if self.table.exists():
+            if batch_id and batch_id % self.fold_every == 0:
+                self._fold_before(batch_id)
             firsts = checkpoint(firsts)
             seen = self.table.read_partitions(distinct_values(firsts, "pickup_month")).where(f"batch_id < {batch_id}")
             # Both sides have one row per id, so a hot id cannot skew this join.
             firsts = firsts.join(possibly_among(seen.select("id"), firsts, "id"), "id", "left_anti")
         self.table.replace_partitions(with_batch_id(firsts, batch_id))
 
+    def _fold_before(self, batch_id: int) -> None:
+        """Make all earlier batches one. That is written as a new copy, so a crash on the way loses no id."""
+        if files.mean_file_bytes(self.warehouse.spark, self.table.location) < self.small_file_bytes:
+            self.table.replace(self.table.scan().withColumn("batch_id", F.greatest("batch_id", F.lit(batch_id - 1))))
+            self.table.expire(keep=2)
+
     def read(self) -> DataFrame:
         """The first arrivals so far."""
         return self.table.read(if_absent=_SCHEMA).drop("pickup_month", "batch_id")
