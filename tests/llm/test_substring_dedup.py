@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
-from tripline.llm.occurrences import later_occurrences, salted
+from tripline.llm.occurrences import later_occurrences, salted, sampled
 from tripline.llm.substring_dedup import Settings, remove_repeats
 
 
@@ -116,7 +116,7 @@ def test_an_id_is_split_by_its_count_however_small_its_share(spark):
     # One id has a third of the units, and each of the others has under a thousandth.
     columns = "IF(id % 3 = 0, -1, id % 1000) AS id", "id AS doc_id", "id AS key", "0 AS at"
     units = spark.range(150_000).selectExpr(*columns)
-    assert salted(units, 20).groupBy("id", "salt").count().agg({"count": "max"}).first()[0] <= 60
+    assert salted(units, sampled(units, 20)).groupBy("id", "salt").count().agg({"count": "max"}).first()[0] <= 60
     firsts = units.join(later_occurrences(units, 20), ["key", "at"], "left_anti").select("id", "key")
     assert_rows(firsts, [tuple(row) for row in units.groupBy("id").min("key").collect()])
 

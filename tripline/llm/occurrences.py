@@ -20,12 +20,16 @@ _SAMPLED_PER_SALT = 10
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, key, at)"
 
 
-def salted(units: DataFrame, rows_per_salt: int) -> DataFrame:
-    """Spread the units of each frequent ``id`` over a ``salt`` from 1; all others get 0.
+def sampled(rows: DataFrame, rows_per_salt: int) -> DataFrame:
+    """Enough units, or documents that units are made from, to estimate which ids need a salt."""
+    return rows.sample(min(_SAMPLED_PER_SALT / rows_per_salt, 1.0), seed=0)
 
-    The sample that estimates the counts never affects a result.
+
+def salted(units: DataFrame, sample: DataFrame) -> DataFrame:
+    """Spread the units of each ``id`` that the sample shows to be frequent over a ``salt`` from 1; others get 0.
+
+    The sample picks a unit's route, never its result.
     """
-    sample = units.select("id").sample(min(_SAMPLED_PER_SALT / rows_per_salt, 1.0), seed=0)
     salts = sample.groupBy("id").agg(F.expr(f"count(*) div {_SAMPLED_PER_SALT} + 1 AS salts")).where("salts > 1")
     salt = F.expr("int(coalesce(pmod(hash(key, at), salts) + 1, 0))")
     return lookup_join(units, salts, ["id"]).withColumn("salt", salt).drop("salts")
@@ -55,5 +59,14 @@ def across_salts(ranked: DataFrame, same: str) -> DataFrame:
 
 def later_occurrences(units: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The ``key`` and ``at`` of all units but the first with each ``id``."""
-    ranked = salted(units.select("id", "doc_id", "key", "at"), rows_per_salt).withColumn("later", later_in_salt())
+    units = units.select("id", "doc_id", "key", "at")
+    ranked = salted(units, sampled(units, rows_per_salt)).withColumn("later", later_in_salt())
     return across_salts(ranked.where("later OR salt > 0"), "id").where("later").select("key", "at")
+
+
+def shared_occurrences(units: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The ``key`` and ``at`` of all units whose ``id`` another has too."""
+    units = units.select("id", "key", "at")
+    holders = F.count("*").over(Window.partitionBy("id", "salt"))
+    counted = salted(units, sampled(units, rows_per_salt)).withColumn("holders", holders)
+    return counted.where("holders > 1 OR salt > 0").select("key", "at")

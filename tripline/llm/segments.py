@@ -22,15 +22,19 @@ from tripline.llm.minhash import Banding
 from tripline.llm.texts import Words, text_udf, window_minima
 
 
-def _locate(words: Words, starts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _locate(words: Words, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's list of word positions as positions in the whole slice, with the texts' offsets."""
-    offsets = offsets_of(pc.list_value_length(starts).to_numpy())
-    return words.offsets[owners(offsets)] + starts.flatten().to_numpy(), offsets
+    offsets = offsets_of(pc.list_value_length(anchors).to_numpy())
+    return words.offsets[owners(offsets)] + anchors.flatten().to_numpy(), offsets
+
+
+def _within_text(words: Words, positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return (positions - words.offsets[owners(offsets)]).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Column functions for segments of ``length`` words. A segment is named by the word ``at`` which it begins."""
+    """Column functions for segments of ``length`` words. A segment is named by the position of its anchor."""
 
     length: int
     shingle_words: int
@@ -45,90 +49,116 @@ class Segments:
         """How many shingles a segment has."""
         return self.length - self.shingle_words + 1
 
+    @property
+    def lead(self) -> int:
+        """How many words of a segment precede its anchor, unless it is at an end of its text."""
+        return (self.shingles - 1) // 2
+
     @property
     def overhang(self) -> int:
         """In how many words at one end two segments may differ and still reach the threshold."""
-        return min(int(self.shingles * (1 - self.threshold) / (1 + self.threshold)), (self.shingles - 1) // 2)
-
-    def _surroundings(self, words: Words, starts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segments widened by the overhang, within their texts. That takes in all windows which pick their anchors."""
-        text = owners(offsets)
-        stops = np.minimum(starts + self.length + self.overhang, words.offsets[text + 1])
-        return np.maximum(starts - self.overhang, words.offsets[text]), stops
-
-    def _shingle_rows(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A row of shingles for each segment, in which the repeats of one are numbered apart."""
-        columns = np.arange(self.shingles)
-        rows = np.sort(shingles[starts[:, None] + columns], axis=1)
+        return min(int(self.shingles * (1 - self.threshold) / (1 + self.threshold)), self.lead // 2)
+
+    @property
+    def reach(self) -> tuple[int, int]:
+        """An anchor's surroundings: the words before it, and from it on, in all windows that could pick it."""
+        return self.lead + self.overhang, self.length - self.lead + self.overhang
+
+    def _surroundings(self, words: Words, anchors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, (before, after) = owners(offsets), self.reach
+        return np.maximum(anchors - before, words.offsets[text]), np.minimum(anchors + after, words.offsets[text + 1])
+
+    def _starts(self, words: Words, anchors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        low, high = self._surroundings(words, anchors, offsets)
+        return (anchors - self.lead).clip(low, high - self.length)
+
+    def _cores(self, words: Words, anchors: np.ndarray) -> np.ndarray:
+        """Hashes of the anchors with the words next to them, which lie in every window that picks them."""
+        return words.span_hashes(anchors - self.overhang, anchors + self.shingle_words + self.overhang)
+
+    def _ids(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        return words.span_hashes(starts, starts + self.length).view(np.int64)
+
+    def _shingle_rows(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        return words.run_hashes(self.shingle_words)[starts[:, None] + np.arange(self.shingles)]
+
+    def _as_sets(self, rows: np.ndarray) -> np.ndarray:
+        """Rows of shingles in which the repeats of one are numbered apart."""
+        rows, columns = np.sort(rows, axis=1), np.arange(self.shingles)
         first_equal = np.maximum.accumulate(np.where(rows != np.roll(rows, 1, axis=1), columns, 0), axis=1)
         return mix(rows + (columns - first_equal).astype(np.uint64))
 
     def cut(self, text: Column | str) -> Column:
-        """Arrays of each segment's ``at`` and ``anchor``, and its surroundings' ``stop`` and hashed ``content``."""
+        """Arrays of where all anchors are ``at``, and of hashes of their ``core`` and whole ``surroundings``."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            words, lead = Words(texts, lower=True), (self.shingles - 1) // 2
-            shingles, (windows, window_offsets) = words.run_hashes(self.shingle_words), words.runs(self.length)
-            picked = window_minima(shingles, 2 * self.overhang + 1)[windows + lead - self.overhang]
+            words = Words(texts, lower=True)
+            windows, window_offsets = words.runs(self.length)
+            least = window_minima(words.run_hashes(self.shingle_words), 2 * self.overhang + 1)
+            picked = least[windows + self.lead - self.overhang]
             opening = np.flatnonzero(np.diff(picked, prepend=-1))
             anchors, offsets = picked[opening], np.searchsorted(opening, window_offsets)
-            base, end = words.offsets[owners(offsets)], words.offsets[owners(offsets) + 1]
-            starts = (anchors - lead).clip(base, end - self.length)
-            low, high = self._surroundings(words, starts, offsets)
+            surroundings = words.span_hashes(*self._surroundings(words, anchors, offsets))
             return to_struct(
-                at=to_lists((starts - base).astype(np.int32), offsets),
-                stop=to_lists((high - base).astype(np.int32), offsets),
-                anchor=to_lists(shingles[anchors].view(np.int64), offsets),
-                content=to_lists(words.span_hashes(low, high).view(np.int64), offsets),
+                at=to_lists(_within_text(words, anchors, offsets), offsets),
+                core=to_lists(self._cores(words, anchors).view(np.int64), offsets),
+                surroundings=to_lists(surroundings.view(np.int64), offsets),
             )
 
-        return text_udf(compute, "at array<int>, stop array<int>, anchor array<long>, content array<long>")(text)
+        return text_udf(compute, "at array<int>, core array<long>, surroundings array<long>")(text)
 
-    def sketches(self, text: Column | str, starts: Column | str, banding: Banding) -> Column:
-        """For some segments of a text: their ``id``, a hash of the shingles at their ``ends``, and their ``bands``.
+    def sketches(self, text: Column | str, anchors: Column | str, banding: Banding) -> Column:
+        """For some segments of a text: ``at``, their ``start``, their ``id``, their ``frame`` and their ``bands``.
 
-        ``ends`` is null if the first shingle recurs inside, as the segment could then pass for a copy of itself, moved.
+        The core is a row of every band, so that a segment does not collide with its overlapping neighbours.
+        The frame hashes the core with the first and last shingle. It is null if the first recurs inside,
+        as the segment could then pass for a copy of itself, moved.
         """
         multipliers = mix(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
         def compute(texts: pa.Array, wanted: pa.Array) -> pa.Array:
             words = Words(texts, lower=True)
-            shingles, (at, offsets) = words.run_hashes(self.shingle_words), _locate(words, wanted)
-            columns = self._shingle_rows(shingles, at).T.astype(np.uint32, order="C")
+            at, offsets = _locate(words, wanted)
+            starts, cores = self._starts(words, at, offsets), self._cores(words, at)
+            rows = self._shingle_rows(words, starts)
+            frames, recurs = hash_rows(rows[:, [0, -1]]) + cores, (rows[:, 1:] == rows[:, :1]).any(axis=1)
+            columns = self._as_sets(rows).T.astype(np.uint32, order="C")
             minima = np.column_stack([(columns * multiplier).min(axis=0) for multiplier in multipliers])
-            keys = hash_rows(minima.reshape(-1, banding.rows)).astype(np.int32)
-            recurs = (shingles[at[:, None] + np.arange(1, self.shingles)] == shingles[at, None]).any(axis=1)
+            keys = hash_rows(minima.reshape(-1, banding.rows)) + np.repeat(cores, banding.bands)
             sketched = to_struct(
-                id=words.span_hashes(at, at + self.length).view(np.int64),
-                ends=pa.array((mix(shingles[at]) + shingles[at + self.shingles - 1]).view(np.int64), mask=recurs),
-                bands=to_lists(keys, banding.bands * np.arange(len(at) + 1)),
+                at=wanted.flatten(),
+                start=_within_text(words, starts, offsets),
+                id=self._ids(words, starts),
+                frame=pa.array(frames.view(np.int64), mask=recurs),
+                bands=to_lists(keys.view(np.int64), banding.bands * np.arange(len(at) + 1)),
             )
             return to_lists(sketched, offsets)
 
-        return text_udf(compute, "array<struct<id: long, ends: long, bands: array<int>>>")(text, starts)
+        fields = "at: int, start: int, id: long, frame: long, bands: array<long>"
+        return text_udf(compute, f"array<struct<{fields}>>")(text, anchors)
 
-    def shingle_sets(self, text: Column | str, starts: Column | str) -> Column:
-        """For some segments of a text, the payloads that ``jaccard_test`` compares."""
+    def shingle_sets(self, text: Column | str, anchors: Column | str) -> Column:
+        """For some segments of a text, their ``id`` and the ``payload`` that ``jaccard_test`` compares."""
 
         def compute(texts: pa.Array, wanted: pa.Array) -> pa.Array:
             words = Words(texts, lower=True)
             at, offsets = _locate(words, wanted)
-            rows = self._shingle_rows(words.run_hashes(self.shingle_words), at)
-            return to_lists(to_blobs(rows.ravel(), self.shingles * np.arange(len(at) + 1)), offsets)
+            starts = self._starts(words, at, offsets)
+            sets = self._as_sets(self._shingle_rows(words, starts))
+            payloads = to_blobs(sets.ravel(), self.shingles * np.arange(len(at) + 1))
+            return to_lists(to_struct(id=self._ids(words, starts), payload=payloads), offsets)
 
-        return text_udf(compute, "array<binary>")(text, starts)
+        return text_udf(compute, "array<struct<id: long, payload: binary>>")(text, anchors)
 
-    def shifts(self, text: Column | str, starts: Column | str) -> Column:
-        """Arrays of the ``at`` and ``id`` of each window that one of some segments becomes, moved by its overhang."""
+    def shifts(self, text: Column | str, anchors: Column | str) -> Column:
+        """Arrays of the start, ``at``, and the ``id`` of each window that some segments become when they are moved."""
 
         def compute(texts: pa.Array, wanted: pa.Array) -> pa.Array:
             words = Words(texts, lower=True)
             low, high = self._surroundings(words, *_locate(words, wanted))
-            at = np.flatnonzero(covered(low, high - self.length + 1, len(words.starts)))
-            offsets = np.searchsorted(at, words.offsets)
-            return to_struct(
-                at=to_lists((at - words.offsets[owners(offsets)]).astype(np.int32), offsets),
-                id=to_lists(words.span_hashes(at, at + self.length).view(np.int64), offsets),
-            )
+            starts = np.flatnonzero(covered(low, high - self.length + 1, len(words.starts)))
+            offsets = np.searchsorted(starts, words.offsets)
+            places = _within_text(words, starts, offsets)
+            return to_struct(at=to_lists(places, offsets), id=to_lists(self._ids(words, starts), offsets))
 
-        return text_udf(compute, "at array<int>, id array<long>")(text, starts)
+        return text_udf(compute, "at array<int>, id array<long>")(text, anchors)

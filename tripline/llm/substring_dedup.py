@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripline.llm import occurrences
 from tripline.llm.arrays import covered, offsets_of, row_sums, to_blobs, to_lists, to_struct
 from tripline.llm.minhash import Banding, jaccard_test, shingle_set, sketch
-from tripline.llm.occurrences import ROWS_PER_SALT, across_salts, corpus_order, later_in_salt, later_occurrences, salted
 from tripline.llm.segments import Segments
 from tripline.llm.texts import Words, merge_spans, text_key, text_udf
 from tripline.llm.tiles import CHUNK_MEMBERS, connect_similar
@@ -47,7 +47,7 @@ class Settings:
     hashes: int = 64
     segment_hashes: int = 16
     chunk_members: int = CHUNK_MEMBERS
-    rows_per_salt: int = ROWS_PER_SALT
+    rows_per_salt: int = occurrences.ROWS_PER_SALT
 
     @property
     def segments(self) -> Segments:
@@ -82,90 +82,87 @@ def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
         settings.chunk_members,
     )
     clustered = lookup_join(paragraphs.drop("bands"), components, ["id"]).withColumn("id", F.coalesce("root", "id"))
-    return later_occurrences(clustered, settings.rows_per_salt).groupBy("key").agg(F.collect_set("at").alias("lines"))
+    later = occurrences.later_occurrences(clustered, settings.rows_per_salt)
+    return later.groupBy("key").agg(F.collect_set("at").alias("lines"))
 
 
-def _fold_equal(segments: DataFrame, rows_per_salt: int) -> DataFrame:
-    """The segments that are ``later`` than one in equal surroundings, and the others that may share their anchor."""
-    same_anchor = (
+def _fold_equal(docs: DataFrame, settings: Settings) -> DataFrame:
+    """The segments that are ``later`` than one in equal surroundings, and the others that may share their core.
+
+    The core is a row of every band, so a segment that is alone with its own needs no signature.
+    """
+
+    def segments_of(some: DataFrame) -> DataFrame:
+        cut = some.select("doc_id", "key", settings.segments.cut("text").alias("cut")).select("doc_id", "key", "cut.*")
+        rows = cut.select("doc_id", "key", F.inline(F.arrays_zip("at", "core", "surroundings")))
+        return rows.withColumnRenamed("core", "id")
+
+    same_core = (
         Window.partitionBy("id", "salt")
-        .orderBy("content", *corpus_order())
+        .orderBy("surroundings", *occurrences.corpus_order())
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    shared = salted(segments.withColumnRenamed("anchor", "id"), rows_per_salt).withColumns(
+    sample = segments_of(occurrences.sampled(docs, settings.rows_per_salt))
+    shared = occurrences.salted(segments_of(docs), sample).withColumns(
         {
-            "holders": F.count("*").over(same_anchor),
-            "differing": F.min("content").over(same_anchor) != F.max("content").over(same_anchor),
+            "holders": F.count("*").over(same_core),
+            "differing": F.min("surroundings").over(same_core) != F.max("surroundings").over(same_core),
         }
     )
-    ranked = shared.where("holders > 1 OR salt > 0").withColumn("later", later_in_salt("content"))
-    suspects = ranked.where("later OR differing OR salt > 0").drop("holders", "differing")
-    return across_salts(suspects, "content").withColumnRenamed("id", "anchor")
-
+    ranked = shared.where("holders > 1 OR salt > 0").withColumn("later", occurrences.later_in_salt("surroundings"))
+    suspects = ranked.where("later OR differing OR salt > 0").drop("id", "holders", "differing")
+    return occurrences.across_salts(suspects, "surroundings")
 
-def _with_segments(docs: DataFrame, segments: DataFrame, *fields: str) -> DataFrame:
-    """The documents that hold any of the segments, with those ``wanted`` as an array of their fields."""
-    wanted = segments.groupBy("key").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
-    return lookup_join(docs, wanted, ["key"], "inner")
 
+def _with_anchors(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The documents that hold any of the segments, with the positions of their ``anchors``."""
+    return lookup_join(docs, segments.groupBy("key").agg(F.collect_set("at").alias("anchors")), ["key"], "inner")
 
-def _band_collisions(docs: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
-    """Each segment's place, ``id`` and ``ends``, once for every ``bucket`` in which it meets another.
 
-    The anchor is a row of every band. So a segment does not collide with its overlapping neighbours,
-    and one that is alone on its anchor needs no signature.
-    """
+def _colliding(docs: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
+    """Those of the segments that agree with another in a band, with their ``start``, ``id`` and ``frame``."""
     banding = Banding.tuned(settings.threshold, settings.segment_hashes, settings.miss)
-    sketched = checkpoint(
-        _with_segments(docs, segments, "at", "anchor")
-        .select("doc_id", "key", "wanted", settings.segments.sketches("text", "wanted.at", banding).alias("sketch"))
-        .select("doc_id", "key", F.inline(F.arrays_zip("wanted", "sketch")))
-        .select("doc_id", "key", "wanted.*", "sketch.*")
-    )
-    banded = sketched.selectExpr("*", "explode(bands) AS band").selectExpr(
-        "doc_id", "key", "at", "id", "ends", "xxhash64(anchor, band) AS bucket"
-    )
-    shared = banded.groupBy("bucket").count().where("count > 1").drop("count")
-    return checkpoint(lookup_join(banded, shared, ["bucket"], "left_semi"))
+    sketches = settings.segments.sketches("text", "anchors", banding).alias("sketches")
+    sketched = checkpoint(_with_anchors(docs, segments).select("doc_id", "key", sketches))
+    banded = sketched.select("key", F.inline("sketches")).selectExpr("key", "at", "explode(bands) AS id")
+    collisions = occurrences.shared_occurrences(banded, settings.rows_per_salt).distinct()
+    rows = sketched.select("doc_id", "key", F.inline("sketches")).drop("bands")
+    return checkpoint(rows.join(collisions.hint("merge"), ["key", "at"], "left_semi"))
 
 
-def _edited_copies(docs: DataFrame, collisions: DataFrame, settings: Settings) -> DataFrame:
-    """The segments that are verified to be similar to one with the same ends. Their ``id`` names their component."""
+def _edited_copies(docs: DataFrame, colliding: DataFrame, settings: Settings) -> DataFrame:
+    """The starts of segments that are verified to be similar to one in the same frame, with their component's id."""
 
     def shingles(ids: DataFrame) -> DataFrame:
-        wanted = lookup_join(collisions.select("key", "at", "id"), ids, ["id"], "left_semi").dropDuplicates(["id"])
-        return (
-            _with_segments(docs, wanted, "at", "id")
-            .select("wanted", settings.segments.shingle_sets("text", "wanted.at").alias("payload"))
-            .select(F.inline(F.arrays_zip("wanted", "payload")))
-            .select("wanted.id", F.lit(1).alias("copies"), "payload")
-        )
+        wanted = lookup_join(colliding.select("key", "at", "id"), ids, ["id"], "left_semi").dropDuplicates(["id"])
+        sets = _with_anchors(docs, wanted).select(settings.segments.shingle_sets("text", "anchors").alias("sets"))
+        return sets.select(F.inline("sets")).withColumn("copies", F.lit(1))
 
-    members = collisions.where("ends IS NOT NULL").selectExpr("xxhash64(bucket, ends) AS group", "id").distinct()
+    members = colliding.where("frame IS NOT NULL").selectExpr("frame AS group", "id").distinct()
     components = connect_similar(
-        checkpoint(members).withColumn("bytes", F.lit(8 * settings.segments.shingles)),
+        members.withColumn("bytes", F.lit(8 * settings.segments.shingles)),
         shingles,
         jaccard_test(settings.threshold),
         settings.chunk_members,
     )
-    return lookup_join(collisions, components, ["id"], "inner").selectExpr("doc_id", "key", "at", "root AS id")
+    similar = lookup_join(colliding, components, ["id"], "inner")
+    return similar.selectExpr("doc_id", "key", "start AS at", "root AS id")
 
 
 def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document ``key``, the ``spans`` of words that an earlier segment makes redundant."""
+    """Per document ``key``, the ``spans`` of words that an earlier segment makes redundant. One may pass the end."""
     segments = settings.segments
-    cut = checkpoint(docs.select("doc_id", "key", segments.cut("text").alias("cut")).select("doc_id", "key", "cut.*"))
-    folded = _fold_equal(
-        cut.select("doc_id", "key", F.inline(F.arrays_zip("at", "stop", "anchor", "content"))), settings.rows_per_salt
-    )
-    collisions = _band_collisions(docs, folded.where("NOT later"), settings)
+    folded = _fold_equal(docs, settings)
+    colliding = _colliding(docs, folded.where("NOT later"), settings)
 
-    moved = _with_segments(docs, collisions, "at").withColumn("shifts", segments.shifts("text", "wanted.at"))
+    moved = _with_anchors(docs, colliding).withColumn("shifts", segments.shifts("text", "anchors"))
     shifts = checkpoint(moved.select("doc_id", "key", "shifts.*"))
     units = shifts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id")))
-    later = later_occurrences(units.unionByName(_edited_copies(docs, collisions, settings)), settings.rows_per_salt)
+    units = units.unionByName(_edited_copies(docs, colliding, settings))
+    later = occurrences.later_occurrences(units, settings.rows_per_salt)
 
-    equal = folded.where("later").selectExpr("key", f"greatest(at - {segments.overhang}, 0) AS start", "stop")
+    before, after = segments.reach
+    equal = folded.where("later").selectExpr("key", f"greatest(at - {before}, 0) AS start", f"at + {after} AS stop")
     similar = later.selectExpr("key", "at AS start", f"at + {segments.length} AS stop")
     merged = merge_spans(equal.unionByName(similar), "key")
     return merged.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
@@ -178,8 +175,8 @@ def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
     line_starts = np.append(0, np.flatnonzero(data == _LINE_BREAK) + 1)
     first_words = np.searchsorted(words.starts, line_starts)
     line = np.searchsorted(line_starts, words.text_bounds)[pc.list_parent_indices(lines)] + lines.flatten().to_numpy()
-    base = words.offsets[pc.list_parent_indices(spans)]
-    span_starts, span_stops = (base + field.to_numpy() for field in spans.flatten().flatten())
+    base, end = (bounds[pc.list_parent_indices(spans)] for bounds in (words.offsets, words.offsets[1:]))
+    span_starts, span_stops = (np.minimum(base + field.to_numpy(), end) for field in spans.flatten().flatten())
     span_starts, span_stops = np.append(span_starts, first_words[line]), np.append(span_stops, first_words[line + 1])
     gone = covered(span_starts, span_stops, len(words.starts))
 
