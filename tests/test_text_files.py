@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import assert_rows, shuffled
 from tripline.functions.records import split_record
 from tripline.session import using_settings
-from tripline.sources import text_files
+from tripline.sources import quote_scan, text_files
 from tripline.sources.text_files import read_lines
 
 FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*)'
@@ -82,7 +82,8 @@ def test_a_stray_quote_swallows_no_line_unless_the_whole_is_a_valid_record(spark
     assert [row.line for row in read_lines(spark, str(tmp_path), ",").orderBy("line_id").collect()] == records
 
 
-def test_only_records_that_cross_a_block_are_shuffled_even_without_automatic_broadcasts(spark, tmp_path):
+def test_only_records_that_cross_a_block_are_shuffled_even_without_automatic_broadcasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quote_scan, "EARLY_LINES", 0)
     (tmp_path / "one.csv").write_text("a,b\n" + '1,plain\n2,"two\nlines"\n' * 2000)
     with in_blocks(spark, 4001), using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lines = read_lines(spark, str(tmp_path), ",")
@@ -90,6 +91,42 @@ def test_only_records_that_cross_a_block_are_shuffled_even_without_automatic_bro
     assert lines.count() == 4001 and lines.sparkSession is spark
 
 
+def text_scans(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString().count("FileScan text")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_end_early_in_the_next_block_need_no_shuffle_and_no_further_scan(spark, tmp_path, line_end):
+    records = [f'{n},"first\n\nmiddle, ""{n}""\r\nlast"' if n % 3 else f'{n},"two\n"' for n in range(400)]
+    text = line_end.join(["a,b", *records])
+    (tmp_path / "one.csv").write_bytes(text.encode())
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "499", "spark.sql.files.openCostInBytes": "499"}):
+        lines = read_lines(spark, str(tmp_path), ",").select("line_id", "line")
+        assert text_scans(lines) == 1 and shuffled(lines, "shuffleRecordsWritten") == 0
+    assert_rows(lines, read_in_order(text))
+
+
+@pytest.mark.parametrize(
+    ("rest", "broadcast_bytes"),
+    [
+        ("x\n" * quote_scan.EARLY_LINES, 1 << 30),
+        ("x" * (quote_scan.EARLY_LINE_BYTES + 1) + "\n", 1 << 30),
+        ("x" * 2000 + "\n", 2000),
+    ],
+    ids=["many lines", "a long line", "too much to broadcast"],
+)
+def test_the_rest_of_a_record_that_cannot_be_handed_back_is_fetched(
+    spark, tmp_path, monkeypatch, rest, broadcast_bytes
+):
+    monkeypatch.setattr(text_files, "BROADCAST_BLOCK_BYTES", broadcast_bytes)
+    text = f'a,b\n1,"{"y" * 100_000}\n{rest}end"\n2,plain\n'
+    (tmp_path / "one.csv").write_text(text)
+    with in_blocks(spark, 100_000), using_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        lines = read_lines(spark, str(tmp_path), ",").select("line_id", "line")
+    assert text_scans(lines) == 2
+    assert_rows(lines, read_in_order(text))
+
+
 def test_files_without_an_open_quote_need_no_python(spark, tmp_path, capsys):
     (tmp_path / "one.csv").write_text('a,b\n1,"quoted, but ""whole"""\n')
     read_lines(spark, str(tmp_path), ",").explain()

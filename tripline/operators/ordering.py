@@ -18,7 +18,7 @@ from tripline.operators.frames import checkpoint, collect_few
 
 _MAX_RANGES = 10_000_000
 # A monotonically increasing id holds its partition above this many bits, and counts rows below.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], amount: Column) -> tuple[DataFrame, list[int]]:
@@ -28,7 +28,7 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], amount: Colum
         .sortWithinPartitions(*order)
         .withColumns({"_amount": amount.cast("long"), "_place": F.monotonically_increasing_id()})
     )
-    sums = ranges.groupBy(F.shiftright("_place", _ROW_BITS)).agg(F.sum("_amount"))
+    sums = ranges.groupBy(F.shiftright("_place", ROW_BITS)).agg(F.sum("_amount"))
     totals = dict(collect_few(sums, "ranges", _MAX_RANGES))
     return ranges, list(itertools.accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0))
 
@@ -36,8 +36,8 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], amount: Colum
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in the given order. Rows that tie get neighbouring numbers."""
     ranges, starts = _sorted_ranges(rows, order, F.lit(1))
-    start = F.from_json(F.lit(str(starts)), "array<long>")[F.shiftright("_place", _ROW_BITS).cast("int")]
-    return ranges.withColumn(name, start + F.col("_place") % (1 << _ROW_BITS) + 1).drop("_amount", "_place")
+    start = F.from_json(F.lit(str(starts)), "array<long>")[F.shiftright("_place", ROW_BITS).cast("int")]
+    return ranges.withColumn(name, start + F.col("_place") % (1 << ROW_BITS) + 1).drop("_amount", "_place")
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
@@ -48,7 +48,7 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: st
         total = None
         for batch in filter(len, batches):
             if total is None:
-                total = starts[batch["_place"][0].as_py() >> _ROW_BITS]
+                total = starts[batch["_place"][0].as_py() >> ROW_BITS]
             amounts = batch["_amount"].to_numpy()
             after = total + np.cumsum(amounts)
             total = after[-1]

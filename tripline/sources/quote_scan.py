@@ -9,6 +9,8 @@ record, a line may also *open* one.
 
 So each block amounts to a function from state to state. A prefix scan of these over a file, one row
 for each block, tells every block whether it starts inside a record, and whether its last one ever ends.
+The scan also keeps the first few lines that each task reads. If those end a record of the block before,
+they are handed back to it, so that nothing has to be fetched or shuffled to complete that record.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.records import is_record_sql
+from tripline.operators.ordering import ROW_BITS
 
 # The bits of a line's kind. One that can both close and open flips the state; any other that decides sets it.
 DECIDES, CLOSES, OPENS = 1, 2, 4
 _FLIPS = DECIDES | CLOSES | OPENS
 _KINDS = 8
+# How many of a task's first lines are kept, and how long each may be. This picks a record's route, never its text.
+EARLY_LINES, EARLY_LINE_BYTES = 64, 1 << 16
 
 
 def without_return_sql(text: str) -> str:
@@ -48,10 +53,15 @@ def kind_sql(line: str, separator: str) -> str:
 
 
 def _summarise(lines: DataFrame) -> DataFrame:
-    """What each block does to the state: what it last ``sets`` it to, if at all, and how many ``flips`` follow."""
+    """What each block does to the state: what it last ``sets`` it to, if at all, and how many ``flips`` follow.
+
+    ``head_text`` holds its lines up to the first that decides, if that one could close and all of them were kept.
+    """
     block, mark = ["file_name", "block_start"], f"row * {_KINDS} + kind"
-    # A line that flips is a group of its own here, so that all others are summed up in generated code.
-    pieces = lines.groupBy(*block, F.expr(f"IF(kind = {_FLIPS}, row, NULL) AS flipping_row")).agg(
+    is_early = f"block_start > 0 AND row % {1 << ROW_BITS} < {EARLY_LINES} AND octet_length(line) <= {EARLY_LINE_BYTES}"
+    # A line that flips or is kept is a group of its own here, so that all others are summed up in generated code.
+    apart = f"IF(kind = {_FLIPS}, row, NULL) AS flipping_row", f"IF({is_early}, struct(row, line), NULL) AS early"
+    pieces = lines.groupBy(*block, *map(F.expr, apart)).agg(
         F.expr("min(row) AS first_row"),
         F.expr("max(row) AS last_row"),
         F.expr(f"min(IF(kind > 0, {mark}, NULL)) AS first_mark"),
@@ -63,12 +73,16 @@ def _summarise(lines: DataFrame) -> DataFrame:
         *(F.min(name).alias(name) for name in ("first_row", "first_mark")),
         *(F.max(name).alias(name) for name in ("last_row", "last_deciding_row", "setting_mark", "top_kind")),
         F.expr("collect_list(flipping_row) AS flipping_rows"),
+        F.expr("sort_array(collect_list(early)) AS early"),
     )
+    head = f"filter(early, kept -> kept.row <= first_mark div {_KINDS}).line"
     return blocks.selectExpr(
-        "*",
+        "* EXCEPT (early)",
         f"int(setting_mark & {OPENS} > 0) AS sets",
         f"array_size(filter(flipping_rows, row -> row > coalesce(setting_mark div {_KINDS}, -1))) AS flips",
         f"first_mark & {CLOSES} > 0 AS closes_first",
+        f"""IF(first_mark & {CLOSES} > 0 AND array_size({head}) = first_mark div {_KINDS} - first_row + 1,
+            array_join({head}, '\\n'), NULL) AS head_text""",
     )
 
 
@@ -78,7 +92,9 @@ def scan_blocks(lines: DataFrame) -> DataFrame:
     A row plus the block's ``shift`` is its line number. The rows up to ``head_end`` continue a record that
     began earlier, in line ``head_line``. A record is still open from ``tail_row`` to the block's end, and
     ``tail_closes`` says whether a later block closes it. ``has_opener`` is false if no line can open one.
+    Where the next block ``hands_back`` the rest of that record, it is this one's ``tail_text``.
     """
+    in_order = "OVER (PARTITION BY file_name ORDER BY block_start)"
     up_to = "OVER (PARTITION BY file_name ORDER BY block_start {} ROWS BETWEEN UNBOUNDED PRECEDING AND {})".format
     so_far, earlier, later = up_to("ASC", "CURRENT ROW"), up_to("ASC", "1 PRECEDING"), up_to("DESC", "1 PRECEDING")
     return (
@@ -101,12 +117,18 @@ def scan_blocks(lines: DataFrame) -> DataFrame:
             "last_row",
             "shift",
             "head_line",
+            "head_text",
             f"""IF(starts_open = 1 AND coalesce(closes_first, tail_closes),
                 coalesce(first_mark div {_KINDS}, last_row), NULL) AS head_end""",
             "IF((coalesce(sets, starts_open) + flips) % 2 = 1, last_deciding_row, NULL) AS tail_row",
             "tail_closes",
             f"top_kind & {OPENS} > 0 AS has_opener",
         )
+        .selectExpr(
+            "* EXCEPT (head_text)",
+            f"IF(tail_row IS NULL, NULL, lead(head_text) {in_order}) AS tail_text",
+            f"head_text IS NOT NULL AND lag(tail_row) {in_order} IS NOT NULL AS hands_back",
+        )
     )
 
 

@@ -2,8 +2,8 @@
 
 Files of any size are read in blocks, and how they are cut never changes the result. A record may span
 any number of lines and have any number of fields. A first scan sums up each block's quotes (see
-``quote_scan``). After that each block puts its own records together where it lies, and only those
-that cross the end of a block are shuffled. The text itself is never stored.
+``quote_scan``). In a second, each block puts the records that begin in it together where it lies. Only
+a record whose end in a later block the first scan did not keep takes a third scan, and is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripline.functions.sql_text import is_among
 from tripline.operators.frames import checkpoint_measuring, collect_few, local_frame
 from tripline.sources.deliveries import delivery_name, relative_name
-from tripline.sources.quote_scan import DECIDES, OPENS, join_records, kind_sql, scan_blocks, without_return_sql
+from tripline.sources.quote_scan import CLOSES, DECIDES, OPENS, join_records, kind_sql, scan_blocks, without_return_sql
 
 # What ``TextFiles`` needs from a batch or stream of text files.
 TEXT_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value AS line")
@@ -25,6 +25,8 @@ BROADCAST_BLOCK_BYTES = 128 * 1024 * 1024
 
 _FILE_KEY = "xxhash64(file_name) AS file"
 _LEAST_BLOCKS = "spark.sql.files.minPartitionNum"
+# In place of a ``first_line``, marks the lines that the block before has already been given.
+_HANDED_BACK = -1
 
 
 class TextFiles:
@@ -42,13 +44,20 @@ class TextFiles:
         self._line = "line" if line_end else f"{without_return_sql('line')} AS line"
         kind = kind_sql("line", separator) if multi_line and not line_end else "0"
         self._rows = text.selectExpr("*", "monotonically_increasing_id() AS row").selectExpr("*", f"{kind} AS kind")
-        self._blocks, self._found = checkpoint_measuring(
+        self._blocks, found = checkpoint_measuring(
             scan_blocks(self._rows).withColumn("delivery", delivery_name(text.sparkSession, folder)),
             bytes="coalesce(sum(96 + octet_length(delivery) + IF(block_start = 0, octet_length(file_name), 0)), 0)",
             openers="count_if(has_opener)",
             crossings="count(head_end)",
+            tails="count(tail_text)",
+            tail_bytes="coalesce(sum(octet_length(tail_text)), 0)",
         )
-        self._is_small = self._found["bytes"] <= BROADCAST_BLOCK_BYTES
+        self._is_small, self._has_openers = found["bytes"] <= BROADCAST_BLOCK_BYTES, found["openers"] > 0
+        self._unfetched_parts = found["crossings"]
+        if found["bytes"] + found["tail_bytes"] <= BROADCAST_BLOCK_BYTES:
+            self._unfetched_parts -= found["tails"]
+        else:
+            self._blocks = self._blocks.withColumns({"tail_text": F.expr("string(NULL)"), "hands_back": F.lit(False)})
 
     @classmethod
     def read(
@@ -78,9 +87,9 @@ class TextFiles:
         """
         placed = self._placed()
         own = placed.where("first_line IS NULL").drop("first_line")
-        records = (own.mapInArrow(join_records, own.schema) if self._found["openers"] else own).drop("kind")
-        if self._found["crossings"]:
-            parts = placed.where("first_line IS NOT NULL").groupBy("file", "first_line")
+        records = (own.mapInArrow(join_records, own.schema) if self._has_openers else own).drop("kind")
+        if self._unfetched_parts:
+            parts = placed.where(f"first_line != {_HANDED_BACK}").groupBy("file", "first_line")
             joined = F.expr("array_join(sort_array(collect_list(struct(line_id, line))).line, '\\n')")
             records = records.union(parts.agg(joined))
         names = self._blocks.where("block_start = 0").selectExpr(_FILE_KEY, "delivery", "file_name")
@@ -92,7 +101,10 @@ class TextFiles:
         return named.selectExpr("delivery", "file_name", "line_id", self._line)
 
     def _placed(self) -> DataFrame:
-        """Each block's lines in order, numbered. Those of a record that crosses blocks have its ``first_line``."""
+        """Each block's lines in order, numbered, the last with any text that was handed back to it.
+
+        The lines of any other record that crosses blocks have its ``first_line``.
+        """
         rows, blocks = (
             side.selectExpr("* EXCEPT (file_name)", _FILE_KEY).selectExpr("*", "file ^ block_start AS block")
             for side in (self._rows, self._blocks)
@@ -102,22 +114,24 @@ class TextFiles:
         else:
             gathered = rows.repartition("block").join(blocks.drop("file").hint("merge"), "block", "left")
             joined = gathered.sortWithinPartitions("row")
+        is_completed = "row = last_row AND tail_text IS NOT NULL"
         # No record runs on from one block's own lines into another's, and one that the block leaves open is none.
         kind = f"""CASE
-            WHEN row = tail_row THEN {DECIDES}
+            WHEN {is_completed} THEN IF(row = tail_row, {DECIDES}, {DECIDES | CLOSES})
+            WHEN row = tail_row THEN IF(tail_text IS NULL, {DECIDES}, {DECIDES | OPENS})
             WHEN row = coalesce(head_end + 1, first_row) THEN kind & {OPENS} | {DECIDES}
             ELSE kind
         END"""
         return joined.selectExpr(
             "file",
             "row + shift AS line_id",
-            "line",
+            f"IF({is_completed}, line || '\\n' || tail_text, line) AS line",
             f"{kind} AS kind",
-            """CASE
+            f"""CASE
                 WHEN (row BETWEEN first_row AND last_row) IS NOT TRUE
                     THEN raise_error(coalesce(delivery, 'a file') || ' has changed while it was read')
-                WHEN row <= head_end THEN head_line
-                WHEN row >= tail_row AND tail_closes THEN tail_row + shift
+                WHEN row <= head_end THEN IF(hands_back, {_HANDED_BACK}, head_line)
+                WHEN row >= tail_row AND tail_closes AND tail_text IS NULL THEN tail_row + shift
             END AS first_line""",
         )
 
