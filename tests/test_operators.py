@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tripline.operators import checks, multisets, sketches
+from tripline.operators import checks, joins, multisets, sketches
 from tripline.operators.components import connected_components
 from tripline.operators.frames import local_frame
 from tripline.operators.intervals import daily_peaks
@@ -51,12 +51,38 @@ def test_lookup_join_gives_the_same_rows_by_either_route(spark, how, broadcast_b
 def test_lookup_join_does_not_send_a_hot_key_to_one_task(spark):
     rows = spark.range(600_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     lookup = spark.range(-1, 100_000).selectExpr("id AS key", "id AS value")
-    assert_rows(hot_keys(rows, ["key"]), [(-1,)])
+    assert_rows(hot_keys(rows, ["key"]), [(-1, 3)])
     assert hot_keys(spark.range(600_000), ["id"]) is None
     with using_settings(spark, NO_COALESCING):
         assert largest_task(lookup_join(rows, lookup, ["key"], broadcast_bytes=0)) < 100_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_keys_whose_lookup_rows_cannot_be_broadcast_give_the_rows_of_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    key = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN -1 ELSE id END AS key"
+    rows = spark.range(20_000, numPartitions=8).selectExpr(key, "id div 10 AS number")
+    lookup = spark.range(1, 20_000, 3).selectExpr("nullif(id, 1) AS key", "string(id) AS name")
+    plain = rows.join(lookup.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
+    assert_rows(lookup_join(rows, lookup, ["key"], how, broadcast_bytes=0), list(map(tuple, plain.collect())))
+
+
+def test_a_hot_key_is_split_even_if_its_rows_are_equal_and_its_lookup_row_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(600_000, numPartitions=24).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    lookup = spark.range(-1, 100_000).selectExpr("id AS key", "id AS value")
+    with using_settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task(lookup_join(rows, lookup, ["key"], broadcast_bytes=0)) < 100_000
+
+
+def test_with_many_partitions_a_key_is_hot_below_a_thousandth_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROUTING_SAMPLE", 1.0)
+    rows = spark.range(20_000, numPartitions=1).selectExpr("IF(id < 16, -1, id) AS key")
+    assert hot_keys(rows, ["key"]) is None
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert_rows(hot_keys(rows, ["key"]), [(-1, 4)])
+
+
 def test_repeating_rows_undoes_counting_them_and_spreads_a_hot_row(spark):
     copies = {"none": 0, "one": 1, "few": 16, "more": 17, "exact": 20_000, None: 300_001}
     repeated = multisets.repeat_rows(local_frame(spark, copies.items(), "name string, copies long"))

@@ -12,7 +12,8 @@ from tripline.functions.sql_text import identifier
 from tripline.operators.frames import checkpoint_measuring
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_HOT_KEYS = 1000
+# A key is hot above one such part of the rows, or above one shuffle partition's worth if that is less.
+HOT_KEY_PARTS = 1000
 _ROUTING_SAMPLE = 0.01
 _ROW_OVERHEAD_BYTES = 16
 
@@ -44,14 +45,36 @@ def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> Da
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys that hold more than a thousandth of a sample, so fewer than a thousand of them."""
+    """The keys that a sample shows to be hot, each with the shuffle partitions that it would fill as ``_salts``.
+
+    They are fewer than ``HOT_KEY_PARTS`` or than the shuffle partitions, whichever is more.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts, sample = checkpoint_measuring(
         rows.select(*on).sample(_ROUTING_SAMPLE, seed=0).groupBy(*on).agg(F.expr("count(*) AS seen")),
         total="coalesce(sum(seen), 0)",
         largest="coalesce(max(seen), 0)",
     )
-    threshold = sample["total"] // MAX_HOT_KEYS
-    return counts.where(f"seen > {threshold}").drop("seen") if sample["largest"] > threshold else None
+    threshold = sample["total"] // max(HOT_KEY_PARTS, partitions)
+    if sample["largest"] <= threshold:
+        return None
+    salts = F.expr(f"int(ceil(seen / {sample['total']} * {partitions})) AS _salts")
+    return counts.where(f"seen > {threshold}").select(*on, salts)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle both sides, dealing a hot key's rows out over its salts and copying its lookup row to each.
+
+    The salt follows a row's partition, so equal rows are split too, and a repeated task deals its rows alike.
+    """
+    dealt, copied = (
+        _join(side, hot, on, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        for side, salt in (
+            (rows, "spark_partition_id() % coalesce(_salts, 1)"),
+            (lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+        )
+    )
+    return _join(dealt, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -65,7 +88,8 @@ def lookup_join(
 
     The lookup is computed once and measured. A small one is broadcast. For a large one, rows
     with hot keys are joined where they lie, against just those keys' lookup rows, and only the
-    rest is shuffled. The sample that finds hot keys picks a row's route, never its result.
+    rest is shuffled. If even those lookup rows are too large to broadcast, hot keys are salted.
+    The sample that finds hot keys picks a row's route, never its result.
     Adaptive skew handling alone would not do, as it skips joins whose input is an aggregate.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -82,7 +106,7 @@ def lookup_join(
     hot = F.broadcast(hot)
     hot_lookup, hot_bytes = _measured(_join(lookup, hot, on, "left_semi"))
     if hot_bytes > max(broadcast_bytes, BROADCAST_BYTES):
-        return _join(rows, lookup.hint("merge"), on, how)
+        return _salted_join(rows, lookup, hot, on, how)
     in_place = _join(_join(rows, hot, on, "left_semi"), F.broadcast(hot_lookup), on, how)
     shuffled = _join(_join(rows, hot, on, "left_anti"), lookup.hint("merge"), on, how)
     return in_place.unionByName(shuffled)
