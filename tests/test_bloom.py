@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of, shuffled
+from tests.comparing import assert_rows, rows_of, shuffled
 from tripline.functions.keys import surrogate_key
 from tripline.operators import checks
 from tripline.operators.bloom import possibly_among, possibly_repeated
+from tripline.operators.frames import local_frame
 
 
 @pytest.fixture
@@ -29,6 +30,23 @@ def test_repeated_ids_are_exact_with_less_than_half_of_the_shuffle(trips, check)
     assert rows_of(found) == rows_of(plain)
 
 
+def test_counting_repeated_ids_in_one_pass_shuffles_them_packed(trips):
+    found, plain = checks.count_failures(trips, {"id_unique": checks.unique("id")}), counted(trips)
+    assert shuffled(found, "shuffleBytesWritten") < 0.7 * shuffled(plain, "shuffleBytesWritten")
+    assert_rows(found, [("id_unique", plain.count())])
+
+
+def test_texts_that_resemble_an_id_or_its_bytes_are_told_from_it(spark):
+    key = b"JKLMNOjklmnoJKLM".hex()
+    texts = [key, key.upper(), "JKLMNOjklmnoJKLM", "JKLMNOjklmnoJKL", "JKLMNOjklmnoJKL\0", "JKLMNOjklmnoJKLM\0"]
+    texts += ["", "\0", "0" * 31, "0" * 32, "0" * 33, "g" * 32, "é" * 16, " " + key[1:], key[:-1] + "\n"]
+    copies = {text: 2 + at for at, text in enumerate(texts)}
+    values = [(text,) for text, count in {**copies, None: 2, "once": 1}.items() for _ in range(count)]
+    rows = local_frame(spark, values, "id string")
+    assert_rows(checks.unique("id").violations(rows), list(copies.items()))
+    assert_rows(checks.count_failures(rows, {"unique": checks.unique("id")}), [("unique", len(texts))])
+
+
 def test_a_filter_that_is_far_too_small_costs_no_repeated_row(trips):
     suspects = possibly_repeated(trips, F.col("id"), word_bits=2)
     assert suspects.count() > 60_000 and rows_of(counted(suspects)) == rows_of(counted(trips))

@@ -32,6 +32,18 @@ def surrogate_key(*columns: str) -> Column:
     return F.expr(surrogate_key_sql(columns))
 
 
+def packed_sql(text: str) -> str:
+    """SQL for a text as bytes, one to one. A surrogate key takes 16 instead of 32, and no other text takes 16."""
+    as_key = f"IF(octet_length({text}) = 32 AND {text} = lower({text}), unhex({text}), NULL)"
+    return f"coalesce({as_key}, IF(octet_length({text}) < 16, binary({text}), binary({text}) || X'00'))"
+
+
+def unpacked_sql(packed: str) -> str:
+    """SQL that undoes :func:`packed_sql`."""
+    size = f"length({packed})"
+    return f"IF({size} = 16, lower(hex({packed})), string(substr({packed}, 1, {size} - int({size} > 16))))"
+
+
 def row_hash(*columns: str) -> Column:
     """A fast 64-bit hash of columns. Spark's own skips nulls, so the null flags are hashed too."""
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(identifier, columns))})")

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.keys import key_text_sql
+from tripline.functions.keys import key_text_sql, packed_sql, unpacked_sql
 from tripline.functions.sql_text import Value, identifier, is_among, literal
 from tripline.operators.bloom import possibly_repeated
 from tripline.operators.frames import union_all
@@ -57,11 +57,15 @@ class ValueCheck:
         """The offending values, each with its exact ``n_records``.
 
         Where texts must repeat to offend, a pass over their hashes comes first, so unique ones are not shuffled.
+        Surrogate keys that remain suspect, however many they are, are shuffled at half their size.
         """
         column, faulty = identifier(self.column), rows.where(self.fault)
-        if self.least > 1 and rows.select(column).dtypes[0][1] in ("string", "binary"):
+        kind = rows.select(column).dtypes[0][1]
+        if self.least > 1 and kind in ("string", "binary"):
             faulty = possibly_repeated(faulty, F.expr(self.made_from or column))
-        return faulty.groupBy(column).agg(F.expr("count(*) AS n_records")).where(f"n_records >= {self.least}")
+        key, value = (packed_sql(column), unpacked_sql("key")) if kind == "string" else (column, "key")
+        counted = faulty.selectExpr(f"{key} AS key").groupBy("key").agg(F.expr("count(*) AS n_records"))
+        return counted.where(f"n_records >= {self.least}").selectExpr(f"{value} AS {column}", "n_records")
 
     def where(self, scope: str) -> ValueCheck:
         """The same check on only the rows that meet an SQL condition."""
@@ -170,13 +174,15 @@ def relationships(column: str, parent: DataFrame, parent_column: str, first_of:
 
 
 def _count_offending_values(rows: DataFrame, checks: Mapping[str, ValueCheck]) -> DataFrame:
-    """The failures of any number of value checks, from one scan that stacks their values."""
+    """The failures of any number of value checks, from one scan that stacks their values, texts packed."""
     columns = list(dict.fromkeys(check.column for check in checks.values()))
     type_of = dict(zip(columns, (kind for _, kind in rows.select(*map(identifier, columns)).dtypes)))
     types = list(dict.fromkeys(type_of.values()))
 
     def entry(number: int, check: ValueCheck) -> str:
-        values = (identifier(check.column) if kind == type_of[check.column] else "NULL" for kind in types)
+        column, own_type = identifier(check.column), type_of[check.column]
+        value = packed_sql(column) if own_type == "string" else column
+        values = (value if kind == own_type else "NULL" for kind in types)
         return ", ".join([f"IF({check.fault}, {number}, NULL)", str(check.least), *values])
 
     fields = ["number", "least", *(f"value_{at}" for at in range(len(types)))]
