@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,39 @@ def test_subroots_are_listed_by_source(stored):
     assert_rows(manifest.subroots(), expected)
 
 
+def test_forged_leaves_and_blocks_do_not_verify_against_the_published_root(spark, stored):
+    manifest, rows = stored
+    forged, folder, mixed = frame(spark, [(*rows[0][:4], "forged")]), scratch_folder(spark), scratch_folder(spark)
+    Manifest.write(forged, folder)
+    for part in ("leaves", "blocks"):
+        spark.read.parquet(f"{folder}/{part}").write.parquet(f"{mixed}/{part}")
+    spark.read.parquet(f"{folder}/summary").withColumn("root", F.lit(manifest.root)).write.parquet(f"{mixed}/summary")
+    assert_rows(Manifest(spark, mixed).verify(forged).selectExpr("folded_root = root", "verified"), [(True, False)])
+
+
+def test_changes_between_two_manifests_are_those_of_comparing_their_rows(spark, stored):
+    earlier, old = stored
+    new = [(*old[0][:4], "edited"), (old[1][0], None, *old[1][2:]), old[3], *old[3:], (None, "fresh", None, None, None)]
+
+    def rows_under(rows, key):
+        return Counter(row for row in rows if row[:2] == key)
+
+    versions = {row[:2]: (rows_under(old, row[:2]), rows_under(new, row[:2])) for row in old + new}
+    expected = [
+        (source, doc_id, "changed" if before and now else "added" if now else "removed")
+        for (doc_id, source), (before, now) in versions.items()
+        if before != now
+    ]
+    assert len(expected) == 6
+    assert_rows(Manifest.write(frame(spark, new), scratch_folder(spark)).changes_since(earlier), expected)
+    assert earlier.changes_since(earlier).collect() == []
+
+
+def test_manifests_of_different_fields_cannot_be_compared(spark, stored):
+    with pytest.raises(ValueError, match="cannot be compared"):
+        Manifest.write(frame(spark, []), scratch_folder(spark), fields=["text"]).changes_since(stored[0])
+
+
 def test_no_documents_have_no_root_and_verify_nothing(spark):
     manifest = Manifest.write(frame(spark, []), scratch_folder(spark))
     assert manifest.root is None and manifest.proofs().collect() == []

@@ -170,7 +170,7 @@ class Manifest:
         """Hold each row against the listed document with its ``doc_id``, the same in all fields if there is one.
 
         Returns ``doc_id``, the listed ``leaf``, ``subroot``, ``root`` and ``proof``, the ``folded_root`` that
-        the row's own hash leads to along that proof, and whether that is the root: ``verified``.
+        the row's own hash leads to along that proof, and whether that is the published root: ``verified``.
         A row whose id is not listed has nulls there and is not verified. Null ids match each other.
         """
         shown = checkpoint(docs.select("doc_id", leaf_hash(self.fields).alias("leaf")))
@@ -184,10 +184,35 @@ class Manifest:
         return (
             _with_proofs(listed.select("doc_id", "shown", "listed.*"), self._blocks, self.shape)
             .select("doc_id", "leaf", "subroot", "root", "proof", fold_proof("shown", "proof").alias("folded_root"))
-            .withColumn("verified", F.expr("coalesce(folded_root = root, FALSE)"))
+            .withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
         )
 
     def missing_from(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``source`` of the listed documents that no row of ``docs`` equals."""
         present = docs.select(leaf_hash(self.fields).alias("leaf")).distinct()
         return lookup_join(self._leaves, present, ["leaf"], "left_anti").select("doc_id", "source")
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``source`` and ``doc_id`` whose rows differ from an earlier manifest's, with the ``change``.
+
+        That is ``added``, ``removed`` or ``changed``, which includes another number of copies. No text is
+        read, and the leaves of sources whose subroots agree are not shuffled. Nulls match each other.
+        """
+        if earlier.fields != self.fields:
+            raise ValueError(f"a manifest of {self.fields} cannot be compared with one of {earlier.fields}")
+        subroots = self.subroots().unionByName(earlier.subroots()).groupBy("source", "subroot").count()
+        differing = subroots.where("count = 1").select("source").distinct()
+        leaves = self._leaves.selectExpr("*", "1 AS now", "0 AS before").unionByName(
+            earlier._leaves.selectExpr("*", "0 AS now", "1 AS before")
+        )
+        copies = [F.sum(side).alias(side) for side in ("now", "before")]
+        change = "CASE WHEN before = 0 THEN 'added' WHEN now = 0 THEN 'removed' ELSE 'changed' END AS change"
+        return (
+            lookup_join(leaves, differing, ["source"], "left_semi")
+            .groupBy("source", "doc_id", "leaf")
+            .agg(*copies)
+            .groupBy("source", "doc_id")
+            .agg(*copies, F.expr("any(now != before) AS differs"))
+            .where("differs")
+            .selectExpr("source", "doc_id", change)
+        )
