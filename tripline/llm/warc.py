@@ -11,6 +11,7 @@ import io
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import BinaryIO
 
@@ -35,6 +36,7 @@ ARCHIVE_BYTES = 1 << 26
 WHOLE_FILE_BYTES = 1 << 27
 
 _ROW_BYTES = 1 << 20
+_RENAMES_AT_ONCE = 64
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _NOT_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -129,6 +131,18 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files just written their suffix. Each rename waits for the storage, so many are under way at once."""
+    parts = [part.path for part in files.data_files(spark, folder)]
+
+    def rename_share(first: int) -> None:
+        for path in parts[first::_RENAMES_AT_ONCE]:
+            files.rename(spark, path, path.removesuffix(".txt") + SUFFIX)
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename_share, range(_RENAMES_AT_ONCE)))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -163,8 +177,7 @@ def write_archives(
     rows = _with_originals(pages, min_revisit_bytes).mapInArrow(encode, "members binary")
     writer = rows.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", rows_per_file)
     writer.text(folder, compression="none", lineSep="\0")
-    for part in list(files.data_files(pages.sparkSession, folder)):
-        files.rename(pages.sparkSession, part.path, part.path.removesuffix(".txt") + SUFFIX)
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def _open(uri: str, content: pa.BinaryScalar) -> BinaryIO:
