@@ -8,6 +8,8 @@ several short ones, leaves no two lines similar. Texts are therefore also cut in
 content (see ``segments``). Colliding segments that begin and end alike lie inside a copy: they are
 verified by their Jaccard similarity and go with their edits. Others may stick out of the copy, so they
 are moved by a few words each way, and go only where they then equal an earlier one.
+
+Lines and segments never share a bucket or an id, so one pass verifies, clusters and ranks them both.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from tripline.operators.frames import checkpoint
 from tripline.operators.joins import lookup_join
 
 _LINE_BREAK = ord("\n")
+# Lines are numbered from here, so that one column can hold them beside the positions of words.
+_FIRST_LINE = -(1 << 31)
 _CLEANED = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>, text string"
 
 
@@ -55,35 +59,24 @@ class Settings:
         return Segments(self.min_words, self.shingle_words, self.threshold)
 
 
-def _repeated_lines(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document ``key``, the numbers of the ``lines`` that an earlier paragraph makes redundant."""
-    lines = (
+def _long_lines(docs: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``line`` with enough bytes to be a paragraph, its ``id``, and which one it is ``at`` in its text."""
+    return (
         docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.octet_length("line") >= 2 * settings.min_words - 1)
-        .withColumn("id", text_key("line"))
+        .withColumns({"id": text_key("line"), "at": F.col("at") + _FIRST_LINE})
     )
+
+
+def _banded_lines(docs: DataFrame, settings: Settings) -> DataFrame:
+    """The lines that are paragraphs, with their ``bands`` and the ``bytes`` of their shingles."""
     banding = Banding.tuned(settings.threshold, settings.hashes, settings.miss)
-    paragraphs = checkpoint(
-        lines.withColumn("sketch", sketch("line", settings.shingle_words, settings.hashes, banding))
+    return checkpoint(
+        _long_lines(docs, settings)
+        .withColumn("sketch", sketch("line", settings.shingle_words, settings.hashes, banding))
         .where(F.col("sketch.n_words") >= settings.min_words)
         .selectExpr("doc_id", "key", "at", "id", "8 * sketch.n_words AS bytes", "sketch.bands")
     )
-    different = checkpoint(paragraphs.select("id", "bytes", "bands").dropDuplicates(["id"]))
-
-    def shingles(ids: DataFrame) -> DataFrame:
-        wanted = lookup_join(lines.select("id", "line"), ids, ["id"], "left_semi").dropDuplicates(["id"])
-        payload = shingle_set("line", settings.shingle_words)
-        return wanted.select("id", F.lit(1).alias("copies"), payload.alias("payload"))
-
-    components = connect_similar(
-        different.selectExpr("explode(bands) AS group", "id", "bytes"),
-        shingles,
-        jaccard_test(settings.threshold),
-        settings.chunk_members,
-    )
-    clustered = lookup_join(paragraphs.drop("bands"), components, ["id"]).withColumn("id", F.coalesce("root", "id"))
-    later = occurrences.later_occurrences(clustered, settings.rows_per_salt)
-    return later.groupBy("key").agg(F.collect_set("at").alias("lines"))
 
 
 def _fold_equal(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -130,42 +123,49 @@ def _colliding(docs: DataFrame, segments: DataFrame, settings: Settings) -> Data
     return checkpoint(rows.join(collisions.hint("merge"), ["key", "at"], "left_semi"))
 
 
-def _edited_copies(docs: DataFrame, colliding: DataFrame, settings: Settings) -> DataFrame:
-    """The starts of segments that are verified to be similar to one in the same frame, with their component's id."""
+def _components(docs: DataFrame, lines: DataFrame, colliding: DataFrame, settings: Settings) -> DataFrame:
+    """The ``root`` of each ``id`` that is verified to be similar to another: a line in a band, a segment in a frame."""
+    segments = settings.segments
 
     def shingles(ids: DataFrame) -> DataFrame:
-        wanted = lookup_join(colliding.select("key", "at", "id"), ids, ["id"], "left_semi").dropDuplicates(["id"])
-        sets = _with_anchors(docs, wanted).select(settings.segments.shingle_sets("text", "anchors").alias("sets"))
-        return sets.select(F.inline("sets")).withColumn("copies", F.lit(1))
-
-    members = colliding.where("frame IS NOT NULL").selectExpr("frame AS group", "id").distinct()
-    components = connect_similar(
-        members.withColumn("bytes", F.lit(8 * settings.segments.shingles)),
-        shingles,
-        jaccard_test(settings.threshold),
-        settings.chunk_members,
-    )
-    similar = lookup_join(colliding, components, ["id"], "inner")
-    return similar.selectExpr("doc_id", "key", "start AS at", "root AS id")
+        texts, places = (
+            lookup_join(pieces, ids, ["id"], "left_semi").dropDuplicates(["id"])
+            for pieces in (_long_lines(docs, settings).select("id", "line"), colliding.select("key", "at", "id"))
+        )
+        of_lines = texts.select("id", shingle_set("line", settings.shingle_words).alias("payload"))
+        of_segments = _with_anchors(docs, places).select(segments.shingle_sets("text", "anchors").alias("sets"))
+        return of_lines.unionByName(of_segments.select(F.inline("sets"))).withColumn("copies", F.lit(1))
+
+    different = checkpoint(lines.select("id", "bytes", "bands").dropDuplicates(["id"]))
+    in_bands = different.selectExpr("explode(bands) AS group", "id", "bytes")
+    in_frames = colliding.where("frame IS NOT NULL").selectExpr("frame AS group", "id").distinct()
+    members = in_bands.unionByName(in_frames.withColumn("bytes", F.lit(8 * segments.shingles)))
+    return connect_similar(members, shingles, jaccard_test(settings.threshold), settings.chunk_members)
 
 
-def _repeated_spans(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document ``key``, the ``spans`` of words that an earlier segment makes redundant. One may pass the end."""
+def _removals(docs: DataFrame, settings: Settings) -> DataFrame:
+    """Per document ``key``, the ``lines`` and word ``spans`` that earlier ones make redundant. One may pass the end."""
     segments = settings.segments
-    folded = _fold_equal(docs, settings)
+    lines, folded = _banded_lines(docs, settings), _fold_equal(docs, settings)
     colliding = _colliding(docs, folded.where("NOT later"), settings)
+    pieces = lines.select("doc_id", "key", "at", "id").union(colliding.select("doc_id", "key", "start", "id"))
+    clustered = lookup_join(pieces, _components(docs, lines, colliding, settings), ["id"])
+    units = clustered.where("at < 0 OR root IS NOT NULL").selectExpr("doc_id", "key", "at", "coalesce(root, id) AS id")
 
     moved = _with_anchors(docs, colliding).withColumn("shifts", segments.shifts("text", "anchors"))
     shifts = checkpoint(moved.select("doc_id", "key", "shifts.*"))
-    units = shifts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id")))
-    units = units.unionByName(_edited_copies(docs, colliding, settings))
+    units = units.unionByName(shifts.select("doc_id", "key", F.inline(F.arrays_zip("at", "id"))))
     later = occurrences.later_occurrences(units, settings.rows_per_salt)
 
     before, after = segments.reach
     equal = folded.where("later").selectExpr("key", f"greatest(at - {before}, 0) AS start", f"at + {after} AS stop")
-    similar = later.selectExpr("key", "at AS start", f"at + {segments.length} AS stop")
-    merged = merge_spans(equal.unionByName(similar), "key")
-    return merged.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
+    similar = later.selectExpr("key", "at AS start", f"at + IF(at < 0, 1, {segments.length}) AS stop")
+    line_numbers = F.sequence(F.col("start") - _FIRST_LINE, F.col("stop") - _FIRST_LINE - 1)
+    by_document = merge_spans(equal.unionByName(similar), "key").groupBy("key")
+    return by_document.agg(
+        F.flatten(F.collect_list(F.when(F.col("start") < 0, line_numbers))).alias("lines"),
+        F.expr("collect_set(IF(start >= 0, struct(start, stop), NULL)) AS spans"),
+    )
 
 
 def _cut(texts: pa.Array, lines: pa.Array, spans: pa.Array) -> pa.Array:
@@ -212,10 +212,9 @@ def remove_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     whole. No rows give no rows.
     """
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.make_valid_utf8("text").alias("text"))
-    removals = checkpoint(_repeated_lines(docs, settings)).join(_repeated_spans(docs, settings), "key", "full")
     cleaned = text_udf(_cut, _CLEANED)("text", F.coalesce("lines", F.array()), F.coalesce("spans", F.array()))
     return (
-        lookup_join(docs, removals, ["key"])
+        lookup_join(docs, _removals(docs, settings), ["key"])
         .select("doc_id", F.isnull("text").alias("absent"), cleaned.alias("cleaned"))
         .selectExpr(
             "doc_id",
